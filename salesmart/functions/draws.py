@@ -13,6 +13,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 _FRACTION_STEPS = 2**53
 
@@ -34,10 +35,10 @@ class Draws:
         """A uniform integer, both ends included."""
         return low + self.below(tag, high - low + 1)
 
-    def decimal(self, tag: str, low: Decimal, high: Decimal) -> Column:
-        """A uniform decimal, both ends included, with as many places as ``high`` is written with."""
-        step = Decimal(1).scaleb(high.as_tuple().exponent)
-        return self.integer(tag, int(low / step), int(high / step)) * F.lit(step)
+    def decimal(self, tag: str, low: Decimal, high: Decimal, kind: DecimalType) -> Column:
+        """A uniform value of a decimal type, both ends included."""
+        step = Decimal(1).scaleb(-kind.scale)
+        return (self.integer(tag, int(low / step), int(high / step)) * F.lit(step)).cast(kind)
 
     def date(self, tag: str, first: Column, last: Column) -> Column:
         """A uniform date, both ends included."""

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 ID = T.LongType()
+COUNT = T.LongType()
 INT = T.IntegerType()
 TEXT = T.StringType()
 DATE = T.DateType()
@@ -21,10 +23,16 @@ MILLISECONDS = T.DoubleType()
 PRICE = T.DecimalType(12, 2)
 FRACTION = T.DecimalType(4, 3)
 AMOUNT = T.DecimalType(18, 2)
+TOTAL = T.DecimalType(38, 2)
 
 # Every other column of either layout is declared as required.
 OPTIONAL_COLUMNS = frozenset({"email", "phone", "registration_date", "hire_date"})
 
+# The values that a regular sale has, both ends included.
+QUANTITY_RANGE = (1, 10)
+PRICE_RANGE = (Decimal(10), Decimal(5000))
+DISCOUNT_RANGE = (Decimal(0), Decimal("0.2"))
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -44,6 +52,11 @@ class Table:
     def key(self) -> str:
         return self.columns[0]
 
+    @property
+    def name_column(self) -> str:
+        """In a table of members or of a hierarchy level, the column that names each row."""
+        return self.columns[1]
+
     @property
     def required(self) -> list[str]:
         return [column for column in self.types if column not in OPTIONAL_COLUMNS]
@@ -77,12 +90,20 @@ class Layout:
         keyed = {parent.key: parent for parent in self}
         return {column: keyed[column] for column in table.columns[1:] if column in keyed}
 
+    def levels(self) -> list[list[Table]]:
+        """The tables in groups, such that all parents of a table are in earlier groups."""
+        depths: dict[Table, int] = {}
+        for table in self:
+            parents = self.foreign_keys(table).values()
+            depths[table] = max((depths[parent] + 1 for parent in parents), default=0)
+        return [[t for t in self if depths[t] == depth] for depth in sorted(set(depths.values()))]
+
     def hierarchy(self, dimension: Dimension) -> list[Table]:
         """The tables of a dimension, from its members up to their most distant ancestors."""
-        levels = [self.table(dimension.table)]
-        while parents := self.foreign_keys(levels[-1]):
-            levels.extend(parents.values())
-        return levels
+        chain = [self.table(dimension.table)]
+        while parents := self.foreign_keys(chain[-1]):
+            chain.extend(parents.values())
+        return chain
 
 
 @dataclass(frozen=True)
@@ -201,7 +222,7 @@ def _own_types(source: Table) -> dict[str, T.DataType]:
 
 def _ancestor_names(source: Table) -> Iterator[str]:
     for parent in SOURCES.foreign_keys(source).values():
-        yield parent.columns[1]
+        yield parent.name_column
         yield from _ancestor_names(parent)
 
 

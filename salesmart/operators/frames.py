@@ -29,6 +29,16 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The row per key that sorts last by ``order_by``, nulls sorting first.
+
+    Unlike a window, this reduces a key's rows in every task before the shuffle.
+    """
+    others = [column for column in rows.columns if column not in keys]
+    winner = F.max_by(F.struct(*others), F.struct(*order_by))
+    return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count``."""
     return union_all(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all inputs of ``rows`` together are within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark ``lookup`` for broadcast if its inputs fit the session's broadcast threshold.
 
@@ -22,20 +26,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     only; it then has no more rows than its largest input. A larger lookup is left to a shuffle
     join, whose hot keys adaptive execution splits.
     """
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    if input_bytes(lookup) <= settings.autoBroadcastJoinThreshold():
-        return F.broadcast(lookup)
-    return lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
-def match_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Keep all rows and note, for ``has_parent``, which of their foreign keys match a parent.
-
-    ``parents`` maps each key column to a table in which that column is unique.
-    """
-    for key, parent in parents.items():
-        rows = rows.join(parent.select(key, F.lit(True).alias(f"_matched_{key}")), key, "left")
-    return rows
+def match_parent(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Left-join a table in which ``key`` is unique, noting for ``has_parent`` which rows match."""
+    return rows.join(parents.withColumn(f"_matched_{key}", F.lit(True)), key, "left")
 
 
 def has_parent(key: str) -> Column:

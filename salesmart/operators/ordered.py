@@ -57,7 +57,7 @@ def _sum_of_all_slices(amount: Column | str) -> Column:
     return F.sum(F.sum(amount)).over(Window.partitionBy(_GROUP))
 
 
-def _sum_so_far(amount: Column | str, order_by: Sequence[str]) -> Column:
+def sum_within_slice(amount: Column | str, order_by: Sequence[str]) -> Column:
     return F.sum(amount).over(within_slice(*order_by).rowsBetween(Window.unboundedPreceding, 0))
 
 
@@ -74,7 +74,7 @@ def with_running_totals(
     for name, amount in amounts.items():
         carried[name] = sum_of_earlier_slices(amount)
         carried[f"{name}_overall"] = _sum_of_all_slices(amount)
-        running[name] = F.col(name) + _sum_so_far(amount, order_by)
+        running[name] = F.col(name) + sum_within_slice(amount, order_by)
     sliced = cut_into_slices(rows, group_by, order_by)
     return carry(sliced, **carried).withColumns(running).drop(_GROUP, _SLICE)
 
@@ -87,25 +87,32 @@ def with_row_number(
     return numbered.drop(f"{name}_overall")
 
 
-def exact_medians(counts: DataFrame, value: str, weight: str, group_by: Sequence[str]) -> DataFrame:
-    """Each group's ``median`` as a double: the mean of the middle two for an even count.
+def aggregate_with_median(
+    counts: DataFrame, group_by: Sequence[str], value: str, weight: str, **aggregates: Column
+) -> DataFrame:
+    """Each group's exact ``median``, as a double, beside any other aggregates of ``counts``.
 
-    ``counts`` has one row per group and non-null value, with the value's frequency in ``weight``.
-    Only the one or two slices that hold a group's middle are sorted.
+    Each row of ``counts`` stands for ``weight`` occurrences of its non-null ``value`` in its group.
+    An even count gives the mean of the middle two. Only the one or two slices that hold a group's
+    middle are scanned in order.
     """
     before, through, size = F.col("_before"), F.col("_through"), F.col("_size")
     holds_middle = (2 * before <= size) & (size <= 2 * through)
 
+    sliced = cut_into_slices(counts, group_by, [value])
     middle_slices = carry(
-        cut_into_slices(counts, group_by, [value]),
+        sliced,
         _before=sum_of_earlier_slices(weight),
         _through=sum_of_earlier_slices(weight) + F.sum(weight),
         _size=_sum_of_all_slices(weight),
     ).where(holds_middle)
-    middle_values = (
-        middle_slices.withColumn("_through", before + _sum_so_far(weight, [value]))
+    medians = (
+        middle_slices.withColumn("_through", before + sum_within_slice(weight, [value]))
         .withColumn("_before", through - F.col(weight))
         .where(holds_middle)
+        .groupBy(_GROUP, *group_by)
+        .agg(((F.min(value) + F.max(value)).cast("double") / 2).alias("median"))
     )
-    median = (F.min(value) + F.max(value)).cast("double") / 2
-    return middle_values.groupBy(*group_by).agg(median.alias("median"))
+    if aggregates:
+        medians = medians.join(sliced.groupBy(_GROUP).agg(*named(aggregates)), _GROUP)
+    return medians.drop(_GROUP)

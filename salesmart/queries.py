@@ -7,13 +7,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.analytics import queries as analytics
+from salesmart.comparison import queries as comparison
+from salesmart.generation import queries as generation
+from salesmart.loading import queries as loading
+from salesmart.maintenance import queries as maintenance
 from salesmart.plans import queries as plans
+from salesmart.quality import queries as quality
+from salesmart.sources import queries as sources
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (analytics, comparison, generation, loading, maintenance, plans, quality, sources)
+
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (plans,)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -21,6 +21,19 @@ class IncompleteWarehouseError(RuntimeError):
     """The folder does not hold a finished load of the layout."""
 
 
+def database_name(prefix: str, location: str) -> str:
+    """A name that is the same for every load into ``location`` and differs between locations."""
+    return f"{prefix}_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
+
+
+def create_database(spark: SparkSession, location: str, database: str) -> str:
+    spark.sql(
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
+        {"database": database, "location": location},
+    )
+    return database
+
+
 def save_warehouse(warehouse: Warehouse, location: str, database: str | None = None) -> Warehouse:
     """Drop, recreate and fill all tables of a layout under ``location``; return the stored tables.
 
@@ -30,8 +43,8 @@ def save_warehouse(warehouse: Warehouse, location: str, database: str | None = N
     ``database`` defaults to a name derived from the layout and the location.
     """
     spark, layout = warehouse.spark, warehouse.layout
-    database = database or f"{layout.name}_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
     location = files.qualified(spark, location)
+    database = create_database(spark, location, database or database_name(layout.name, location))
 
     def arrange(table: Table) -> DataFrame:
         rows = table.conform(warehouse[table.name])
@@ -45,10 +58,6 @@ def save_warehouse(warehouse: Warehouse, location: str, database: str | None = N
         writer.option("path", table_path(location, table)).saveAsTable(f"{database}.{table.name}")
 
     files.write_note(spark, f"{location}/{_STATE_FILE}", f"{layout.name} loading")
-    spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
-        {"database": database, "location": location},
-    )
     run_concurrently(spark, write, layout)
     files.write_note(spark, f"{location}/{_STATE_FILE}", f"{layout.name} complete")
     return open_database(spark, layout, database)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -51,10 +53,15 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    file_system, folder = _locate(spark, path)
-    if file_system.exists(folder):
-        raise FileExistsError(path)
-    file_system.mkdirs(folder)
-    file_system.deleteOnExit(folder)
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent`` that goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._folder = _locate(spark, self.path)
+        self._file_system.mkdirs(self._folder)
+        self._file_system.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._folder, True)
+        self._file_system.cancelDeleteOnExit(self._folder)

@@ -3,29 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.sources import files
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
-    return context.getCheckpointDir()
+from salesmart.sources.files import TemporaryFolder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir``, kept until the application ends."""
-    path = f"{_shared_folder(spark).rstrip('/')}/salesmart-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
-    return path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,7 +22,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike ``checkpoint()`` it is
     columnar and has a true size, from which Spark chooses how to join it.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but removed after the block, so that a long stream leaves nothing."""
+    folder = _new_folder(rows.sparkSession, "step")
+    try:
+        yield _write_and_scan(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+        shared = context.getCheckpointDir()
+    return TemporaryFolder(spark, shared, f"salesmart-{purpose}")

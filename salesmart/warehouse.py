@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,10 @@ class Warehouse:
     def facts(self) -> DataFrame:
         return self.tables[FACTS.name]
 
+    def with_facts(self, sales: DataFrame) -> Warehouse:
+        """The same dimensions around other sales, such as one batch of them."""
+        return replace(self, tables=ChainMap({FACTS.name: sales}, self.tables))
+
     def attributes(self, dimension: Dimension) -> dict[str, int]:
         """Map each column of a dimension to the number of parent joins that it takes to reach.
 
@@ -115,6 +120,10 @@ def build_star(spark: SparkSession, sources: Tables) -> Warehouse:
     return flatten(build_snowflake(spark, sources))
 
 
+def build_layout(spark: SparkSession, layout: Layout, sources: Tables) -> Warehouse:
+    return {STAR: build_star, SNOWFLAKE: build_snowflake}[layout](spark, sources)
+
+
 def on_each(warehouses: Iterable[Warehouse], job: Callable[[Warehouse], DataFrame]) -> DataFrame:
     """Stack a job's results on several warehouses, told apart by a leading ``layout`` column."""
     return union_all(labelled(job(each), layout=each.layout.name) for each in warehouses)
