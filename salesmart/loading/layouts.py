@@ -26,7 +26,7 @@ def load_star_from_snowflake(
     spark: SparkSession, snowflake_dir: str, target: str, database: str | None = None
 ) -> Warehouse:
     """Store a star for fast reports from a stored snowflake, which stays the store of record."""
-    snowflake = open_warehouse(spark, SNOWFLAKE, snowflake_dir)
+    snowflake = open_warehouse(spark, snowflake_dir, SNOWFLAKE)
     return save_warehouse(flatten(snowflake), target, database)
 
 

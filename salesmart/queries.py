@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.analytics import queries as analytics
 from salesmart.comparison import queries as comparison
 from salesmart.generation import queries as generation
+from salesmart.learning import queries as learning
 from salesmart.loading import queries as loading
 from salesmart.maintenance import queries as maintenance
 from salesmart.plans import queries as plans
@@ -18,7 +19,17 @@ from salesmart.sources import queries as sources
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (analytics, comparison, generation, loading, maintenance, plans, quality, sources)
+_MODULES = (
+    generation,
+    sources,
+    loading,
+    quality,
+    plans,
+    comparison,
+    maintenance,
+    analytics,
+    learning,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

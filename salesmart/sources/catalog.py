@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.model import Layout, Table
+from salesmart.model import LAYOUTS, Layout, Table
 from salesmart.operators.frames import empty_frame
 from salesmart.session import run_concurrently
 from salesmart.sources import files
@@ -18,7 +18,7 @@ _STATE_FILE = "_STATE"
 
 
 class IncompleteWarehouseError(RuntimeError):
-    """The folder does not hold a finished load of the layout."""
+    """The folder does not hold a finished load of a layout."""
 
 
 def database_name(prefix: str, location: str) -> str:
@@ -71,10 +71,14 @@ def create_schema(
     return save_warehouse(Warehouse(spark, layout, empty), location, database)
 
 
-def open_warehouse(spark: SparkSession, layout: Layout, location: str) -> Warehouse:
-    """Open a stored layout by its folder, which needs no metastore."""
-    if files.read_note(spark, f"{location}/{_STATE_FILE}") != f"{layout.name} complete":
-        raise IncompleteWarehouseError(f"{location} holds no finished load of the {layout.name}")
+def open_warehouse(spark: SparkSession, location: str, expected: Layout | None = None) -> Warehouse:
+    """Open the layout stored in a folder, which needs no metastore."""
+    name, _, state = (files.read_note(spark, f"{location}/{_STATE_FILE}") or "").partition(" ")
+    if state != "complete":
+        raise IncompleteWarehouseError(f"{location} holds no finished load")
+    layout = LAYOUTS[name]
+    if expected not in (None, layout):
+        raise ValueError(f"{location} holds a {layout.name}, not a {expected.name}")
     tables = LazyTables(layout, lambda table: read_table(spark, location, table))
     return Warehouse(spark, layout, tables)
 

@@ -2,6 +2,7 @@
 
 Files are UTF-8 and comma-separated, with a header and ISO dates, quoted as in RFC 4180. An empty
 field is null and ``""`` is the empty string. ``<table>.csv`` may be one file or a folder of files.
+Files from other tools may end their lines with CRLF; a CRLF inside their text is then read as LF.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from salesmart.warehouse import LazyTables, Tables
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this makes NUL an escape character, and quoted text loses it.
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -50,6 +50,16 @@ def sale(sale_id, time_id=1, product=1, customer=1, seller=1, quantity=1, price=
     return (sale_id, time_id, product, customer, seller, quantity, price, discount, total)
 
 
+def move(update_id, when, customer, city):
+    """An update that gives a customer of ``six_sales`` a city and changes nothing else."""
+    details = (f"C{customer}", None, None, city, None)
+    return (update_id, datetime.fromisoformat(when), "upsert", customer, *details)
+
+
+def deletion(update_id, when, customer):
+    return (update_id, datetime.fromisoformat(when), "delete", customer, *[None] * 5)
+
+
 def six_sales():
     """A clean warehouse that is small enough to work out every report by hand."""
     return {

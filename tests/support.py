@@ -42,7 +42,7 @@ def write_file(path, table, rows):
 
 def write_tables(folder, tables):
     for name, rows in tables.items():
-        write_file(folder / f"{name}.parquet", TABLES[name], rows)
+        write_file(folder / f"{name}.parquet" / "rows.parquet", TABLES[name], rows)
     return str(folder)
 
 
