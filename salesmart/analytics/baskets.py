@@ -23,28 +23,14 @@ def products_bought_together(warehouse: Warehouse, min_baskets: int = 3) -> Data
 
     ``lift`` is how many times more often that is than if they were bought independently.
     """
-    sales = warehouse.attach(warehouse.facts.dropna(subset=_BASKET), PRODUCT)
-    entries = materialize(
-        sales.select(*_BASKET, "product_id")
-        .distinct()
-        .select(F.struct(*_BASKET).alias("basket"), F.col("product_id").alias("item"))
-    )
-    all_baskets = entries.select("basket.*").distinct().count()
-    # Stored, it reaches both joins through a plain shuffle, in which Spark can split a hot product.
-    popularity = materialize(entries.groupBy("item").count())
-
-    expected = F.col("baskets_a").cast("double") * F.col("baskets_b") / all_baskets
-    return (
-        frequent_pairs(entries, min_baskets)
-        .join(popularity.toDF("item_a", "baskets_a"), "item_a")
-        .join(popularity.toDF("item_b", "baskets_b"), "item_b")
-        .select(
-            F.col("item_a").alias("product_a"),
-            F.col("item_b").alias("product_b"),
-            "basket_count",
-            (F.col("basket_count") / expected).alias("lift"),
-        )
-    )
+    sales = warehouse.facts.select(*_BASKET, "product_id").dropna()
+    # The sales are read several times. Unknown products are usually few enough to broadcast, so
+    # leaving those out costs less than joining all the known ones each time.
+    sold = sales.select("product_id").distinct()
+    unknown = materialize(warehouse.attach(sold, PRODUCT, how="left_anti"))
+    entries = sales.join(unknown, "product_id", "left_anti").withColumnRenamed("product_id", "item")
+    pairs = frequent_pairs(entries, min_baskets)
+    return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
 
 
 def frequent_subcategory_sets(snowflake: Warehouse, min_support: float = 0.001) -> DataFrame:

@@ -21,11 +21,10 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     """
     keys = F.explode(F.array(_email_key(), _phone_key())).alias("contact")
     contacts = customers.select("customer_id", keys).where(F.isnotnull("contact"))
-    links = with_group_minimum(contacts, "contact", "customer_id", "first_holder")
-    components = connected_components(links, "customer_id", "first_holder")
-    clusters = customers.join(components.toDF("customer_id", "lowest"), "customer_id", "left").select(
-        "customer_id", F.coalesce("lowest", "customer_id").alias("cluster_id")
-    )
+    links = with_group_minimum(contacts, "contact", "customer_id", "first")
+    linked = connected_components(links, "customer_id", "first").toDF("customer_id", "lowest")
+    cluster_id = F.coalesce("lowest", "customer_id").alias("cluster_id")
+    clusters = customers.join(linked, "customer_id", "left").select("customer_id", cluster_id)
     return with_group_size(clusters, "cluster_id", "customer_id", "cluster_size")
 
 

@@ -43,7 +43,7 @@ def salesperson_region_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products classed by whether they make up the first 80% of revenue, the next 15% or the rest."""
+    """Products in classes that make up the first 80% of revenue, the next 15% and the rest."""
     return money_as_double(rankings.product_abc_classes(snowflake_over(spark, data_dir)))
 
 

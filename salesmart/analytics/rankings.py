@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import ratio
+from salesmart.functions.money import ratio, revenue
 from salesmart.model import SALESPERSON
 from salesmart.operators.ordered import with_running_totals
 from salesmart.plans.summarize import summarize
@@ -22,19 +22,19 @@ def top_products_per_region(snowflake: Warehouse, n: int = 10) -> DataFrame:
     never meets in one place.
     """
     sums = ["total_sales", "total_quantity"]
-    best_first = Window.partitionBy("region_id", "year").orderBy(F.desc("total_sales"), "product_id")
+    ranking = Window.partitionBy("region_id", "year").orderBy(F.desc("total_sales"), "product_id")
     return (
         summarize(snowflake, ["customer.region_id", "year", "product_id", "product_name"], sums)
-        .withColumn("sales_rank", F.row_number().over(best_first))
+        .withColumn("sales_rank", F.row_number().over(ranking))
         .where(F.col("sales_rank") <= n)
         .select("region_id", "year", "sales_rank", "product_id", "product_name", *sums)
     )
 
 
 def salesperson_region_rank(snowflake: Warehouse) -> DataFrame:
-    """Every salesperson's rank in their own region, those without sales included. Ties share one."""
+    """Every salesperson's rank in their own region, also without sales. Ties share a rank."""
     sold = snowflake.facts.groupBy("salesperson_id").agg(
-        F.count("*").alias("deals_count"), F.sum("total_amount").alias("total_sales")
+        F.count("*").alias("deals_count"), revenue().alias("total_sales")
     )
     people = materialize(
         snowflake.members(SALESPERSON, "region_id")
@@ -46,6 +46,7 @@ def salesperson_region_rank(snowflake: Warehouse) -> DataFrame:
     ties = people.groupBy("region_id", "total_sales").agg(
         F.count("*").alias("tied"), F.sum(total).alias("tied_sales")
     )
+    against_mean = ratio(total * F.col("people_overall"), F.col("sales_overall"))
     standings = with_running_totals(
         ties.withColumn("best_first", -total),
         order_by=["best_first"],
@@ -56,7 +57,7 @@ def salesperson_region_rank(snowflake: Warehouse) -> DataFrame:
         "region_id",
         "total_sales",
         (F.col("people") - F.col("tied") + 1).cast("int").alias("region_rank"),
-        ratio(total * F.col("people_overall"), F.col("sales_overall")).alias("ratio_to_region_mean"),
+        against_mean.alias("ratio_to_region_mean"),
     )
     return people.join(standings, ["region_id", "total_sales"]).select(
         *people.columns, "region_rank", "ratio_to_region_mean"

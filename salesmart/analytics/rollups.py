@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import ratio
@@ -11,25 +11,32 @@ from salesmart.operators.ordered import aggregate_with_median
 from salesmart.plans.summarize import summarize
 from salesmart.warehouse import Warehouse
 
+_CUBE_AXES = ("category_name", "region_name", "year")
+
 
 def sales_cube(warehouse: Warehouse) -> DataFrame:
     """All subtotals over category, customer region and year, with exact customer counts.
 
     A null name is a name, so ``rolled_up`` tells which columns were left out: 4 for the category,
-    2 for the region and 1 for the year. The eight groupings expand totals per customer, not sales.
+    2 for the region and 1 for the year.
+
+    A customer has one region, so customer counts add up over regions. Only the four groupings of
+    category and year are therefore counted per customer, and the regions are rolled up afterwards.
     """
-    axes = ["category_name", "region_name", "year"]
     sums = ["total_sales", "total_quantity", "transaction_count"]
-    grain = ["category_name", "customer.region_name", "year", "customer_id"]
+    subsets = [["category_name", "year"], ["category_name"], ["year"], []]
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    per_region = (
+        summarize(warehouse, ["category_name", "customer.region_name", "year", "customer_id"], sums)
+        .groupingSets([[*subset, "region_name"] for subset in subsets], *_CUBE_AXES)
+        .agg(rolled_up, *_summed(sums), F.count_distinct("customer_id").alias("unique_customers"))
+    )
+    both_ways = "stack(2, rolled_up, region_name, rolled_up + 2, NULL) AS (rolled_up, region_name)"
+    measures = [*sums, "unique_customers"]
     return (
-        summarize(warehouse, grain, sums)
-        .cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *(F.sum(name).alias(name) for name in sums),
-            F.count_distinct("customer_id").alias("unique_customers"),
-        )
-        .select("rolled_up", *axes, *sums, "unique_customers")
+        per_region.selectExpr(both_ways, "category_name", "year", *measures)
+        .groupBy("rolled_up", *_CUBE_AXES)
+        .agg(*_summed(measures))
     )
 
 
@@ -50,12 +57,13 @@ def geography_rollup(snowflake: Warehouse) -> DataFrame:
         summarize(snowflake, attributes, sums)
         .withColumns(places)
         .rollup(*levels)
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        .agg(*_summed(sums))
     )
 
     place = F.coalesce("city", "region", "country")
-    parent = F.when(F.isnotnull("city"), F.col("region")).when(F.isnotnull("region"), F.col("country"))
-    siblings = Window.partitionBy(place["level"], parent["id"])
+    # The parent's total is that of a place and its siblings.
+    parent = F.expr("CASE WHEN isnotnull(city) THEN region WHEN isnotnull(region) THEN country END")
+    siblings = Window.partitionBy(place["level"], parent)
     share = ratio(F.col("total_sales"), F.sum("total_sales").over(siblings))
     return totals.select(
         F.coalesce(place["level"], F.lit("all")).alias("geo_level"),
@@ -98,3 +106,7 @@ def sale_amount_statistics(snowflake: Warehouse) -> DataFrame:
         "median AS median_transaction",
         "discounted_count",
     )
+
+
+def _summed(columns: list[str]) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]

@@ -26,4 +26,5 @@ SELECT place.geo_level,
        CASE WHEN parent.total > 0 THEN place.total::DOUBLE / parent.total END AS share_of_parent
 FROM totals place
 LEFT JOIN totals parent
-    ON parent.geo_level = place.parent_level AND parent.place_id IS NOT DISTINCT FROM place.parent_id
+    ON parent.geo_level = place.parent_level
+    AND parent.place_id IS NOT DISTINCT FROM place.parent_id

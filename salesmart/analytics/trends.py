@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_number
-from salesmart.functions.money import ratio
+from salesmart.functions.money import ratio, revenue
 from salesmart.model import CUSTOMER, PRODUCT, TIME
 from salesmart.plans.summarize import summarize
 from salesmart.warehouse import Warehouse
 
 
 def on_every_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Repeat each of a few rows for every ``sale_date`` of the calendar, to fill gaps in a series."""
+    """Repeat a few rows for every ``sale_date`` of the calendar, to fill the gaps in a series."""
     days = calendar.select(F.col("date").alias("sale_date"))
     span = days.agg(F.sequence(F.min("sale_date"), F.max("sale_date"))).scalar()
     dated = rows.withColumn("sale_date", span).withColumn("sale_date", F.explode("sale_date"))
@@ -52,7 +52,7 @@ def daily_running_sales(snowflake: Warehouse) -> DataFrame:
 
 
 def customer_cohort_retention(warehouse: Warehouse) -> DataFrame:
-    """For customers grouped by the month of their first sale: who still buys in each later month."""
+    """For customers grouped by the month of their first sale: who buys in each later month."""
     first_month = F.min("month_start").over(Window.partitionBy("customer_id"))
     months_since = month_number(F.col("month_start")) - month_number(F.col("cohort_month"))
     # Everyone in a cohort is active in its first month, so no later month has more.
@@ -72,5 +72,5 @@ def _monthly_sales(warehouse: Warehouse, key: str) -> DataFrame:
     return (
         warehouse.facts.join(months, "time_id")
         .groupBy(key, "month_start")
-        .agg(F.sum("total_amount").alias("total_sales"))
+        .agg(revenue().alias("total_sales"))
     )

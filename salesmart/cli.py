@@ -58,7 +58,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _load_validated(spark: SparkSession, args: Namespace) -> None:
     """Load the snowflake from the CSV sources, setting aside rows that break a constraint."""
     sources = read_csv_sources(spark, args.sources)
-    _emit(load_snowflake_validated(spark, sources, args.target, args.quarantine, args.database), args)
+    outcomes = load_snowflake_validated(spark, sources, args.target, args.quarantine, args.database)
+    _emit(outcomes, args)
 
 
 def _derive_star(spark: SparkSession, args: Namespace) -> None:

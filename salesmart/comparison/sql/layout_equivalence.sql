@@ -25,7 +25,9 @@ results(layout, query_name, total_sales, other_columns) AS (
     JOIN subcategories USING (subcategory_id)
     JOIN categories USING (category_id)
     GROUP BY layout, product_id, product_name, category_name
-    QUALIFY row_number() OVER (PARTITION BY layout ORDER BY sum(total_amount) DESC, product_id) <= 10
+    QUALIFY row_number() OVER (
+        PARTITION BY layout ORDER BY sum(total_amount) DESC, product_id
+    ) <= 10
 
     UNION ALL
     SELECT layout, 'monthly_trend', sum(total_amount), json_array(month, month_name, count(*))

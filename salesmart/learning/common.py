@@ -28,12 +28,13 @@ def fit_linear_predictor(
     examples: DataFrame, features: Sequence[Column], outcome: Column, family: str
 ) -> Column:
     """Fit a generalized linear model and return its linear predictor as a plain expression."""
+    regression = GeneralizedLinearRegression(family=family, regParam=_PENALTY, tol=1e-4)
     training = examples.select(
         array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
         outcome.cast("double").alias("label"),
     ).persist()
     try:
-        model = GeneralizedLinearRegression(family=family, regParam=_PENALTY, tol=1e-4).fit(training)
+        model = regression.fit(training)
     finally:
         training.unpersist()
     weighted = [float(weight) * feature for weight, feature in zip(model.coefficients, features)]

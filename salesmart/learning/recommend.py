@@ -31,25 +31,14 @@ def recommend_products(snowflake: Warehouse, n: int = 10, held_out_days: int = 0
     them.
     """
     bought = materialize(_purchases(snowflake, days_before_end(snowflake, held_out_days)))
-    all_purchases = bought.count()
-
-    popularity = bought.groupBy("product_id", "subcategory_id").agg(F.count("*").alias("buyers"))
-    shelves = with_running_totals(
-        _on_both_shelves(popularity).withColumn("best_first", -F.col("buyers")),
-        order_by=["best_first", "product_id"],
-        group_by=["shelf"],
-        place=F.lit(1),
-        purchases=F.col("buyers"),
-    )
-    shelves = materialize(shelves.select("shelf", "place", "product_id", "buyers", "purchases_overall"))
-
+    common_taste = _COMMON_TASTE / max(bought.count(), 1)
     interests = _on_both_shelves(bought).groupBy("customer_id", "shelf").count()
     own_taste = F.when(F.col("shelf") != _ALL_PRODUCTS, F.col("count") / F.col("purchases_overall"))
-    score = F.col("buyers") * (F.zeroifnull(own_taste) + _COMMON_TASTE / max(all_purchases, 1))
+    score = F.col("buyers") * (F.zeroifnull(own_taste) + common_taste)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         numbered_copies(interests, F.col("count") + n, "place")
-        .join(shelves, ["shelf", "place"])
+        .join(_shelves(bought), ["shelf", "place"])
         .select("customer_id", "product_id", score.alias("score"))
         .join(bought, ["customer_id", "product_id"], "left_anti")
         .groupBy("customer_id", "product_id")
@@ -66,6 +55,19 @@ def _purchases(snowflake: Warehouse, last_day: Column) -> DataFrame:
     return pairs.join(snowflake[PRODUCT.table].select("product_id", "subcategory_id"), "product_id")
 
 
+def _shelves(bought: DataFrame) -> DataFrame:
+    """Each product's ``place`` on its two shelves, by its number of ``buyers``."""
+    popularity = bought.groupBy("product_id", "subcategory_id").agg(F.count("*").alias("buyers"))
+    ranked = with_running_totals(
+        _on_both_shelves(popularity).withColumn("best_first", -F.col("buyers")),
+        order_by=["best_first", "product_id"],
+        group_by=["shelf"],
+        place=F.lit(1),
+        purchases=F.col("buyers"),
+    )
+    return materialize(ranked.select("shelf", "place", "product_id", "buyers", "purchases_overall"))
+
+
 def _on_both_shelves(rows: DataFrame) -> DataFrame:
     own_shelf = F.coalesce(F.col("subcategory_id").cast("string"), F.lit("unfiled"))
     return rows.withColumn("shelf", F.explode(F.array(own_shelf, F.lit(_ALL_PRODUCTS))))

@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.money import revenue
 from salesmart.learning.common import days_before_end
 from salesmart.model import CUSTOMER, TIME
 from salesmart.session import run_concurrently
@@ -38,7 +39,7 @@ def customer_segments(warehouse: Warehouse, segments: int = 5) -> DataFrame:
         .agg(
             F.datediff(days_before_end(warehouse, 0), F.max("date")).alias("recency_days"),
             F.count("*").alias("transaction_count"),
-            F.zeroifnull(F.sum("total_amount")).alias("total_sales"),
+            F.zeroifnull(revenue()).alias("total_sales"),
         )
     )
     customers = materialize(warehouse.attach(measured, CUSTOMER))
@@ -82,8 +83,8 @@ def _find_centres(customers: DataFrame, point: Sequence[Column], segments: int)
 def _best_of_several_starts(cells: DataFrame, segments: int) -> tuple[float, Centres]:
     def cluster(seed: int) -> tuple[float, Centres]:
         # Each step of the seeding finds at least one new centre; with too few of them, fit fails.
-        k_means = KMeans(k=segments, initSteps=segments - 1, seed=seed, weightCol="weight", tol=0.02)
-        model = k_means.fit(cells)
+        k_means = KMeans(k=segments, initSteps=segments - 1, seed=seed, tol=0.02)
+        model = k_means.setWeightCol("weight").fit(cells)
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
     return min(run_concurrently(cells.sparkSession, cluster, range(_STARTS)))

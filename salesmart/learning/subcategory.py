@@ -23,10 +23,13 @@ _DOUBT_PER_SUBCATEGORY = 2
 def suggest_subcategories(products: DataFrame, subcategories: DataFrame) -> DataFrame:
     """Each product's ``known_subcategory_id``, if it exists, and a ``suggested_subcategory_id``."""
     known = F.col("known_subcategory_id")
-    catalogue = match_parent(products, subcategories, "subcategory_id").withColumn(
-        "known_subcategory_id", F.when(has_parent("subcategory_id"), F.col("subcategory_id"))
+    label = F.when(has_parent("subcategory_id"), F.col("subcategory_id"))
+    catalogue = materialize(
+        match_parent(products, subcategories, "subcategory_id").select(
+            "product_id", label.alias("known_subcategory_id"), _tokens().alias("tokens")
+        )
     )
-    tokens = catalogue.select("product_id", known, F.explode(_tokens()).alias("token"))
+    tokens = catalogue.select("product_id", known, F.explode("tokens").alias("token"))
     model = materialize(
         tokens.where(known.isNotNull())
         .groupBy("token", known)
@@ -34,7 +37,7 @@ def suggest_subcategories(products: DataFrame, subcategories: DataFrame) -> Data
         .groupBy("token")
         .agg(F.map_from_entries(F.collect_list(F.struct(known, "count"))).alias("counts"))
     )
-    return catalogue.select("product_id", known).join(_best_fit(tokens, model), "product_id", "left")
+    return catalogue.drop("tokens").join(_best_fit(tokens, model), "product_id", "left")
 
 
 def _tokens() -> Column:

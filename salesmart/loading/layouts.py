@@ -55,7 +55,7 @@ def load_report(warehouse: Warehouse, sources: Tables) -> DataFrame:
 
 
 def linked_sales(warehouse: Warehouse) -> DataFrame:
-    """Per dimension the sales that find their member, and for the facts those that find all four."""
+    """Per dimension the sales that find their member; for the facts, those that find all four."""
     sales = warehouse.facts
     linked = {}
     for dimension in DIMENSIONS:

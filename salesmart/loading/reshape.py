@@ -69,7 +69,7 @@ def normalize_customers(flat_customers: DataFrame) -> Tables:
     places = with_group_minimum(places, "region_path", "city_id", "region_id")
     places = materialize(with_group_minimum(places, "country_name", "city_id", "country_id"))
 
-    tables = {table.name: table.conform(places).distinct() for table in (COUNTRIES, REGIONS, CITIES)}
+    tables = {t.name: t.conform(places).distinct() for t in (COUNTRIES, REGIONS, CITIES)}
     located = customers.join(places.select("path", "city_id"), "path")
     return tables | {CUSTOMERS.name: CUSTOMERS.conform(located)}
 

@@ -74,7 +74,8 @@ judged_sales_people AS (
 judged_time_dimension AS (
     SELECT 'time_dimension' AS table_name, time_id AS id, copies, CASE
         WHEN date IS NULL OR year IS NULL OR quarter IS NULL OR month IS NULL OR
-            month_name IS NULL OR day IS NULL OR weekday IS NULL OR weekday_name IS NULL THEN 'null_value'
+            month_name IS NULL OR day IS NULL OR weekday IS NULL OR weekday_name IS NULL
+            THEN 'null_value'
         ELSE 'loaded'
     END AS outcome
     FROM (SELECT *, count(*) AS copies FROM time_dimension GROUP BY ALL)

@@ -82,8 +82,10 @@ class CustomerDimension:
 
 
 class FlatCustomerDimension(CustomerDimension):
-    """The star's customers. Only changed customers are flattened again, yet the table always
-    equals a full rebuild, as long as the geography in ``snowflake`` stays the same.
+    """The star's customers, stored and merged in the same way.
+
+    Only changed customers are flattened again, yet the table always equals a full rebuild, as long
+    as the geography in ``snowflake`` stays the same.
     """
 
     table = STAR.table(CUSTOMER.table)
@@ -103,13 +105,13 @@ class FlatCustomerDimension(CustomerDimension):
         before = snapshot("old")
         self.merge(updates)
         old, new = F.col("old"), F.col("new")
-        change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+        change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
         return (
             before.join(snapshot("new"), "customer_id", "full")
             .where(~old.eqNullSafe(new))
             .select(
                 "customer_id",
-                change_type.alias("change_type"),
+                change.alias("change_type"),
                 old["region_name"].alias("old_region_name"),
                 new["region_name"].alias("new_region_name"),
             )

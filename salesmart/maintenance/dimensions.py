@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.money import revenue
 from salesmart.generation.tables import generate_calendar
 from salesmart.model import CALENDAR, CUSTOMERS, PRODUCTS, SALES_PEOPLE, Table
 from salesmart.operators.frames import labelled, union_all
@@ -31,7 +32,7 @@ def add_inferred_members(sales: DataFrame, calendar: DataFrame, folder: str) ->
             .groupBy(table.key)
             .agg(
                 F.count("*").alias("transaction_count"),
-                F.sum("total_amount").alias("total_sales"),
+                revenue().alias("total_sales"),
                 F.min("date").alias("first_sale_date"),
             )
             .join(read_table(spark, folder, table), table.key, "left_anti")
@@ -53,7 +54,8 @@ def extend_calendar(spark: SparkSession, folder: str, days: int = 365) -> DataFr
     last_day, last_id = calendar.agg(F.max("date"), F.max("time_id")).first()
     if last_day is None:
         return calendar
-    added = generate_calendar(spark, last_day + timedelta(1), last_day + timedelta(days), last_id + 1)
+    first_new, last_new = last_day + timedelta(1), last_day + timedelta(days)
+    added = generate_calendar(spark, first_new, last_new, first_id=last_id + 1)
     append_rows(added, folder, CALENDAR)
     return added
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import net_amount
+from salesmart.functions.money import net_amount, revenue
 from salesmart.model import AMOUNT, SALES
 from salesmart.operators.joins import fits_broadcast
 from salesmart.sources.clustered import SalesByYear
@@ -53,6 +53,6 @@ def yearly_control_totals(sales: SalesByYear) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("sale_id").alias("distinct_sales"),
-            F.sum("total_amount").alias("total_sales"),
+            revenue().alias("total_sales"),
         )
     )

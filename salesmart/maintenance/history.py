@@ -2,58 +2,85 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from salesmart.functions.money import revenue
 from salesmart.maintenance.customers import is_delete, winning_updates
 from salesmart.model import CUSTOMERS, DATE, MOMENT, TIME
 from salesmart.operators import ordered
+from salesmart.sources.scratch import materialize
 from salesmart.warehouse import Warehouse
 
 
-def customer_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
+def customer_history(
+    customers: DataFrame, updates: DataFrame, updates_per_task: int = 50_000
+) -> DataFrame:
     """One row per version of a customer, valid from ``valid_from`` until ``valid_to``.
 
     The source row has a null ``valid_from`` and the open version a null ``valid_to``. A delete ends
-    a version without opening one, and an update that changes nothing is ignored. The timeline of a
-    customer with very many updates is spread over several tasks.
+    a version without opening one, and an update that changes nothing is ignored.
+
+    The timeline of a customer with more than ``updates_per_task`` updates is cut into slices that
+    separate tasks work on. All other timelines are short enough for a plain window.
     """
+    busy = materialize(
+        updates.groupBy("customer_id").count().where(F.col("count") > updates_per_task)
+    )
+
+    def events(how: str) -> DataFrame:
+        return _events(*(rows.join(busy, "customer_id", how) for rows in (customers, updates)))
+
+    whole_timeline = Window.partitionBy("customer_id").orderBy("valid_from")
+    history = _versions(events("left_anti"), whole_timeline, _carry_nothing)
+    if busy.isEmpty():
+        return history
+    slices = ordered.cut_into_slices(events("left_semi"), ["customer_id"], ["valid_from"])
+    return history.union(_versions(slices, ordered.within_slice("valid_from"), ordered.carry))
+
+
+def _events(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``state`` of each customer from each moment on; null while the customer is absent."""
     details = F.struct(*CUSTOMERS.columns[1:])
     initial = customers.select("customer_id", F.lit(None).cast(MOMENT), details)
     updated = winning_updates(updates, "changed_at").select(
         "customer_id", "changed_at", F.when(~is_delete(), details)
     )
-    events = initial.union(updated).toDF("customer_id", "valid_from", "state")
-    changes = _real_changes(ordered.cut_into_slices(events, ["customer_id"], ["valid_from"]))
+    return initial.union(updated).toDF("customer_id", "valid_from", "state")
+
+
+def _versions(
+    events: DataFrame, timeline: WindowSpec, carry: Callable[..., DataFrame]
+) -> DataFrame:
+    """Turn events into versions; ``carry`` supplies what lies beyond the ends of ``timeline``."""
+    neighbours = ordered.across_slices()
+    closing_state = F.max_by("state", F.struct("valid_from"))
+    is_first = F.row_number().over(timeline) == 1
+    previous = F.when(is_first, F.col("inherited")).otherwise(F.lag("state").over(timeline))
+    changes = (
+        carry(events, inherited=F.lag(closing_state).over(neighbours))
+        .withColumn("previous", previous)
+        .where(~F.col("state").eqNullSafe(F.col("previous")))
+    )
 
-    opens = F.isnotnull("state").cast("int")
-    version_no = F.col("opened_before") + ordered.sum_within_slice(opens, ["valid_from"])
-    next_change = F.lead("valid_from").over(ordered.within_slice("valid_from"))
+    version_no = F.zeroifnull("earlier_versions") + F.count("state").over(timeline)
+    valid_to = F.coalesce(F.lead("valid_from").over(timeline), "next_slice_from")
     return (
-        ordered.carry(
+        carry(
             changes,
-            opened_before=ordered.sum_of_earlier_slices(opens),
-            next_slice_from=F.lead(F.min("valid_from")).over(ordered.across_slices()),
+            earlier_versions=ordered.sum_of_earlier_slices(F.isnotnull("state").cast("int")),
+            next_slice_from=F.lead(F.min("valid_from")).over(neighbours),
         )
-        .withColumn("version_no", version_no.cast("int"))
-        .withColumn("valid_to", F.coalesce(next_change, "next_slice_from"))
+        .withColumns({"version_no": version_no.cast("int"), "valid_to": valid_to})
         .where(F.isnotnull("state"))
         .select("customer_id", "version_no", "state.*", "valid_from", "valid_to")
     )
 
 
-def _real_changes(events: DataFrame) -> DataFrame:
-    """The sliced events whose state differs from the one before. Null means absent."""
-    in_order = ordered.within_slice("valid_from")
-    closing_state = F.max_by("state", F.struct("valid_from"))
-    starts_slice = F.row_number().over(in_order) == 1
-    previous = F.when(starts_slice, F.col("inherited")).otherwise(F.lag("state").over(in_order))
-    return (
-        ordered.carry(events, inherited=F.lag(closing_state).over(ordered.across_slices()))
-        .withColumn("previous", previous)
-        .where(~F.col("state").eqNullSafe(F.col("previous")))
-        .drop("inherited", "previous")
-    )
+def _carry_nothing(events: DataFrame, **carried: Column) -> DataFrame:
+    return events.withColumns(dict.fromkeys(carried, F.lit(None)))
 
 
 def sales_by_region_as_sold(snowflake: Warehouse, updates: DataFrame) -> DataFrame:
@@ -75,7 +102,7 @@ def sales_by_region_as_sold(snowflake: Warehouse, updates: DataFrame) -> DataFra
     daily_sales = (
         snowflake.attach(snowflake.facts, TIME, "date", "year")
         .groupBy("customer_id", "date", "year")
-        .agg(F.sum("total_amount").alias("amount"), F.count("*").alias("rows"))
+        .agg(revenue().alias("amount"), F.count("*").alias("rows"))
     )
 
     so_far = (

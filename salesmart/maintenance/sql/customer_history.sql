@@ -9,7 +9,8 @@ WITH events AS (
 states AS (
     SELECT *,
            CASE WHEN present
-                THEN json_array(customer_name, email, phone, city_id, registration_date) END AS state
+                THEN json_array(customer_name, email, phone, city_id, registration_date)
+           END AS state
     FROM events
 ),
 changes AS (

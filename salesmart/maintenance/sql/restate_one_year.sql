@@ -3,7 +3,8 @@ restated AS (
     SELECT year, sale_id, total_amount FROM dated WHERE year IS DISTINCT FROM 2023
     UNION ALL
     SELECT DISTINCT year, sale_id, coalesce(
-        try_cast(round(quantity::DECIMAL(20, 0) * unit_price * (1 - discount), 2) AS DECIMAL(18, 2)),
+        try_cast(round(quantity::DECIMAL(20, 0) * unit_price * (1 - discount), 2)
+                 AS DECIMAL(18, 2)),
         total_amount
     )
     FROM dated

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.money import revenue
 from salesmart.model import COUNT, ID, INT, TOTAL, Table
 from salesmart.sources.versioned import VersionedTable
 
@@ -23,7 +24,9 @@ MONTHLY_SUMMARY = Table(
 )
 
 
-def add_totals(stored: VersionedTable, batch: DataFrame, keys: Sequence[str], batch_id: str) -> None:
+def add_totals(
+    stored: VersionedTable, batch: DataFrame, keys: Sequence[str], batch_id: str
+) -> None:
     """Add a batch's totals to the stored ones with the same keys, once per ``batch_id``."""
     if not batch_id:
         raise ValueError("a batch needs an id, or it could be counted twice")
@@ -52,7 +55,7 @@ class MonthlySummary:
             .agg(
                 F.count("*").alias("transaction_count"),
                 F.sum("quantity").alias("total_quantity"),
-                F.sum("total_amount").alias("total_sales"),
+                revenue().alias("total_sales"),
             )
         )
         add_totals(self._stored, totals, keys, batch_id)

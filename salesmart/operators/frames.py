@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.sources.scratch import materialize
+
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
@@ -80,5 +82,6 @@ def first_rows(rows: DataFrame, order_by: Sequence[Column | str], n: int, rank:
 
 def preview(result: DataFrame, order_by: Sequence[Column | str], n: int = 5) -> DataFrame:
     """A result's first ``n`` rows, with their ``row_position`` and the full ``result_count``."""
-    result_count = result.agg(F.count("*")).scalar()
-    return first_rows(result, order_by, n, "row_position").withColumn("result_count", result_count)
+    whole = materialize(result)
+    result_count = F.lit(whole.count()).cast("long")
+    return first_rows(whole, order_by, n, "row_position").withColumn("result_count", result_count)

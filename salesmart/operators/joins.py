@@ -14,8 +14,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all inputs of ``rows`` together are within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -29,6 +28,18 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
+def within_key_range(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """Let the scan of ``rows`` skip row groups that cannot join ``partners`` on ``key``.
+
+    This pays where the table is roughly in key order, as sales are by day. Finding the range takes
+    a small job, so a table that one task would read anyway is returned as it is.
+    """
+    if input_bytes(rows) <= _sql_settings(rows).filesMaxPartitionBytes():
+        return rows
+    lowest, highest = partners.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(lowest, highest))
+
+
 def match_parent(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Left-join a table in which ``key`` is unique, noting for ``has_parent`` which rows match."""
     return rows.join(parents.withColumn(f"_matched_{key}", F.lit(True)), key, "left")
@@ -36,3 +47,8 @@ def match_parent(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 def has_parent(key: str) -> Column:
     return F.col(f"_matched_{key}").isNotNull()
+
+
+def _sql_settings(rows: DataFrame):
+    """The session's settings with sizes as numbers, where ``spark.conf`` gives text like "10MB"."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()

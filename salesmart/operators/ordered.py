@@ -57,7 +57,7 @@ def _sum_of_all_slices(amount: Column | str) -> Column:
     return F.sum(F.sum(amount)).over(Window.partitionBy(_GROUP))
 
 
-def sum_within_slice(amount: Column | str, order_by: Sequence[str]) -> Column:
+def _sum_within_slice(amount: Column | str, order_by: Sequence[str]) -> Column:
     return F.sum(amount).over(within_slice(*order_by).rowsBetween(Window.unboundedPreceding, 0))
 
 
@@ -74,7 +74,7 @@ def with_running_totals(
     for name, amount in amounts.items():
         carried[name] = sum_of_earlier_slices(amount)
         carried[f"{name}_overall"] = _sum_of_all_slices(amount)
-        running[name] = F.col(name) + sum_within_slice(amount, order_by)
+        running[name] = F.col(name) + _sum_within_slice(amount, order_by)
     sliced = cut_into_slices(rows, group_by, order_by)
     return carry(sliced, **carried).withColumns(running).drop(_GROUP, _SLICE)
 
@@ -107,7 +107,7 @@ def aggregate_with_median(
         _size=_sum_of_all_slices(weight),
     ).where(holds_middle)
     medians = (
-        middle_slices.withColumn("_through", before + sum_within_slice(weight, [value]))
+        middle_slices.withColumn("_through", before + _sum_within_slice(weight, [value]))
         .withColumn("_before", through - F.col(weight))
         .where(holds_middle)
         .groupBy(_GROUP, *group_by)

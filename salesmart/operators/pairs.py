@@ -18,22 +18,42 @@ from salesmart.sources.scratch import materialize
 
 
 def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = 64) -> DataFrame:
-    """Every ``item_a`` < ``item_b`` that share at least ``min_baskets``, with ``basket_count``.
+    """Every ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets.
 
-    ``entries`` holds distinct, non-null (``basket``, ``item``) rows and is read several times.
+    ``entries`` has an ``item`` and the columns that identify its basket, all non-null. Its rows may
+    repeat, and it is read several times. The result has each pair's ``basket_count`` and ``lift``:
+    how many times more baskets it shares than two independent items would.
     """
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
+    keys = [column for column in entries.columns if column != "item"]
+    sizes = entries.groupBy(*keys).agg(F.count("*").alias("size"))
     large_baskets = materialize(sizes.where(F.col("size") > block_size))
-    ordinary = entries.join(large_baskets, "basket", "left_anti")
-    baskets = ordinary.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    sightings = _pairs(baskets.withColumn("others", F.col("items")))
+    ordinary = entries.join(large_baskets, keys, "left_anti").groupBy(*keys)
+    baskets = materialize(ordinary.agg(F.collect_set("item").alias("items")).drop(*keys))
 
-    if large_baskets.isEmpty():
-        counts = _count(sightings)
-    else:
-        large = entries.join(large_baskets, "basket")
+    items = baskets.select(F.explode("items").alias("item"))
+    sightings = _pairs(baskets.withColumn("others", F.col("items")))
+    if large_count := large_baskets.count():
+        large = entries.join(large_baskets, keys).distinct()
+        large = materialize(large.select(F.struct(*keys).alias("basket"), "item", "size"))
+        items = items.union(large.select("item"))
         counts = _count_with_large_baskets(sightings, large, min_baskets, block_size)
-    return counts.where(F.col("basket_count") >= min_baskets)
+    else:
+        counts = _count(sightings)
+
+    frequent = counts.where(F.col("basket_count") >= min_baskets)
+    return _with_lift(frequent, items, all_baskets=baskets.count() + large_count)
+
+
+def _with_lift(pairs: DataFrame, items: DataFrame, all_baskets: int) -> DataFrame:
+    # Once stored, it reaches both joins through a plain shuffle, where Spark can split hot items.
+    popularity = materialize(items.groupBy("item").count())
+    expected = F.col("baskets_a").cast("double") * F.col("baskets_b") / all_baskets
+    lift = F.col("basket_count") / expected
+    return (
+        pairs.join(popularity.toDF("item_a", "baskets_a"), "item_a")
+        .join(popularity.toDF("item_b", "baskets_b"), "item_b")
+        .select("item_a", "item_b", "basket_count", lift.alias("lift"))
+    )
 
 
 def _count_with_large_baskets(
@@ -63,7 +83,7 @@ def _count_with_large_baskets(
 
 
 def _block_pairs(entries: DataFrame, block_size: int) -> DataFrame:
-    """Hash each basket into blocks, and set each block's ``items`` beside those of the ``others``."""
+    """Hash each basket into blocks; give a row of ``items`` and ``others`` to every two of them."""
     blocks = (
         with_group_size(entries, "basket", "item", "size")
         .withColumn("block_count", F.ceil(F.col("size") / block_size))

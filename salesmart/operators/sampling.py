@@ -15,7 +15,7 @@ _POSITION = "_position"
 
 @dataclass(frozen=True, eq=False)
 class Population:
-    """The rows to draw from. Without ``members`` they are the ids 1 to ``size``, needing no join."""
+    """The rows to draw from: ``members``, or else the ids 1 to ``size``, which need no join."""
 
     key: str
     size: int

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from salesmart.session import shuffle_partitions
 
-_SALT = "_salt"
 _COPIES_PER_CHUNK = 65_536
 
 
@@ -20,10 +19,14 @@ def _with_group_value(
     group in one task, and small groups are not replicated.
     """
     salt = F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_partitions(rows.sparkSession)))
-    salted = rows.withColumn(_SALT, F.struct(F.col(key).alias("key"), salt.alias("salt")))
-    group = Window.partitionBy(F.col(_SALT)["key"])
-    per_salt = salted.groupBy(_SALT).agg(value.over(group).alias(name))
-    return salted.join(per_salt, _SALT).drop(_SALT)
+    salted = rows.withColumn("_salt", salt)
+    per_salt = (
+        salted.groupBy(key, "_salt")
+        .agg(value.over(Window.partitionBy(key)))
+        .toDF("_group", "_group_salt", name)
+    )
+    same_salt = F.col(key).eqNullSafe(F.col("_group")) & (F.col("_salt") == F.col("_group_salt"))
+    return salted.join(per_salt, same_salt).select(*rows.columns, name)
 
 
 def with_group_minimum(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:

@@ -1,17 +1,16 @@
 """What a report can measure about a group of sales.
 
-Each measure is split into additive terms and a final step, so that sales can be summed up before
-they are joined to a dimension and summed again after it.
+A measure gives named ``terms``, computed per sale, and a ``result`` that needs only their sums. The
+sales can thus be summed up before they are joined to a dimension, and summed again after it. Both
+parts are SQL expressions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from salesmart.functions.money import ratio
+from salesmart.functions.money import join_cents, split_cents
+from salesmart.model import AMOUNT, PRICE, SALES
 
 
 @dataclass(frozen=True)
@@ -20,11 +19,15 @@ class Sum:
 
     column: str
 
-    def terms(self) -> dict[str, Column]:
-        return {f"_sum_{self.column}": F.col(self.column)}
+    def terms(self) -> dict[str, str]:
+        if SALES.types[self.column] in (AMOUNT, PRICE):
+            high, low = split_cents(self.column)
+            return {f"_high_{self.column}": high, f"_low_{self.column}": low}
+        return {f"_sum_{self.column}": self.column}
 
-    def result(self) -> Column:
-        return F.sum(f"_sum_{self.column}")
+    def result(self) -> str:
+        sums = [f"sum({term})" for term in self.terms()]
+        return join_cents(*sums) if len(sums) > 1 else sums[0]
 
 
 @dataclass(frozen=True)
@@ -33,15 +36,14 @@ class Count:
 
     column: str | None = None
 
-    @property
-    def _term(self) -> str:
-        return f"_count_{self.column or 'rows'}"
-
-    def terms(self) -> dict[str, Column]:
-        return {self._term: F.isnotnull(self.column).cast("int") if self.column else F.lit(1)}
+    def terms(self) -> dict[str, str]:
+        if self.column:
+            return {f"_count_{self.column}": f"int({self.column} IS NOT NULL)"}
+        return {"_count": "1"}
 
-    def result(self) -> Column:
-        return F.zeroifnull(F.sum(self._term))
+    def result(self) -> str:
+        (term,) = self.terms()
+        return f"coalesce(sum({term}), 0)"
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,11 @@ class Mean:
 
     column: str
 
-    def terms(self) -> dict[str, Column]:
+    def terms(self) -> dict[str, str]:
         return Sum(self.column).terms() | Count(self.column).terms()
 
-    def result(self) -> Column:
-        return ratio(Sum(self.column).result(), Count(self.column).result())
+    def result(self) -> str:
+        return f"try_divide(double({Sum(self.column).result()}), {Count(self.column).result()})"
 
 
 @dataclass(frozen=True)
@@ -63,11 +65,11 @@ class Distinct:
 
     column: str
 
-    def terms(self) -> dict[str, Column]:
+    def terms(self) -> dict[str, str]:
         return {}
 
-    def result(self) -> Column:
-        return F.count_distinct(self.column)
+    def result(self) -> str:
+        return f"count(DISTINCT {self.column})"
 
 
 Measure = Sum | Count | Mean | Distinct

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import money_as_double
+from salesmart.functions.money import money_as_double, revenue
 from salesmart.model import SALES
 from salesmart.operators.frames import preview
 from salesmart.plans import reports
@@ -99,10 +99,10 @@ def sql_query_on_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the five largest rows of the revenue per customer and product."""
     pair = ["customer_id", "product_id"]
-    revenue = (
+    totals = (
         read_table(spark, data_dir, SALES)
         .where(F.isnotnull("customer_id") & F.isnotnull("product_id"))
         .groupBy(*pair)
-        .agg(F.sum("total_amount").alias("total_sales"))
+        .agg(revenue().alias("total_sales"))
     )
-    return money_as_double(preview(revenue, [F.desc("total_sales"), *pair]))
+    return money_as_double(preview(totals, [F.desc("total_sales"), *pair]))

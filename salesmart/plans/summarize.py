@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import DIMENSIONS, TIME, Dimension
-from salesmart.operators.frames import named
-from salesmart.operators.joins import broadcast_if_small
+from salesmart.operators.joins import broadcast_if_small, within_key_range
 from salesmart.plans.measures import MEASURES, Distinct, Measure
 from salesmart.warehouse import Warehouse
 
@@ -73,35 +72,48 @@ def _aggregate(
 ) -> DataFrame:
     """Join the dimensions, summing the sales per member just before the last and largest join.
 
-    That join then sees a hot member as a few rows, and a distinct count of its members becomes a
-    plain count. The calendar is small and filters well, so it is always joined to single sales.
+    That join then sees a hot member as a few rows and, members being unique, a distinct count of
+    them becomes a plain count. The calendar is small and filters well, so it is joined first.
     """
     terms = {name: term for measure in measures.values() for name, term in measure.terms().items()}
     results = {name: measure.result() for name, measure in measures.items()}
     distinct = {name: m.column for name, m in measures.items() if isinstance(m, Distinct)}
     attributes = [*groups.values(), *(attribute for attribute, _ in filters)]
 
+    # Spark does not split a hot join key that the next aggregation groups by, so it goes last.
     kept_keys = {*distinct.values(), *(group.alias for group in groups.values())}
     used = [d for d in DIMENSIONS if any(attribute.dimension == d for attribute in attributes)]
     used.sort(key=lambda dimension: dimension != TIME and dimension.key in kept_keys)
+    sums_early = used and used[-1] != TIME and set(distinct.values()) <= {used[-1].key}
 
-    rows = warehouse.facts.withColumns(terms)
+    rows = warehouse.facts
     for dimension in used:
-        if dimension == used[-1] != TIME and set(distinct.values()) <= {dimension.key}:
+        members = _lookup(warehouse, dimension, attributes, filters)
+        if dimension == TIME and any(attribute.dimension == TIME for attribute, _ in filters):
+            rows = within_key_range(rows, members, TIME.key)
+        if sums_early and dimension == used[-1]:
             known = [group.alias for group in groups.values() if group.dimension != dimension]
-            rows = _sum_terms(rows, [dimension.key, *known], list(terms))
-            results |= dict.fromkeys(distinct, F.count("*"))
-        rows = rows.join(_lookup(warehouse, dimension, attributes, filters), dimension.key)
+            rows = _sum_terms(rows, [dimension.key, *known], terms)
+        rows = rows.join(broadcast_if_small(members), dimension.key)
 
-    keys = [F.col(group.alias).alias(name) for name, group in groups.items()]
-    return rows.groupBy(*keys).agg(*named(results))
+    if sums_early:
+        results |= dict.fromkeys(distinct, "count(*)")
+    else:
+        rows = rows.selectExpr("*", *_aliased(terms))
+    keys = _aliased({name: group.alias for name, group in groups.items()})
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, _aliased(results)))
 
 
-def _sum_terms(rows: DataFrame, keys: Sequence[str], terms: Sequence[str]) -> DataFrame:
+def _sum_terms(rows: DataFrame, keys: Sequence[str], terms: Mapping[str, str]) -> DataFrame:
     keys = list(dict.fromkeys(keys))
     if not terms:
         return rows.select(*keys).distinct()
-    return rows.groupBy(*keys).agg(*(F.sum(term).alias(term) for term in terms))
+    sums = _aliased({name: f"sum({term})" for name, term in terms.items()})
+    return rows.groupBy(*keys).agg(*map(F.expr, sums))
+
+
+def _aliased(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
 
 
 def _lookup(
@@ -116,7 +128,7 @@ def _lookup(
     for attribute, allowed in filters:
         if attribute.dimension == dimension:
             members = members.where(_is_one_of(F.col(attribute.column), allowed))
-    return broadcast_if_small(members.withColumnsRenamed(aliases))
+    return members.withColumnsRenamed(aliases)
 
 
 def _is_one_of(column: Column, allowed: object) -> Column:

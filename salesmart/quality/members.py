@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.money import revenue
 from salesmart.model import CALENDAR, GROWING_DIMENSIONS, SALES, SOURCES, TIME, Dimension, Table
 from salesmart.operators.frames import labelled, union_all
 from salesmart.operators.joins import has_parent, match_parent
@@ -27,7 +28,7 @@ def members_dropped_from_star(snowflake: Warehouse) -> DataFrame:
             for ancestor in ancestors
         ]
         sales = snowflake.facts.groupBy(dimension.key).agg(
-            F.count("*").alias("rows"), F.sum("total_amount").alias("amount")
+            F.count("*").alias("rows"), revenue().alias("amount")
         )
         return (
             chains.select(dimension.key, F.coalesce(*breaks).alias("broken"))

@@ -43,33 +43,21 @@ def table_statistics(layout: Layout, tables: Tables, count_orphans: bool = False
 
 def column_profile(tables: Tables) -> DataFrame:
     """Per column: rows, nulls, the exact number of values, and the rows of the commonest one."""
-    return union_all(labelled(_profile(rows), table_name=name) for name, rows in tables.items())
+    return union_all(
+        labelled(_profile(rows, column), table_name=name, column_name=column)
+        for name, rows in tables.items()
+        for column in rows.columns
+    )
 
 
-def _profile(rows: DataFrame) -> DataFrame:
-    """Count the values of all columns in one scan, with one grouping set per column."""
-    columns = rows.columns
-    column_name = F.coalesce(*(F.when(F.grouping(c) == 0, F.lit(c)) for c in columns))
-    is_value = F.greatest(F.lit(False), *(F.isnotnull(column) for column in columns))
-    value_counts = (
-        rows.groupingSets([[column] for column in columns], *columns)
-        .agg(column_name.alias("_column"), F.count("*").alias("_rows"))
-        .select(F.col("_column").alias("column_name"), is_value.alias("_is_value"), "_rows")
-    )
-    # An empty table has no groups, yet each of its columns has a profile.
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(columns)), F.lit(False), F.lit(0)
-    )
-    valued_rows = F.when(F.col("_is_value"), F.col("_rows")).otherwise(0)
-    return (
-        value_counts.union(every_column)
-        .groupBy("column_name")
-        .agg(
-            F.sum("_rows").alias("row_count"),
-            F.sum(F.col("_rows") - valued_rows).alias("null_count"),
-            F.count_if("_is_value").alias("distinct_count"),
-            F.max(valued_rows).alias("top_count"),
-        )
+def _profile(rows: DataFrame, column: str) -> DataFrame:
+    """Columnar files make a scan per column no dearer than one of all, and its keys are narrow."""
+    value_counts = rows.groupBy(F.col(column).alias("value")).count()
+    return value_counts.selectExpr(
+        "coalesce(sum(count), 0) AS row_count",
+        "coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS null_count",
+        "count(value) AS distinct_count",
+        "coalesce(max(count) FILTER (WHERE value IS NOT NULL), 0) AS top_count",
     )
 
 

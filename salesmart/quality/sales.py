@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import NET_AMOUNT, net_amount
+from salesmart.functions.money import NET_AMOUNT, net_amount, revenue
 from salesmart.model import DISCOUNT_RANGE, PRICE_RANGE, QUANTITY_RANGE
 
 
@@ -34,7 +34,7 @@ def check_sale_values(sales: DataFrame, products: DataFrame) -> DataFrame:
     }
     prices_charged = (
         sales.groupBy("product_id", "unit_price")
-        .agg(F.count("*").alias("rows"), F.sum("total_amount").alias("total_amount"))
+        .agg(F.count("*").alias("rows"), revenue().alias("total_amount"))
         .join(products.select("product_id", price.alias("list_price")), "product_id")
     )
     return _tally(sales, F.lit(1), ranges).unionByName(
@@ -43,7 +43,7 @@ def check_sale_values(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _tally(sales: DataFrame, rows: Column, rules: dict[str, Column]) -> DataFrame:
-    """A rule is true where it holds, false where it is broken and null where it cannot be tested."""
+    """A rule is true where it holds, false where it is broken and null where it cannot tell."""
 
     def total(condition: Column, amount: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, amount)))

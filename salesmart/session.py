@@ -16,12 +16,16 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even when that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash where a dimension's partitions turn out small, so the sales need no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Streams that remember every sale need their state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression doubles the time to build a report.
+    # The default of 100 generated classes is less than the five reports need between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.money import revenue
 from salesmart.model import CUSTOMERS, DATE, INT, SALES, Table
 from salesmart.operators.joins import input_bytes
 from salesmart.session import run_concurrently
@@ -56,14 +57,15 @@ class SalesByYear:
             .agg(
                 F.count("*").alias("transaction_count"),
                 F.sum("quantity").alias("total_quantity"),
-                F.sum("total_amount").alias("total_sales"),
+                revenue().alias("total_sales"),
             )
         )
 
     def _write(self, dated_sales: DataFrame, overwrite: str) -> None:
         by_day = _DATED_SALES.conform(dated_sales).hint("rebalance", "sale_date")
-        writer = by_day.sortWithinPartitions("sale_year", "sale_date").write.partitionBy("sale_year")
-        writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode="overwrite")
+        writer = by_day.sortWithinPartitions("sale_year", "sale_date").write.mode("overwrite")
+        writer.option("partitionOverwriteMode", overwrite)
+        writer.partitionBy("sale_year").parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,8 @@ class SalesByCustomer:
 
     def purchases(self, *customer_ids: int) -> DataFrame:
         """The sales of some customers, with their details, read from their buckets alone."""
-        sales, customers = (self.spark.table(f"{self.database}.{t.name}") for t in (SALES, CUSTOMERS))
+        sales = self.spark.table(f"{self.database}.{SALES.name}")
+        customers = self.spark.table(f"{self.database}.{CUSTOMERS.name}")
         return sales.join(customers.where(F.col("customer_id").isin(*customer_ids)), "customer_id")
 
     def purchase_summary(self, calendar: DataFrame) -> DataFrame:
@@ -116,7 +119,7 @@ class SalesByCustomer:
             .groupBy("customer_id")
             .agg(
                 F.count("*").alias("transaction_count"),
-                F.sum("total_amount").alias("total_sales"),
+                revenue().alias("total_sales"),
                 F.count_distinct("product_id").alias("distinct_products"),
                 F.min("date").alias("first_sale_date"),
                 F.max("date").alias("last_sale_date"),

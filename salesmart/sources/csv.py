@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
+from collections.abc import Sequence
 from csv import reader
 from urllib.parse import unquote
 
@@ -88,7 +89,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     return by_header
 
 
-def _scan(spark: SparkSession, paths: list[str], header: tuple[str, ...], table: Table) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], header: Sequence[str], table: Table) -> DataFrame:
     unusable = [column for column in table.columns if header.count(column) != 1]
     if unusable:
         raise ValueError(f"the header of {paths[0]} must name {', '.join(unusable)} exactly once")

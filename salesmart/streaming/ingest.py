@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.loading.validated import LOADED
 from salesmart.maintenance.facts import unseen_sales
 from salesmart.model import FACTS, SALES, TEXT, TIME, Table
+from salesmart.operators.frames import labelled
 from salesmart.operators.joins import has_parent, match_parent
 from salesmart.sources.parquet import append_rows, read_table_or_empty
 from salesmart.sources.scratch import temporary_table
@@ -18,11 +19,11 @@ QUARANTINE = Table("quarantine", {**SALES.types, "outcome": TEXT, "bad_column":
 
 
 class FactIngest(StreamJob):
-    """Append each sale once to ``sales_facts.parquet``, or to ``quarantine.parquet`` if it has a
-    null or points to a member that ``warehouse`` lacks.
+    """Append each sale once to ``sales_facts.parquet`` or to ``quarantine.parquet``.
 
-    The two tables are the only memory of what was seen, so the stream keeps no state and still
-    recognizes a repeat however late it comes.
+    A sale is set aside if it has a null or points to a member that ``warehouse`` lacks. The two
+    tables are the only memory of what was seen, so the stream keeps no state and still recognizes
+    a repeat however late it comes.
     """
 
     feed = SALES
@@ -37,14 +38,14 @@ class FactIngest(StreamJob):
             append_rows(judged.where(F.col("outcome") != LOADED), self.target, QUARANTINE)
 
     def read(self) -> DataFrame:
-        """Every sale seen so far, with its ``outcome``, the ``bad_column`` and its ``sale_date``."""
+        """Every sale seen so far, with its ``outcome``, ``bad_column`` and ``sale_date``."""
         dated = self._warehouse.attach(self._stored(), TIME, "date", how="left")
         return dated.select(*QUARANTINE.columns, F.col("date").alias("sale_date"))
 
     def _stored(self) -> DataFrame:
         loaded = read_table_or_empty(self.spark, self.target, SALES)
         rejected = read_table_or_empty(self.spark, self.target, QUARANTINE)
-        return rejected.unionByName(loaded.withColumn("outcome", F.lit(LOADED)), True)
+        return rejected.unionByName(labelled(loaded, outcome=LOADED), allowMissingColumns=True)
 
     def _judge(self, sales: DataFrame) -> DataFrame:
         parents = self._warehouse.layout.foreign_keys(FACTS)
@@ -58,4 +59,4 @@ class FactIngest(StreamJob):
             .otherwise(LOADED)
         )
         bad_column = F.coalesce(first_null, first_orphan)
-        return sales.select(*SALES.columns, outcome.alias("outcome"), bad_column.alias("bad_column"))
+        return QUARANTINE.conform(sales.withColumns({"outcome": outcome, "bad_column": bad_column}))

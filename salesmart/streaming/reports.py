@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.comparison.timings import complete_runs, mean_times, star_wins
 from salesmart.functions.dates import week_start
-from salesmart.functions.money import ratio
+from salesmart.functions.money import ratio, revenue
 from salesmart.maintenance.summaries import add_totals
 from salesmart.model import (
     COUNT,
@@ -48,7 +48,12 @@ _TOP_PRODUCTS = Table(
 )
 _DAILY_SALES = Table(
     "daily_sales",
-    {"sale_date": DATE, "transaction_count": COUNT, "total_sales": TOTAL, "unique_customers": COUNT},
+    {
+        "sale_date": DATE,
+        "transaction_count": COUNT,
+        "total_sales": TOTAL,
+        "unique_customers": COUNT,
+    },
 )
 _WEEKLY_TIMINGS = Table(
     "weekly_timings",
@@ -119,7 +124,7 @@ class TopProductsStream(_ReportStream):
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return arriving.groupBy("product_id").agg(
-            F.sum("total_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity")
+            revenue().alias("total_sales"), F.sum("quantity").alias("total_quantity")
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -146,13 +151,12 @@ class DailySalesStream(_ReportStream):
         self._warehouse = warehouse
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        # A row tells two things, each news only once: that a sale took place, and who bought.
-        facts = self._warehouse.attach(arriving, TIME, "date").selectExpr(
-            "date AS sale_date",
-            "stack(2, true, sale_id, total_amount, false, customer_id, NULL) AS (is_sale, id, amount)",
-        )
+        # Each row gives two entries that count only the first time: its sale and its buyer.
+        sale_and_buyer = "stack(2, true, sale_id, total_amount, false, customer_id, NULL)"
         return (
-            facts.where(F.isnotnull("id"))
+            self._warehouse.attach(arriving, TIME, "date")
+            .selectExpr("date AS sale_date", f"{sale_and_buyer} AS (is_sale, id, amount)")
+            .where(F.isnotnull("id"))
             .dropDuplicates(["sale_date", "is_sale", "id"])
             .groupBy("sale_date")
             .agg(

@@ -160,7 +160,9 @@ def awkward():
         "products": [(n, name(), name(), parent(subcategories), maybe(price())) for n in products]
         + [(-50, "Never sold", None, subcategories[0], price())],
         "customers": [(n, *customer_details()) for n in [*customers, -50]],
-        "sales_people": [(n, name(), maybe(days[0]), parent(regions)) for n in [*sellers, -50, -51]],
+        "sales_people": [
+            (n, name(), maybe(days[0]), parent(regions)) for n in [*sellers, -50, -51]
+        ],
         "time_dimension": [calendar_row(*entry) for entry in zip(times[::-1], days)],
         "sales_facts": with_repeats([a_sale(n) for n in ids(2500)]),
         "customer_updates": with_repeats([an_update(n) for n in ids(400)]),

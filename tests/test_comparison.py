@@ -64,14 +64,16 @@ def test_benchmarks_add_to_one_log_with_a_preview_of_each_result(spark, tmp_path
     for _ in range(2):
         benchmark = benchmark_layouts(*layouts(spark, six_sales()), str(tmp_path))
     assert benchmark.summary.first().query_count == 10
-    logged = read_table(spark, str(tmp_path), TIMING_LOG).where("query_name = 'top_products'").first()
+    log = read_table(spark, str(tmp_path), TIMING_LOG)
+    logged = log.where("query_name = 'top_products'").first()
     assert json.loads(logged.star_preview)[0]["total_sales"] == "16500.00"
     assert logged.star_preview == logged.snowflake_preview
 
 
 def test_a_benchmark_of_stored_layouts_reports_sizes_times_and_winners(spark, tmp_path):
     runs = queries.benchmark_layouts(spark, write_tables(tmp_path, six_sales())).collect()
-    assert [run.star_rows for run in runs] == [run.snowflake_rows for run in runs] == [2, 3, 3, 2, 1]
+    assert [run.star_rows for run in runs] == [2, 3, 3, 2, 1]
+    assert [run.snowflake_rows for run in runs] == [2, 3, 3, 2, 1]
     for run in runs:
         assert run.ratio == pytest.approx(run.snowflake_time_ms / run.star_time_ms)
         assert run.winner == ("star" if run.ratio > 1 else "snowflake")

@@ -77,7 +77,9 @@ def test_a_spreadsheet_export_is_read_with_its_line_ends_as_lf(read):
     assert read(PRODUCTS, text) == [(1, "two\nlines", "007", 2, Decimal("4428.40"))]
 
 
-@pytest.mark.parametrize("header", ["country_id", "country_id,country_name,country_name", "1,Aland"])
+@pytest.mark.parametrize(
+    "header", ["country_id", "country_id,country_name,country_name", "1,Aland"]
+)
 def test_a_header_must_name_every_column_once(read, header):
     with pytest.raises(ValueError, match="country_name"):
         read(COUNTRIES, f"{header}\n")

@@ -67,7 +67,8 @@ def test_sale_quantiles(spark, data_dir):
     assert {row[:2] for row in found} == {(region, len(amounts[region])) for region in amounts}
     for region, count, *quantiles in found:
         for share, amount in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last = bisect_left(amounts[region], amount) + 1, bisect_right(amounts[region], amount)
+            first = bisect_left(amounts[region], amount) + 1
+            last = bisect_right(amounts[region], amount)
             slack = 0.001 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 

@@ -41,7 +41,7 @@ def test_tables_have_their_declared_columns_and_ids_from_one(sources):
 
 
 def test_no_constraint_is_broken_at_any_size_of_the_hierarchies(spark):
-    spec = DatasetSpec(countries=7, regions=11, cities=45, categories=17, subcategories=50, sales=99)
+    spec = DatasetSpec(countries=7, regions=11, cities=45, categories=17, subcategories=50)
     sources = generate_sources(spark, spec)
     assert rows_of(check_constraints(build_snowflake(spark, sources)).where("violations > 0")) == []
     for name in ("countries", "regions", "cities", "categories", "subcategories"):

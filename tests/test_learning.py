@@ -111,7 +111,7 @@ def test_the_forecast_beats_the_historical_mean(spark, sample_dir):
         JOIN products USING (product_id) JOIN subcategories USING (subcategory_id)
         JOIN categories USING (category_id) GROUP BY ALL
     """
-    counts = Counter({(category, day): n for category, day, n in run_sql(counts_sql, sample_dir)[1]})
+    counts = Counter({row[:2]: row[2] for row in run_sql(counts_sql, sample_dir)[1]})
     cutoff, means = date(2024, 12, 31) - timedelta(90), Counter()
     for (category, day), n in counts.items():
         means[category] += n / (1096 - 90) if day <= cutoff else 0
@@ -132,7 +132,8 @@ def test_a_forecast_from_scant_or_flat_history_stays_sane(spark, tmp_path, days)
 
 def test_customers_who_return_get_higher_probabilities(spark, sample_dir):
     outcomes_sql = """
-        SELECT customer_id, max(date) FILTER (date <= '2024-07-04') AS last, max(date) > '2024-07-04'
+        SELECT customer_id, max(date) FILTER (date <= '2024-07-04') AS last,
+               max(date) > '2024-07-04'
         FROM sales_facts JOIN customers USING (customer_id) JOIN time_dimension USING (time_id)
         GROUP BY customer_id HAVING last IS NOT NULL
     """
@@ -144,7 +145,8 @@ def test_customers_who_return_get_higher_probabilities(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "visits", [[(1, 900)], [(1, 1), (2, 1)], [(1, 1), (1, 800), (2, 1)], [(1, 700), (1, 800), (2, 1)]]
+    "visits",
+    [[(1, 900)], [(1, 1), (2, 1)], [(1, 1), (1, 800), (2, 1)], [(1, 700), (1, 800), (2, 1)]],
 )
 def test_probabilities_exist_with_hardly_anything_to_learn_from(spark, tmp_path, visits):
     sales = [sale(n, time_id, customer=customer) for n, (customer, time_id) in enumerate(visits)]

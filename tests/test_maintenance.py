@@ -51,12 +51,28 @@ def test_a_refresh_lists_only_rows_that_the_star_shows_differently(spark, source
     dimension.load(sources["customers"])
     cities = {1: 1, 2: 1, 3: 99, 4: 2, 5: None}
     updates = [move(customer, "2023-01-01", customer, city) for customer, city in cities.items()]
-    expected = [(2, "update", "South", "North"), (3, "delete", "North", None), (4, "insert", None, "South")]
+    expected = [
+        (2, "update", "South", "North"),
+        (3, "delete", "North", None),
+        (4, "insert", None, "South"),
+    ]
     assert_rows(dimension.refresh(frame(spark, CUSTOMER_UPDATES, updates)), expected)
     assert rows_of(dimension.refresh(frame(spark, CUSTOMER_UPDATES, updates))) == []
 
 
-def test_history_of_a_customer_who_moves_leaves_and_returns(spark, sources, as_if_large):
+@pytest.mark.parametrize("updates_per_task", [0, 20])
+def test_history_is_the_same_when_timelines_are_sliced(
+    spark, awkward_dir, as_if_large, updates_per_task
+):
+    customers, updates = (read_table(spark, awkward_dir, t) for t in (CUSTOMERS, CUSTOMER_UPDATES))
+    _, expected = run_sql(sql_file(queries.customer_history).read_text(), awkward_dir)
+    assert_rows(history.customer_history(customers, updates, updates_per_task), expected)
+
+
+@pytest.mark.parametrize("updates_per_task", [0, 100])
+def test_history_of_a_customer_who_moves_leaves_and_returns(
+    spark, sources, as_if_large, updates_per_task
+):
     updates = [
         move(1, "2022-01-01", customer=1, city=1),
         move(2, "2022-02-01", customer=1, city=3),
@@ -68,7 +84,9 @@ def test_history_of_a_customer_who_moves_leaves_and_returns(spark, sources, as_i
         deletion(8, "2022-01-01", customer=9),
     ]
     versions = history.customer_history(
-        sources["customers"].where("customer_id = 1"), frame(spark, CUSTOMER_UPDATES, updates * 2)
+        sources["customers"].where("customer_id = 1"),
+        frame(spark, CUSTOMER_UPDATES, updates * 2),
+        updates_per_task,
     )
     expected = [
         (1, 1, None, datetime(2022, 2, 1)),

@@ -115,11 +115,14 @@ def test_frequent_pairs_are_exact_for_any_block_size(spark, min_baskets, block_s
     baskets = [rng.sample(range(40), rng.choice([1, 2, 3, 4, 5, 12, 30])) for _ in range(25)]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    result = frequent_pairs(frame(spark, "basket long, item long", entries), min_baskets, block_size)
-    assert_rows(result, [(*pair, n) for pair, n in counts.items() if n >= min_baskets])
+    with_repeats = frame(spark, "basket long, item long", entries + entries[::5])
+    result = frequent_pairs(with_repeats, min_baskets, block_size)
+    alone = Counter(item for _, item in entries)
+    expected = [(a, b, n, n * len(baskets) / (alone[a] * alone[b])) for (a, b), n in counts.items()]
+    assert_rows(result, [pair for pair in expected if pair[2] >= min_baskets])
 
 
 def test_giant_baskets_are_counted_without_forming_their_billions_of_pairs(spark):
     giants = spark.range(400_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
     small = frame(spark, "basket long, item long", [(2, 7), (2, 9), (3, 7), (3, 200_001)])
-    assert rows_of(frequent_pairs(giants.union(small), min_baskets=3)) == [(7, 9, 3)]
+    assert_rows(frequent_pairs(giants.union(small), min_baskets=3), [(7, 9, 3, 1.0)])

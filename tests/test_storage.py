@@ -52,7 +52,8 @@ def test_a_stopped_load_cannot_be_opened_until_it_is_run_again(spark, sources, t
         catalog.open_warehouse(spark, str(tmp_path))
 
     catalog.save_warehouse(build_star(spark, sources), str(tmp_path))
-    assert_rows(catalog.open_warehouse(spark, str(tmp_path), STAR).facts, six_sales()["sales_facts"])
+    reopened = catalog.open_warehouse(spark, str(tmp_path), STAR)
+    assert_rows(reopened.facts, six_sales()["sales_facts"])
 
 
 def test_a_source_without_a_column_leaves_the_earlier_load_intact(spark, sources, tmp_path):
@@ -144,7 +145,7 @@ class TestVersionedTable:
 
     def test_a_failed_merge_changes_nothing_and_its_batch_can_be_offered_again(self, spark, table):
         with pytest.raises(Exception, match="broken on purpose"):
-            table.merge(frame(spark, COUNTRIES, [(2, "c")]), lambda old, new: failing(old), "monday")
+            table.merge(frame(spark, COUNTRIES, [(2, "c")]), lambda old, _: failing(old), "monday")
         assert_rows(table.read(), [(1, "a"), (11, "b")])
         for _ in range(2):
             self.add(table, (2, "c"), "monday")
