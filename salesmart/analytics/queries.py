@@ -14,7 +14,7 @@ from salesmart.sources.scratch import scratch_folder
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return all subtotals over category, customer region and year, on the star."""
     cube = rollups.sales_cube(star_over(spark, data_dir))
-    return money_as_double(store(cube, scratch_folder(spark, "cube")))
+    return money_as_double(store(cube, scratch_folder(spark, "cube"), "sales_cube"))
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,8 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's buyers; estimate those of every month, quarter and year."""
     sketches = estimates.daily_buyer_sketches(snowflake_over(spark, data_dir))
-    return estimates.customer_reach(store(sketches, scratch_folder(spark, "buyers")))
+    stored = store(sketches, scratch_folder(spark, "sketches"), "daily_buyers")
+    return estimates.customer_reach(stored)
 
 
 def approx_sale_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from salesmart.queries import QUERIES
 from salesmart.session import build_session
 from salesmart.sources.catalog import data_dictionary, open_warehouse
 from salesmart.sources.csv import read_csv_sources, write_csv_sources
-from salesmart.sources.parquet import store
+from salesmart.sources.files import qualified
 from salesmart.sources.scratch import materialize
 from salesmart.warehouse import Warehouse
 
@@ -58,8 +58,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _load_validated(spark: SparkSession, args: Namespace) -> None:
     """Load the snowflake from the CSV sources, setting aside rows that break a constraint."""
     sources = read_csv_sources(spark, args.sources)
-    outcomes = load_snowflake_validated(spark, sources, args.target, args.quarantine, args.database)
-    _emit(outcomes, args)
+    _emit(load_snowflake_validated(spark, sources, args.target, args.database), args)
 
 
 def _derive_star(spark: SparkSession, args: Namespace) -> None:
@@ -70,6 +69,9 @@ def _derive_star(spark: SparkSession, args: Namespace) -> None:
 
 def _cycle(spark: SparkSession, args: Namespace) -> None:
     """Write or generate the sources, load both layouts and run all reports on both."""
+    written_sources = qualified(spark, f"{args.target}/sources")
+    if args.sources and qualified(spark, args.sources) == written_sources:
+        raise ValueError(f"the cycle would write over its own input in {args.sources}")
     sources = read_csv_sources(spark, args.sources) if args.sources else _spec(args)
     _emit(run_cycle(spark, sources, args.target).report_totals(), args)
 
@@ -138,7 +140,7 @@ def _spec(args: Namespace) -> DatasetSpec:
 
 def _emit(result: DataFrame, args: Namespace) -> None:
     if args.output:
-        store(result, args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 
@@ -154,7 +156,7 @@ def _parser() -> ArgumentParser:
             options = choices.get(positional)
             described = options and f"one of: {', '.join(options)}"
             sub.add_argument(positional, choices=options, metavar=positional, help=described)
-        sub.add_argument("--output", help="store the whole result here as Parquet")
+        sub.add_argument("--output", help="a new folder for the whole result, as Parquet")
         sub.add_argument("--show", type=int, default=100, help="rows to print without --output")
         return sub
 
@@ -169,7 +171,7 @@ def _parser() -> ArgumentParser:
 
     loads = [
         add("load", _load, "layout", "sources", "target", layout=list(LAYOUTS)),
-        add("load-validated", _load_validated, "sources", "target", "quarantine"),
+        add("load-validated", _load_validated, "sources", "target"),
         add("derive-star", _derive_star, "snowflake", "target"),
     ]
     for sub in loads:

@@ -60,7 +60,7 @@ def benchmark_layouts(star: Warehouse, snowflake: Warehouse, log_dir: str) -> Be
     runs = spark.createDataFrame(entries, TIMING_LOG.schema)
     append_rows(runs.repartition(1), log_dir, TIMING_LOG)
     log = read_table(spark, log_dir, TIMING_LOG)
-    summary = store(timing_summary(log), f"{log_dir}/timing_summary.parquet")
+    summary = store(timing_summary(log), log_dir, "timing_summary")
     return Benchmark(with_verdicts(runs), summary)
 
 

@@ -111,7 +111,8 @@ def generate_products(
 ) -> DataFrame:
     """Products with a two-word name, a code, a random subcategory and a random list price."""
     draws = Draws(seed, F.col("product_id"))
-    words = [F.initcap(draws.choice(f"product word {n}", names.PRODUCT_WORDS)) for n in (1, 2)]
+    vocabulary = [word.capitalize() for word in names.PRODUCT_WORDS]
+    words = [draws.choice(f"product word {n}", vocabulary) for n in (1, 2)]
     products = _ids(spark, model.PRODUCTS, count).withColumns(
         {
             "product_name": F.concat_ws(" ", *words),

@@ -86,7 +86,7 @@ def store_reports(warehouse: Warehouse, folder: str) -> Tables:
     """Run the standard reports and store each as ``<folder>/<report>.parquet``."""
 
     def store_report(name: str) -> DataFrame:
-        return store(REPORTS[name](warehouse), f"{folder}/{name}.parquet")
+        return store(REPORTS[name](warehouse), folder, name)
 
     return dict(zip(REPORTS, run_concurrently(warehouse.spark, store_report, REPORTS)))
 

@@ -46,10 +46,8 @@ def load_snowflake_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_snowflake_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the rows that keep the snowflake's constraints; count the rows per outcome."""
-    folder = scratch_folder(spark, "validated")
-    return validated.load_snowflake_validated(
-        spark, read_sources(spark, data_dir), f"{folder}/snowflake", f"{folder}/quarantine"
-    )
+    sources, target = read_sources(spark, data_dir), scratch_folder(spark, "validated")
+    return validated.load_snowflake_validated(spark, sources, target)
 
 
 def star_from_snowflake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +69,8 @@ def snowflake_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one flat table of the sales with all their names."""
-    return store(reshape.wide_sales(snowflake_over(spark, data_dir)), scratch_folder(spark, "wide"))
+    wide = reshape.wide_sales(snowflake_over(spark, data_dir))
+    return store(wide, scratch_folder(spark, "wide"), "wide_sales")
 
 
 def sample_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from salesmart.operators.frames import union_all
 from salesmart.operators.ordered import with_row_number
 from salesmart.operators.spread import with_group_minimum
 from salesmart.session import run_concurrently
-from salesmart.sources.parquet import store, table_path
+from salesmart.sources.parquet import store
 from salesmart.sources.scratch import materialize
 from salesmart.warehouse import Tables, Warehouse
 
@@ -83,13 +83,13 @@ def store_sample(
     """
     kept = Draws(seed, F.col(SALES.key)).chance("sample", fraction)
     sales = sources[SALES.name].where(kept).distinct()
-    sample = {SALES.name: store(sales, table_path(folder, SALES))}
+    sample = {SALES.name: store(sales, folder, SALES.name)}
 
     def store_reached(table: Table) -> DataFrame:
         children = [child for child in SOURCES if table.key in SOURCES.foreign_keys(child)]
         reached = union_all(sample[child.name].select(table.key) for child in children).distinct()
         rows = sources[table.name].join(reached, table.key, "left_semi")
-        return store(rows, table_path(folder, table))
+        return store(rows, folder, table.name)
 
     for level in reversed(SOURCES.levels()[:-1]):
         stored = run_concurrently(spark, store_reached, level)

@@ -31,9 +31,9 @@ LOADED = "loaded"
 
 
 def load_snowflake_validated(
-    spark: SparkSession, sources: Tables, target: str, quarantine: str, database: str | None = None
+    spark: SparkSession, sources: Tables, target: str, database: str | None = None
 ) -> DataFrame:
-    """Store the valid rows as a snowflake in ``target`` and all others in ``quarantine``.
+    """Store the valid rows as a snowflake in ``target``, and beside it ``quarantine.parquet``.
 
     The quarantine has ``table_name``, ``outcome`` and the rejected ``record`` as JSON. Returns the
     ``row_count`` per source table and outcome, counted in what was stored.
@@ -41,7 +41,7 @@ def load_snowflake_validated(
     judged = _judge_parents_first(build_snowflake(spark, sources))
     loaded = {table.name: _loaded(rows) for table, rows in judged.items()}
     stored = save_warehouse(Warehouse(spark, SNOWFLAKE, loaded), target, database)
-    rejected = store(_rejected(judged), quarantine)
+    rejected = store(_rejected(judged), target, "quarantine")
 
     outcomes = [rejected.select("table_name", "outcome")] + [
         labelled(stored[table.name].select(), table_name=table.source.name, outcome=LOADED)

@@ -34,7 +34,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = history.customer_history(
         read_table(spark, data_dir, CUSTOMERS), read_table(spark, data_dir, CUSTOMER_UPDATES)
     )
-    return store(versions, scratch_folder(spark, "history"))
+    return store(versions, scratch_folder(spark, "history"), "customer_history")
 
 
 def sales_by_region_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:

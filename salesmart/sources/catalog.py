@@ -44,6 +44,7 @@ def save_warehouse(warehouse: Warehouse, location: str, database: str | None = N
     """
     spark, layout = warehouse.spark, warehouse.layout
     location = files.qualified(spark, location)
+    _refuse_foreign_tables(spark, layout, location)
     database = create_database(spark, location, database or database_name(layout.name, location))
 
     def arrange(table: Table) -> DataFrame:
@@ -73,7 +74,7 @@ def create_schema(
 
 def open_warehouse(spark: SparkSession, location: str, expected: Layout | None = None) -> Warehouse:
     """Open the layout stored in a folder, which needs no metastore."""
-    name, _, state = (files.read_note(spark, f"{location}/{_STATE_FILE}") or "").partition(" ")
+    name, _, state = (_read_state(spark, location) or "").partition(" ")
     if state != "complete":
         raise IncompleteWarehouseError(f"{location} holds no finished load")
     layout = LAYOUTS[name]
@@ -110,3 +111,18 @@ def data_dictionary(spark: SparkSession, warehouses: Iterable[Warehouse]) -> Dat
         "layout string, table_name string, ordinal int, column_name string, data_type string, "
         "not_null boolean, primary_key boolean",
     )
+
+
+def _read_state(spark: SparkSession, location: str) -> str | None:
+    return files.read_note(spark, f"{location}/{_STATE_FILE}")
+
+
+def _refuse_foreign_tables(spark: SparkSession, layout: Layout, location: str) -> None:
+    """A load replaces only an earlier load of its own layout, never the tables it is made from."""
+    state = _read_state(spark, location)
+    if state is None:
+        foreign = any(files.exists(spark, table_path(location, table)) for table in layout)
+    else:
+        foreign = state.partition(" ")[0] in LAYOUTS.keys() - {layout.name}
+    if foreign:
+        raise FileExistsError(f"{location} holds tables that are not a {layout.name}")

@@ -19,19 +19,19 @@ from salesmart.sources import files
 from salesmart.sources.catalog import create_database, database_name
 from salesmart.sources.parquet import read_table, table_path
 
-_DATED_SALES = Table(SALES.name, {**SALES.types, "sale_date": DATE, "sale_year": INT})
+_DATED_SALES = Table("sales_by_year", {**SALES.types, "sale_date": DATE, "sale_year": INT})
 _BYTES_PER_BUCKET = 2**30
 
 
 @dataclass(frozen=True)
 class SalesByYear:
-    """The sales, partitioned by ``sale_year`` and sorted by ``sale_date`` within each file.
+    """``<folder>/sales_by_year.parquet``: partitioned by ``sale_year``, sorted by ``sale_date``.
 
     Sales without a calendar day are kept under a null year.
     """
 
     spark: SparkSession
-    path: str
+    folder: str
 
     def store(self, sales: DataFrame, calendar: DataFrame) -> None:
         """Replace the whole table."""
@@ -43,7 +43,7 @@ class SalesByYear:
         self._write(dated_sales, overwrite="dynamic")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_DATED_SALES.schema).parquet(self.path)
+        return read_table(self.spark, self.folder, _DATED_SALES)
 
     def daily_sales(self, calendar: DataFrame, year: int, quarter: str) -> DataFrame:
         """Totals per day of one quarter, reading only that year and skipping its other days."""
@@ -65,7 +65,7 @@ class SalesByYear:
         by_day = _DATED_SALES.conform(dated_sales).hint("rebalance", "sale_date")
         writer = by_day.sortWithinPartitions("sale_year", "sale_date").write.mode("overwrite")
         writer.option("partitionOverwriteMode", overwrite)
-        writer.partitionBy("sale_year").parquet(self.path)
+        writer.partitionBy("sale_year").parquet(table_path(self.folder, _DATED_SALES))
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from salesmart.model import SOURCES, TEXT, Table
 from salesmart.operators.frames import union_all
 from salesmart.session import run_concurrently
+from salesmart.sources.files import escape_glob
 from salesmart.warehouse import LazyTables, Tables
 
 _DIALECT = {
@@ -39,10 +40,12 @@ _ROWS_PER_FILE = 2_000_000
 _SPARK_PART_FILE = re.compile(r"part-\d+-(?P<write_id>[0-9a-f-]{36})[^/]*$")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files in the frame's column order, replacing earlier output."""
+def write_csv(rows: DataFrame, folder: str, name: str) -> str:
+    """Write the folder ``<folder>/<name>.csv``, replacing an earlier one, and return its path."""
+    path = f"{folder}/{name}.csv"
     writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(path, header=True)
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -63,7 +66,7 @@ def write_csv_sources(spark: SparkSession, sources: Tables, folder: str) -> Tabl
     """Write the ten sources as ``<folder>/<table>.csv`` and open what was written."""
 
     def write(table: Table) -> None:
-        write_csv(table.conform(sources[table.name]), f"{folder}/{table.name}.csv")
+        write_csv(table.conform(sources[table.name]), folder, table.name)
 
     run_concurrently(spark, write, SOURCES)
     return read_csv_sources(spark, folder)
@@ -78,8 +81,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     """Group a delivery's files by header, looking at only one of the parts of each Spark write."""
     by_write = defaultdict(list)
     for uri in spark.read.text(path).inputFiles():
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
-        by_write[_SPARK_PART_FILE.sub(r"\g<write_id>", uri)].append(literal_path)
+        by_write[_SPARK_PART_FILE.sub(r"\g<write_id>", uri)].append(escape_glob(unquote(uri)))
 
     by_header = defaultdict(list)
     for paths in by_write.values():

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,12 +25,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    file_system, folder = _locate(spark, path)
-    if not file_system.exists(folder):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(folder))
+def escape_glob(path: str) -> str:
+    """Make a path stand for itself where Hadoop would read it as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def names_descending(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that match a glob pattern. They are fetched only as they are used."""
+    file_system, glob = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    matches = file_system.globStatus(glob) or []
+    return (matches[i].getPath().getName() for i in reversed(range(len(matches))))
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

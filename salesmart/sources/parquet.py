@@ -49,8 +49,9 @@ def layouts_over(spark: SparkSession, folder: str) -> tuple[Warehouse, Warehouse
     return flatten(snowflake), snowflake
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and return a scan of it."""
+def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``<folder>/<name>.parquet``, replacing an earlier one, and return a scan of it."""
+    path = f"{folder}/{name}.parquet"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -59,8 +60,7 @@ def write_sources(spark: SparkSession, sources: Tables, folder: str) -> Tables:
     """Store the given source tables in a folder, replacing earlier ones, and open that folder."""
 
     def write(name: str) -> None:
-        table = SOURCES.table(name)
-        store(table.conform(sources[name]), table_path(folder, table))
+        store(SOURCES.table(name).conform(sources[name]), folder, name)
 
     run_concurrently(spark, write, sources)
     return read_sources(spark, folder)

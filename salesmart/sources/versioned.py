@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,8 @@ from salesmart.sources.scratch import temporary_table
 
 _PARTITION = "part"
 _NOTE = "_partitions.json"
-_VERSION = re.compile(r"(?P<number>\d{10})-(?P<batch_id>[\w.-]*)")
+_BATCH_ID = re.compile(r"[\w.-]+")
+_DIGITS = 10
 
 
 @dataclass(frozen=True)
@@ -38,15 +39,16 @@ class VersionedTable:
     partition_by: str = "0"
 
     def exists(self) -> bool:
-        return any(self._note(version) is not None for version in reversed(self._versions()))
+        return any(self._note(version) is not None for version in self._versions())
 
     def read(self) -> DataFrame:
         return self._scan(self._current().values())
 
     def has_batch(self, batch_id: str) -> bool:
         """Whether a merge with this id has taken effect."""
-        attempts = [v for v in self._versions() if _VERSION.fullmatch(v)["batch_id"] == batch_id]
-        return any(self._note(version) is not None for version in attempts)
+        if not _BATCH_ID.fullmatch(batch_id):
+            raise ValueError(f"a batch id has only letters, digits, '_', '.' and '-': {batch_id}")
+        return any(self._note(version) is not None for version in self._versions(batch_id))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -78,10 +80,8 @@ class VersionedTable:
         return [f"{self.path}/{f}" for f in sorted(written - set(self._current().values()))]
 
     def _write(self, rows: DataFrame, kept: dict[str, str], batch_id: str) -> None:
-        numbers = [int(_VERSION.fullmatch(version)["number"]) for version in self._versions()]
-        version = f"{max(numbers, default=0) + 1:010}-{batch_id}"
-        if not _VERSION.fullmatch(version):
-            raise ValueError(f"a batch id has only letters, digits, '_', '.' and '-': {batch_id}")
+        newest = next(self._versions(), "0")
+        version = f"{int(newest[:_DIGITS]) + 1:0{_DIGITS}}-{batch_id}"
         partitioned = self.table.conform(rows).withColumn(_PARTITION, F.expr(self.partition_by))
         writer = partitioned.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
         writer.parquet(f"{self.path}/{version}")
@@ -94,12 +94,13 @@ class VersionedTable:
             return empty_frame(self.spark, self.table.schema)
         return self.spark.read.schema(self.table.schema).parquet(*paths)
 
-    def _versions(self) -> list[str]:
-        return list(filter(_VERSION.fullmatch, files.list_folder(self.spark, self.path)))
+    def _versions(self, batch_id: str = "*") -> Iterator[str]:
+        """The folders of all writes, finished or not, newest first: ``<number>-<batch id>``."""
+        return files.names_descending(self.spark, self.path, f"{'[0-9]' * _DIGITS}-{batch_id}")
 
     def _partitions(self, version: str) -> dict[str, str]:
-        names = files.list_folder(self.spark, f"{self.path}/{version}")
-        return {name: f"{version}/{name}" for name in names if name.startswith(f"{_PARTITION}=")}
+        names = files.names_descending(self.spark, f"{self.path}/{version}", f"{_PARTITION}=*")
+        return {name: f"{version}/{name}" for name in names}
 
     def _note(self, version: str) -> dict[str, str] | None:
         """The folder of every partition as of a version; None if its write did not finish."""
@@ -107,5 +108,5 @@ class VersionedTable:
         return json.loads(text) if text and text.endswith("}") else None
 
     def _current(self) -> dict[str, str]:
-        notes = (self._note(version) for version in reversed(self._versions()))
+        notes = (self._note(version) for version in self._versions())
         return next((note for note in notes if note is not None), {})

@@ -1,6 +1,7 @@
 """The command line, from generating sources to reporting on them."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from salesmart.cli import main
 from salesmart.sources.csv import write_csv_sources
@@ -18,10 +19,11 @@ def home(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path_factory):
     def run_and_read(*argv, status=0):
-        assert main([*map(str, argv), "--output", f"{tmp_path}/result"]) == status
-        return rows_of(spark.read.parquet(f"{tmp_path}/result"))
+        output = str(tmp_path_factory.mktemp("output") / "result")
+        assert main([*map(str, argv), "--output", output]) == status
+        return rows_of(spark.read.parquet(output))
 
     return run_and_read
 
@@ -54,7 +56,7 @@ def test_check_fails_on_dirty_data_until_it_is_loaded_with_validation(spark, run
     broken = [row for row in run("check", tmp_path / "warehouse", status=1) if row[-1]]
     assert broken == [("sales_facts", "foreign_key", "customer_id", 1)]
 
-    run("load-validated", tmp_path / "csv", tmp_path / "warehouse", tmp_path / "quarantine")
+    run("load-validated", tmp_path / "csv", tmp_path / "warehouse")
     run("check", tmp_path / "warehouse", status=0)
 
 
@@ -65,3 +67,10 @@ def test_a_ready_made_query_runs_by_name(run, sample_dir):
 def test_swapped_layouts_are_refused(home):
     with pytest.raises(ValueError, match="holds a snowflake, not a star"):
         main(["compare", f"{home}/snowflake", f"{home}/star"])
+
+
+def test_existing_folders_are_not_written_over(home):
+    with pytest.raises(ValueError, match="its own input"):
+        main(["cycle", str(home), "--sources", f"{home}/sources/"])
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["describe", f"{home}/star", "--output", str(home)])

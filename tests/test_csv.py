@@ -40,8 +40,8 @@ def test_any_mix_of_special_characters_survives_in_any_column(spark, tmp_path):
     texts = sorted({"".join(parts) for parts in itertools.product(special, repeat=3)})
     customers = [(n, text, None, text, n, date.min) for n, text in enumerate(texts)]
     for table, rows in [(COUNTRIES, list(enumerate(texts))), (CUSTOMERS, customers)]:
-        write_csv(frame(spark, table, rows), str(tmp_path))
-        assert_rows(read_csv(spark, str(tmp_path), table), rows)
+        path = write_csv(frame(spark, table, rows), str(tmp_path), "table")
+        assert_rows(read_csv(spark, path, table), rows)
 
 
 def test_extreme_numbers_and_dates_survive(spark, tmp_path):
@@ -50,14 +50,14 @@ def test_extreme_numbers_and_dates_survive(spark, tmp_path):
         SALES_PEOPLE: [(1, "a", date.max, 1), (2, "b", date(1582, 10, 10), 1)],
     }
     for table, rows in tables.items():
-        write_csv(frame(spark, table, rows), str(tmp_path))
-        assert_rows(read_csv(spark, str(tmp_path), table), rows)
+        path = write_csv(frame(spark, table, rows), str(tmp_path), "table")
+        assert_rows(read_csv(spark, path, table), rows)
 
 
 def test_files_are_plain_csv_with_a_header(spark, tmp_path):
     rows = [(1, 'Мʼясо, "свіже"', date(2024, 2, 29), None), (2, "", None, 5)]
-    write_csv(frame(spark, SALES_PEOPLE, rows).coalesce(1), str(tmp_path))
-    (file,) = tmp_path.glob("*.csv")
+    write_csv(frame(spark, SALES_PEOPLE, rows).coalesce(1), str(tmp_path), "sellers")
+    (file,) = tmp_path.glob("sellers.csv/*.csv")
     assert file.read_text("utf-8").splitlines() == [
         "salesperson_id,salesperson_name,hire_date,region_id",
         '1,"Мʼясо, ""свіже""",2024-02-29,',

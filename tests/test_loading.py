@@ -66,8 +66,8 @@ def test_a_validated_load_sets_aside_each_bad_row_with_its_reason(spark, tmp_pat
         sale(4, quantity=1),
         sale(4, quantity=2),
     ]
-    target, quarantine = f"{tmp_path}/snowflake", f"{tmp_path}/quarantine"
-    counts = load_snowflake_validated(spark, frames(spark, tables), target, quarantine)
+    target, quarantine = str(tmp_path), f"{tmp_path}/quarantine.parquet"
+    counts = load_snowflake_validated(spark, frames(spark, tables), target)
 
     rejected = Counter(
         (row.table_name, next(iter(json.loads(row.record).values())), row.outcome)

@@ -130,12 +130,12 @@ def test_restating_a_year_twice_leaves_the_files_of_other_years(spark, sources,
     sales = [misbooked(1, 1), misbooked(2, 400), misbooked(3, 400, quantity=None), too_large]
     stored = SalesByYear(spark, str(tmp_path))
     stored.store(frame(spark, SALES, sales * 2), sources["time_dimension"])
-    other_files = set(tmp_path.glob("sale_year=2022/*"))
+    other_files = set(tmp_path.glob("*/sale_year=2022/*"))
     for year in (2023, 2023, 1999):
         facts.restate_year(stored, year)
         totals = stored.read().select("sale_id", "total_amount")
         assert_rows(totals, [(1, 7), (1, 7), (2, 10), (3, 7), (4, 7)])
-    assert set(tmp_path.glob("sale_year=2022/*")) == other_files
+    assert other_files and set(tmp_path.glob("*/sale_year=2022/*")) == other_files
 
 
 def test_the_monthly_summary_takes_late_sales_and_each_batch_once(spark, sources, tmp_path):

@@ -16,7 +16,16 @@ from salesmart.sources.scratch import materialize, temporary_table
 from salesmart.sources.versioned import VersionedTable
 from salesmart.warehouse import build_snowflake, build_star
 from tests.datasets import sale, six_sales
-from tests.support import assert_rows, final_plan, frame, frames, rows_of, settings, write_file
+from tests.support import (
+    assert_rows,
+    final_plan,
+    frame,
+    frames,
+    rows_of,
+    settings,
+    write_file,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +73,14 @@ def test_a_source_without_a_column_leaves_the_earlier_load_intact(spark, sources
     assert catalog.open_warehouse(spark, str(tmp_path)).facts.count() == 6
 
 
+def test_a_load_never_replaces_its_sources_or_the_other_layout(spark, sources, tmp_path):
+    source_dir, snowflake_dir = write_tables(tmp_path / "sources", six_sales()), f"{tmp_path}/other"
+    catalog.create_schema(spark, SNOWFLAKE, snowflake_dir)
+    for location in (source_dir, snowflake_dir):
+        with pytest.raises(FileExistsError):
+            catalog.save_warehouse(build_star(spark, sources), location)
+
+
 def test_the_data_dictionary_lists_both_layouts(spark, awkward_dir):
     entries = rows_of(schema_info(spark, awkward_dir))
     assert len(entries) == 83
@@ -90,8 +107,8 @@ def test_a_period_is_answered_without_the_files_of_other_years(spark, sources, t
     years = stored.read().groupBy("sale_year").count()
     assert_rows(years, [(2022, 1), (2023, 3), (2024, 2), (None, 2)])
 
-    for file in tmp_path.glob("sale_year=2023/*.parquet"):
-        file.write_text("damaged for the test")
+    (other_year,) = tmp_path.glob("*/sale_year=2023/*.parquet")
+    other_year.write_text("damaged for the test")
     fourth_quarter = stored.daily_sales(calendar, 2024, "Q4").select("sale_date", "total_quantity")
     assert rows_of(fourth_quarter) == [(date(2024, 12, 31), 1)]
     assert rows_of(stored.daily_sales(calendar, 1999, "Q1")) == []
