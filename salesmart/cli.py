@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import dataclasses
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,21 +28,37 @@ from salesmart.plans.summarize import summarize
 from salesmart.quality.constraints import check_constraints
 from salesmart.queries import QUERIES
 from salesmart.session import build_session
-from salesmart.sources.catalog import data_dictionary, open_warehouse
+from salesmart.sources.catalog import IncompleteWarehouseError, data_dictionary, open_warehouse
 from salesmart.sources.csv import read_csv_sources, write_csv_sources
 from salesmart.sources.files import qualified
 from salesmart.sources.scratch import materialize
+from salesmart.streaming import reports as live
+from salesmart.streaming.customers import CustomerDimensionStream
+from salesmart.streaming.ingest import FactIngest
 from salesmart.warehouse import Warehouse
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
+_STREAMS = {
+    "fact_ingest": FactIngest,
+    "customer_dimension": CustomerDimensionStream,
+    "sales_by_region": live.SalesByRegionStream,
+    "top_products": live.TopProductsStream,
+    "daily_sales": live.DailySalesStream,
+    "weekly_timings": live.WeeklyTimingsStream,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command. The exit status is 1 for a failed check and 2 for a refused request."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)
-    return args.command(build_session(), args) or 0
+    try:
+        return args.command(build_session(), args) or 0
+    except (ValueError, FileExistsError, IncompleteWarehouseError, AnalysisException) as error:
+        print(f"salesmart: {error}", file=sys.stderr)
+        return 2
 
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
@@ -120,11 +138,26 @@ def _compare(spark: SparkSession, args: Namespace) -> None:
 
 def _benchmark(spark: SparkSession, args: Namespace) -> None:
     """Time the reports on two stored layouts, add the runs to a log and summarize it."""
-    benchmark = benchmark_layouts(*_both_layouts(spark, args), args.log)
+    star, snowflake = _both_layouts(spark, args)
+    benchmark = benchmark_layouts(star, snowflake, args.log, args.repeats, args.warm_ups)
     _emit(benchmark.runs.drop("star_preview", "snowflake_preview"), args)
     benchmark.summary.show(vertical=True)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Bring a table up to date with the Parquet files that have arrived in a folder."""
+    job_class = _STREAMS[args.name]
+    if job_class is live.WeeklyTimingsStream:
+        job = job_class(spark, args.target)
+    elif args.warehouse:
+        layout = SNOWFLAKE if job_class is CustomerDimensionStream else None
+        job = job_class(open_warehouse(spark, args.warehouse, layout), args.target)
+    else:
+        raise ValueError(f"the {args.name} stream needs --warehouse")
+    job.start(args.inbox, interval=args.interval).awaitTermination()
+    _emit(job.read(), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet source tables."""
     _emit(QUERIES[args.name](spark, args.tables), args)
@@ -191,6 +224,13 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--limit", type=int)
 
     add("compare", _compare, "star", "snowflake")
-    add("benchmark", _benchmark, "star", "snowflake", "log")
+    sub = add("benchmark", _benchmark, "star", "snowflake", "log")
+    sub.add_argument("--repeats", type=int, default=3, help="timed passes (default: %(default)s)")
+    sub.add_argument("--warm-ups", type=int, default=2, help="passes before (default: %(default)s)")
+
+    sub = add("stream", _stream, "name", "inbox", "target", name=list(_STREAMS))
+    sub.add_argument("--warehouse", help="the stored layout whose dimensions the stream looks up")
+    sub.add_argument("--interval", help='keep running, with a batch every "1 minute" for example')
+
     add("query", _query, "name", "tables", name=list(QUERIES))
     return parser

@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -41,13 +42,20 @@ class Benchmark:
     summary: DataFrame
 
 
-def benchmark_layouts(star: Warehouse, snowflake: Warehouse, log_dir: str) -> Benchmark:
-    """Run each report first on the star and then on the snowflake.
+def benchmark_layouts(
+    star: Warehouse, snowflake: Warehouse, log_dir: str, repeats: int = 1, warm_ups: int = 1
+) -> Benchmark:
+    """Run each report first on the star and then on the snowflake, ``repeats`` times over.
 
     The runs are added to ``timing_log.parquet`` in ``log_dir``, each with its first five rows as
     JSON, and ``timing_summary.parquet`` is rewritten from the whole log.
+
+    Without an untimed warm-up the star, going first, would pay for compiling code that both
+    layouts use. That matters unless the reports take minutes.
     """
     spark = star.spark
+    for _, report, warehouse in product(range(warm_ups), REPORTS.values(), (star, snowflake)):
+        _timed_run(report, warehouse)
     entries = [
         {
             "run_at": datetime.now(timezone.utc).replace(tzinfo=None),
@@ -55,6 +63,7 @@ def benchmark_layouts(star: Warehouse, snowflake: Warehouse, log_dir: str) -> Be
             **_timed_run(report, star),
             **_timed_run(report, snowflake),
         }
+        for _ in range(repeats)
         for name, report in REPORTS.items()
     ]
     runs = spark.createDataFrame(entries, TIMING_LOG.schema)

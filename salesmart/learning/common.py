@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_literal
 from salesmart.model import DATE, TIME
+from salesmart.sources.scratch import temporary_table
 from salesmart.warehouse import Warehouse
 
 # Just enough of a ridge penalty to keep the weights finite when a feature separates the outcomes.
@@ -32,10 +33,8 @@ def fit_linear_predictor(
     training = examples.select(
         array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
         outcome.cast("double").alias("label"),
-    ).persist()
-    try:
-        model = regression.fit(training)
-    finally:
-        training.unpersist()
+    )
+    with temporary_table(training) as stored:
+        model = regression.fit(stored)
     weighted = [float(weight) * feature for weight, feature in zip(model.coefficients, features)]
     return sum(weighted, F.lit(model.intercept))

@@ -35,14 +35,19 @@ def recommend_products(snowflake: Warehouse, n: int = 10, held_out_days: int = 0
     interests = _on_both_shelves(bought).groupBy("customer_id", "shelf").count()
     own_taste = F.when(F.col("shelf") != _ALL_PRODUCTS, F.col("count") / F.col("purchases_overall"))
     score = F.col("buyers") * (F.zeroifnull(own_taste) + common_taste)
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
+    candidates = (
         numbered_copies(interests, F.col("count") + n, "place")
         .join(_shelves(bought), ["shelf", "place"])
-        .select("customer_id", "product_id", score.alias("score"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
+        .select("customer_id", "product_id", score.alias("score"), F.lit(False).alias("owned"))
+    )
+
+    # One aggregation both merges a product's two shelves and drops what the customer already has.
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        candidates.union(bought.select("customer_id", "product_id", F.lit(None), F.lit(True)))
         .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max("score").alias("score"), F.bool_or("owned").alias("owned"))
+        .where(~F.col("owned"))
         .select("customer_id", F.row_number().over(best_first).alias("pick_rank"), "product_id")
         .where(F.col("pick_rank") <= n)
     )

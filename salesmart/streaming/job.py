@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.model import Table
-from salesmart.sources.versioned import VersionedTable
+from salesmart.session import overridden
+
+# State that grows with the sales must not live on the heap. The session's own choice goes first.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -27,28 +34,39 @@ class StreamJob(ABC):
         self.target = target
 
     def start(
-        self, inbox: str, files_per_batch: int = 1000, interval: str | None = None
+        self,
+        inbox: str,
+        interval: str | None = None,
+        files_per_batch: int = 1000,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Start, or resume, reading the Parquet files that appear in ``inbox``.
 
         With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without
-        one it ends once it has worked through the files that are there.
+        one it ends once it has worked through the files that are there. The first start fixes
+        ``state_partitions`` for good, by default at the session's number of shuffle partitions.
         """
         reader = self.spark.readStream.schema(self.feed.schema)
         arriving = reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(arriving)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.target}/checkpoint")
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
-            .start()
         )
 
-    def catch_up(self, inbox: str, files_per_batch: int = 1000) -> None:
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A stream takes its own copy of the session's settings as it starts.
+        with overridden(self.spark, settings):
+            return writer.start()
+
+    def catch_up(self, inbox: str, **options: int) -> None:
         """Process the files that arrived since the last run, and wait until that is done."""
-        self.start(inbox, files_per_batch).awaitTermination()
+        self.start(inbox, **options).awaitTermination()
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state."""
@@ -61,8 +79,3 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
-
-
-def upsert(stored: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Add ``rows`` to a table, in place of the stored rows with the same non-null keys."""
-    stored.merge(rows, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))

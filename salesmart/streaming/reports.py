@@ -28,7 +28,7 @@ from salesmart.plans.measures import Count, Sum
 from salesmart.plans.summarize import summarize
 from salesmart.sources.scratch import temporary_table
 from salesmart.sources.versioned import VersionedTable
-from salesmart.streaming.job import StreamJob, upsert
+from salesmart.streaming.job import StreamJob
 from salesmart.warehouse import Warehouse
 
 _REGION_TOTALS = Table(
@@ -151,23 +151,35 @@ class DailySalesStream(_ReportStream):
         self._warehouse = warehouse
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        # Each row gives two entries that count only the first time: its sale and its buyer.
+        """Emit the sales and buyers that no earlier batch has had.
+
+        ``dropDuplicates`` would send all copies of a row to one task; an aggregation reduces them
+        first. In a stream, ``current_timestamp`` is the logged time of the batch, so an entry is
+        new if it was first and last seen at the same time.
+        """
         sale_and_buyer = "stack(2, true, sale_id, total_amount, false, customer_id, NULL)"
         return (
             self._warehouse.attach(arriving, TIME, "date")
-            .selectExpr("date AS sale_date", f"{sale_and_buyer} AS (is_sale, id, amount)")
+            .selectExpr("date AS sale_date", f"{sale_and_buyer} AS (is_sale, id, total_amount)")
             .where(F.isnotnull("id"))
-            .dropDuplicates(["sale_date", "is_sale", "id"])
-            .groupBy("sale_date")
+            .withColumn("seen_at", F.current_timestamp())
+            .groupBy("sale_date", "is_sale", "id")
             .agg(
-                F.count_if("is_sale").alias("transaction_count"),
-                F.sum("amount").alias("total_sales"),
-                F.count_if(~F.col("is_sale")).alias("unique_customers"),
+                F.max("total_amount").alias("total_amount"),
+                (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
             )
+            .where("is_new")
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.stored, batch, ["sale_date"])
+        additions = batch.groupBy("sale_date").agg(
+            F.count_if("is_sale").alias("transaction_count"),
+            revenue().alias("total_sales"),
+            F.count_if(~F.col("is_sale")).alias("unique_customers"),
+        )
+        # A batch that is offered again adds nothing, but must still be read to save the state.
+        with temporary_table(additions) as computed:
+            add_totals(self.stored, computed, ["sale_date"], f"batch-{batch_id}")
 
 
 class WeeklyTimingsStream(_ReportStream):
@@ -187,4 +199,5 @@ class WeeklyTimingsStream(_ReportStream):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.stored, batch, ["week_start", "query_name"])
+        keys = ["week_start", "query_name"]
+        self.stored.merge(batch, lambda old, new: old.join(new, keys, "left_anti").unionByName(new))

@@ -6,9 +6,9 @@ import os
 
 import pytest
 
-from salesmart.session import build_session
+from salesmart.session import build_session, overridden
 from tests import datasets
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +36,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, large):
+    with overridden(spark, large):
         yield
 
 

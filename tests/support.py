@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import inspect
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -97,18 +96,3 @@ def final_plan(result):
     """Run a DataFrame and describe the plan that adaptive execution ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
-
-
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -1,12 +1,12 @@
 """The command line, from generating sources to reporting on them."""
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from salesmart.cli import main
+from salesmart.model import SALES
 from salesmart.sources.csv import write_csv_sources
 from tests.datasets import sale, six_sales
-from tests.support import frames, rows_of
+from tests.support import frames, rows_of, write_file
 
 
 @pytest.fixture(scope="module")
@@ -64,13 +64,26 @@ def test_a_ready_made_query_runs_by_name(run, sample_dir):
     assert len(run("query", "monthly_trend_star", sample_dir)) == 12
 
 
-def test_swapped_layouts_are_refused(home):
-    with pytest.raises(ValueError, match="holds a snowflake, not a star"):
-        main(["compare", f"{home}/snowflake", f"{home}/star"])
-
-
-def test_existing_folders_are_not_written_over(home):
-    with pytest.raises(ValueError, match="its own input"):
-        main(["cycle", str(home), "--sources", f"{home}/sources/"])
-    with pytest.raises(AnalysisException, match="already exists"):
-        main(["describe", f"{home}/star", "--output", str(home)])
+def test_a_stream_takes_only_the_files_that_are_new(run, home, tmp_path):
+    for number in (1, 2):
+        write_file(tmp_path / "inbox" / f"{number}.parquet", SALES, [sale(number)])
+        folders = [tmp_path / "inbox", tmp_path / "live", "--warehouse", home / "star"]
+        assert [row[1:3] for row in run("stream", "sales_by_region", *folders)] == [
+            (10 * number, number)
+        ]
+
+
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("compare {0}/snowflake {0}/star", "holds a snowflake, not a star"),
+        ("report top_products {0}/nowhere", "holds no finished load"),
+        ("summarize {0}/star --by region_name", "region_name is ambiguous"),
+        ("stream daily_sales {0}/inbox {0}/live", "needs --warehouse"),
+        ("cycle {0} --sources {0}/sources/", "its own input"),
+        ("describe {0}/star --output {0}", "already exists"),
+    ],
+)
+def test_a_refused_request_says_why(home, capsys, command, complaint):
+    assert main(command.format(home).split()) == 2
+    assert complaint in capsys.readouterr().err

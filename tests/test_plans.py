@@ -7,8 +7,9 @@ import pytest
 from salesmart.analytics import queries as analytics
 from salesmart.loading import queries as loading
 from salesmart.plans import queries as reports
+from salesmart.session import overridden
 from salesmart.sources.parquet import read_sources, write_sources
-from tests.support import final_plan, rows_of, settings
+from tests.support import final_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,7 @@ def test_a_report_reads_only_the_tables_and_columns_it_needs(spark, sample_dir):
 
 
 def test_small_flattened_dimensions_are_broadcast_from_the_start(spark, sample_dir):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         plan = final_plan(reports.category_region_quarter_star(spark, sample_dir))
     assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
 
@@ -65,7 +66,7 @@ def test_joins_of_single_sales_let_spark_split_a_hot_key(spark, skewed_dir, as_i
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, small_partitions):
+    with overridden(spark, small_partitions):
         plan = final_plan(query(spark, skewed_dir))
     assert re.search(r"Join\(skew=true\) \[(customer|product)_id", plan)
 
@@ -83,7 +84,7 @@ def test_a_year_filter_reaches_the_scan_of_a_large_fact_table(spark, sample_dir)
         "spark.sql.files.maxPartitionBytes": "200k",
         "spark.sql.maxMetadataStringLength": "500",
     }
-    with settings(spark, large):
+    with overridden(spark, large):
         trend = reports.monthly_trend_star(spark, sample_dir)
         assert "GreaterThanOrEqual(time_id,366), LessThanOrEqual(time_id,730)" in final_plan(trend)
         assert rows_of(trend) == expected

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.model import COUNTRIES, SALES, SNOWFLAKE, STAR
 from salesmart.operators.frames import row_counts
+from salesmart.session import overridden
 from salesmart.sources import catalog
 from salesmart.sources.clustered import SalesByCustomer, SalesByYear
 from salesmart.sources.parquet import append_rows, read_table
@@ -22,7 +23,6 @@ from tests.support import (
     frame,
     frames,
     rows_of,
-    settings,
     write_file,
     write_tables,
 )
@@ -174,8 +174,8 @@ class TestVersionedTable:
 
 
 def test_scratch_tables_live_in_the_sessions_checkpoint_folder(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with overridden(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             with temporary_table(spark.range(3)) as rows:
                 assert rows.count() == 3 and len(list(tmp_path.iterdir())) == 1
             assert list(tmp_path.iterdir()) == []

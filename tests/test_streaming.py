@@ -14,7 +14,7 @@ from salesmart.streaming.customers import CustomerDimensionStream
 from salesmart.streaming.ingest import FactIngest
 from salesmart.warehouse import build_snowflake
 from tests.datasets import awkward, deletion, move, sale, six_sales
-from tests.support import assert_rows, frames, rows_of, write_file
+from tests.support import assert_rows, final_plan, frames, rows_of, write_file
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +134,22 @@ def test_a_running_stream_picks_up_files_one_batch_at_a_time(snowflake, tmp_path
     finally:
         query.stop()
     assert rows_of(job.read()) == [("North", 20, 2, 10.0)]
+
+
+def test_stream_settings_apply_to_the_stream_alone(spark, snowflake, tmp_path):
+    write_file(tmp_path / "inbox" / "sales.parquet", SALES, [sale(1)])
+    before = spark.conf.getAll
+    job = reports.DailySalesStream(snowflake, f"{tmp_path}/target")
+    query = job.start(f"{tmp_path}/inbox", state_partitions=2)
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numShufflePartitions"] == 2 and "rocksdbPutCount" in state["customMetrics"]
+    assert spark.conf.getAll == before
+
+
+def test_batches_of_a_stream_without_state_run_with_adaptive_execution(snowflake, tmp_path):
+    write_file(tmp_path / "inbox" / "sales.parquet", SALES, [sale(1)])
+    job, plans = FactIngest(snowflake, f"{tmp_path}/target"), []
+    job.write_batch = lambda batch, batch_id: plans.append(final_plan(batch.distinct()))
+    job.catch_up(f"{tmp_path}/inbox")
+    assert plans[0].startswith("AdaptiveSparkPlan")
