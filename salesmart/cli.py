@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.comparison.benchmark import benchmark_layouts
 from salesmart.comparison.equivalence import compare_layouts
-from salesmart.generation.tables import DatasetSpec, generate_sources
+from salesmart.generation.tables import DatasetSpec, generate_csv_sources
 from salesmart.loading.cycle import run_cycle
 from salesmart.loading.layouts import load_from_csv, load_report, load_star_from_snowflake
 from salesmart.loading.validated import load_snowflake_validated
@@ -29,7 +29,7 @@ from salesmart.quality.constraints import check_constraints
 from salesmart.queries import QUERIES
 from salesmart.session import build_session
 from salesmart.sources.catalog import IncompleteWarehouseError, data_dictionary, open_warehouse
-from salesmart.sources.csv import read_csv_sources, write_csv_sources
+from salesmart.sources.csv import read_csv_sources
 from salesmart.sources.files import qualified
 from salesmart.sources.scratch import materialize
 from salesmart.streaming import reports as live
@@ -63,8 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
     """Generate the ten source tables as CSV."""
-    written = write_csv_sources(spark, generate_sources(spark, _spec(args)), args.target)
-    _emit(row_counts(written), args)
+    _emit(row_counts(generate_csv_sources(spark, _spec(args), args.target)), args)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:

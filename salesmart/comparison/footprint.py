@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import GROWING_DIMENSIONS, SNOWFLAKE, Table
-from salesmart.operators.frames import union_all
+from salesmart.operators.frames import row_counts, union_all
+from salesmart.operators.joins import input_bytes
 from salesmart.warehouse import Warehouse, on_each
 
 _HIERARCHY_NAMES = {
@@ -16,6 +17,17 @@ _HIERARCHY_NAMES = {
 }
 
 
+def stored_sizes(stored: Warehouse) -> DataFrame:
+    """Per table of a stored layout, its ``row_count`` and the ``stored_bytes`` of its files.
+
+    Parquet keeps a repeated name once per row group, so this is far less than the text suggests.
+    """
+    return union_all(
+        row_counts({name: rows}).withColumn("stored_bytes", F.lit(input_bytes(rows)).cast("long"))
+        for name, rows in stored.tables.items()
+    )
+
+
 def text_footprint(star: Warehouse, snowflake: Warehouse) -> DataFrame:
     """Per hierarchy name column: the non-null values and UTF-8 bytes that each layout holds."""
     totals = [

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.comparison import benchmark, timings
 from salesmart.comparison.equivalence import compare_layouts
-from salesmart.comparison.footprint import text_footprint
+from salesmart.comparison.footprint import stored_sizes, text_footprint
 from salesmart.loading.cycle import load_layouts
 from salesmart.model import QUERY_TIMINGS
 from salesmart.sources.parquet import layouts_over, read_sources, read_table
 from salesmart.sources.scratch import scratch_folder
+from salesmart.warehouse import on_each
 
 
 def benchmark_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,12 @@ def layout_text_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_footprint(*layouts_over(spark, data_dir))
 
 
+def layout_storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both layouts and give the rows and the bytes on disk of each of their tables."""
+    stored = load_layouts(spark, read_sources(spark, data_dir), scratch_folder(spark, "layouts"))
+    return on_each(stored.values(), stored_sizes)
+
+
 def layout_speed_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged run, the faster layout and by how much."""
     verdicts = timings.with_verdicts(read_table(spark, data_dir, QUERY_TIMINGS))

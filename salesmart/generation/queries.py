@@ -11,7 +11,6 @@ from salesmart.operators.frames import empty_frame
 from salesmart.operators.sampling import Population
 from salesmart.quality.profile import table_statistics
 from salesmart.session import run_concurrently
-from salesmart.sources.csv import write_csv_sources
 from salesmart.sources.parquet import read_sources, read_table
 from salesmart.sources.scratch import scratch_folder
 
@@ -62,8 +61,7 @@ def gen_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_source_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a new data set of the folder's size as CSV, and measure each table from its files."""
     spec = tables.DatasetSpec.sized_like(read_sources(spark, data_dir))
-    generated = tables.generate_sources(spark, spec)
-    written = write_csv_sources(spark, generated, scratch_folder(spark, "generated"))
+    written = tables.generate_csv_sources(spark, spec, scratch_folder(spark, "generated"))
     return table_statistics(model.SOURCES, written, count_orphans=True).select(
         "table_name", "row_count", "distinct_ids", "max_id", "null_cells", "orphan_rows"
     )

@@ -21,6 +21,7 @@ from salesmart.functions.draws import Draws
 from salesmart.functions.money import net_amount
 from salesmart.generation import names
 from salesmart.operators.sampling import Population
+from salesmart.sources.csv import write_csv_sources
 from salesmart.warehouse import Tables
 
 SEED = 42
@@ -59,6 +60,11 @@ class DatasetSpec:
         )
 
 
+def generate_csv_sources(spark: SparkSession, spec: DatasetSpec, folder: str) -> Tables:
+    """Write a data set as ten CSV tables, replacing earlier ones, and open what was written."""
+    return write_csv_sources(spark, generate_sources(spark, spec), folder)
+
+
 def generate_sources(spark: SparkSession, spec: DatasetSpec) -> Tables:
     """All ten tables, with ids from 1, no nulls and a parent for every foreign key."""
     seed = spec.seed

@@ -10,6 +10,7 @@ from salesmart.model import DISCOUNT_RANGE, FRACTION, PRODUCT, QUANTITY_RANGE
 from salesmart.warehouse import Warehouse
 
 _STEPS = 10**FRACTION.scale
+_WIDE = "decimal(38)"
 
 
 def discount_response(snowflake: Warehouse) -> DataFrame:
@@ -21,20 +22,24 @@ def discount_response(snowflake: Warehouse) -> DataFrame:
     regular = snowflake.facts.where(
         F.col("quantity").between(*QUANTITY_RANGE) & F.col("discount").between(*DISCOUNT_RANGE)
     )
-    x, y, n = (F.col("discount") * _STEPS).cast("long"), F.col("quantity"), F.count("*")
+    x, y = (F.col("discount") * _STEPS).cast("long"), F.col("quantity")
+    moments = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    per_product = regular.groupBy("product_id").agg(
+        *(F.sum(moment).alias(name) for name, moment in moments.items())
+    )
 
-    def spread(a: Column, b: Column) -> Column:
-        """The covariance times the squared number of rows."""
-        return n * F.sum(a * b).cast("decimal(38)") - F.sum(a).cast("decimal(38)") * F.sum(b)
+    def spread(a: str, b: str) -> Column:
+        """The covariance times the squared number of sales."""
+        return F.sum("n") * F.sum(a + b).cast(_WIDE) - F.sum(a) * F.sum(b).cast(_WIDE)
 
-    slope_per_step = ratio(spread(x, y), spread(x, x))
+    slope_per_step = ratio(spread("x", "y"), spread("x", "x"))
     return (
-        snowflake.attach(regular, PRODUCT, "category_id")
+        snowflake.attach(per_product, PRODUCT, "category_id")
         .groupBy("category_id")
         .agg(
-            n.alias("transaction_count"),
+            F.sum("n").alias("transaction_count"),
             (slope_per_step * _STEPS).alias("slope"),
-            ((F.sum(y) - slope_per_step * F.sum(x)) / n).alias("intercept"),
-            (slope_per_step * ratio(spread(x, y), spread(y, y))).alias("r_squared"),
+            ((F.sum("y") - slope_per_step * F.sum("x")) / F.sum("n")).alias("intercept"),
+            (slope_per_step * ratio(spread("x", "y"), spread("y", "y"))).alias("r_squared"),
         )
     )

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.frames import union_all
+from salesmart.operators.frames import empty_frame, union_all
 from salesmart.operators.spread import numbered_copies, with_group_size
+from salesmart.session import ALWAYS_SPLIT_HOT_KEYS, overridden
 from salesmart.sources.scratch import materialize
 
 
@@ -24,24 +25,40 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = 64) -
     repeat, and it is read several times. The result has each pair's ``basket_count`` and ``lift``:
     how many times more baskets it shares than two independent items would.
     """
-    keys = [column for column in entries.columns if column != "item"]
-    sizes = entries.groupBy(*keys).agg(F.count("*").alias("size"))
-    large_baskets = materialize(sizes.where(F.col("size") > block_size))
-    ordinary = entries.join(large_baskets, keys, "left_anti").groupBy(*keys)
-    baskets = materialize(ordinary.agg(F.collect_set("item").alias("items")).drop(*keys))
-
-    items = baskets.select(F.explode("items").alias("item"))
-    sightings = _pairs(baskets.withColumn("others", F.col("items")))
-    if large_count := large_baskets.count():
-        large = entries.join(large_baskets, keys).distinct()
-        large = materialize(large.select(F.struct(*keys).alias("basket"), "item", "size"))
-        items = items.union(large.select("item"))
+    ordinary, large, large_count = _split_by_size(entries, block_size)
+    sightings = _pairs(ordinary.withColumn("others", F.col("items")))
+    if large_count:
         counts = _count_with_large_baskets(sightings, large, min_baskets, block_size)
     else:
         counts = _count(sightings)
 
     frequent = counts.where(F.col("basket_count") >= min_baskets)
-    return _with_lift(frequent, items, all_baskets=baskets.count() + large_count)
+    items = ordinary.select(F.explode("items").alias("item")).union(large.select("item"))
+    return _with_lift(frequent, items, all_baskets=ordinary.count() + large_count)
+
+
+def _split_by_size(entries: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame, int]:
+    """The ``items`` of each ordinary basket; the distinct entries and number of the large ones."""
+    keys = [column for column in entries.columns if column != "item"]
+    sizes = entries.groupBy(*keys).agg(F.count("*").alias("size"))
+    large_sizes = materialize(sizes.where(F.col("size") > block_size))
+    large_count = large_sizes.count()
+
+    ordinary = (
+        entries.join(large_sizes, keys, "left_anti")
+        .groupBy(*keys)
+        .agg(F.collect_set("item").alias("items"))
+        .select("items")
+    )
+    large = (
+        entries.join(large_sizes, keys)
+        .select(F.struct(*keys).alias("basket"), "item", "size")
+        .distinct()
+    )
+    spark = entries.sparkSession
+    with overridden(spark, ALWAYS_SPLIT_HOT_KEYS):
+        large = materialize(large) if large_count else empty_frame(spark, large.schema)
+        return materialize(ordinary), large, large_count
 
 
 def _with_lift(pairs: DataFrame, items: DataFrame, all_baskets: int) -> DataFrame:

@@ -13,13 +13,19 @@ from salesmart.plans.summarize import summarize
 from salesmart.sources.parquet import layouts_over, read_table, snowflake_over, star_over
 from salesmart.warehouse import Warehouse, on_each
 
+# Summing per customer first keeps the busiest customer's sales out of the join to the customers.
 SALES_BY_WEEKDAY = """
+WITH per_customer AS (
+    SELECT year, weekday_name, customer_id, count(*) AS sales, sum(total_amount) AS amount
+    FROM sales_facts
+    JOIN dim_time USING (time_id)
+    GROUP BY year, weekday_name, customer_id
+)
 SELECT year, weekday_name,
-       count(*) AS transaction_count,
-       count(DISTINCT customer_id) AS unique_customers,
-       sum(total_amount) AS total_sales
-FROM sales_facts
-JOIN dim_time USING (time_id)
+       sum(sales) AS transaction_count,
+       count(*) AS unique_customers,
+       sum(amount) AS total_sales
+FROM per_customer
 JOIN dim_customer USING (customer_id)
 GROUP BY year, weekday_name
 """

@@ -13,10 +13,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Split a hot join key even when that costs the next aggregation a shuffle of its own.
+ALWAYS_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # No result depends on these; the jobs run on any session.
 RECOMMENDED_SETTINGS = {
-    # Split a hot join key even when that costs the next aggregation a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **ALWAYS_SPLIT_HOT_KEYS,
     # Join by hash where a dimension's partitions turn out small, so the sales need no sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # The default of 100 generated classes is less than the five reports need between them.

@@ -75,7 +75,7 @@ class VersionedTable:
             self._write(combine(stored, batch), kept, batch_id)
 
     def unused_folders(self) -> list[str]:
-        """Partition folders that were replaced or never finished; only old readers need them."""
+        """Partition folders that only frames opened earlier, or a write under way, still need."""
         written = {f for version in self._versions() for f in self._partitions(version).values()}
         return [f"{self.path}/{f}" for f in sorted(written - set(self._current().values()))]
 

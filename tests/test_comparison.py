@@ -7,7 +7,9 @@ import pytest
 from salesmart.comparison import queries
 from salesmart.comparison.benchmark import TIMING_LOG, benchmark_layouts
 from salesmart.comparison.equivalence import compare_layouts
+from salesmart.comparison.footprint import stored_sizes
 from salesmart.comparison.timings import timing_summary, with_verdicts
+from salesmart.sources.catalog import save_warehouse
 from salesmart.sources.parquet import read_table
 from salesmart.warehouse import build_snowflake, build_star
 from tests.datasets import six_sales
@@ -33,6 +35,22 @@ def test_the_layouts_differ_where_a_region_has_no_country(spark):
     ]
 
 
+def test_stored_sizes_are_those_of_the_files(spark, tmp_path):
+    stored = save_warehouse(layouts(spark, six_sales())[0], str(tmp_path))
+    expected = [
+        (name, rows, sum(file.stat().st_size for file in tmp_path.glob(f"{name}.parquet/part-*")))
+        for name, rows in zip(stored.tables, [3, 3, 2, 1096, 6], strict=True)
+    ]
+    assert_rows(stored_sizes(stored), expected)
+
+
+def test_the_sales_take_the_same_space_in_both_layouts(spark, awkward_dir):
+    footprint = rows_of(queries.layout_storage_footprint(spark, awkward_dir))
+    sizes = {row[:2]: row[2:] for row in footprint}
+    assert len(sizes) == 15
+    assert sizes["star", "sales_facts"] == sizes["snowflake", "sales_facts"]
+
+
 def test_ties_and_unusable_ratios_count_for_the_snowflake(spark):
     runs = [
         ("fast", 10.0, 25.0),
@@ -62,7 +80,7 @@ def test_the_summary_tells_the_mean_ratio_from_the_ratio_of_means(spark):
 
 def test_benchmarks_add_to_one_log_with_a_preview_of_each_result(spark, tmp_path):
     for _ in range(2):
-        benchmark = benchmark_layouts(*layouts(spark, six_sales()), str(tmp_path))
+        benchmark = benchmark_layouts(*layouts(spark, six_sales()), str(tmp_path), warm_ups=0)
     assert benchmark.summary.first().query_count == 10
     log = read_table(spark, str(tmp_path), TIMING_LOG)
     logged = log.where("query_name = 'top_products'").first()
