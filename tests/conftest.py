@@ -8,7 +8,7 @@ import pytest
 
 from salesmart.session import build_session, overridden
 from tests import datasets
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,12 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small tables like large ones: nothing is broadcast and partitions are not merged."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with overridden(spark, large):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 

@@ -16,6 +16,12 @@ from salesmart.model import CUSTOMER_UPDATES, QUERY_TIMINGS, SOURCES
 
 TABLES = {table.name: table for table in (*SOURCES, CUSTOMER_UPDATES, QUERY_TIMINGS)}
 
+# Plan small tables like large ones: nothing is broadcast and partitions are not merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -1,27 +1,29 @@
 """Every ready-made query that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from salesmart.queries import QUERIES
-from tests.support import assert_matches_sql, sql_file
-
-with_sql = pytest.mark.parametrize(
-    "query",
-    [query for query in QUERIES.values() if sql_file(query).exists()],
-    ids=lambda query: query.__name__,
-)
-
+from salesmart.session import overridden
+from tests.support import AS_IF_LARGE, assert_matches_sql, sql_file
 
-@with_sql
-def test_on_realistic_tables(spark, sample_dir, query):
-    assert_matches_sql(spark, query, sample_dir)
+SETTINGS_BY_DATA = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-@with_sql
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, as_if_large, query):
-    assert_matches_sql(spark, query, awkward_dir)
+@pytest.fixture(scope="module", params=SETTINGS_BY_DATA)
+def comparisons(request, spark):
+    """Run the selected queries on one set of tables, side by side as each alone uses one core."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    data_dir = request.getfixturevalue(request.param)
+    with overridden(spark, SETTINGS_BY_DATA[request.param]), ThreadPoolExecutor(6) as pool:
+        return {
+            case["name"]: pool.submit(assert_matches_sql, spark, QUERIES[case["name"]], data_dir)
+            for case in selected
+            if case["comparisons"] == request.param
+        }
 
 
-@with_sql
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(spark, query, empty_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_file(QUERIES[name]).exists()])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
