@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import dataclasses
+import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import SUPPRESS, ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -39,6 +40,13 @@ from salesmart.warehouse import Warehouse
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
+_REPORT_OPTIONS = {
+    "n": {"type": int, "help": "the length of a top list"},
+    "year": {"type": int, "help": "the year of monthly_trend"},
+    "years": {"type": int, "nargs": "+", "help": "the years of category_region_quarter"},
+    "min_sales": {"type": Decimal, "help": "the revenue floor of category_region_quarter"},
+}
+
 _STREAMS = {
     "fact_ingest": FactIngest,
     "customer_dimension": CustomerDimensionStream,
@@ -107,7 +115,11 @@ def _check(spark: SparkSession, args: Namespace) -> int:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a standard report on a stored layout."""
-    _emit(REPORTS[args.name](open_warehouse(spark, args.warehouse)), args)
+    report = REPORTS[args.name]
+    given = {name: getattr(args, name) for name in _REPORT_OPTIONS if name in args}
+    if unknown := given.keys() - inspect.signature(report).parameters.keys():
+        raise ValueError(f"{args.name} does not take {', '.join(sorted(unknown))}")
+    _emit(report(open_warehouse(spark, args.warehouse), **given), args)
 
 
 def _summarize(spark: SparkSession, args: Namespace) -> None:
@@ -159,6 +171,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet source tables."""
+    if args.name not in QUERIES:
+        raise ValueError(f"there is no query {args.name}; 'salesmart query --help' lists them")
     _emit(QUERIES[args.name](spark, args.tables), args)
 
 
@@ -192,6 +206,12 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--show", type=int, default=100, help="rows to print without --output")
         return sub
 
+    _add_writing_commands(add)
+    _add_reading_commands(add)
+    return parser
+
+
+def _add_writing_commands(add: Callable[..., ArgumentParser]) -> None:
     generate = add("generate", _generate, "target")
     cycle = add("cycle", _cycle, "target")
     cycle.add_argument("--sources", help="use these CSV sources instead of generating some")
@@ -209,11 +229,20 @@ def _parser() -> ArgumentParser:
     for sub in loads:
         sub.add_argument("--database", help="the catalog database that lists the tables")
 
+    sub = add("stream", _stream, "name", "inbox", "target", name=list(_STREAMS))
+    sub.add_argument("--warehouse", help="the stored layout whose dimensions the stream looks up")
+    sub.add_argument("--interval", help='keep running, with a batch every "1 minute" for example')
+
+
+def _add_reading_commands(add: Callable[..., ArgumentParser]) -> None:
     add("describe", _describe, "warehouse")
     add("check", _check, "warehouse")
-    add("report", _report, "name", "warehouse", name=list(REPORTS))
     add("sql", _sql, "warehouse", "text")
 
+    sub = add("report", _report, "name", "warehouse", name=list(REPORTS))
+    for name, details in _REPORT_OPTIONS.items():
+        sub.add_argument(f"--{name.replace('_', '-')}", default=SUPPRESS, **details)
+
     sub = add("summarize", _summarize, "warehouse")
     sub.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
     sub.add_argument("--measures", nargs="+", default=["total_sales"], choices=list(MEASURES))
@@ -227,9 +256,6 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--repeats", type=int, default=3, help="timed passes (default: %(default)s)")
     sub.add_argument("--warm-ups", type=int, default=2, help="passes before (default: %(default)s)")
 
-    sub = add("stream", _stream, "name", "inbox", "target", name=list(_STREAMS))
-    sub.add_argument("--warehouse", help="the stored layout whose dimensions the stream looks up")
-    sub.add_argument("--interval", help='keep running, with a batch every "1 minute" for example')
-
-    add("query", _query, "name", "tables", name=list(QUERIES))
-    return parser
+    sub = add("query", _query, "name", "tables")
+    sub.formatter_class = RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())

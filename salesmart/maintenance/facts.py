@@ -13,15 +13,16 @@ from salesmart.sources.parquet import append_rows, read_table_or_empty
 
 
 def unseen_sales(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sales of a batch, once each, whose id is not among the unique ids of ``stored``.
+    """The sales of a batch, once each, whose id is not in ``stored``.
 
     Only the stored ids are read, and only from row groups within the batch's id range. A small
-    batch is broadcast to them, so that they are not shuffled.
+    batch is broadcast to them and its matches, which cannot be more, are broadcast back.
     """
     lowest, highest = batch.agg(F.min("sale_id"), F.max("sale_id")).first()
     seen = stored.select("sale_id").where(F.col("sale_id").between(lowest, highest))
     if fits_broadcast(batch):
-        seen = F.broadcast(seen.join(F.broadcast(batch.select("sale_id")), "sale_id", "left_semi"))
+        matches = seen.join(F.broadcast(batch.select("sale_id")), "sale_id", "left_semi")
+        seen = F.broadcast(matches.distinct())
     return batch.dropDuplicates(["sale_id"]).join(seen, "sale_id", "left_anti")
 
 

@@ -15,11 +15,11 @@ from salesmart.sources.scratch import temporary_table
 from salesmart.streaming.job import StreamJob
 from salesmart.warehouse import Warehouse
 
-QUARANTINE = Table("quarantine", {**SALES.types, "outcome": TEXT, "bad_column": TEXT})
+QUARANTINE = Table("rejected_sales", {**SALES.types, "outcome": TEXT, "bad_column": TEXT})
 
 
 class FactIngest(StreamJob):
-    """Append each sale once to ``sales_facts.parquet`` or to ``quarantine.parquet``.
+    """Append each sale once to ``sales_facts.parquet`` or to ``rejected_sales.parquet``.
 
     A sale is set aside if it has a null or points to a member that ``warehouse`` lacks. The two
     tables are the only memory of what was seen, so the stream keeps no state and still recognizes

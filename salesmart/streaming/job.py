@@ -18,6 +18,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark ignores a file that was written a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together in one ``target`` folder.
@@ -46,8 +49,11 @@ class StreamJob(ABC):
         one it ends once it has worked through the files that are there. The first start fixes
         ``state_partitions`` for good, by default at the session's number of shuffle partitions.
         """
-        reader = self.spark.readStream.schema(self.feed.schema)
-        arriving = reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+        arriving = (
+            self.spark.readStream.schema(self.feed.schema)
+            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+            .parquet(inbox)
+        )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(arriving)

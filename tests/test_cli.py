@@ -30,6 +30,7 @@ def run(spark, tmp_path_factory):
 
 def test_reports_agree_on_generated_data(run, home):
     assert len(run("report", "top_products", home / "star")) == 10
+    assert len(run("report", "top_products", home / "star", "--n", 3)) == 3
     assert {row[3:] for row in run("compare", home / "star", home / "snowflake")} == {(0, 0)}
 
 
@@ -78,6 +79,8 @@ def test_a_stream_takes_only_the_files_that_are_new(run, home, tmp_path):
     [
         ("compare {0}/snowflake {0}/star", "holds a snowflake, not a star"),
         ("report top_products {0}/nowhere", "holds no finished load"),
+        ("report top_products {0}/star --year 2024", "does not take year"),
+        ("query profit {0}", "there is no query profit"),
         ("summarize {0}/star --by region_name", "region_name is ambiguous"),
         ("stream daily_sales {0}/inbox {0}/live", "needs --warehouse"),
         ("cycle {0} --sources {0}/sources/", "its own input"),

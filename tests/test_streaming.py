@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the batches, also when they crash and resume."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -153,3 +154,13 @@ def test_batches_of_a_stream_without_state_run_with_adaptive_execution(snowflake
     job.write_batch = lambda batch, batch_id: plans.append(final_plan(batch.distinct()))
     job.catch_up(f"{tmp_path}/inbox")
     assert plans[0].startswith("AdaptiveSparkPlan")
+
+
+def test_a_file_that_was_written_long_before_it_arrived_is_read(snowflake, tmp_path):
+    job = FactIngest(snowflake, f"{tmp_path}/target")
+    for number in (1, 2):
+        write_file(tmp_path / "inbox" / f"{number}.parquet", SALES, [sale(number)])
+        if number == 2:
+            os.utime(tmp_path / "inbox" / "2.parquet", (1e9, 1e9))
+        job.catch_up(f"{tmp_path}/inbox")
+    assert job.read().count() == 2
