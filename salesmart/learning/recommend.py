@@ -31,15 +31,7 @@ def recommend_products(snowflake: Warehouse, n: int = 10, held_out_days: int = 0
     them.
     """
     bought = materialize(_purchases(snowflake, days_before_end(snowflake, held_out_days)))
-    common_taste = _COMMON_TASTE / max(bought.count(), 1)
-    interests = _on_both_shelves(bought).groupBy("customer_id", "shelf").count()
-    own_taste = F.when(F.col("shelf") != _ALL_PRODUCTS, F.col("count") / F.col("purchases_overall"))
-    score = F.col("buyers") * (F.zeroifnull(own_taste) + common_taste)
-    candidates = (
-        numbered_copies(interests, F.col("count") + n, "place")
-        .join(_shelves(bought), ["shelf", "place"])
-        .select("customer_id", "product_id", score.alias("score"), F.lit(False).alias("owned"))
-    )
+    candidates = _candidates(bought, n).withColumn("owned", F.lit(False))
 
     # One aggregation both merges a product's two shelves and drops what the customer already has.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
@@ -60,6 +52,31 @@ def _purchases(snowflake: Warehouse, last_day: Column) -> DataFrame:
     return pairs.join(snowflake[PRODUCT.table].select("product_id", "subcategory_id"), "product_id")
 
 
+def _candidates(bought: DataFrame, n: int) -> DataFrame:
+    """Scored products, bought or not, among which are each customer's ``n`` best unbought ones."""
+    shelves = _shelves(bought)
+    own_taste = F.when(F.col("shelf") != _ALL_PRODUCTS, F.col("count") / F.col("purchases_overall"))
+    score = F.col("buyers") * (F.zeroifnull(own_taste) + _COMMON_TASTE / max(bought.count(), 1))
+    depth = F.col("count") + n
+
+    # Each shelf alone offers n unbought products at least as good as the one at that depth.
+    interests = (
+        _on_both_shelves(bought)
+        .groupBy("customer_id", "shelf")
+        .count()
+        .withColumn("place", depth)
+        .join(shelves, ["shelf", "place"], "left")
+        .withColumn("floor", F.max(score).over(Window.partitionBy("customer_id")))
+        .select("customer_id", "shelf", "count", "floor")
+    )
+    return (
+        numbered_copies(interests, depth, "place")
+        .join(shelves, ["shelf", "place"])
+        .where(score >= F.zeroifnull("floor"))
+        .select("customer_id", "product_id", score.alias("score"))
+    )
+
+
 def _shelves(bought: DataFrame) -> DataFrame:
     """Each product's ``place`` on its two shelves, by its number of ``buyers``."""
     popularity = bought.groupBy("product_id", "subcategory_id").agg(F.count("*").alias("buyers"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.frames import empty_frame, union_all
 from salesmart.operators.spread import numbered_copies, with_group_size
-from salesmart.session import ALWAYS_SPLIT_HOT_KEYS, overridden
+from salesmart.session import ALWAYS_SPLIT_HOT_KEYS, overridden, shuffle_partitions
 from salesmart.sources.scratch import materialize
 
 
@@ -101,24 +101,29 @@ def _count_with_large_baskets(
 
 def _block_pairs(entries: DataFrame, block_size: int) -> DataFrame:
     """Hash each basket into blocks; give a row of ``items`` and ``others`` to every two of them."""
+    block_count = F.ceil(F.col("size") / block_size)
     blocks = (
         with_group_size(entries, "basket", "item", "size")
-        .withColumn("block_count", F.ceil(F.col("size") / block_size))
-        .withColumn("block", F.pmod(F.xxhash64("item"), "block_count") + 1)
-        .groupBy("basket", "block", "block_count")
+        .withColumn("block", F.pmod(F.xxhash64("item"), block_count) + 1)
+        .groupBy("basket", "block")
         .agg(F.collect_list("item").alias("items"))
     )
     others = blocks.selectExpr("basket", "block AS other_block", "items AS others")
-    return numbered_copies(blocks, F.col("block_count"), "other_block").join(
-        others, ["basket", "other_block"]
+    partners = numbered_copies(blocks, F.col("block"), "other_block")
+    # These rows are small but each is much work, so adaptive execution must not merge them by size.
+    return partners.join(others, ["basket", "other_block"]).repartition(
+        shuffle_partitions(entries.sparkSession), "basket", "block", "other_block"
     )
 
 
 def _pairs(blocks: DataFrame) -> DataFrame:
+    """One of ``items`` with one of ``others``, which are either the same block or disjoint."""
     return (
-        blocks.select(F.explode("items").alias("item_a"), "others")
-        .select("item_a", F.explode("others").alias("item_b"), F.lit(1).alias("basket_count"))
-        .where(F.col("item_a") < F.col("item_b"))
+        blocks.selectExpr("items = others AS same_block", "others", "items")
+        .selectExpr("same_block", "others", "explode(items) AS a")
+        .selectExpr("same_block", "a", "explode(others) AS b")
+        .where("a < b OR NOT same_block")
+        .selectExpr("least(a, b) AS item_a", "greatest(a, b) AS item_b", "1 AS basket_count")
     )
 
 

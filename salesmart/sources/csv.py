@@ -83,11 +83,14 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     for uri in spark.read.text(path).inputFiles():
         by_write[_SPARK_PART_FILE.sub(r"\g<write_id>", uri)].append(escape_glob(unquote(uri)))
 
-    by_header = defaultdict(list)
-    for paths in by_write.values():
+    def read_header(paths: list[str]) -> tuple[str, ...]:
         first_line = spark.read.text(paths[0]).first()
-        header = next(reader([first_line.value])) if first_line else []
-        by_header[tuple(header)].extend(paths)
+        return tuple(next(reader([first_line.value]))) if first_line else ()
+
+    writes = list(by_write.values())
+    by_header = defaultdict(list)
+    for header, paths in zip(run_concurrently(spark, read_header, writes), writes):
+        by_header[header].extend(paths)
     return by_header
 
 
