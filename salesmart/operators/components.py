@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.spread import with_group_minimum
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import Steps
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -20,10 +20,12 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     A node that is the lowest of its component has no row.
     """
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
-    return edges.toDF("node", "component")
+    with Steps() as steps:
+        edges = steps.store(edges.where(F.col("high") != F.col("low")).distinct())
+        while not _only_stars(edges):
+            wider = steps.store(_large_star(edges))
+            edges = steps.store(_small_star(wider).distinct(), replacing=[edges, wider])
+        return steps.keep(edges).toDF("node", "component")
 
 
 def _neighbours(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +35,49 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Steps:
+    """The scratch tables of a job with several steps. All are removed when the block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._release(list(self._folders))
+
+    def store(self, rows: DataFrame, replacing: Iterable[DataFrame] = ()) -> DataFrame:
+        """Like ``materialize``; then free the earlier steps that this one makes unnecessary."""
+        folder = _new_folder(rows.sparkSession, "step")
+        stored = _write_and_scan(rows, folder.path)
+        self._folders[stored] = folder
+        self._release(list(replacing))
+        return stored
+
+    def keep(self, step: DataFrame) -> DataFrame:
+        """Let a stored step outlive the block, until the application ends."""
+        del self._folders[step]
+        return step
+
+    def _release(self, steps: list[DataFrame]) -> None:
+        for step in steps:
+            self._folders.pop(step).remove()
+        if steps:
+            _release_shuffle_files(steps[0].sparkSession)
+
+
+def _release_shuffle_files(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished queries now instead of within half an hour.
+
+    It does so once their plans are garbage. The latest plan never is, hence the empty query.
+    """
+    spark.range(0).collect()
+    spark._jvm.System.gc()
+
+
 def _write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
