@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENT_KEY = ["doc_id", "digest"]
@@ -33,15 +33,25 @@ def text_bytes() -> Column:
     return whole_text().cast("binary").alias("text")
 
 
+def valid_text_bytes() -> Column:
+    """Like ``text_bytes``, with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text()).cast("binary").alias("text")
+
+
 def document_key() -> list[Column]:
     """The ``DOCUMENT_KEY`` of a corpus row: never null, and usable even if ids are not unique."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     return [doc_id.alias("doc_id"), F.hash(whole_text()).alias("digest")]
 
 
+def given_id(key_id: Column) -> Column:
+    """The ``doc_id`` that the id in a ``DOCUMENT_KEY`` stands for."""
+    return F.nullif(key_id, F.lit(_LAST_ID))
+
+
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct as a column."""
-    name = _unused_name()
+    name = unused_name()
     packed = docs.withColumn(name, result)
     fields = packed.schema[name].dataType.names
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -54,7 +64,7 @@ def with_findings(
 
     ``finding`` is that row as a struct, or null where a document has none.
     """
-    key, finding = _unused_name(), _unused_name()
+    key, finding = unused_name(), unused_name()
     keyed = docs.withColumn(key, F.struct(*document_key()))
     same_document = [F.col(key)[part] == F.col(finding)[part] for part in DOCUMENT_KEY]
     joined = keyed.join(findings.select(F.struct("*").alias(finding)), same_document, "left")
@@ -63,15 +73,25 @@ def with_findings(
 
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``DOCUMENT_KEY`` in ``chosen``."""
-    names = [_unused_name() for _ in DOCUMENT_KEY]
+    matching, key = _filter_by_key(docs, chosen, "left_semi")
+    return matching.dropDuplicates(key).drop(*key)
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``DOCUMENT_KEY`` is not in ``unwanted``."""
+    others, key = _filter_by_key(docs, unwanted, "left_anti")
+    return others.drop(*key)
+
+
+def _filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> tuple[DataFrame, list[str]]:
+    names = [unused_name() for _ in DOCUMENT_KEY]
     keyed = docs.withColumns(dict(zip(names, document_key())))
-    wanted = chosen.select(*DOCUMENT_KEY).toDF(*names)
-    return keyed.join(wanted, names, "left_semi").dropDuplicates(names).drop(*names)
+    return keyed.join(keys.select(*DOCUMENT_KEY).toDF(*names), names, how), names
 
 
 def where_accepted(docs: DataFrame, accepted: Column) -> DataFrame:
     """Filter by a costly condition, which is evaluated once per row."""
-    name = _unused_name()
+    name = unused_name()
     return docs.withColumn(name, accepted).where(F.col(name)).drop(name)
 
 
@@ -83,5 +103,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _unused_name() -> str:
+def window_starts(items: Column, width: Column | int) -> Column:
+    """The positions, from 1, at which ``width`` consecutive items of an array begin."""
+    last = F.size(items) - width + 1
+    return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array())
+
+
+def read_model_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a tokenizer's file, from any file system that Spark can read."""
+    return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
+
+
+def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 1 << 20
+ChunkFunction = Callable[[pa.RecordBatch], Sequence]
+
+_CHUNK_BYTES = 1 << 20
 
 # Two odd constants with well-spread bits, each giving a hash function of its own.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -117,26 +119,31 @@ def window_hashes(values: np.ndarray, width: int, multiplier: int = MULTIPLIERS[
     return scramble(slide(values, width, lambda left, right: scramble(left) + right))
 
 
+def parts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut a sequence into runs whose sizes add up to less than ``limit`` plus their last."""
+    cuts = [*np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit, prepend=-1)), len(sizes)]
+    return map(slice, cuts, cuts[1:])
+
+
 def chunks(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], max_bytes: int = _CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into parts with about ``max_bytes`` in their column ``text``."""
     for batch in batches:
-        starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        cuts = [*np.flatnonzero(np.diff(starts // max_bytes, prepend=-1)), len(batch)]
-        yield from (batch[first:last] for first, last in zip(cuts, cuts[1:]))
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        yield from (batch[part] for part in parts(sizes, max_bytes))
 
 
-def per_text(
-    function: Callable[[pa.RecordBatch], Sequence],
-    schema: str,
-    *inputs: Column,
-    chunk_bytes: int = CHUNK_BYTES,
-) -> Column:
+def per_text(function: ChunkFunction, schema: str, *inputs: Column) -> Column:
     """A struct that ``function`` computes from ``inputs``, one of which is the binary ``text``.
 
     ``function`` gets a chunk of rows and returns one array for each field of ``schema``.
     """
+    return per_text_with(lambda: function, schema, *inputs)
+
+
+def per_text_with(start_task: Callable[[], ChunkFunction], schema: str, *inputs: Column) -> Column:
+    """Like ``per_text``, for a function that each task first has to set up."""
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
@@ -145,7 +152,9 @@ def per_text(
         return values.cast(field.type) if is_arrow else pa.array(values, field.type)
 
     def apply(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in chunks(map(pa.RecordBatch.from_struct_array, rows), chunk_bytes):
+        function = None
+        for chunk in chunks(map(pa.RecordBatch.from_struct_array, rows)):
+            function = function or start_task()
             columns = [typed(*pair) for pair in zip(function(chunk), fields, strict=True)]
             yield pa.StructArray.from_arrays(columns, fields=fields)
 
