@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm import tables
+from salesmart.llm.decontamination import find_contamination
+from salesmart.llm.licenses import scan_licenses
+from salesmart.llm.quality_classifier import fit_quality_model
+from salesmart.llm.quality_rules import apply_quality_rules
+from salesmart.llm.segmentation import sample_segmentations
+from salesmart.llm.simhash import group_near_duplicates
 from salesmart.llm.substring_dedup import remove_repeated_words
 from salesmart.llm.suffix_dedup import remove_repeated_bytes
-
-
-def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+from salesmart.llm.token_files import Encoding, read_token_files, write_token_files
+from salesmart.llm.toxicity import fit_toxicity_model
+from salesmart.sources.scratch import scratch_folder
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
-    return remove_repeated_bytes(read(spark, data_dir), min_bytes=200).select(
+    return remove_repeated_bytes(tables.documents(spark, data_dir), min_bytes=200).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -24,8 +30,70 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and read back each one's place, length and checksum."""
+    folder = scratch_folder(spark, "tokens")
+    encoding = Encoding(tables.tokenizer_path(tables.WORD_TOKENIZER), end_id=1, word_by_word=True)
+    write_token_files(tables.documents(spark, data_dir), folder, encoding)
+    return read_token_files(spark, folder, packed=True).select(
+        "doc_id",
+        "start",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it is usual enough for its language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = apply_quality_rules(tables.documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "broken_rules")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that never saw a third of the labels."""
+    docs = tables.documents(spark, data_dir)
+    model = fit_quality_model(docs, tables.QUALITY.for_training(spark, data_dir), ["n_chars"])
+    return model.score(docs).select("doc_id", tables.QUALITY.held_out(), "score", "predicted")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it contains, verbatim or with other values."""
+    marked = find_contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
+    return marked.select("doc_id", "contaminated", "item_ids", "n_matched_tokens", "reparameterized")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows that a smaller id has too."""
-    return remove_repeated_words(read(spark, data_dir), window=13).select(
+    return remove_repeated_words(tables.documents(spark, data_dir), window=13).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a model that never saw a fifth of the labels."""
+    docs = tables.documents(spark, data_dir)
+    model = fit_toxicity_model(docs, tables.TOXIC.for_training(spark, data_dir))
+    return model.score(docs).select("doc_id", tables.TOXIC.held_out(), "score", "predicted")
+
+
+def sentencepiece_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three different segmentations of each document, scored and checked by decoding them."""
+    model_path = tables.tokenizer_path(tables.PIECE_MODEL)
+    return sample_segmentations(tables.documents(spark, data_dir), model_path).select(
+        "doc_id", "segmentations", "log_probabilities", "inclusion_scores", "round_trip"
+    )
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the least id that it is linked with in steps of 4 bits."""
+    docs = tables.documents(spark, data_dir)
+    return group_near_duplicates(docs, shingle_words=4, max_distance=4).select(
+        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and how closely the best one matches its template."""
+    scanned = scan_licenses(tables.documents(spark, data_dir))
+    return scanned.select("doc_id", "license", "dice", "licenses")
