@@ -13,7 +13,10 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from salesmart.llm.texts import Texts, bounds_of
+from salesmart.llm.texts import Texts, bounds_of, owners
+
+# An edge is taken if 32 random bits do not exceed its threshold. This one marks a node's last edge.
+_LAST_EDGE = 2**32 - 1
 
 
 @dataclass(frozen=True)
@@ -98,7 +101,7 @@ class PieceMatcher:
         return Texts(texts.data, np.flatnonzero(cut))
 
     def matches(self, data: np.ndarray, room: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Layers of (positions, pieces that start there and fit the ``room``), longest first.
+        """Per length, longest first: the positions where a piece fits the ``room``, and the pieces.
 
         A character that is no piece of its own is spelled byte by byte.
         """
@@ -110,20 +113,20 @@ class PieceMatcher:
             state = self._next.take(256 * state + data[len(layers) :].take(position))
             piece = self._piece.take(state)
             hit = np.flatnonzero(piece >= 0)
-            found = position[hit]
-            layers.append((found, piece[hit]))
-            unknown[found[character_size[found] == len(layers)]] = False
-            going = np.flatnonzero((state < self._n_stems) & (room[position] > len(layers)))
-            position, state = position[going], state[going]
+            found = position.take(hit)
+            layers.append((found, piece.take(hit)))
+            unknown[found.compress(character_size.take(found) == len(layers))] = False
+            going = np.flatnonzero((state < self._n_stems) & (room.take(position) > len(layers)))
+            position, state = position.take(going), state.take(going)
         return [*layers[::-1], (np.flatnonzero(unknown), self.vocabulary.byte_ids[data[unknown]])]
 
 
 class Lattice:
     """Nodes are places in distinct units, and edges the pieces that can come next.
 
-    The edges of ``node`` are ``first_edge[node]`` up to ``first_edge[node + 1]``. ``chance`` is the
-    probability of taking an edge from its node, given all the ways to finish the unit. Node 0 is
-    the end of every unit.
+    A node's edges are consecutive, and the node goes by the number of its first edge; 0 is the end
+    of every unit. An edge's ``cost`` is minus the log probability of taking it from its node, given
+    all the ways to finish the unit.
     """
 
     def __init__(self, matcher: PieceMatcher, texts: Texts, alpha: float):
@@ -132,68 +135,77 @@ class Lattice:
         distinct = Texts.of(coded.dictionary)
         n_places = len(distinct.data)
         room = np.repeat(distinct.bounds[1:], np.diff(distinct.bounds)) - np.arange(n_places)
-        # Nodes are numbered by their distance from the end, the order in which they are summed.
-        by_room = np.argsort(room.astype(np.min_scalar_type(room.max(initial=0))), kind="stable")
-        node_at = np.zeros(n_places + 1, np.int64)
-        node_at[by_room] = np.arange(1, n_places + 1)
+        room = room.astype(np.min_scalar_type(room.max(initial=0)))
+        layers = matcher.matches(distinct.data, room)
+        degree = np.zeros(n_places, np.int16)
+        for places, _ in layers:
+            degree[places] += 1
+
+        # Nodes are laid out by their distance from the end, the order in which they are summed.
+        by_room = np.argsort(room, kind="stable")
+        nodes = 1 + bounds_of(degree.take(by_room))
+        free = np.zeros(n_places + 1, np.int64)
+        free[by_room] = nodes[:-1]
         self._unit_starts = units.bounds[:-1]
-        self._unit_nodes = node_at[distinct.bounds[coded.indices.to_numpy()]]
+        self._unit_nodes = free.take(distinct.bounds).take(coded.indices.to_numpy())
 
-        layers = [(node_at[at], at, pieces) for at, pieces in matcher.matches(distinct.data, room)]
-        sources = np.concatenate([nodes for nodes, _, _ in layers])
-        self.first_edge = bounds_of(np.bincount(sources, minlength=n_places + 1))
-        self.piece = np.empty(len(sources), np.int32)
-        self.target = np.empty(len(sources), np.int64)
+        node_at = free.astype(np.int32)
         node_at[distinct.bounds] = 0
-        free = self.first_edge.copy()
-        for nodes, at, pieces in layers:
-            edges = free[nodes]
-            self.piece[edges], self.target[edges] = pieces, node_at[at + matcher.sizes[pieces]]
-            free[nodes] = edges + 1
-        self.size = matcher.sizes.take(self.piece)
-
-        log_weights = (alpha * matcher.vocabulary.log_weights).take(self.piece)
-        self.log_chance = self._normalized(log_weights, 1 + np.cumsum(np.bincount(room)))
-        self.chance = np.exp(self.log_chance)
-
-    def _normalized(self, scores: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        """Sum the paths from each node backwards, turning edge scores into log probabilities."""
-        log_total = np.zeros(len(self.first_edge))
+        self.sizes = matcher.sizes
+        self.piece, self.target = np.zeros((2, nodes[-1]), np.int32)
+        for places, pieces in layers:
+            edges = free.take(places)
+            self.piece[edges] = pieces
+            self.target[edges] = node_at.take(places + self.sizes[pieces[:1]])
+            free[places] = edges + 1
+
+        self.cost = (-alpha * matcher.vocabulary.log_weights).take(self.piece)
+        self._threshold = np.empty(len(self.piece), np.uint32)
+        levels = np.cumsum(np.bincount(room))
+        total_cost = np.zeros(len(self.piece))
         for low, high in zip(levels, levels[1:]):
-            edges = self.first_edge[low : high + 1]
-            starts, degrees = edges[:-1] - edges[0], np.diff(edges)
-            level = scores[edges[0] : edges[-1]]
-            level += log_total[self.target[edges[0] : edges[-1]]]
-            peak = np.maximum.reduceat(level, starts)
-            level -= np.repeat(peak, degrees)
-            log_sum = np.log(np.add.reduceat(np.exp(level), starts))
-            level -= np.repeat(log_sum, degrees)
-            log_total[low:high] = peak + log_sum
-        return scores
+            self._normalize(nodes[low : high + 1], total_cost)
+
+    def _normalize(self, nodes: np.ndarray, total_cost: np.ndarray) -> None:
+        """Sum the paths from nodes whose targets are summed, and make their edges conditional."""
+        edges = slice(nodes[0], nodes[-1])
+        starts, node = nodes[:-1] - nodes[0], owners(nodes)
+        cost = self.cost[edges]
+        cost += total_cost.take(self.target[edges])
+        least = cost.take(starts)
+        np.minimum.at(least, node, cost)
+        total_cost[nodes[:-1]] = total = least - np.log(np.bincount(node, np.exp(least[node] - cost)))
+        cost -= total.take(node)
+        # Each node's chances add up to 1, so the running sum passes a whole number at every node.
+        self._threshold[edges] = np.clip(np.exp(-cost).cumsum() - node, 0, 1) * (_LAST_EDGE - 1)
+        self._threshold[nodes[1:] - 1] = _LAST_EDGE
 
     def siblings(self, edge: int) -> range:
         """All edges that leave the same node."""
-        node = self.first_edge.searchsorted(edge, "right")
-        return range(self.first_edge[node - 1], self.first_edge[node])
+        first = last = edge
+        while first > 1 and self._threshold.item(first - 1) != _LAST_EDGE:
+            first -= 1
+        while self._threshold.item(last) != _LAST_EDGE:
+            last += 1
+        return range(first, last + 1)
 
-    def draw(self, uniforms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sample a path through every unit, given a random number for each byte of the texts.
+    def draw(self, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sample a path through every unit, given 32 random bits for each byte of the texts.
 
         Returns the byte positions at which pieces start, in order, and their edges.
         """
-        chosen = np.full(len(uniforms), -1, np.int32)
-        position, node = self._unit_starts, self._unit_nodes
+        chosen = np.zeros(len(noise), np.int32)
+        position, edge = self._unit_starts, self._unit_nodes.copy()
         while len(position):
-            edge, last = self.first_edge[node], self.first_edge[node + 1] - 1
-            left = uniforms[position] - self.chance[edge]
-            moving = np.flatnonzero((left >= 0) & (edge < last))
+            drawn = noise.take(position)
+            moving = np.flatnonzero(drawn > self._threshold.take(edge))
             while len(moving):
-                edge[moving] = later = edge[moving] + 1
-                left[moving] = rest = left[moving] - self.chance[later]
-                moving = moving[(rest >= 0) & (later < last[moving])]
+                edge[moving] = later = edge.take(moving) + 1
+                moving = moving.compress(drawn.take(moving) > self._threshold.take(later))
             chosen[position] = edge
-            node = self.target[edge]
+            node = self.target.take(edge)
             going = np.flatnonzero(node > 0)
-            position, node = position[going] + self.size[edge[going]], node[going]
-        starts = np.flatnonzero(chosen >= 0)
-        return starts, chosen[starts].astype(np.int64)
+            position = position.take(going) + self.sizes.take(self.piece.take(edge.take(going)))
+            edge = node.take(going).astype(np.int64)
+        starts = np.flatnonzero(chosen > 0)
+        return starts, chosen.take(starts).astype(np.int64)

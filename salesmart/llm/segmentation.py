@@ -12,7 +12,8 @@ from __future__ import annotations
 import heapq
 import itertools
 import math
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -31,6 +32,10 @@ _SCHEMA = (
     "inclusion_scores array<double>, round_trip boolean"
 )
 
+# Gumbel noise in double precision spans less than half of this many nats, so a departure that is
+# so much less likely than an earlier one on the same path cannot overtake it.
+_OUT_OF_REACH = 100.0
+
 
 def sample_segmentations(
     docs: DataFrame, model_path: str, samples: int = 3, alpha: float = 1.0, seed: int = 0
@@ -84,14 +89,14 @@ def _sample_chunk(matcher: PieceMatcher, samples: int, alpha: float, chunk: pa.R
     lattice = Lattice(matcher, texts, alpha)
     searches = [_Search(lattice, seed % 2**64, samples) for seed in chunk["seed"].to_pylist()]
     for _ in range(samples):
-        noise = [search.random.random(n) for search, n in zip(searches, np.diff(texts.bounds))]
+        noise = [search.noise(n) for search, n in zip(searches, np.diff(texts.bounds).tolist())]
         starts, edges = lattice.draw(np.concatenate(noise))
-        cuts = starts.searchsorted(texts.bounds)
-        for search, base, first, last in zip(searches, texts.bounds, cuts, cuts[1:]):
-            search.expand(starts[first:last] - base, edges[first:last])
+        cuts = starts.searchsorted(texts.bounds).tolist()
+        for search, first, last in zip(searches, cuts, cuts[1:]):
+            search.expand(starts[first:last], edges[first:last])
 
     paths = [path for search in searches for path in search.paths]
-    ids, per_path = lattice.piece[np.concatenate(paths)], bounds_of([len(path) for path in paths])
+    ids, per_path = lattice.piece.take(np.concatenate(paths)), bounds_of(list(map(len, paths)))
     counts = [len(search.paths) for search in searches]
     expected = originals.to_arrow().take(np.repeat(np.arange(len(chunk)), counts))
     intact = pc.equal(matcher.vocabulary.decode(ids, per_path).to_arrow(), expected)
@@ -116,45 +121,34 @@ class _Search:
     """The perturbed A* search of one text."""
 
     def __init__(self, lattice: Lattice, seed: int, samples: int):
-        self.random = np.random.default_rng(seed)
         self.paths: list[np.ndarray] = []
         self.log_probabilities: list[float] = []
+        self._random = np.random.default_rng(seed)
         self._lattice, self._samples, self._serials = lattice, samples, itertools.count(1)
-        self._agenda = [_Hypothesis(-self.random.gumbel(), 0, np.empty(0, np.int64), ())]
+        self._agenda = [_Hypothesis(-self._random.gumbel(), 0, np.empty(0, np.int64), ())]
+
+    def noise(self, n: int) -> np.ndarray:
+        return self._random.bit_generator.random_raw(n // 2 + 1).view(np.uint32)[:n]
 
     def expand(self, starts: np.ndarray, drawn: np.ndarray) -> None:
         """Emit the best hypothesis's best path, and queue the ways of departing from it.
 
         Where a set's greatest perturbed score lies is a plain sample from the set. So past the
-        unit in which it branches, the path can follow the freshly ``drawn`` edges.
+        unit in which it branches, the path can follow the edges freshly ``drawn`` at ``starts``.
         """
         if not self._agenda:
             return
-        minus_key, _, prefix, taken = heapq.heappop(self._agenda)
-        lattice, branch, path = self._lattice, len(prefix), drawn
-        if taken:
-            head = np.concatenate([prefix, self._finish_unit(self._untaken(taken))])
-            path = np.concatenate([head, drawn[starts.searchsorted(lattice.size[head].sum()) :]])
-        steps = lattice.log_chance[path]
+        parent = heapq.heappop(self._agenda)
+        lattice, path = self._lattice, drawn
+        if parent.taken:
+            head = np.concatenate([parent.prefix, self._finish_unit(self._untaken(parent.taken))])
+            reached = starts[0] + lattice.sizes.take(lattice.piece.take(head)).sum()
+            path = np.concatenate([head, drawn[starts.searchsorted(reached) :]])
+        spent = lattice.cost.take(path).cumsum()
         self.paths.append(path)
-        self.log_probabilities.append(steps.sum())
-
-        elsewhere = 1 - lattice.chance[path[branch:]]
-        if taken:
-            elsewhere[0] = lattice.chance[self._untaken((*taken, path[branch]))].sum()
-        noise = self.random.standard_exponential(len(elsewhere))
-        with np.errstate(divide="ignore"):
-            keys = (steps.cumsum() - steps)[branch:] + np.log(elsewhere / noise)
-        # No more of them can ever reach the top of the agenda than there are samples to go, plus 1.
-        for _ in range(min(len(keys), self._samples - len(self.paths) + 1)):
-            step = keys.argmax()
-            if keys[step] == -np.inf:
-                break
-            below_parent = np.logaddexp(minus_key, -keys[step])
-            barred = (*(taken if step == 0 else ()), path[branch + step])
-            departure = _Hypothesis(below_parent, next(self._serials), path[: branch + step], barred)
-            heapq.heappush(self._agenda, departure)
-            keys[step] = -np.inf
+        self.log_probabilities.append(-spent.item(-1) if len(path) else 0.0)
+        if len(path):
+            self._queue_departures(parent, path, spent)
 
     def inclusion_scores(self) -> list[float]:
         """The log probability that each sample's perturbed score beats the best one left over."""
@@ -163,15 +157,42 @@ class _Search:
         gaps = (score + self._agenda[0].minus_key for score in self.log_probabilities)
         return [g if g < -30 else math.log(-math.expm1(-math.exp(min(g, 30)))) for g in gaps]
 
-    def _untaken(self, taken: tuple[int, ...]) -> list[int]:
-        return [edge for edge in self._lattice.siblings(taken[0]) if edge not in taken]
+    def _queue_departures(self, parent: _Hypothesis, path: np.ndarray, spent: np.ndarray) -> None:
+        """Split what is left of ``parent`` by the step at which it leaves ``path``."""
+        branch = len(parent.prefix)
+        steps = slice(branch, spent.searchsorted(spent[branch] + _OUT_OF_REACH) + 1)
+        costs = self._lattice.cost.take(path[steps])
+        # The odds of any other edge against the path's own, and so of the departure against it.
+        odds = np.expm1(costs)
+        barred_at_branch = (*parent.taken, path.item(branch))
+        if parent.taken:
+            odds[0] = sum(self._untaken(barred_at_branch).values()) * math.exp(costs[0])
+        odds /= self._random.standard_exponential(len(odds))
+        keys = np.log(odds, out=np.full(len(odds), -np.inf), where=odds > 0) - spent[steps]
 
-    def _finish_unit(self, options: list[int]) -> list[int]:
+        # No more of them can ever reach the top of the agenda than there are samples to go, plus 1.
+        for step in keys.argsort()[len(self.paths) - self._samples - 1 :].tolist():
+            if (key := keys.item(step)) > -math.inf:
+                low, high = sorted((parent.minus_key, -key))
+                below_parent = high + math.log1p(math.exp(low - high))
+                barred = (path.item(branch + step),) if step else barred_at_branch
+                prefix = path[: branch + step]
+                heapq.heappush(
+                    self._agenda, _Hypothesis(below_parent, next(self._serials), prefix, barred)
+                )
+
+    def _chances(self, edges: Iterable[int]) -> dict[int, float]:
+        return {edge: math.exp(-self._lattice.cost.item(edge)) for edge in edges}
+
+    def _untaken(self, taken: tuple[int, ...]) -> dict[int, float]:
+        return self._chances(e for e in self._lattice.siblings(taken[0]) if e not in taken)
+
+    def _finish_unit(self, options: dict[int, float]) -> list[int]:
         """Sample one of some edges by their chances, and go on to the end of the unit."""
-        lattice, edges = self._lattice, []
-        while options:
-            totals = lattice.chance[options].cumsum()
-            edges.append(options[totals.searchsorted(self.random.random() * totals[-1])])
-            node = lattice.target[edges[-1]]
-            options = list(range(lattice.first_edge[node], lattice.first_edge[node + 1]))
-        return edges
+        edges = []
+        while True:
+            totals = list(itertools.accumulate(options.values()))
+            edges.append(list(options)[bisect_left(totals, self._random.random() * totals[-1])])
+            if not (node := self._lattice.target.item(edges[-1])):
+                return edges
+            options = self._chances(self._lattice.siblings(node))
