@@ -13,6 +13,7 @@ what a lost executor leaves behind is never read.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
@@ -37,9 +38,12 @@ _SHARD = "shard int, name string, token_bytes int, n_documents long, n_tokens lo
 _MANIFEST = f"{_SHARD}, first_document long, first_token long"
 _ARRAYS = ("tokens", "offsets", "doc_ids")
 
+_CHUNK_BYTES = 1 << 22
 _TOKENS_PER_BATCH = 1 << 21
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 64
+_WORDS_PER_CALL = 128
+_SEPARATOR = b"^ "
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ def write_token_files(
     model = spark.sparkContext.broadcast(read_model_file(spark, encoding.tokenizer_path))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chunks(batches)
+        rows = chunks(batches, _CHUNK_BYTES)
         if (first := next(rows, None)) is not None:
             yield _write_shard(chain([first], rows), location, _Encoder(model.value, encoding))
 
@@ -108,6 +112,8 @@ class _Encoder:
     """One task's tokenizer, with a bounded memory of the words that it has encoded."""
 
     def __init__(self, model: bytes, encoding: Encoding):
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(model)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -115,6 +121,7 @@ class _Encoder:
         self._known: dict[bytes, bytes] = {}
         highest = max(encoding.end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
+        self._separator = self._ids(_SEPARATOR)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and where each text's ids end."""
@@ -125,27 +132,39 @@ class _Encoder:
             encoded = Texts.of(distinct.take(coded.indices))
             ends = encoded.bounds[bounds[1:]]
         else:
-            encoded = Texts.of(pa.array(self._ids(as_bytes(texts.to_arrow())), pa.large_binary()))
+            encoded = Texts.of(pa.array(self._each(as_bytes(texts.to_arrow())), pa.large_binary()))
             ends = encoded.bounds[1:]
         ends = ends // self.id_type.itemsize
         ids = np.insert(encoded.data.view(self.id_type), ends, self._encoding.end_id)
         return ids, ends + np.arange(1, len(ends) + 1)
 
-    def _ids(self, strings: list[bytes]) -> list[bytes]:
-        texts = [string.decode() for string in strings]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), self.id_type)
-        bounds = bounds_of(list(map(len, ids))) * flat.itemsize
-        return as_bytes(Texts(flat.view(np.uint8), bounds).to_arrow())
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)
+
+    def _each(self, texts: list[bytes]) -> list[bytes]:
+        return [self._ids(text).tobytes() for text in texts]
+
+    def _together(self, words: list[bytes]) -> list[bytes]:
+        """Like ``_each``, in one call to the tokenizer unless a word has the separator's id too."""
+        ids = self._ids(_SEPARATOR.join([*words, b""]))
+        separates = ids == self._separator[0]
+        ends = np.flatnonzero(separates)
+        if len(ends) != len(words) or len(self._separator) > 1:
+            return self._each(words)
+        bounds = np.append(0, ends - np.arange(len(words))) * ids.itemsize
+        return as_bytes(Texts(ids[~separates].view(np.uint8), bounds).to_arrow())
 
     def _remembered(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, words))
         new = [i for i, ids in enumerate(encoded) if ids is None]
-        for i, ids in zip(new, self._ids([words[i][:-1] for i in new])):
-            encoded[i] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(words[i]) <= _LONGEST_REMEMBERED_WORD:
-                self._known[words[i]] = ids
+        for first in range(0, len(new), _WORDS_PER_CALL):
+            some = new[first : first + _WORDS_PER_CALL]
+            has_room = len(self._known) < _REMEMBERED_WORDS
+            for i, ids in zip(some, self._together([words[i] for i in some])):
+                encoded[i] = ids
+                if has_room and len(words[i]) <= _LONGEST_REMEMBERED_WORD:
+                    self._known[words[i]] = ids
         return encoded
 
 
