@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +55,9 @@ _MIN_EVIDENCE = 16.0
 _MAX_FEATURES = 50_000
 _STEPS = 300
 _LEARNING_RATE = 0.3
-_SPARSITY = 1.0
+_SPARSITY = 0.3
+# Each step hides this share of the features, so that one telling word suffices without the others.
+_DROPOUT = 0.3
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,7 @@ def fit_toxicity_model(
     fairness: float = 5.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     limit: SampleLimit = SampleLimit(),
+    seed: int = 0,
 ) -> ToxicityModel:
     """Fit the classifier to a sample, within ``limit``, of the documents that ``labels`` covers.
 
@@ -102,12 +105,13 @@ def fit_toxicity_model(
     before, after = _rows(originals, features), _rows(swapped, features)
 
     weights = np.zeros(len(features) + 1)
-    optimizer = Adam(weights, _LEARNING_RATE, _STEPS)
+    optimizer, random = Adam(weights, _LEARNING_RATE, _STEPS), np.random.default_rng(seed)
     for _ in range(_STEPS):
-        errors = sigmoid(rows.times(weights) + weights[-1]) - targets
+        shown = replace(rows, values=random.random(len(rows.values), np.float32) >= _DROPOUT)
+        errors = sigmoid(shown.times(weights) + weights[-1]) - targets
         changes = 2 * fairness * repeats * (before.times(weights) - after.times(weights))
         gradient = (
-            rows.transposed_times(errors, len(features))
+            shown.transposed_times(errors, len(features))
             + before.transposed_times(changes, len(features))
             - after.transposed_times(changes, len(features))
             + _SPARSITY * np.tanh(10 * weights[:-1])
@@ -116,7 +120,9 @@ def fit_toxicity_model(
     return ToxicityModel(features, weights)
 
 
-def _counterfactuals(texts: pa.Array, groups: Sequence[str]) -> tuple[pa.Array, pa.Array, np.ndarray]:
+def _counterfactuals(
+    texts: pa.Array, groups: Sequence[str]
+) -> tuple[pa.Array, pa.Array, np.ndarray]:
     """Sentences with identity terms, the same with each term replaced, and each pair's count.
 
     The replacements rotate through a term's row, so every term is set against all the others.
@@ -174,28 +180,32 @@ def _present(texts: Texts, features: np.ndarray) -> SparseRows:
         rows.append(text[hits])
         columns.append(place[word[hits]])
     counts = SparseRows.counting(np.concatenate(rows), np.concatenate(columns), len(texts))
-    return SparseRows(counts.bounds, counts.columns, np.ones_like(counts.values))
+    return replace(counts, values=np.ones_like(counts.values))
 
 
 def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """The features that toxic texts contain significantly more often than the others."""
+    n_toxic, n_clean = toxic.sum(), (~toxic).sum()
 
-    def document_counts(chosen: Iterable[Texts]) -> np.ndarray:
-        counts = np.zeros(len(candidates))
-        for chunk in chosen:
-            np.add.at(counts, _present(chunk, candidates).columns, 1.0)
+    def texts_with(features: np.ndarray, among: np.ndarray) -> np.ndarray:
+        counts = np.zeros(len(features))
+        for chunk in _in_chunks(texts.filter(among)):
+            np.add.at(counts, _present(chunk, features).columns, 1.0)
         return counts
 
     def log_likelihood(hits: np.ndarray, total: int) -> np.ndarray:
         return sum(n * np.log(np.maximum(n, 1) / max(total, 1)) for n in (hits, total - hits))
 
-    candidates = np.empty(0, np.uint64)
-    for chunk in _in_chunks(texts.filter(toxic)):
-        candidates = np.unique_counts(np.concatenate([candidates, *_word_features(chunk)[0]]))[0]
-    in_toxic, in_clean = (document_counts(_in_chunks(texts.filter(m))) for m in (toxic, ~toxic))
-    n_toxic, n_clean = toxic.sum(), (~toxic).sum()
-    apart = log_likelihood(in_toxic, n_toxic) + log_likelihood(in_clean, n_clean)
-    evidence = 2 * (apart - log_likelihood(in_toxic + in_clean, len(toxic)))
-    evidence[in_toxic * n_clean <= in_clean * n_toxic] = 0
-    best = np.argsort(-evidence, kind="stable")[:_MAX_FEATURES]
-    return np.sort(candidates[best[evidence[best] >= _MIN_EVIDENCE]])
+    def evidence(in_toxic: np.ndarray, in_clean: np.ndarray | int) -> np.ndarray:
+        apart = log_likelihood(in_toxic, n_toxic) + log_likelihood(in_clean, n_clean)
+        together = log_likelihood(in_toxic + in_clean, len(toxic))
+        return 2 * (apart - together) * (in_toxic * n_clean > in_clean * n_toxic)
+
+    seen = (kind for chunk in _in_chunks(texts.filter(toxic)) for kind in _word_features(chunk)[0])
+    candidates = np.sort(pa.chunked_array(list(seen)).unique().to_numpy())
+    in_toxic = texts_with(candidates, toxic)
+    hopeful = evidence(in_toxic, 0) >= _MIN_EVIDENCE
+    candidates = candidates[hopeful]
+    scores = evidence(in_toxic[hopeful], texts_with(candidates, ~toxic))
+    best = np.argsort(-scores, kind="stable")[:_MAX_FEATURES]
+    return np.sort(candidates[best[scores[best] >= _MIN_EVIDENCE]])
