@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 ChunkFunction = Callable[[pa.RecordBatch], Sequence]
 
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 19
+_REUSED_BYTES = 31 << 20
 
 # Two odd constants with well-spread bits, each giving a hash function of its own.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -129,6 +130,9 @@ def chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = _CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into parts with about ``max_bytes`` in their column ``text``."""
+    # Once a block this large has been freed, the C library reuses the memory of smaller arrays.
+    # Until then it maps each one afresh, and the page faults cost up to a third of a task's time.
+    np.empty(_REUSED_BYTES, np.uint8)
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         yield from (batch[part] for part in parts(sizes, max_bytes))
