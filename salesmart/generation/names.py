@@ -1,27 +1,21 @@
 """The names and words that generated tables are made of."""
 
-# The standard geography and product hierarchy, in id order.
-COUNTRIES = ("Україна", "Польща", "Німеччина")
-REGIONS = (
-    "Київська область",
-    "Львівська область",
-    "Одеська область",
-    "Харківська область",
-    "Дніпропетровська область",
-)
+# An invented island geography and the assortment of a general store by the sea, in id order.
+COUNTRIES = ("Marenland", "Estavia", "Kjölvik")
+REGIONS = ("Amber Coast", "Heron Fens", "Slate Highlands", "Outer Skerries", "Vale of Tarn")
 CITIES = """
-    Київ Львів Одеса Харків Дніпро Запоріжжя Вінниця Полтава Чернівці Івано-Франківськ Тернопіль
-    Житомир Черкаси Суми Рівне Хмельницький Чернігів Кропивницький Миколаїв Ужгород
+    Brinehaven Cormorant Dunlin Eiderholm Fulmar Gullwick Hawser Ivybeck Jetsam Kelpford Lanternby
+    Mizzen Netherquay Oarsund Petrel Quillmouth Rudderton Saltmère Tidewell Ullsfjörd
 """.split()
 SUBCATEGORIES_BY_CATEGORY = {
-    "Електроніка": ("Смартфони", "Ноутбуки", "Телевізори"),
-    "Одяг": ("Сорочки", "Джинси", "Взуття"),
-    "Книги": ("Фантастика", "Детективи", "Навчальна література"),
-    "Дім і сад": ("Меблі", "Інструменти", "Декор"),
-    "Спорт": ("Фітнес", "Туризм", "Командні види спорту"),
-    "Авто": ("Шини", "Масла", "Аксесуари"),
-    "Краса": ("Косметика", "Парфуми", "Догляд"),
-    "Їжа": ("М'ясо", "Овочі", "Солодощі"),
+    "Boating": ("Ropes", "Sails", "Charts"),
+    "Angling": ("Rods", "Lures", "Nets"),
+    "Music": ("Strings", "Drums", "Sheet music"),
+    "Stationery": ("Inks", "Journals", "Envelopes"),
+    "Pets": ("Aquariums", "Leashes", "Birdseed"),
+    "Optics": ("Binoculars", "Telescopes", "Magnifiers"),
+    "Games": ("Puzzles", "Kites", "Marbles"),
+    "Crafts": ("Potter's clay", "Yarn", "Beads"),
 }
 
 # Everyday nouns; a product name is two of them.

@@ -52,7 +52,7 @@ def test_the_standard_hierarchies(sources):
     assert {row.country_id for row in sources["regions"].collect()} == {1}
     subcategories = rows_of(sources["subcategories"])
     assert [row[2] for row in subcategories] == sorted([*range(1, 9)] * 3)
-    assert subcategories[21] == (22, "М'ясо", 8)
+    assert subcategories[21] == (22, "Potter's clay", 8)
 
 
 def test_the_calendar_has_every_day(sources):
