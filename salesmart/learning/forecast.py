@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from math import tau
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.analytics.trends import on_every_day
-from salesmart.learning.common import days_before_end, fit_linear_predictor
+from salesmart.learning.common import days_before_end
 from salesmart.model import TIME
 from salesmart.plans.measures import Count
 from salesmart.plans.summarize import summarize
@@ -16,7 +17,15 @@ from salesmart.sources.scratch import materialize
 from salesmart.warehouse import Warehouse
 
 _DAYS_PER_YEAR = 365.25
-_DAYS_TO_LEARN_WEEKDAYS = 28
+
+# How large each effect is taken to be before any history is seen, on a log scale.
+_WEEKDAY_SPREAD = 0.3
+_YEARLY_TREND_SPREAD = 0.3
+_SEASON_SPREAD = 0.1
+# A day's total varies by about this share however many sales it has, so no volume of sales lets a
+# few weeks speak for a year.
+_DAILY_NOISE = 0.15
+_NEWTON_STEPS = 50
 
 
 def forecast_daily_sales(snowflake: Warehouse, horizon_days: int = 90) -> DataFrame:
@@ -52,12 +61,35 @@ def forecast_daily_sales(snowflake: Warehouse, horizon_days: int = 90) -> DataFr
 
 
 def _expected_total(daily_totals: DataFrame, cutoff: Column) -> Column:
-    """The expected sales on ``sale_date``, using only the patterns that the history can show."""
-    days, mean = daily_totals.agg(F.count("*"), F.avg("sales")).first()
-    if days < _DAYS_TO_LEARN_WEEKDAYS:
-        return F.lit(mean).cast("double")
-    features = [(F.weekday("sale_date") == weekday).cast("double") for weekday in range(1, 7)]
-    if days > _DAYS_PER_YEAR:
-        years = F.datediff("sale_date", cutoff) / _DAYS_PER_YEAR
-        features += [years, F.sin(tau * years), F.cos(tau * years)]
-    return F.exp(fit_linear_predictor(daily_totals, features, F.col("sales"), "poisson"))
+    """The expected sales on ``sale_date``, from one model for a history of any length.
+
+    Each effect is scaled by its spread and has the same ridge penalty. What the history cannot
+    support thus stays near zero, and comes in gradually as days are added.
+    """
+    years = F.datediff("sale_date", cutoff) / _DAYS_PER_YEAR
+    effects = [
+        *(_WEEKDAY_SPREAD * (F.weekday("sale_date") == day).cast("double") for day in range(7)),
+        _YEARLY_TREND_SPREAD * years,
+        _SEASON_SPREAD * F.sin(tau * years),
+        _SEASON_SPREAD * F.cos(tau * years),
+    ]
+    # One row per calendar day, whatever the number of sales.
+    days = np.array(daily_totals.select("sales", *effects).collect(), float)
+    if not len(days):
+        return F.lit(0.0)
+    level, *weights = _fit_poisson(days[:, 1:], days[:, 0]).tolist()
+    return F.exp(level + sum(weight * effect for weight, effect in zip(weights, effects)))
+
+
+def _fit_poisson(effects: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """An unpenalized intercept and the weights. MLlib would first undo the scaling of effects."""
+    design = np.column_stack([np.ones(len(counts)), effects])
+    penalty = np.full(design.shape[1], 1 + counts.mean() * _DAILY_NOISE**2)
+    weights = np.zeros(design.shape[1])
+    penalty[0], weights[0] = 0, np.log(counts.mean())
+    for _ in range(_NEWTON_STEPS):
+        expected = np.exp(design @ weights)
+        slope = design.T @ (counts - expected) - penalty * weights
+        step = np.linalg.solve(design.T * expected @ design + np.diag(penalty), slope)
+        weights += step / max(1, np.abs(design @ step).max())
+    return weights

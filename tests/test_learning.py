@@ -130,6 +130,17 @@ def test_a_forecast_from_scant_or_flat_history_stays_sane(spark, tmp_path, days)
     assert len(rows) == 90 and all(0 <= row.forecast_count < 1.01 for row in rows)
 
 
+@pytest.mark.parametrize("length", [27, 365])
+def test_one_more_day_of_history_hardly_moves_the_forecast(spark, tmp_path, length):
+    def forecast(n_days):
+        days = range(1007 - n_days, 1007)
+        growing = [sale(day * 100 + n, day) for day in days for n in range((day - 620) // 20)]
+        folder = write_tables(tmp_path / str(n_days), six_sales() | {"sales_facts": growing})
+        return sum(r.forecast_count for r in queries.forecast_daily_sales(spark, folder).collect())
+
+    assert forecast(length + 1) == pytest.approx(forecast(length), rel=0.01)
+
+
 def test_customers_who_return_get_higher_probabilities(spark, sample_dir):
     outcomes_sql = """
         SELECT customer_id, max(date) FILTER (date <= '2024-07-04') AS last,
