@@ -12,7 +12,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from csv import reader
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +51,11 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a delivery of ``table``, matching each file's columns by its header.
 
-    A header that lacks a declared column is refused at once, and a record that does not fit its
-    types fails the job that reads it. Columns that the table does not declare are ignored.
+    A header that lacks a declared column is refused at once. A value that does not fit its type
+    fails the job that reads its file, even one that goes on to drop that row or column. Columns
+    that the table does not declare are ignored.
     """
-    by_header = _files_by_header(spark, path)
+    by_header = _files_by_header(spark, path, table)
     if not by_header:
         raise ValueError(f"{path} holds no CSV file")
     if len(by_header) == 1:
@@ -77,23 +78,45 @@ def read_csv_sources(spark: SparkSession, folder: str) -> Tables:
     return LazyTables(SOURCES, lambda table: read_csv(spark, f"{folder}/{table.name}.csv", table))
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+def _files_by_header(
+    spark: SparkSession, path: str, table: Table
+) -> dict[tuple[str, ...], list[str]]:
     """Group a delivery's files by header, looking at only one of the parts of each Spark write."""
     by_write = defaultdict(list)
     for uri in spark.read.text(path).inputFiles():
-        by_write[_SPARK_PART_FILE.sub(r"\g<write_id>", uri)].append(escape_glob(unquote(uri)))
-
-    def read_header(paths: list[str]) -> tuple[str, ...]:
-        first_line = spark.read.text(paths[0]).first()
-        return tuple(next(reader([first_line.value]))) if first_line else ()
-
-    writes = list(by_write.values())
+        by_write[_SPARK_PART_FILE.sub(r"\g<write_id>", uri)].append(uri)
+    lines = _header_lines(spark, [uris[0] for uris in by_write.values()], table)
     by_header = defaultdict(list)
-    for header, paths in zip(run_concurrently(spark, read_header, writes), writes):
-        by_header[header].extend(paths)
+    for uris in by_write.values():
+        header = next(reader([lines.get(_file_path(uris[0]), "")]))
+        by_header[tuple(header)].extend(map(_literal_path, uris))
     return by_header
 
 
+def _header_lines(spark: SparkSession, uris: list[str], table: Table) -> dict[str, str]:
+    """By path, the first line of each file that names the table's key, found in a single scan.
+
+    Should that not be the file's very first line, the CSV reader's own check of the header fails.
+    """
+    lines = spark.read.text(list(map(_literal_path, uris)))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    first_lines = (
+        lines.where(F.col("value").contains(table.key))
+        .select("_metadata.file_path", "value", place.alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place"))
+    )
+    return {_file_path(uri): line for uri, line in first_lines.collect()}
+
+
+def _file_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
+def _literal_path(uri: str) -> str:
+    return escape_glob(unquote(uri))
+
+
 def _scan(spark: SparkSession, paths: list[str], header: Sequence[str], table: Table) -> DataFrame:
     unusable = [column for column in table.columns if header.count(column) != 1]
     if unusable:
@@ -104,7 +127,16 @@ def _scan(spark: SparkSession, paths: list[str], header: Sequence[str], table: T
     file_schema = T.StructType([T.StructField(name, file_types.get(name, TEXT)) for name in header])
     rows = _strict_reader(spark).csv(paths, file_schema, multiLine=TEXT in table.types.values())
     exact = {name: _exact_decimal(name, kind) for name, kind in decimals.items()}
-    return rows.withColumns(exact).select(*table.columns)
+    return _fully_parsed(rows.withColumns(exact).select(*table.columns))
+
+
+def _fully_parsed(rows: DataFrame) -> DataFrame:
+    """Keep Spark from skipping the columns and records that the rest of a plan has no use for.
+
+    The condition always holds but needs every column. As it also depends on the task, no other
+    filter may be moved below it.
+    """
+    return rows.where(F.pmod(F.hash(*rows.columns, F.spark_partition_id()), 2) >= 0)
 
 
 def _strict_reader(spark: SparkSession) -> DataFrameReader:

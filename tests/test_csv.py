@@ -10,11 +10,12 @@ from decimal import Decimal
 
 import pytest
 
-from salesmart.model import COUNTRIES, CUSTOMERS, PRODUCTS, SALES_PEOPLE, SOURCES
+from salesmart.loading.layouts import load_from_csv
+from salesmart.model import COUNTRIES, CUSTOMERS, LAYOUTS, PRODUCTS, SALES_PEOPLE, SOURCES
 from salesmart.sources.csv import read_csv, write_csv, write_csv_sources
 from salesmart.sources.parquet import read_sources
-from tests.datasets import awkward
-from tests.support import assert_rows, frame, rows_of
+from tests.datasets import awkward, six_sales
+from tests.support import assert_rows, frame, frames, rows_of
 
 PRODUCT_HEADER = "product_id,product_name,product_code,subcategory_id,unit_price\n"
 
@@ -101,3 +102,41 @@ def test_a_price_is_never_changed_to_make_it_fit(read, price):
 def test_only_real_iso_dates_are_accepted(read, day):
     with pytest.raises(Exception, match="MALFORMED|PARSE_DATETIME"):
         read(SALES_PEOPLE, f"salesperson_id,salesperson_name,hire_date,region_id\n1,a,{day},1\n")
+
+
+def test_counting_rows_parses_them_too(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",".join(SALES_PEOPLE.columns) + "\n1,a,NOT-A-DATE,1\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path), SALES_PEOPLE).where("region_id = 2").count()
+
+
+@pytest.mark.parametrize(
+    ("table", "record", "complaint"),
+    [(PRODUCTS, "9,a,b,,ten", "does not fit"), (CUSTOMERS, "9,a,,,,NOT-A-DATE", "MALFORMED")],
+)
+def test_a_bad_value_fails_both_loads_even_in_a_row_that_the_star_drops(
+    spark, tmp_path, table, record, complaint
+):
+    write_csv_sources(spark, frames(spark, six_sales()), str(tmp_path))
+    (tmp_path / f"{table.name}.csv" / "bad.csv").write_text(f"{','.join(table.columns)}\n{record}\n")
+    for name, layout in LAYOUTS.items():
+        with pytest.raises(Exception, match=complaint):
+            load_from_csv(spark, layout, str(tmp_path), f"{tmp_path}/{name}")
+
+
+def test_a_header_must_be_the_first_line(read):
+    with pytest.raises(Exception, match="header does not conform"):
+        read(COUNTRIES, "1,Aland\ncountry_id,country_name\n")
+
+
+def test_more_files_take_no_more_jobs(spark, tmp_path):
+    def jobs_to_open(n_files):
+        for n in range(n_files):
+            (tmp_path / f"{n}.csv").write_text(f"country_id,country_name\n{n},a\n")
+        before = spark._jsc.sc().dagScheduler().numTotalJobs()
+        rows = read_csv(spark, str(tmp_path), COUNTRIES)
+        jobs = spark._jsc.sc().dagScheduler().numTotalJobs() - before
+        assert rows.count() == n_files
+        return jobs
+
+    assert jobs_to_open(40) == jobs_to_open(100) <= 3
