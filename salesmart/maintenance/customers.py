@@ -8,18 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
-from salesmart.model import CUSTOMER, CUSTOMERS, ID, MOMENT, SNOWFLAKE, STAR, Table
-from salesmart.operators.frames import latest
-from salesmart.operators.joins import has_parent, input_bytes, match_parent
-from salesmart.sources import files
-from salesmart.sources.versioned import VersionedTable
+from salesmart.model import CUSTOMER, CUSTOMERS, FLAG, ID, MOMENT, SNOWFLAKE, STAR, Table
+from salesmart.operators.frames import changed_rows, latest
+from salesmart.operators.joins import has_parent, match_parent
+from salesmart.sources.layered import LayeredTable
 from salesmart.warehouse import Warehouse
 
-_BOOKKEEPING = {"present": BooleanType(), "changed_at": MOMENT, "update_id": ID}
-_BYTES_PER_SHARD = 2**27
-_MIN_SHARDS, _MAX_SHARDS = 8, 65_536
+_BOOKKEEPING = {"present": FLAG, "changed_at": MOMENT, "update_id": ID}
 
 
 def is_delete() -> Column:
@@ -33,59 +29,51 @@ def winning_updates(updates: DataFrame, *keys: str) -> DataFrame:
 
 
 class CustomerDimension:
-    """The snowflake's customers, stored at ``path`` in hash shards.
+    """The snowflake's customers, stored at ``path``.
 
-    A merge rewrites only the shards of the customers it names. If it fails, the table stays as it
-    was.
+    A merge writes only the customers that it names, as a layer over the stored ones. If it fails,
+    the table stays as it was.
     """
 
     table = CUSTOMERS
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = path
+        rows = Table(self.table.name, {**self.table.types, **_BOOKKEEPING})
+        self._stored = LayeredTable(spark, path, rows, winning_updates)
 
     def is_loaded(self) -> bool:
-        return bool(self._shard_count()) and self._stored().exists()
+        return self._stored.exists()
 
     def load(self, customers: DataFrame) -> None:
         """Start over from rows of the customers source, which any update outranks."""
-        if not self._shard_count():
-            shards = min(max(input_bytes(customers) // _BYTES_PER_SHARD, _MIN_SHARDS), _MAX_SHARDS)
-            files.write_note(self._spark, f"{self._path}/_shards", str(shards))
         untouched = {"present": F.lit(True), "changed_at": F.lit(None), "update_id": F.lit(None)}
-        self._stored().overwrite(self._shape(customers.withColumns(untouched)))
+        self._stored.overwrite(self._shape(customers.withColumns(untouched)))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply rows of the customer updates feed."""
-        changes = self._shape(winning_updates(updates).withColumn("present", ~is_delete()))
-        self._stored().merge(changes, lambda old, new: winning_updates(old.unionByName(new)))
+        changes = winning_updates(updates).withColumn("present", ~is_delete())
+        self._loaded().add(self._shape(changes))
 
     def read(self) -> DataFrame:
         """The current customers, each with its ``last_update_id``, null if it never had one."""
-        current = self._stored().read().where("present")
+        current = self._loaded().read().where("present")
         return current.select(*self.table.columns, F.col("update_id").alias("last_update_id"))
 
     def _shape(self, customers: DataFrame) -> DataFrame:
         return customers
 
-    def _shard_count(self) -> str | None:
-        return files.read_note(self._spark, f"{self._path}/_shards")
-
-    def _stored(self) -> VersionedTable:
-        shards = self._shard_count()
-        if not shards:
+    def _loaded(self) -> LayeredTable:
+        if not self.is_loaded():
             raise FileNotFoundError(f"no customers have been loaded into {self._path}")
-        rows = Table(self.table.name, {**self.table.types, **_BOOKKEEPING})
-        shard = f"pmod(xxhash64(customer_id), {int(shards)})"
-        return VersionedTable(self._spark, self._path, rows, partition_by=shard)
+        return self._stored
 
 
 class FlatCustomerDimension(CustomerDimension):
     """The star's customers, stored and merged in the same way.
 
     Only changed customers are flattened again, yet the table always equals a full rebuild, as long
-    as the geography in ``snowflake`` stays the same.
+    as the geography in ``snowflake`` stays the same. For places that change too, see ``changes``.
     """
 
     table = STAR.table(CUSTOMER.table)
@@ -98,23 +86,16 @@ class FlatCustomerDimension(CustomerDimension):
         """Merge the updates and list the rows that were inserted, updated or deleted by it."""
         named = updates.select("customer_id").distinct()
 
-        def snapshot(name: str) -> DataFrame:
-            rows = self.read().join(named, "customer_id", "left_semi")
-            return rows.select("customer_id", F.struct(*self.table.columns).alias(name))
+        def snapshot() -> DataFrame:
+            return self.read().join(named, "customer_id", "left_semi").select(*self.table.columns)
 
-        before = snapshot("old")
+        before = snapshot()
         self.merge(updates)
-        old, new = F.col("old"), F.col("new")
-        change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-        return (
-            before.join(snapshot("new"), "customer_id", "full")
-            .where(~old.eqNullSafe(new))
-            .select(
-                "customer_id",
-                change.alias("change_type"),
-                old["region_name"].alias("old_region_name"),
-                new["region_name"].alias("new_region_name"),
-            )
+        return changed_rows(before, snapshot(), "customer_id").selectExpr(
+            "customer_id",
+            "change_type",
+            "old.region_name AS old_region_name",
+            "new.region_name AS new_region_name",
         )
 
     def _shape(self, customers: DataFrame) -> DataFrame:

@@ -7,33 +7,20 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import net_amount, revenue
 from salesmart.model import AMOUNT, SALES
-from salesmart.operators.joins import fits_broadcast
+from salesmart.sources.catalog import refresh_catalog
 from salesmart.sources.clustered import SalesByYear
-from salesmart.sources.parquet import append_rows, read_table_or_empty
-
-
-def unseen_sales(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sales of a batch, once each, whose id is not in ``stored``.
-
-    Only the stored ids are read, and only from row groups within the batch's id range. A small
-    batch is broadcast to them and its matches, which cannot be more, are broadcast back.
-    """
-    lowest, highest = batch.agg(F.min("sale_id"), F.max("sale_id")).first()
-    seen = stored.select("sale_id").where(F.col("sale_id").between(lowest, highest))
-    if fits_broadcast(batch):
-        matches = seen.join(F.broadcast(batch.select("sale_id")), "sale_id", "left_semi")
-        seen = F.broadcast(matches.distinct())
-    return batch.dropDuplicates(["sale_id"]).join(seen, "sale_id", "left_anti")
+from salesmart.sources.ledger import SaleLedger
+from salesmart.sources.parquet import append_rows
 
 
 def load_new_sales(batch: DataFrame, folder: str) -> None:
     """Append the sales that ``<folder>/sales_facts.parquet`` lacks, creating it if need be.
 
-    The table is its own record of what was loaded, so a batch can be offered again at any time,
-    also after a load that stopped halfway.
+    A batch can be offered again at any time, also after a load that stopped halfway.
     """
-    stored = read_table_or_empty(batch.sparkSession, folder, SALES)
-    append_rows(unseen_sales(batch, stored), folder, SALES)
+    with SaleLedger(batch.sparkSession, folder).admit(SALES.conform(batch)) as new:
+        append_rows(new, folder, SALES)
+    refresh_catalog(batch.sparkSession, folder, SALES)
 
 
 def restate_year(sales: SalesByYear, year: int) -> None:
@@ -42,8 +29,9 @@ def restate_year(sales: SalesByYear, year: int) -> None:
     A booked total stays where the net amount is unknown or too large for the column.
     """
     corrected = F.coalesce(net_amount().try_cast(AMOUNT), F.col("total_amount"))
-    one_year = sales.read().where(F.col("sale_year") == year).dropDuplicates(["sale_id"])
-    sales.replace_years(one_year.withColumn("total_amount", corrected))
+    sales.rewrite_year(
+        year, lambda rows: rows.dropDuplicates(["sale_id"]).withColumn("total_amount", corrected)
+    )
 
 
 def yearly_control_totals(sales: SalesByYear) -> DataFrame:

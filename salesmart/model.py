@@ -17,6 +17,7 @@ ID = T.LongType()
 COUNT = T.LongType()
 INT = T.IntegerType()
 TEXT = T.StringType()
+FLAG = T.BooleanType()
 DATE = T.DateType()
 MOMENT = T.TimestampNTZType()
 MILLISECONDS = T.DoubleType()
@@ -205,6 +206,17 @@ SOURCES = Layout(
 CUSTOMER_UPDATES = _source(
     "customer_updates", update_id=ID, changed_at=MOMENT, op=TEXT, **CUSTOMERS.types
 )
+GEOGRAPHY_UPDATES = _source(
+    "geography_updates",
+    update_id=ID,
+    changed_at=MOMENT,
+    op=TEXT,
+    geo_level=TEXT,
+    city_id=ID,
+    region_id=ID,
+    country_id=ID,
+    place_name=TEXT,
+)
 QUERY_TIMINGS = _source(
     "query_timings",
     timing_id=ID,
@@ -239,7 +251,7 @@ def _flattened(name: str, source: Table, sort_by: tuple[str, ...] = ()) -> Table
 
 
 DIM_TIME = Table("dim_time", CALENDAR.types, CALENDAR, sort_by=("date",))
-FACTS = Table("sales_facts", SALES.types, SALES, sort_by=("time_id",))
+FACTS = Table("sales_facts", SALES.types, SALES, sort_by=("time_id", "sale_id"))
 
 SNOWFLAKE = Layout(
     "snowflake",

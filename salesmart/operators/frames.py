@@ -22,7 +22,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
-def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+def labelled(rows: DataFrame, **labels: str | int) -> DataFrame:
     """Put constant columns in front, to tell the parts of a union apart."""
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
@@ -71,6 +71,18 @@ def compare_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     return copies.agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in totals.items()))
 
 
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """For each key whose row differs: its ``change_type``, and the ``old`` and ``new`` row or null."""
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    return (
+        before.select(key, F.struct("*").alias("old"))
+        .join(after.select(key, F.struct("*").alias("new")), key, "full")
+        .where(~old.eqNullSafe(new))
+        .select(key, change.alias("change_type"), old, new)
+    )
+
+
 def first_rows(rows: DataFrame, order_by: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows in the given order, numbered from 1 in a leading ``rank`` column.
 

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the tables that ``rows`` is computed from, without running a job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
+    return sum(int(table.computeStats().sizeInBytes()) for table in _inputs(rows))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all inputs of ``rows`` together are within the session's broadcast threshold."""
-    return input_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    """Whether the inputs of ``rows``, narrowed to its width, are within the broadcast threshold."""
+    width = rows._jdf.schema().defaultSize()
+    narrowed = sum(
+        int(table.computeStats().sizeInBytes()) * width / max(width, table.schema().defaultSize())
+        for table in _inputs(rows)
+    )
+    return narrowed <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -31,12 +35,10 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def within_key_range(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     """Let the scan of ``rows`` skip row groups that cannot join ``partners`` on ``key``.
 
-    This pays where the table is roughly in key order, as sales are by day. Finding the range takes
-    a small job, so a table that one task would read anyway is returned as it is.
+    This pays where the table is in key order, as sales are by day. The range is found by one small
+    task, so ``partners`` must be of a fixed size, like the calendar.
     """
-    if input_bytes(rows) <= _sql_settings(rows).filesMaxPartitionBytes():
-        return rows
-    lowest, highest = partners.agg(F.min(key), F.max(key)).first()
+    ((lowest, highest),) = partners.coalesce(1).selectExpr(f"min({key})", f"max({key})").collect()
     return rows.where(F.col(key).between(lowest, highest))
 
 
@@ -49,6 +51,11 @@ def has_parent(key: str) -> Column:
     return F.col(f"_matched_{key}").isNotNull()
 
 
+def _inputs(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]
+
+
 def _sql_settings(rows: DataFrame):
     """The session's settings with sizes as numbers, where ``spark.conf`` gives text like "10MB"."""
     return rows.sparkSession._jsparkSession.sessionState().conf()

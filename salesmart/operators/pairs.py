@@ -12,58 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.frames import empty_frame, union_all
+from salesmart.operators.frames import union_all
 from salesmart.operators.spread import numbered_copies, with_group_size
-from salesmart.session import ALWAYS_SPLIT_HOT_KEYS, overridden, shuffle_partitions
-from salesmart.sources.scratch import materialize
+from salesmart.session import shuffle_partitions
+from salesmart.sources.scratch import materialize, temporary_table
 
 
 def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = 64) -> DataFrame:
     """Every ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets.
 
     ``entries`` has an ``item`` and the columns that identify its basket, all non-null. Its rows may
-    repeat, and it is read several times. The result has each pair's ``basket_count`` and ``lift``:
-    how many times more baskets it shares than two independent items would.
+    repeat, and it is read once. The result has each pair's ``basket_count`` and ``lift``: how many
+    times more baskets it shares than two independent items would.
     """
-    ordinary, large, large_count = _split_by_size(entries, block_size)
-    sightings = _pairs(ordinary.withColumn("others", F.col("items")))
-    if large_count:
-        counts = _count_with_large_baskets(sightings, large, min_baskets, block_size)
-    else:
-        counts = _count(sightings)
-
-    frequent = counts.where(F.col("basket_count") >= min_baskets)
-    items = ordinary.select(F.explode("items").alias("item")).union(large.select("item"))
-    return _with_lift(frequent, items, all_baskets=ordinary.count() + large_count)
-
-
-def _split_by_size(entries: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame, int]:
-    """The ``items`` of each ordinary basket; the distinct entries and number of the large ones."""
-    keys = [column for column in entries.columns if column != "item"]
-    sizes = entries.groupBy(*keys).agg(F.count("*").alias("size"))
-    large_sizes = materialize(sizes.where(F.col("size") > block_size))
-    large_count = large_sizes.count()
-
-    ordinary = (
-        entries.join(large_sizes, keys, "left_anti")
-        .groupBy(*keys)
-        .agg(F.collect_set("item").alias("items"))
-        .select("items")
-    )
-    large = (
-        entries.join(large_sizes, keys)
-        .select(F.struct(*keys).alias("basket"), "item", "size")
-        .distinct()
-    )
-    spark = entries.sparkSession
-    with overridden(spark, ALWAYS_SPLIT_HOT_KEYS):
-        large = materialize(large) if large_count else empty_frame(spark, large.schema)
-        return materialize(ordinary), large, large_count
-
-
-def _with_lift(pairs: DataFrame, items: DataFrame, all_baskets: int) -> DataFrame:
-    # Once stored, it reaches both joins through a plain shuffle, where Spark can split hot items.
-    popularity = materialize(items.groupBy("item").count())
+    basket = F.struct(*(column for column in entries.columns if column != "item"))
+    with temporary_table(entries.distinct().select(basket.alias("basket"), "item")) as distinct:
+        all_baskets = distinct.select("basket").distinct().count()
+        # An item in fewer baskets is in no frequent pair. Once stored, the others reach their joins
+        # through a plain shuffle, where Spark can split hot items.
+        popularity = distinct.groupBy("item").count().where(F.col("count") >= min_baskets)
+        popularity = materialize(popularity)
+        usable = distinct.join(popularity, "item", "left_semi")
+        counts = _count_pairs(usable, min_baskets, block_size)
+    return _with_lift(counts.where(F.col("basket_count") >= min_baskets), popularity, all_baskets)
+
+
+def _with_lift(pairs: DataFrame, popularity: DataFrame, all_baskets: int) -> DataFrame:
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b") / all_baskets
     lift = F.col("basket_count") / expected
     return (
@@ -73,18 +47,20 @@ def _with_lift(pairs: DataFrame, items: DataFrame, all_baskets: int) -> DataFram
     )
 
 
-def _count_with_large_baskets(
-    sightings: DataFrame, large: DataFrame, min_baskets: int, block_size: int
-) -> DataFrame:
+def _count_pairs(entries: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+    """Exact counts of the frequent pairs and of a few more."""
+    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
+    large_sizes = materialize(sizes.where(F.col("size") > block_size))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    withheld = materialize(
-        large.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min_baskets)
-        .select("basket", "item")
-    )
-    large = large.select("basket", "item")
-    offered = materialize(large.join(withheld, ["basket", "item"], "left_anti"))
-    candidates = materialize(_count(sightings.union(_pairs(_block_pairs(offered, block_size)))))
+    is_withheld = (F.row_number().over(largest_first) < min_baskets).alias("withheld")
+    large = materialize(entries.join(large_sizes, "basket").select("basket", "item", is_withheld))
+    withheld, offered = large.where("withheld"), large.where("NOT withheld")
+
+    ordinary = entries.join(large_sizes, "basket", "left_anti").groupBy("basket")
+    ordinary = ordinary.agg(F.collect_list("item").alias("items"))
+    blocks = [ordinary.withColumn("others", F.col("items")), _block_pairs(offered, block_size)]
+    seen = _count(union_all(map(_pairs, blocks)))
+    candidates = materialize(_within_reach(seen, withheld, min_baskets))
 
     def missed(withholder: str, partner: str, partner_entries: DataFrame) -> DataFrame:
         partners = partner_entries.withColumnRenamed("item", partner)
@@ -99,6 +75,21 @@ def _count_with_large_baskets(
     return _count(union_all(found))
 
 
+def _within_reach(seen: DataFrame, withheld: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that would be frequent if they shared all the baskets that their items withheld.
+
+    They can only share one if both items are in a large basket, and then both have withheld some.
+    """
+    per_item = materialize(withheld.groupBy("item").count())
+    unseen = F.zeroifnull(F.col("withheld_a") + F.col("withheld_b"))
+    return (
+        seen.join(per_item.toDF("item_a", "withheld_a"), "item_a", "left")
+        .join(per_item.toDF("item_b", "withheld_b"), "item_b", "left")
+        .where(F.col("basket_count") + unseen >= min_baskets)
+        .select(*seen.columns)
+    )
+
+
 def _block_pairs(entries: DataFrame, block_size: int) -> DataFrame:
     """Hash each basket into blocks; give a row of ``items`` and ``others`` to every two of them."""
     block_count = F.ceil(F.col("size") / block_size)

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,12 +12,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Split a hot join key even when that costs the next aggregation a shuffle of its own.
-ALWAYS_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-
 # No result depends on these; the jobs run on any session.
 RECOMMENDED_SETTINGS = {
-    **ALWAYS_SPLIT_HOT_KEYS,
+    # Split a hot join key even when that costs the next aggregation a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash where a dimension's partitions turn out small, so the sales need no sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # The default of 100 generated classes is less than the five reports need between them.
@@ -39,20 +36,12 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which jobs on ``spark`` itself never see."""
+    own = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

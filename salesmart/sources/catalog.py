@@ -6,15 +6,17 @@ import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.model import LAYOUTS, Layout, Table
+from salesmart.model import FACTS, LAYOUTS, Layout, Table
 from salesmart.operators.frames import empty_frame
 from salesmart.session import run_concurrently
-from salesmart.sources import files
+from salesmart.sources import files, staging
 from salesmart.sources.parquet import read_table, table_path
 from salesmart.warehouse import LazyTables, Warehouse
 
 _STATE_FILE = "_STATE"
+_DATABASE_FILE = "_DATABASE"
 
 
 class IncompleteWarehouseError(RuntimeError):
@@ -34,12 +36,24 @@ def create_database(spark: SparkSession, location: str, database: str) -> str:
     return database
 
 
+def arrange(table: Table, rows: DataFrame, n_files: int | None = None) -> DataFrame:
+    """Sort each file by the table's ``sort_by`` columns, which lets scans skip row groups.
+
+    The sales are also cut into ranges of that order, ``n_files`` if given, so that a period lies in
+    a few files however the rows came in. The input task breaks ties among copies of one sale.
+    """
+    rows = table.conform(rows)
+    if table is FACTS:
+        ranges = [*([n_files] if n_files else []), *table.sort_by, "_task"]
+        rows = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*ranges)
+    return rows.drop("_task").sortWithinPartitions(*table.sort_by) if table.sort_by else rows
+
+
 def save_warehouse(warehouse: Warehouse, location: str, database: str | None = None) -> Warehouse:
     """Drop, recreate and fill all tables of a layout under ``location``; return the stored tables.
 
     The folder is marked as complete only after the last table, so a load that stops midway cannot
     be opened as a mix of old and new tables, and running it again is all it takes to recover.
-    Files are sorted by each table's ``sort_by`` columns, which lets scans skip row groups.
     ``database`` defaults to a name derived from the layout and the location.
     """
     spark, layout = warehouse.spark, warehouse.layout
@@ -47,18 +61,19 @@ def save_warehouse(warehouse: Warehouse, location: str, database: str | None = N
     _refuse_foreign_tables(spark, layout, location)
     database = create_database(spark, location, database or database_name(layout.name, location))
 
-    def arrange(table: Table) -> DataFrame:
-        rows = table.conform(warehouse[table.name])
-        return rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
+    def open_input(table: Table) -> DataFrame:
+        return arrange(table, warehouse[table.name])
 
     # Opening every input first means that a missing table or column leaves the old load intact.
-    arranged = dict(zip(layout, run_concurrently(spark, arrange, layout)))
+    arranged = dict(zip(layout, run_concurrently(spark, open_input, layout)))
 
     def write(table: Table) -> None:
         writer = arranged[table].write.format("parquet").mode("overwrite")
         writer.option("path", table_path(location, table)).saveAsTable(f"{database}.{table.name}")
 
     files.write_note(spark, f"{location}/{_STATE_FILE}", f"{layout.name} loading")
+    files.write_note(spark, f"{location}/{_DATABASE_FILE}", database)
+    staging.finish_replacements(spark, location)
     run_concurrently(spark, write, layout)
     files.write_note(spark, f"{location}/{_STATE_FILE}", f"{layout.name} complete")
     return open_database(spark, layout, database)
@@ -77,6 +92,8 @@ def open_warehouse(spark: SparkSession, location: str, expected: Layout | None =
     name, _, state = (_read_state(spark, location) or "").partition(" ")
     if state != "complete":
         raise IncompleteWarehouseError(f"{location} holds no finished load")
+    if staging.unfinished_replacements(spark, location):
+        raise IncompleteWarehouseError(f"an update of {location} has stopped or is under way")
     layout = LAYOUTS[name]
     if expected not in (None, layout):
         raise ValueError(f"{location} holds a {layout.name}, not a {expected.name}")
@@ -84,6 +101,25 @@ def open_warehouse(spark: SparkSession, location: str, expected: Layout | None =
     return Warehouse(spark, layout, tables)
 
 
+def open_for_update(spark: SparkSession, location: str, layout: Layout) -> Warehouse:
+    """Open a stored layout as its only writer, first completing an update that has stopped."""
+    staging.finish_replacements(spark, location)
+    return open_warehouse(spark, location, layout)
+
+
+def replace_table(rows: DataFrame, location: str, table: Table) -> None:
+    """Replace one stored table by rows that may be read from it; see ``staging``."""
+    staging.replace_rows(rows, location, f"{table.name}.parquet")
+    refresh_catalog(rows.sparkSession, location, table)
+
+
+def refresh_catalog(spark: SparkSession, location: str, table: Table) -> None:
+    """Let the session's catalog, if it lists a table whose files have changed, see the new ones."""
+    database = files.read_note(spark, f"{location}/{_DATABASE_FILE}")
+    if database and spark.catalog.tableExists(f"{database}.{table.name}"):
+        spark.catalog.refreshTable(f"{database}.{table.name}")
+
+
 def open_database(spark: SparkSession, layout: Layout, database: str) -> Warehouse:
     """Open a layout whose tables the session's catalog lists in ``database``."""
     tables = LazyTables(layout, lambda table: spark.table(f"{database}.{table.name}"))

@@ -6,17 +6,18 @@ or customer into several tasks and files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import revenue
 from salesmart.model import CUSTOMERS, DATE, INT, SALES, Table
 from salesmart.operators.joins import input_bytes
 from salesmart.session import run_concurrently
-from salesmart.sources import files
-from salesmart.sources.catalog import create_database, database_name
+from salesmart.sources import files, staging
+from salesmart.sources.catalog import IncompleteWarehouseError, create_database, database_name
 from salesmart.sources.parquet import read_table, table_path
 
 _DATED_SALES = Table("sales_by_year", {**SALES.types, "sale_date": DATE, "sale_year": INT})
@@ -36,13 +37,21 @@ class SalesByYear:
     def store(self, sales: DataFrame, calendar: DataFrame) -> None:
         """Replace the whole table."""
         days = calendar.selectExpr("time_id", "date AS sale_date", "year AS sale_year")
-        self._write(sales.join(days, "time_id", "left"), overwrite="static")
-
-    def replace_years(self, dated_sales: DataFrame) -> None:
-        """Replace the years that occur in ``dated_sales``, which may be read from this table."""
-        self._write(dated_sales, overwrite="dynamic")
+        staging.finish_replacements(self.spark, self.folder)
+        writer = self._by_day(sales.join(days, "time_id", "left")).write.partitionBy("sale_year")
+        writer.option("partitionOverwriteMode", "static")
+        writer.parquet(table_path(self.folder, _DATED_SALES), mode="overwrite")
+
+    def rewrite_year(self, year: int, correct: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a year's sales by ``correct`` of them. After a stop, call this again."""
+        staging.finish_replacements(self.spark, self.folder)
+        rows = self._by_day(correct(self.read().where(F.col("sale_year") == year)))
+        partition = f"{_DATED_SALES.name}.parquet/sale_year={year:d}"
+        staging.replace_rows(rows.drop("sale_year"), self.folder, partition)
 
     def read(self) -> DataFrame:
+        if staging.unfinished_replacements(self.spark, self.folder):
+            raise IncompleteWarehouseError(f"a year in {self.folder} is only partly rewritten")
         return read_table(self.spark, self.folder, _DATED_SALES)
 
     def daily_sales(self, calendar: DataFrame, year: int, quarter: str) -> DataFrame:
@@ -61,11 +70,10 @@ class SalesByYear:
             )
         )
 
-    def _write(self, dated_sales: DataFrame, overwrite: str) -> None:
+    @staticmethod
+    def _by_day(dated_sales: DataFrame) -> DataFrame:
         by_day = _DATED_SALES.conform(dated_sales).hint("rebalance", "sale_date")
-        writer = by_day.sortWithinPartitions("sale_year", "sale_date").write.mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite)
-        writer.partitionBy("sale_year").parquet(table_path(self.folder, _DATED_SALES))
+        return by_day.sortWithinPartitions("sale_year", "sale_date")
 
 
 @dataclass(frozen=True)
@@ -78,6 +86,7 @@ class SalesByCustomer:
     spark: SparkSession
     location: str
     database: str
+    buckets: int
 
     @classmethod
     def store(cls, sales: DataFrame, customers: DataFrame, location: str) -> SalesByCustomer:
@@ -90,22 +99,32 @@ class SalesByCustomer:
         inputs = {SALES: sales, CUSTOMERS: customers}
 
         def write(table: Table) -> None:
-            # The same hash that bucketBy uses, so that a task writes few buckets and few files.
-            bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))
-            rows = table.conform(inputs[table]).withColumn("_bucket", bucket)
+            # Shuffled by bucket, a task writes few buckets and so few files.
+            rows = table.conform(inputs[table]).withColumn("_bucket", _bucket(buckets))
             writer = rows.hint("rebalance", "_bucket").drop("_bucket").write
             writer.bucketBy(buckets, "customer_id").sortBy("customer_id").saveAsTable(
                 f"{database}.{table.name}", "parquet", "overwrite", path=table_path(location, table)
             )
 
         run_concurrently(spark, write, inputs)
-        return cls(spark, location, database)
+        return cls(spark, location, database, buckets)
 
     def purchases(self, *customer_ids: int) -> DataFrame:
-        """The sales of some customers, with their details, read from their buckets alone."""
-        sales = self.spark.table(f"{self.database}.{SALES.name}")
-        customers = self.spark.table(f"{self.database}.{CUSTOMERS.name}")
-        return sales.join(customers.where(F.col("customer_id").isin(*customer_ids)), "customer_id")
+        """The sales of some customers, with their details, read from their buckets' files alone.
+
+        They are read as plain files, so that the busiest customer's bucket is shared among tasks.
+        """
+        ids = F.explode(F.lit(list(customer_ids)).cast("array<bigint>")).alias("customer_id")
+        buckets = self.spark.range(1).select(ids).select(_bucket(self.buckets)).collect()
+        numbers = ",".join(f"{bucket:05}" for (bucket,) in buckets)
+
+        def rows(table: Table) -> DataFrame:
+            reader = self.spark.read.option("pathGlobFilter", f"*_{{{numbers}}}.*")
+            found = reader.schema(table.schema).parquet(table_path(self.location, table))
+            return found.where(F.col("customer_id").isin(*customer_ids))
+
+        # There is at most one row of details for each id that was passed in.
+        return rows(SALES).join(F.broadcast(rows(CUSTOMERS)), "customer_id")
 
     def purchase_summary(self, calendar: DataFrame) -> DataFrame:
         """Count, total, variety and period of the purchases of every customer who bought.
@@ -127,3 +146,8 @@ class SalesByCustomer:
         )
         customers = read_table(self.spark, self.location, CUSTOMERS)
         return customers.select("customer_id", "customer_name").join(per_customer, "customer_id")
+
+
+def _bucket(buckets: int) -> Column:
+    """The bucket of ``customer_id``, by the hash that ``bucketBy`` uses."""
+    return F.pmod(F.hash("customer_id"), F.lit(buckets))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,25 @@ def names_descending(spark: SparkSession, folder: str, pattern: str = "*") -> It
     return (matches[i].getPath().getName() for i in reversed(range(len(matches))))
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The names and lengths of a table's files, without hidden ones; none if it does not exist."""
+    file_system, target = _locate(spark, path)
+    entries = file_system.listStatus(target) if file_system.exists(target) else []
+    lengths = {entry.getPath().getName(): entry.getLen() for entry in entries}
+    return {name: length for name, length in lengths.items() if not name.startswith(("_", "."))}
+
+
+def fingerprint(listing: Mapping[str, int]) -> str:
+    """A short text that changes when a file of ``data_files`` is added, removed or resized."""
+    return hashlib.sha256(repr(sorted(listing.items())).encode()).hexdigest()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, origin = _locate(spark, source)
+    if not file_system.rename(origin, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, replacing its earlier content."""
     file_system, target = _locate(spark, path)
@@ -59,15 +79,27 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder under ``parent`` that goes when the application ends."""
+class NewFolder:
+    """A folder that this program creates under ``parent``, and may therefore remove again."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, name: str):
+        self.path = f"{parent.rstrip('/')}/{name}"
         self._file_system, self._folder = _locate(spark, self.path)
+        if self._file_system.exists(self._folder):
+            raise FileExistsError(self.path)
         self._file_system.mkdirs(self._folder)
-        self._file_system.deleteOnExit(self._folder)
 
     def remove(self) -> None:
         self._file_system.delete(self._folder, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new, uniquely named folder under ``parent`` that goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._file_system.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._folder)

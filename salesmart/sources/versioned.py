@@ -2,20 +2,22 @@
 
 Overwriting a Parquet folder first deletes it, so a failed job loses the table, and a job cannot
 tell afterwards whether its write took effect. Here each write goes to a new numbered folder and
-ends with a small note that says which folder now holds each partition. Readers follow the newest
-note: they see a write entirely or not at all, and frames opened earlier stay valid.
+ends with a small note that says which folder now holds each partition and which batches are in.
+Readers follow the newest note, and see a write entirely or not at all.
 
-A table has one writer at a time. Nothing is deleted; ``unused_folders`` tells what can be.
+A table has one writer at a time. It removes the folders that it wrote itself once the last few
+versions no longer use them, so a frame stays valid for that many writes. What an earlier writer
+left is never removed; ``unused_folders`` lists it.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.model import Table
@@ -24,35 +26,45 @@ from salesmart.sources import files
 from salesmart.sources.scratch import temporary_table
 
 _PARTITION = "part"
-_NOTE = "_partitions.json"
-_BATCH_ID = re.compile(r"[\w.-]+")
+_NOTE = "_version.json"
+_BATCH_ID = re.compile(r"(?=.)(?P<series>[\w.-]*?)(?P<number>0|[1-9][0-9]*)?")
 _DIGITS = 10
+_READABLE_VERSIONS = 4
 
 
-@dataclass(frozen=True)
 class VersionedTable:
     """A table at ``path``. ``partition_by`` is a SQL expression that gives a non-null integer."""
 
-    spark: SparkSession
-    path: str
-    table: Table
-    partition_by: str = "0"
+    def __init__(self, spark: SparkSession, path: str, table: Table, partition_by: str = "0"):
+        self.spark, self.path, self.table, self.partition_by = spark, path, table, partition_by
+        self._own_folders: dict[str, files.NewFolder] = {}
+        self._lately_used: deque[set[str]] = deque(maxlen=_READABLE_VERSIONS)
 
     def exists(self) -> bool:
-        return any(self._note(version) is not None for version in self._versions())
+        return any(map(self._note, self._versions()))
 
     def read(self) -> DataFrame:
-        return self._scan(self._current().values())
+        return self.scan(self.partitions().values())
+
+    def partitions(self) -> dict[int, str]:
+        """The folder of each partition, in ascending order."""
+        folders = {int(value): folder for value, folder in self._current()["partitions"].items()}
+        return {value: f"{self.path}/{folders[value]}" for value in sorted(folders)}
+
+    def scan(self, folders: Iterable[str]) -> DataFrame:
+        if paths := list(folders):
+            return self.spark.read.schema(self.table.schema).parquet(*paths)
+        return empty_frame(self.spark, self.table.schema)
 
     def has_batch(self, batch_id: str) -> bool:
-        """Whether a merge with this id has taken effect."""
-        if not _BATCH_ID.fullmatch(batch_id):
-            raise ValueError(f"a batch id has only letters, digits, '_', '.' and '-': {batch_id}")
-        return any(self._note(version) is not None for version in self._versions(batch_id))
+        """Whether a write with this id has taken effect."""
+        series, number = _parse_batch_id(batch_id)
+        runs = self._current()["batches"].get(series, [])
+        return any(first <= number <= last for first, last in runs)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, kept={}, batch_id="")
+        self.write(rows, F.expr(self.partition_by), replacing=self.partitions())
 
     def merge(
         self,
@@ -67,46 +79,72 @@ class VersionedTable:
         if batch_id and self.has_batch(batch_id):
             return
         with temporary_table(self.table.conform(changes)) as batch:
-            partitions = batch.selectExpr(self.partition_by).distinct().collect()
-            touched = {f"{_PARTITION}={value}" for (value,) in partitions}
-            current = self._current()
-            stored = self._scan(current[partition] for partition in touched & current.keys())
-            kept = {partition: current[partition] for partition in current.keys() - touched}
-            self._write(combine(stored, batch), kept, batch_id)
+            touched = {value for (value,) in batch.selectExpr(self.partition_by).distinct().collect()}
+            stored = self.scan(f for value, f in self.partitions().items() if value in touched)
+            self.write(combine(stored, batch), F.expr(self.partition_by), touched, batch_id)
+
+    def write(
+        self, rows: DataFrame, partition: Column, replacing: Iterable[int], batch_id: str = ""
+    ) -> None:
+        """In one step, drop the partitions in ``replacing`` and set those that ``rows`` fall in."""
+        note, replaced = self._current(), set(map(str, replacing))
+        version = f"{int(next(self._versions(), 0)) + 1:0{_DIGITS}}"
+        folder = self._own_folders[version] = files.NewFolder(self.spark, self.path, version)
+        partitioned = self.table.conform(rows).withColumn(_PARTITION, partition)
+        writer = partitioned.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        writer.mode("append").parquet(folder.path)
+
+        names = files.names_descending(self.spark, folder.path, f"{_PARTITION}=*")
+        kept = {value: f for value, f in note["partitions"].items() if value not in replaced}
+        note["partitions"] = kept | {name.partition("=")[2]: f"{version}/{name}" for name in names}
+        if batch_id:
+            _record_batch(note["batches"], batch_id)
+        files.write_note(self.spark, f"{folder.path}/{_NOTE}", json.dumps(note) + "\n")
+        self._expire(_versions_in(note) | {version})
 
     def unused_folders(self) -> list[str]:
         """Partition folders that only frames opened earlier, or a write under way, still need."""
-        written = {f for version in self._versions() for f in self._partitions(version).values()}
-        return [f"{self.path}/{f}" for f in sorted(written - set(self._current().values()))]
-
-    def _write(self, rows: DataFrame, kept: dict[str, str], batch_id: str) -> None:
-        newest = next(self._versions(), "0")
-        version = f"{int(newest[:_DIGITS]) + 1:0{_DIGITS}}-{batch_id}"
-        partitioned = self.table.conform(rows).withColumn(_PARTITION, F.expr(self.partition_by))
-        writer = partitioned.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-        writer.parquet(f"{self.path}/{version}")
-        note = json.dumps(kept | self._partitions(version))
-        files.write_note(self.spark, f"{self.path}/{version}/{_NOTE}", note)
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
-            return empty_frame(self.spark, self.table.schema)
-        return self.spark.read.schema(self.table.schema).parquet(*paths)
-
-    def _versions(self, batch_id: str = "*") -> Iterator[str]:
-        """The folders of all writes, finished or not, newest first: ``<number>-<batch id>``."""
-        return files.names_descending(self.spark, self.path, f"{'[0-9]' * _DIGITS}-{batch_id}")
-
-    def _partitions(self, version: str) -> dict[str, str]:
-        names = files.names_descending(self.spark, f"{self.path}/{version}", f"{_PARTITION}=*")
-        return {name: f"{version}/{name}" for name in names}
-
-    def _note(self, version: str) -> dict[str, str] | None:
-        """The folder of every partition as of a version; None if its write did not finish."""
+        written = {
+            f"{self.path}/{version}/{name}"
+            for version in self._versions()
+            for name in files.names_descending(self.spark, f"{self.path}/{version}", "part=*")
+        }
+        return sorted(written - set(self.partitions().values()))
+
+    def _expire(self, in_use: set[str]) -> None:
+        self._lately_used.append(in_use)
+        for version in set(self._own_folders).difference(*self._lately_used):
+            self._own_folders.pop(version).remove()
+
+    def _versions(self) -> Iterator[str]:
+        """The folders of all writes, finished or not, newest first."""
+        return files.names_descending(self.spark, self.path, "[0-9]" * _DIGITS)
+
+    def _note(self, version: str) -> dict | None:
+        """The partitions and batches as of a version; None if its write did not finish."""
         text = files.read_note(self.spark, f"{self.path}/{version}/{_NOTE}")
-        return json.loads(text) if text and text.endswith("}") else None
+        return json.loads(text) if text and text.endswith("\n") else None
+
+    def _current(self) -> dict:
+        notes = filter(None, map(self._note, self._versions()))
+        return next(notes, {"partitions": {}, "batches": {}})
+
+
+def _versions_in(note: dict) -> set[str]:
+    return {folder.partition("/")[0] for folder in note["partitions"].values()}
+
+
+def _parse_batch_id(batch_id: str) -> tuple[str, int]:
+    if not (match := _BATCH_ID.fullmatch(batch_id)):
+        raise ValueError(f"a batch id has only letters, digits, '_', '.' and '-': {batch_id}")
+    return match["series"], int(match["number"] or -1)
+
 
-    def _current(self) -> dict[str, str]:
-        notes = (self._note(version) for version in self._versions())
-        return next((note for note in notes if note is not None), {})
+def _record_batch(batches: dict[str, list[list[int]]], batch_id: str) -> None:
+    """Ids that count up, as a stream's do, are kept as one run however many there are."""
+    series, number = _parse_batch_id(batch_id)
+    runs = batches.setdefault(series, [])
+    if runs and runs[-1][1] == number - 1:
+        runs[-1][1] = number
+    else:
+        runs.append([number, number])

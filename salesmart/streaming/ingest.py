@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.loading.validated import LOADED
-from salesmart.maintenance.facts import unseen_sales
 from salesmart.model import FACTS, SALES, TEXT, TIME, Table
 from salesmart.operators.frames import labelled
 from salesmart.operators.joins import has_parent, match_parent
+from salesmart.sources.ledger import SaleLedger
 from salesmart.sources.parquet import append_rows, read_table_or_empty
 from salesmart.sources.scratch import temporary_table
 from salesmart.streaming.job import StreamJob
@@ -21,9 +21,9 @@ QUARANTINE = Table("rejected_sales", {**SALES.types, "outcome": TEXT, "bad_colum
 class FactIngest(StreamJob):
     """Append each sale once to ``sales_facts.parquet`` or to ``rejected_sales.parquet``.
 
-    A sale is set aside if it has a null or points to a member that ``warehouse`` lacks. The two
-    tables are the only memory of what was seen, so the stream keeps no state and still recognizes
-    a repeat however late it comes.
+    A sale is set aside if it has a null or points to a member that ``warehouse`` lacks. A ledger of
+    the ids in the two tables recognizes a repeat however late it comes, so the stream itself keeps
+    no state.
     """
 
     feed = SALES
@@ -33,7 +33,8 @@ class FactIngest(StreamJob):
         self._warehouse = warehouse
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_table(self._judge(unseen_sales(batch, self._stored()))) as judged:
+        ledger = SaleLedger(batch.sparkSession, self.target, [SALES, QUARANTINE])
+        with ledger.admit(batch) as new, temporary_table(self._judge(new)) as judged:
             append_rows(judged.where(F.col("outcome") == LOADED), self.target, SALES)
             append_rows(judged.where(F.col("outcome") != LOADED), self.target, QUARANTINE)
 

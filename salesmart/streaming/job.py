@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.model import Table
-from salesmart.session import overridden
+from salesmart.session import session_with
 
 # State that grows with the sales must not live on the heap. The session's own choice goes first.
 _STATE_DEFAULTS = {
@@ -49,27 +49,25 @@ class StreamJob(ABC):
         one it ends once it has worked through the files that are there. The first start fixes
         ``state_partitions`` for good, by default at the session's number of shuffle partitions.
         """
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         arriving = (
-            self.spark.readStream.schema(self.feed.schema)
+            session_with(self.spark, settings)
+            .readStream.schema(self.feed.schema)
             .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
             .parquet(inbox)
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        return (
             self.transform(arriving)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.target}/checkpoint")
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
+            .start()
         )
 
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        # A stream takes its own copy of the session's settings as it starts.
-        with overridden(self.spark, settings):
-            return writer.start()
-
     def catch_up(self, inbox: str, **options: int) -> None:
         """Process the files that arrived since the last run, and wait until that is done."""
         self.start(inbox, **options).awaitTermination()

@@ -15,7 +15,6 @@ from salesmart.model import (
     ID,
     INT,
     MILLISECONDS,
-    PRODUCT,
     QUERY_TIMINGS,
     SALES,
     TEXT,
@@ -26,6 +25,7 @@ from salesmart.model import (
 from salesmart.operators.frames import first_rows
 from salesmart.plans.measures import Count, Sum
 from salesmart.plans.summarize import summarize
+from salesmart.sources.layered import LayeredTable
 from salesmart.sources.scratch import temporary_table
 from salesmart.sources.versioned import VersionedTable
 from salesmart.streaming.job import StreamJob
@@ -35,10 +35,9 @@ _REGION_TOTALS = Table(
     "region_totals",
     {"region_name": TEXT, "total_sales": TOTAL, "transaction_count": COUNT, "amount_count": COUNT},
 )
-_TOP_PRODUCTS = Table(
-    "top_products",
+_PRODUCT_TOTALS = Table(
+    "product_totals",
     {
-        "sales_rank": INT,
         "product_id": ID,
         "product_name": TEXT,
         "category_name": TEXT,
@@ -46,6 +45,7 @@ _TOP_PRODUCTS = Table(
         "total_quantity": COUNT,
     },
 )
+_TOP_PRODUCTS = Table("top_products", {"sales_rank": INT, **_PRODUCT_TOTALS.types})
 _DAILY_SALES = Table(
     "daily_sales",
     {
@@ -110,29 +110,31 @@ class SalesByRegionStream(_ReportStream):
 class TopProductsStream(_ReportStream):
     """The ``n`` best-selling products, published after each batch.
 
-    Returns can push any product down and let any other rise, so the state holds one total for
-    every product. Names are joined to those totals, not to the sales.
+    Returns can push any product down and let any other rise, so a total is kept for every product.
+    A batch looks up and writes only its own products, and the list comes from a scan of the totals.
     """
 
     feed = SALES
-    output_mode = "complete"
 
     def __init__(self, warehouse: Warehouse, target: str, n: int = 10):
         super().__init__(warehouse.spark, target, _TOP_PRODUCTS)
         self._warehouse = warehouse
         self._n = n
-
-    def transform(self, arriving: DataFrame) -> DataFrame:
-        return arriving.groupBy("product_id").agg(
-            revenue().alias("total_sales"), F.sum("quantity").alias("total_quantity")
-        )
+        path = f"{target}/{_PRODUCT_TOTALS.name}"
+        self._totals = LayeredTable(self.spark, path, _PRODUCT_TOTALS, self._add_up)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # State is saved only for partitions that are read to their end, which a join may not do.
-        with temporary_table(batch) as totals:
-            products = self._warehouse.attach(totals, PRODUCT, "product_name", "category_name")
-            best_first = [F.desc("total_sales"), "product_id"]
-            self.stored.overwrite(first_rows(products, best_first, self._n, "sales_rank"))
+        *attributes, amount, quantity = _PRODUCT_TOTALS.columns
+        sold = summarize(self._warehouse.with_facts(batch), attributes, [amount, quantity])
+        self._totals.add(sold, f"batch-{batch_id}")
+        best_first = [F.desc("total_sales"), "product_id"]
+        self.stored.overwrite(first_rows(self._totals.read(), best_first, self._n, "sales_rank"))
+
+    @staticmethod
+    def _add_up(totals: DataFrame) -> DataFrame:
+        names = (F.max(name).alias(name) for name in ("product_name", "category_name"))
+        sums = (F.sum(name).alias(name) for name in ("total_sales", "total_quantity"))
+        return totals.groupBy("product_id").agg(*names, *sums)
 
 
 class DailySalesStream(_ReportStream):

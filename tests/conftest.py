@@ -6,9 +6,15 @@ import os
 
 import pytest
 
-from salesmart.session import build_session, overridden
+from salesmart.session import build_session
 from tests import datasets
-from tests.support import AS_IF_LARGE, write_tables
+from tests.support import AS_IF_LARGE, overridden, write_tables
+
+
+def sample_tables(size):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(folder, size)
 
 
 @pytest.fixture(scope="session")
@@ -39,13 +45,13 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """About 50,000 sales with realistic patterns and faults."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """About 500,000 sales, enough to judge a model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

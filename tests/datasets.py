@@ -90,7 +90,7 @@ def six_sales():
 
 
 def awkward():
-    """All twelve tables with every fault that their keys allow.
+    """All thirteen tables with every fault that their keys allow.
 
     Ids are negative, zero or wider than 32 bits; any other column may be null; parents are missing;
     the calendar has gaps and ids out of order; rows repeat; and the first member of each table
@@ -141,6 +141,12 @@ def awkward():
         details = (None,) * 5 if op == "delete" else rng.choice(recurring_details)
         return (update_id, moment(), op, parent(customers) or 0, *details)
 
+    def a_place_change(update_id):
+        op = rng.choice(["upsert"] * 8 + ["delete", "DELETE"])
+        level = rng.choice(["city", "city", "city", "region", "country", "City", "district"])
+        places = (maybe(rng.choice([*known[1:], -99])) for known in (cities, regions, countries))
+        return (update_id, rng.choice(change_times), op, level, *places, name())
+
     def with_repeats(rows):
         rows = rows + rng.choices(rows, k=len(rows) // 10) + rows[:1] * 40
         return rng.sample(rows, len(rows))
@@ -150,6 +156,7 @@ def awkward():
     countries, regions, cities, categories, subcategories = map(ids, (8, 14, 30, 9, 12))
     products, customers, sellers, times = map(ids, (60, 90, 30, len(days)))
     recurring_details = [customer_details() for _ in range(6)] + [(None,) * 5]
+    change_times = [datetime(2023, 5, 1), datetime(2024, 1, 1), datetime(2024, 7, 1)]
     return {
         "countries": [(n, name()) for n in countries],
         "regions": [(n, name(), parent(countries)) for n in regions[:-2]]
@@ -169,4 +176,5 @@ def awkward():
         "query_timings": [
             (n, moment(), name() or "unnamed", milliseconds(), milliseconds()) for n in ids(300)
         ],
+        "geography_updates": with_repeats([a_place_change(n) for n in ids(70)]),
     }

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import inspect
+import re
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,9 +15,9 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from salesmart.model import CUSTOMER_UPDATES, QUERY_TIMINGS, SOURCES
+from salesmart.model import CUSTOMER_UPDATES, GEOGRAPHY_UPDATES, QUERY_TIMINGS, SOURCES
 
-TABLES = {table.name: table for table in (*SOURCES, CUSTOMER_UPDATES, QUERY_TIMINGS)}
+TABLES = {t.name: t for t in (*SOURCES, CUSTOMER_UPDATES, GEOGRAPHY_UPDATES, QUERY_TIMINGS)}
 
 # Plan small tables like large ones: nothing is broadcast and partitions are not merged.
 AS_IF_LARGE = {
@@ -22,9 +25,45 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Among eight tiny partitions, one of half as much again as the median counts as skewed.
+_SPLIT_TINY_PARTITIONS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+@contextmanager
+def overridden(spark, settings):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def stopping(owner, name, when=lambda *arguments: True):
+    """Within the block, a function fails instead of running whenever ``when`` holds for a call."""
+    original = getattr(owner, name)
+
+    def run_or_stop(*arguments):
+        if when(*arguments):
+            raise OSError("stopped on purpose")
+        return original(*arguments)
+
+    return mock.patch.object(owner, name, run_or_stop)
+
+
 def _arrow_table(schema, rows):
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -78,10 +117,10 @@ def sql_file(query):
     return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
 
 
-def run_sql(text, data_dir):
+def run_sql(text, data_dir, tables=TABLES):
     """Run DuckDB SQL over a folder of tables; return its typed columns and its rows."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = connection.sql(text)
         kinds = [str(kind).lower() for kind in result.types]
@@ -89,10 +128,10 @@ def run_sql(text, data_dir):
         return columns, result.fetchall()
 
 
-def assert_matches_sql(spark, query, data_dir):
+def assert_matches_sql(spark, query, data_dir, tables=TABLES):
     """Check names, types and rows; also their order if the SQL ends in an ORDER BY."""
     text = sql_file(query).read_text()
-    columns, expected = run_sql(text, data_dir)
+    columns, expected = run_sql(text, data_dir, tables)
     result = query(spark, data_dir)
     assert result.dtypes == columns
     assert_rows(result, expected, ordered="\nORDER BY" in text)
@@ -102,3 +141,39 @@ def final_plan(result):
     """Run a DataFrame and describe the plan that adaptive execution ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
+def rows_scanned(result, table):
+    """Run a DataFrame and count the rows that the scans of a table's files delivered to it."""
+
+    def count(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(node.plan())
+        if kind == "FileSourceScanExec" and table in str(node.relation().location().rootPaths()):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(count(node.children().apply(i)) for i in range(node.children().size()))
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan())
+
+
+def plans_run_by(spark, job):
+    """Run a job and its result; describe the final plans of all queries that this took."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    spark.range(1).collect()
+    events.waitUntilEmpty()
+    before = store.executionsList().last().executionId()
+    job().write.format("noop").mode("append").save()
+    events.waitUntilEmpty()
+    numbers = range(before + 1, store.executionsList().last().executionId() + 1)
+    graphs = (store.planGraph(n).allNodes() for n in numbers if store.execution(n).isDefined())
+    return "\n".join(nodes.apply(i).desc() for nodes in graphs for i in range(nodes.size()))
+
+
+def assert_hot_keys_are_split(spark, job, keys):
+    with overridden(spark, AS_IF_LARGE | _SPLIT_TINY_PARTITIONS):
+        plans = plans_run_by(spark, job)
+    assert [key for key in keys if not re.search(rf"Join\(skew=true\) \[({key})", plans)] == []

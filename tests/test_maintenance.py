@@ -1,5 +1,6 @@
 """Stored tables end up the same however their changes are batched, ordered or repeated."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,11 +10,25 @@ from salesmart.maintenance import dimensions, facts, history, queries
 from salesmart.maintenance.customers import CustomerDimension, FlatCustomerDimension
 from salesmart.maintenance.summaries import MonthlySummary
 from salesmart.model import CALENDAR, CUSTOMER_UPDATES, CUSTOMERS, SALES
+from salesmart.sources import files
+from salesmart.sources.catalog import IncompleteWarehouseError
 from salesmart.sources.clustered import SalesByYear
+from salesmart.sources.ledger import SaleLedger
 from salesmart.sources.parquet import read_table
 from salesmart.warehouse import build_snowflake, build_star
 from tests.datasets import awkward, calendar_row, deletion, move, sale, six_sales
-from tests.support import assert_rows, frame, frames, rows_of, run_sql, sql_file, write_tables
+from tests.support import (
+    assert_rows,
+    final_plan,
+    frame,
+    frames,
+    rows_of,
+    rows_scanned,
+    run_sql,
+    sql_file,
+    stopping,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -36,14 +51,15 @@ def test_updates_merged_in_any_batches_equal_one_rebuild(spark, awkward_dir, tmp
     assert_rows(flat.read().drop("last_update_id"), rows_of(rebuilt))
 
 
-def test_a_small_merge_rewrites_one_shard(spark, tmp_path):
+def test_a_small_merge_writes_only_its_own_rows(spark, tmp_path):
     dimension = CustomerDimension(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         dimension.read()
     dimension.load(frame(spark, CUSTOMERS, awkward()["customers"]))
     before = set(dimension.read().inputFiles())
     dimension.merge(frame(spark, CUSTOMER_UPDATES, [move(1, "2023-01-01", customer=0, city=2)]))
-    assert len(before) > 1 and len(before - set(dimension.read().inputFiles())) == 1
+    after = set(dimension.read().inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 1
 
 
 def test_a_refresh_lists_only_rows_that_the_star_shows_differently(spark, sources, tmp_path):
@@ -122,6 +138,39 @@ def test_overlapping_batches_store_each_sale_once(spark, tmp_path, request, size
     assert first_files <= set(stored.inputFiles())
 
 
+def test_stored_ids_are_not_shuffled_and_one_old_repeat_reads_few_of_them(
+    spark, tmp_path, as_if_large
+):
+    blanks = [f"NULL AS {column}" for column in SALES.columns[1:]]
+    facts.load_new_sales(spark.range(2_000_000).selectExpr("id AS sale_id", *blanks), str(tmp_path))
+    batch = frame(spark, SALES, [sale(7), sale(1_999_999), sale(2_000_000)])
+    unseen = SaleLedger(spark, str(tmp_path)).unseen(batch)
+    assert 0 < rows_scanned(unseen, "_ledger") < 200_000
+    assert rows_of(unseen) == [sale(2_000_000)]
+    join_to_ledger = re.search(r"LeftSemi.*?FileScan.*?sale_ids", final_plan(unseen), re.DOTALL)[0]
+    assert "Exchange" not in join_to_ledger
+
+
+def test_sales_that_the_ledger_missed_are_not_stored_again(spark, tmp_path):
+    folder = write_tables(tmp_path / "with space", {"sales_facts": [sale(1), sale(1)]})
+    with stopping(SaleLedger, "_write", when=lambda *arguments: arguments[-1] == "append"):
+        with pytest.raises(OSError, match="stopped on purpose"):
+            facts.load_new_sales(frame(spark, SALES, [sale(1), sale(2)]), folder)
+    facts.load_new_sales(frame(spark, SALES, [sale(2), sale(3)]), folder)
+    assert_rows(read_table(spark, folder, SALES), [sale(1), sale(1), sale(2), sale(3)])
+
+
+def test_a_year_survives_a_stop_after_its_old_files_are_gone(spark, sources, tmp_path):
+    stored = SalesByYear(spark, str(tmp_path))
+    stored.store(sources["sales_facts"], sources["time_dimension"])
+    with stopping(files, "move"), pytest.raises(OSError, match="stopped on purpose"):
+        facts.restate_year(stored, 2023)
+    with pytest.raises(IncompleteWarehouseError):
+        stored.read()
+    facts.restate_year(stored, 2023)
+    assert_rows(stored.read().select(*SALES.columns), six_sales()["sales_facts"])
+
+
 def test_restating_a_year_twice_leaves_the_files_of_other_years(spark, sources, tmp_path):
     def misbooked(sale_id, time_id, quantity=1, price="10.00"):
         return (sale_id, time_id, 1, 1, 1, quantity, Decimal(price), Decimal(0), Decimal(7))

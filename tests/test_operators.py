@@ -8,7 +8,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators import ordered, spread
+from salesmart.operators import ordered, pairs, spread
 from salesmart.operators.components import connected_components
 from salesmart.operators.frames import compare_rows, latest
 from salesmart.operators.pairs import frequent_pairs
@@ -126,3 +126,13 @@ def test_giant_baskets_are_counted_without_forming_their_billions_of_pairs(spark
     giants = spark.range(400_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
     small = frame(spark, "basket long, item long", [(2, 7), (2, 9), (3, 7), (3, 200_001)])
     assert_rows(frequent_pairs(giants.union(small), min_baskets=3), [(7, 9, 3, 1.0)])
+
+
+def test_one_large_basket_does_not_make_the_rare_pairs_of_others_be_stored(spark, monkeypatch):
+    stored = []
+    store = pairs.materialize
+    monkeypatch.setattr(pairs, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    ordinary = spark.range(20_000).selectExpr("id % 1000 AS basket", "pmod(hash(id), 4000) AS item")
+    large = spark.range(100).selectExpr("-1 AS basket", "id AS item")
+    assert frequent_pairs(ordinary.union(large), min_baskets=3).count() < 100
+    assert max(rows.count() for rows in stored) < 5000

@@ -5,11 +5,18 @@ import re
 import pytest
 
 from salesmart.analytics import queries as analytics
+from salesmart.generation.tables import DatasetSpec, generate_sources
+from salesmart.learning import queries as learning
 from salesmart.loading import queries as loading
+from salesmart.loading.layouts import linked_sales
 from salesmart.plans import queries as reports
-from salesmart.session import overridden
-from salesmart.sources.parquet import read_sources, write_sources
-from tests.support import final_plan, rows_of
+from salesmart.plans.reports import monthly_trend
+from salesmart.sources.catalog import save_warehouse
+from salesmart.sources.parquet import read_sources, snowflake_over, write_sources
+from salesmart.sources.scratch import scratch_folder
+from salesmart.streaming.ingest import FactIngest
+from salesmart.warehouse import build_star
+from tests.support import assert_hot_keys_are_split, final_plan, overridden, rows_scanned
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +30,7 @@ def skewed_dir(spark, sample_dir, tmp_path_factory):
         *(column for column in sales.columns if column not in replaced),
         *(f"if(hash(sale_id, '{key}') % 3 = 0, {key}, {hot[key]}) AS {key}" for key in replaced),
     )
+    sources["products"] = sources["products"].repartition(8)
     folder = str(tmp_path_factory.mktemp("skewed"))
     write_sources(spark, sources, folder)
     return folder
@@ -51,24 +59,35 @@ def test_nothing_is_broadcast_above_the_threshold(spark, sample_dir, as_if_large
     assert "Broadcast" not in final_plan(reports.category_region_quarter_star(spark, sample_dir))
 
 
+def count_linked_sales(spark, data_dir):
+    return linked_sales(snowflake_over(spark, data_dir))
+
+
+def ingest_as_one_batch(spark, data_dir):
+    snowflake = snowflake_over(spark, data_dir)
+    job = FactIngest(snowflake, scratch_folder(spark, "stream"))
+    job.write_batch(snowflake.facts, 0)
+    return job.read()
+
+
 @pytest.mark.parametrize(
-    "query",
+    ("query", "hot_keys"),
     [
-        reports.category_region_quarter_snowflake,
-        analytics.top_products_per_region,
-        analytics.approx_sale_quantiles,
-        analytics.approx_unique_customers,
+        (reports.category_region_quarter_snowflake, ["product_id"]),
+        (analytics.top_products_per_region, ["customer_id"]),
+        (analytics.approx_sale_quantiles, ["customer_id"]),
+        (analytics.approx_unique_customers, ["customer_id|product_id"]),
+        (analytics.products_bought_together, ["item"]),
+        (loading.sales_wide_table, ["customer_id", "product_id"]),
+        (loading.load_snowflake_validated, ["customer_id", "product_id"]),
+        (count_linked_sales, ["customer_id", "product_id"]),
+        (ingest_as_one_batch, ["customer_id", "product_id"]),
+        (learning.recommend_products, ["shelf"]),
+        (learning.suggest_subcategory, ["token"]),
     ],
 )
-def test_joins_of_single_sales_let_spark_split_a_hot_key(spark, skewed_dir, as_if_large, query):
-    small_partitions = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with overridden(spark, small_partitions):
-        plan = final_plan(query(spark, skewed_dir))
-    assert re.search(r"Join\(skew=true\) \[(customer|product)_id", plan)
+def test_joins_of_single_rows_let_spark_split_a_hot_key(spark, skewed_dir, query, hot_keys):
+    assert_hot_keys_are_split(spark, lambda: query(spark, skewed_dir), hot_keys)
 
 
 def test_sales_are_summed_per_customer_before_the_join(spark, sample_dir, as_if_large):
@@ -78,16 +97,18 @@ def test_sales_are_summed_per_customer_before_the_join(spark, sample_dir, as_if_
     assert between_join_and_sales.count("Exchange") == 1
 
 
-def test_a_year_filter_reaches_the_scan_of_a_large_fact_table(spark, sample_dir):
-    expected = rows_of(reports.monthly_trend_star(spark, sample_dir))
-    large = {
-        "spark.sql.files.maxPartitionBytes": "200k",
-        "spark.sql.maxMetadataStringLength": "500",
-    }
-    with overridden(spark, large):
-        trend = reports.monthly_trend_star(spark, sample_dir)
-        assert "GreaterThanOrEqual(time_id,366), LessThanOrEqual(time_id,730)" in final_plan(trend)
-        assert rows_of(trend) == expected
+def test_a_year_filter_reaches_the_scan_of_the_sales(spark, sample_dir):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+        plan = final_plan(reports.monthly_trend_star(spark, sample_dir))
+    assert "GreaterThanOrEqual(time_id,366), LessThanOrEqual(time_id,730)" in plan
+
+
+def test_a_report_on_one_year_skips_the_others_however_the_sales_came_in(
+    spark, tmp_path, as_if_large
+):
+    unordered = build_star(spark, generate_sources(spark, DatasetSpec(sales=24_000)))
+    trend = monthly_trend(save_warehouse(unordered, str(tmp_path)), 2022)
+    assert 7_500 < rows_scanned(trend, "sales_facts") < 12_500
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):

@@ -5,8 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from salesmart.queries import QUERIES
-from salesmart.session import overridden
-from tests.support import AS_IF_LARGE, assert_matches_sql, sql_file
+from tests.support import AS_IF_LARGE, assert_matches_sql, overridden, sql_file
 
 SETTINGS_BY_DATA = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 

@@ -6,14 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.model import COUNTRIES, SALES, SNOWFLAKE, STAR
+from salesmart.model import COUNT, COUNTRIES, ID, SALES, SNOWFLAKE, STAR, Table
 from salesmart.operators.frames import row_counts
-from salesmart.session import overridden
 from salesmart.sources import catalog
 from salesmart.sources.clustered import SalesByCustomer, SalesByYear
+from salesmart.sources.layered import LayeredTable
 from salesmart.sources.parquet import append_rows, read_table
 from salesmart.sources.queries import schema_info
-from salesmart.sources.scratch import materialize, temporary_table
+from salesmart.sources.scratch import Steps, materialize, temporary_table
 from salesmart.sources.versioned import VersionedTable
 from salesmart.warehouse import build_snowflake, build_star
 from tests.datasets import sale, six_sales
@@ -22,7 +22,9 @@ from tests.support import (
     final_plan,
     frame,
     frames,
+    overridden,
     rows_of,
+    rows_scanned,
     write_file,
     write_tables,
 )
@@ -124,8 +126,9 @@ def test_one_customer_is_read_from_one_bucket_without_a_shuffle(
         stored = SalesByCustomer.store(sources["sales_facts"], sources["customers"], str(tmp_path))
     purchases = stored.purchases(2).select("sale_id", "customer_name")
     assert_rows(purchases, [(5, "C2"), (6, "C2")])
-    assert final_plan(purchases).count("SelectedBucketsCount: 1 out of") == 2
-    assert "Exchange" not in final_plan(purchases)
+    assert rows_scanned(stored.purchases(2), "sales_facts") < 6
+    assert "partitioning" not in final_plan(purchases) and "Bucketed" not in final_plan(purchases)
+    assert rows_of(stored.purchases()) == []
 
 
 def test_an_append_ignores_what_a_killed_write_left_behind(spark, tmp_path):
@@ -168,11 +171,57 @@ class TestVersionedTable:
             self.add(table, (2, "c"), "monday")
         assert_rows(table.read(), [(1, "a"), (2, "c"), (11, "b")])
 
+    def test_old_versions_go_but_their_batches_are_remembered(self, spark, table, tmp_path):
+        ids = ["monday", *(f"batch-{n}" for n in (0, 1, 2, 4, 5, 6))]
+        for batch_id in ids:
+            self.add(table, (2, batch_id), batch_id)
+        assert len(list(tmp_path.iterdir())) == 5
+        reopened = VersionedTable(spark, table.path, COUNTRIES, table.partition_by)
+        assert all(map(reopened.has_batch, ids)) and reopened.read().count() == 9
+        assert not any(map(reopened.has_batch, ["batch-3", "batch-", "batch-01", "monday0"]))
+
     def test_a_batch_id_cannot_be_a_path(self, table):
         with pytest.raises(ValueError, match="batch id"):
             self.add(table, (2, "c"), "../elsewhere")
 
 
+def test_layers_cost_what_their_batches_do_and_stay_few(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    def ones(count):
+        return spark.range(0, count, numPartitions=1).selectExpr("xxhash64(id) AS id", "1 AS n")
+
+    def file_sizes():
+        return {file: file.stat().st_size for file in tmp_path.rglob("*.parquet")}
+
+    table = LayeredTable(spark, str(tmp_path), Table("counts", {"id": ID, "n": COUNT}), add_up)
+    table.overwrite(ones(100_000))
+    base, written = file_sizes(), {}
+    for batch in [*range(20), 0]:
+        table.add(ones(100), f"batch-{batch}")
+        written |= file_sizes()
+        assert len(list(tmp_path.iterdir())) <= 9
+    assert base.items() <= file_sizes().items()
+    assert sum(written.values()) < 1.1 * sum(base.values())
+    assert_rows(table.read().groupBy("n").count(), [(1, 99_900), (21, 100)])
+
+    table.add(ones(100_000))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert_rows(table.read().groupBy("n").count(), [(2, 99_900), (22, 100)])
+
+
+def test_steps_are_removed_when_replaced_and_at_the_end(spark):
+    def is_stored(files):
+        return all(Path(file.removeprefix("file:")).exists() for file in files)
+
+    with Steps() as steps:
+        first, second = steps.store(spark.range(3)), steps.store(spark.range(4))
+        kept = steps.keep(steps.store(first.union(second), replacing=[first]))
+        assert is_stored(second.inputFiles()) and not is_stored(first.inputFiles())
+    assert kept.count() == 7 and not is_stored(second.inputFiles())
+
+
 def test_scratch_tables_live_in_the_sessions_checkpoint_folder(spark, tmp_path):
     with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with overridden(spark, {"spark.checkpoint.dir": str(tmp_path)}):
