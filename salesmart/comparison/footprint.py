@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import GROWING_DIMENSIONS, SNOWFLAKE, Table
 from salesmart.operators.frames import row_counts, union_all
-from salesmart.operators.joins import input_bytes
+from salesmart.sources import files
 from salesmart.warehouse import Warehouse, on_each
 
 _HIERARCHY_NAMES = {
@@ -23,7 +25,7 @@ def stored_sizes(stored: Warehouse) -> DataFrame:
     Parquet keeps a repeated name once per row group, so this is far less than the text suggests.
     """
     return union_all(
-        row_counts({name: rows}).withColumn("stored_bytes", F.lit(input_bytes(rows)).cast("long"))
+        row_counts({name: rows}).withColumn("stored_bytes", F.lit(_file_bytes(rows)).cast("long"))
         for name, rows in stored.tables.items()
     )
 
@@ -38,6 +40,13 @@ def text_footprint(star: Warehouse, snowflake: Warehouse) -> DataFrame:
     return on_each([star, snowflake], _stored_text).groupBy("column_name").agg(*totals)
 
 
+def _file_bytes(rows: DataFrame) -> int:
+    """The real length of the files that ``rows`` is read from, whatever Spark estimates."""
+    paths = [unquote(uri).rsplit("/", 1) for uri in rows.inputFiles()]
+    lengths = {folder: files.data_files(rows.sparkSession, folder) for folder in dict(paths)}
+    return sum(lengths[folder][name] for folder, name in paths)
+
+
 def _stored_text(warehouse: Warehouse) -> DataFrame:
     def measure(table: Table) -> DataFrame:
         sizes = [

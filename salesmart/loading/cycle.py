@@ -1,4 +1,4 @@
-"""The whole cycle in one call: source files, star, snowflake, then all reports on both."""
+"""The whole cycle in one call: source files, star, snowflake, all reports, and their comparison."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.comparison.equivalence import compare_results
 from salesmart.generation.tables import DatasetSpec, generate_sources
 from salesmart.model import LAYOUTS, Layout
 from salesmart.operators.frames import labelled, union_all
@@ -38,6 +39,7 @@ class Cycle:
     sources: Tables
     warehouses: dict[str, Warehouse]
     reports: dict[str, Tables]
+    comparison: DataFrame
 
     def report_totals(self) -> DataFrame:
         """The number of rows and the revenue of each report on each layout."""
@@ -50,7 +52,7 @@ class Cycle:
 
 
 def run_cycle(spark: SparkSession, sources: Tables | DatasetSpec, output_dir: str) -> Cycle:
-    """Fill ``sources``, ``star``, ``snowflake`` and ``reports`` under ``output_dir``.
+    """Fill ``sources``, ``star``, ``snowflake``, ``reports`` and the comparison in a folder.
 
     ``sources`` is either the ten tables or the seed and sizes to generate them from. Every stage
     replaces its earlier output, so a stopped cycle is recovered by running it again.
@@ -59,21 +61,24 @@ def run_cycle(spark: SparkSession, sources: Tables | DatasetSpec, output_dir: st
         StageError: At the first stage that fails.
     """
     if isinstance(sources, DatasetSpec):
-        with _stage("generate sources"):
+        with stage("generate sources"):
             sources = generate_sources(spark, sources)
-    with _stage("write sources"):
+    with stage("write sources"):
         written = write_csv_sources(spark, sources, f"{output_dir}/sources")
     warehouses = load_layouts(spark, written, output_dir)
     reports = {}
     for name, warehouse in warehouses.items():
-        with _stage(f"report on {name}"):
+        with stage(f"report on {name}"):
             reports[name] = store_reports(warehouse, f"{output_dir}/reports/{name}")
-    return Cycle(written, warehouses, reports)
+    with stage("compare layouts"):
+        differences = compare_results(reports["star"], reports["snowflake"])
+        comparison = store(differences, output_dir, "comparison")
+    return Cycle(written, warehouses, reports, comparison)
 
 
 def load_layout(spark: SparkSession, layout: Layout, sources: Tables, output_dir: str) -> Warehouse:
     """The stage that stores one layout, in the folder of its name under ``output_dir``."""
-    with _stage(f"load {layout.name}"):
+    with stage(f"load {layout.name}"):
         return save_warehouse(build_layout(spark, layout, sources), f"{output_dir}/{layout.name}")
 
 
@@ -92,7 +97,7 @@ def store_reports(warehouse: Warehouse, folder: str) -> Tables:
 
 
 @contextmanager
-def _stage(name: str) -> Iterator[None]:
+def stage(name: str) -> Iterator[None]:
     log.info("starting stage '%s'", name)
     try:
         yield

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.comparison.equivalence import compare_results
 from salesmart.functions.money import money_as_double
 from salesmart.generation.tables import DatasetSpec
 from salesmart.loading import layouts, reshape, validated
@@ -89,7 +88,7 @@ def generated_warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFr
     """Run the whole cycle on generated data of the folder's size, and compare the layouts."""
     spec = DatasetSpec.sized_like(read_sources(spark, data_dir))
     cycle = run_cycle(spark, spec, scratch_folder(spark, "cycle"))
-    return compare_results(cycle.reports["star"], cycle.reports["snowflake"]).select(
+    return cycle.comparison.select(
         "query_name",
         F.lit(cycle.warehouses["star"].facts.count()).cast("long").alias("source_sales"),
         F.col("star_rows").alias("result_count"),

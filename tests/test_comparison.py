@@ -13,7 +13,7 @@ from salesmart.sources.catalog import save_warehouse
 from salesmart.sources.parquet import read_table
 from salesmart.warehouse import build_snowflake, build_star
 from tests.datasets import six_sales
-from tests.support import assert_rows, frame, frames, rows_of, write_tables
+from tests.support import assert_rows, frame, frames, overridden, rows_of, write_tables
 
 LOG = "query_name string, star_time_ms double, snowflake_time_ms double"
 
@@ -41,7 +41,8 @@ def test_stored_sizes_are_those_of_the_files(spark, tmp_path):
         (name, rows, sum(file.stat().st_size for file in tmp_path.glob(f"{name}.parquet/part-*")))
         for name, rows in zip(stored.tables, [3, 3, 2, 1096, 6], strict=True)
     ]
-    assert_rows(stored_sizes(stored), expected)
+    with overridden(spark, {"spark.sql.sources.fileCompressionFactor": "3"}):
+        assert_rows(stored_sizes(stored), expected)
 
 
 def test_the_sales_take_the_same_space_in_both_layouts(spark, awkward_dir):

@@ -12,6 +12,7 @@ from salesmart.loading.layouts import load_star_from_snowflake
 from salesmart.loading.reshape import store_sample
 from salesmart.loading.validated import load_snowflake_validated
 from salesmart.model import SOURCES, STAR
+from salesmart.plans.reports import REPORTS
 from salesmart.quality.constraints import check_constraints
 from salesmart.sources.catalog import open_warehouse, save_warehouse
 from salesmart.sources.parquet import read_sources, snowflake_over, star_over
@@ -27,6 +28,8 @@ def test_a_second_cycle_replaces_everything_of_the_first(spark, tmp_path):
     for layout, warehouse in second.warehouses.items():
         assert_rows(warehouse.facts, six_sales()["sales_facts"])
         assert [result.count() for result in second.reports[layout].values()] == [2, 3, 3, 2, 1]
+    stored = spark.read.parquet(f"{tmp_path}/comparison.parquet")
+    assert_rows(stored, [(name, n, n, 0, 0) for name, n in zip(REPORTS, [2, 3, 3, 2, 1])])
 
 
 def test_the_cycle_stops_at_the_first_failed_stage_and_names_it(spark, tmp_path):
