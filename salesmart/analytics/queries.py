@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.analytics import baskets, estimates, identity, rankings, rollups, trends
+from salesmart.analytics import baskets, bridge, estimates, identity, rankings, rollups, trends
 from salesmart.functions.money import money_as_double
 from salesmart.model import CUSTOMERS, DIMENSIONS, SALES
 from salesmart.sources.parquet import read_table, snowflake_over, star_over, store
@@ -62,6 +62,11 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(trends.customer_cohort_retention(snowflake_over(spark, data_dir)))
 
 
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change from 2023 to 2024, by volume, price, assortment and discount."""
+    return bridge.revenue_change_bridge(snowflake_over(spark, data_dir), 2023, 2024)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least three baskets, with their lift."""
     return baskets.products_bought_together(snowflake_over(spark, data_dir))

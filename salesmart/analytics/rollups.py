@@ -65,7 +65,7 @@ def geography_rollup(snowflake: Warehouse) -> DataFrame:
     parent = F.expr("CASE WHEN isnotnull(city) THEN region WHEN isnotnull(region) THEN country END")
     siblings = Window.partitionBy(place["level"], parent)
     share = ratio(F.col("total_sales"), F.sum("total_sales").over(siblings))
-    return totals.select(
+    return _with_grand_total(totals, levels, ["transaction_count"]).select(
         F.coalesce(place["level"], F.lit("all")).alias("geo_level"),
         place["id"].alias("place_id"),
         place["name"].alias("place_name"),
@@ -91,7 +91,7 @@ def sale_amount_statistics(snowflake: Warehouse) -> DataFrame:
         .groupBy("category_id", "total_amount")
         .agg(F.count("*").alias("rows"), F.count_if(F.col("discount") > 0).alias("discounted"))
     )
-    return aggregate_with_median(
+    statistics = aggregate_with_median(
         amounts.withColumn("category_id", F.explode(F.array("category_id", F.lit(None)))),
         group_by=["category_id"],
         value="total_amount",
@@ -106,6 +106,14 @@ def sale_amount_statistics(snowflake: Warehouse) -> DataFrame:
         "median AS median_transaction",
         "discounted_count",
     )
+    return _with_grand_total(statistics, ["category_id"], ["transaction_count", "discounted_count"])
+
+
+def _with_grand_total(groups: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
+    """Make sure of the row whose keys are all null. Without sales it has zero counts and nulls."""
+    blank = groups.sparkSession.range(1).select(*(F.col("id").alias(name) for name in counts))
+    figures = (F.max(name).alias(name) for name in groups.columns if name not in keys)
+    return groups.unionByName(blank, allowMissingColumns=True).groupBy(*keys).agg(*figures)
 
 
 def _summed(columns: list[str]) -> list[Column]:

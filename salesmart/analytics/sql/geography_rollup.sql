@@ -16,7 +16,7 @@ totals(geo_level, place_id, place_name, parent_level, parent_id, total, n) AS (
     FROM sales GROUP BY ALL
     UNION ALL
     SELECT 'all', NULL, NULL, NULL, NULL, sum(total_amount), count(*)
-    FROM sales HAVING count(*) > 0
+    FROM sales
 )
 SELECT place.geo_level,
        place.place_id,

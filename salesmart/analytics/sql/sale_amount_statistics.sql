@@ -9,4 +9,3 @@ JOIN subcategories USING (subcategory_id)
 JOIN categories USING (category_id)
 WHERE total_amount IS NOT NULL
 GROUP BY ROLLUP (category_id)
-HAVING count(*) > 0

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.money import money_as_double
-from salesmart.quality import constraints, members, profile, sales
-from salesmart.sources.parquet import layouts_over, read_sources, snowflake_over
+from salesmart.quality import constraints, dependencies, members, profile, sales
+from salesmart.sources.parquet import layouts_over, read_sources, snowflake_over, star_over
 from salesmart.warehouse import on_each
 
 
@@ -59,3 +59,8 @@ def shared_member_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, distinct values and the commonest value's rows for every source column."""
     return profile.column_profile(read_sources(spark, data_dir))
+
+
+def star_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the star's dimensions determine others, and how many rows disagree."""
+    return dependencies.dimension_dependencies(star_over(spark, data_dir))
