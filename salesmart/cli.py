@@ -21,7 +21,12 @@ from salesmart.generation.tables import DatasetSpec, generate_csv_sources
 from salesmart.loading.cycle import run_cycle
 from salesmart.loading.layouts import load_from_csv, load_report, load_star_from_snowflake
 from salesmart.loading.validated import load_snowflake_validated
-from salesmart.model import LAYOUTS, SNOWFLAKE, STAR
+from salesmart.maintenance.compaction import TARGET_FILE_BYTES, compact_sales
+from salesmart.maintenance.delivery import Delivery, apply_delivery
+from salesmart.maintenance.erasure import erase_details
+from salesmart.maintenance.history import CUSTOMER_HISTORY
+from salesmart.maintenance.star import refresh_star
+from salesmart.model import CUSTOMER, LAYOUTS, SNOWFLAKE, STAR
 from salesmart.operators.frames import row_counts
 from salesmart.plans.measures import MEASURES
 from salesmart.plans.reports import REPORTS
@@ -31,7 +36,7 @@ from salesmart.queries import QUERIES
 from salesmart.session import build_session
 from salesmart.sources.catalog import IncompleteWarehouseError, data_dictionary, open_warehouse
 from salesmart.sources.csv import read_csv_sources
-from salesmart.sources.files import qualified
+from salesmart.sources.files import exists, qualified
 from salesmart.sources.scratch import materialize
 from salesmart.streaming import reports as live
 from salesmart.streaming.customers import CustomerDimensionStream
@@ -93,12 +98,37 @@ def _derive_star(spark: SparkSession, args: Namespace) -> None:
 
 
 def _cycle(spark: SparkSession, args: Namespace) -> None:
-    """Write or generate the sources, load both layouts and run all reports on both."""
+    """Write or generate the sources, load both layouts, run all reports and compare them."""
     written_sources = qualified(spark, f"{args.target}/sources")
     if args.sources and qualified(spark, args.sources) == written_sources:
         raise ValueError(f"the cycle would write over its own input in {args.sources}")
     sources = read_csv_sources(spark, args.sources) if args.sources else _spec(args)
-    _emit(run_cycle(spark, sources, args.target).report_totals(), args)
+    _emit(run_cycle(spark, sources, args.target).comparison, args)
+
+
+def _deliver(spark: SparkSession, args: Namespace) -> None:
+    """Apply a folder of new sales, customer and geography updates to both stored layouts."""
+    if not exists(spark, args.delivery):
+        raise ValueError(f"there is no delivery in {args.delivery}")
+    delivery = Delivery.read(spark, args.delivery)
+    _emit(apply_delivery(delivery, args.snowflake, args.star, args.reports), args)
+
+
+def _refresh_star(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite those tables of a stored star that no longer match its snowflake."""
+    _emit(refresh_star(spark, args.snowflake, args.star), args)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the files of a stored fact table and order its sales by day."""
+    _emit(compact_sales(spark, args.warehouse, args.file_bytes), args)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the names and contact details of the customers in a Parquet table of customer_id."""
+    tables = [(getattr(args, name), LAYOUTS[name].table(CUSTOMER.table)) for name in LAYOUTS]
+    tables += [(folder, CUSTOMER_HISTORY) for folder in args.history]
+    erase_details(spark.read.parquet(args.ids), tables)
 
 
 def _describe(spark: SparkSession, args: Namespace) -> None:
@@ -207,6 +237,7 @@ def _parser() -> ArgumentParser:
         return sub
 
     _add_writing_commands(add)
+    _add_updating_commands(add)
     _add_reading_commands(add)
     return parser
 
@@ -234,6 +265,15 @@ def _add_writing_commands(add: Callable[..., ArgumentParser]) -> None:
     sub.add_argument("--interval", help='keep running, with a batch every "1 minute" for example')
 
 
+def _add_updating_commands(add: Callable[..., ArgumentParser]) -> None:
+    add("deliver", _deliver, "delivery", "snowflake", "star", "reports")
+    add("refresh-star", _refresh_star, "snowflake", "star")
+    sub = add("compact", _compact, "warehouse")
+    sub.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="size to aim for")
+    sub = add("erase", _erase, "ids", "snowflake", "star")
+    sub.add_argument("--history", nargs="+", default=[], help="folders with a customer history")
+
+
 def _add_reading_commands(add: Callable[..., ArgumentParser]) -> None:
     add("describe", _describe, "warehouse")
     add("check", _check, "warehouse")

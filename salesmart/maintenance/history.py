@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import revenue
 from salesmart.maintenance.customers import is_delete, winning_updates
-from salesmart.model import CUSTOMERS, DATE, MOMENT, TIME
+from salesmart.model import CUSTOMERS, DATE, ID, INT, MOMENT, TIME, Table
 from salesmart.operators import ordered
 from salesmart.sources.scratch import materialize
 from salesmart.warehouse import Warehouse
 
+CUSTOMER_HISTORY = Table(
+    "customer_history",
+    {"customer_id": ID, "version_no": INT}
+    | CUSTOMERS.types
+    | {"valid_from": MOMENT, "valid_to": MOMENT},
+)
+
 
 def customer_history(
     customers: DataFrame, updates: DataFrame, updates_per_task: int = 50_000

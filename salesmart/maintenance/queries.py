@@ -3,11 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.functions.money import money_as_double
+from salesmart.loading.cycle import load_layouts
 from salesmart.maintenance import dimensions, facts, history
-from salesmart.maintenance.customers import CustomerDimension, FlatCustomerDimension
-from salesmart.model import CUSTOMER_UPDATES, CUSTOMERS
+from salesmart.maintenance.changes import refresh_geography
+from salesmart.maintenance.customers import (
+    CustomerDimension,
+    FlatCustomerDimension,
+    is_delete,
+    winning_updates,
+)
+from salesmart.maintenance.erasure import erase_details
+from salesmart.model import (
+    CUSTOMER,
+    CUSTOMER_UPDATES,
+    CUSTOMERS,
+    GEOGRAPHY_UPDATES,
+    LAYOUTS,
+    SALESPERSON,
+    SNOWFLAKE,
+    SOURCES,
+    Dimension,
+)
+from salesmart.operators.frames import empty_frame, labelled, union_all
 from salesmart.sources.clustered import SalesByYear
 from salesmart.sources.parquet import read_sources, read_table, snowflake_over, store, write_sources
 from salesmart.sources.scratch import scratch_folder
@@ -34,7 +54,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = history.customer_history(
         read_table(spark, data_dir, CUSTOMERS), read_table(spark, data_dir, CUSTOMER_UPDATES)
     )
-    return store(versions, scratch_folder(spark, "history"), "customer_history")
+    return store(versions, scratch_folder(spark, "history"), history.CUSTOMER_HISTORY.name)
 
 
 def sales_by_region_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +87,40 @@ def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     write_sources(spark, {"time_dimension": sources["time_dimension"]}, folder)
     added = dimensions.extend_calendar(spark, folder, days=365)
     return dimensions.with_waiting_sales(added, sources["sales_facts"])
+
+
+def refresh_star_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all changes of places to both layouts, and count the rows that each has to rewrite."""
+    folder = _store_dimensions(spark, data_dir, CUSTOMER, SALESPERSON)
+    updates = read_table(spark, data_dir, GEOGRAPHY_UPDATES)
+    return refresh_geography(updates, f"{folder}/snowflake", f"{folder}/star")
+
+
+def erase_customer_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the details of closed accounts from both layouts and the history; return all rows."""
+    folder = _store_dimensions(spark, data_dir, CUSTOMER)
+    updates = read_table(spark, data_dir, CUSTOMER_UPDATES)
+    versions = history.customer_history(read_table(spark, data_dir, CUSTOMERS), updates)
+    store(versions, folder, history.CUSTOMER_HISTORY.name)
+    tables = {name: (f"{folder}/{name}", LAYOUTS[name].table(CUSTOMER.table)) for name in LAYOUTS}
+    tables["history"] = folder, history.CUSTOMER_HISTORY
+
+    erase_details(winning_updates(updates).where(is_delete()), tables.values())
+
+    def stored_rows(name: str) -> DataFrame:
+        version = "version_no" if name == "history" else F.lit(0).alias("version_no")
+        details = ["customer_name", "email", "phone", "registration_date"]
+        rows = read_table(spark, *tables[name]).select("customer_id", version, *details)
+        return labelled(rows, stored_in=name)
+
+    return union_all(map(stored_rows, tables))
+
+
+def _store_dimensions(spark: SparkSession, data_dir: str, *wanted: Dimension) -> str:
+    """A scratch folder with both layouts, in which only the tables of some dimensions are filled."""
+    sources = {table.name: empty_frame(spark, table.schema) for table in SOURCES}
+    for level in (level for dimension in wanted for level in SNOWFLAKE.hierarchy(dimension)):
+        sources[level.source.name] = read_table(spark, data_dir, level.source)
+    folder = scratch_folder(spark, "layouts")
+    load_layouts(spark, sources, folder)
+    return folder
