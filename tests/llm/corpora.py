@@ -5,10 +5,18 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
+CLASHING_NAMES = """
+    score predicted label size metadata n_words n_removed kept counts license fingerprint component
+    component_id first digest key start end spans body block index hash tokens values template
+    item_id contaminated segmentations seed tie count value _salt odd.name
+""".split()
+
 _SYLLABLES = "ka lo mi ré tu sen var po ül dri an the os ñe bi zu".split()
 
 
@@ -47,7 +55,7 @@ def odd_texts():
         (9, prose("second use", 20)),
         (None, shared + " " + prose("no id", 40)),
         (None, None),
-        (-(2**62), "Ünï code  😀 \x00 ▁ é İ ΟΔΟΣ \x1c\x85 <|endoftext|> 漢字"),
+        (-(2**62), "Ünï code  😀 \x00 ▁ é İ ΟΔΟΣ \x1c\x85 <|endoftext|> ^ 漢字"),
         (2**62, "a" * 700),
         (10, "to be " * 150),
     ]
@@ -55,3 +63,8 @@ def odd_texts():
 
 def unordered(rows):
     return sorted((tuple(row) for row in rows), key=repr)
+
+
+def with_clashing_columns(docs):
+    """Add columns named like the operators' results and working columns, and one without a type."""
+    return docs.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")) | {"void": F.lit(None)})
