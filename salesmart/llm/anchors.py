@@ -83,7 +83,7 @@ def _syndrome(value: Column) -> Column:
 
 
 def _steps_to_anchors(spark: SparkSession, thresholds: list[int]) -> DataFrame:
-    """Per half and syndrome, the bits to flip to reach each anchor in range: at most 83,000 rows."""
+    """Per half and syndrome, the bits to flip to reach each anchor in range; under 83,000 rows."""
     steps = [
         {
             "half": half,

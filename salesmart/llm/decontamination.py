@@ -96,7 +96,7 @@ def _placeholder(token: Column, lowered: Column) -> Column:
 
 
 def _template_windows(rows: DataFrame, key: list[Column], window: int) -> DataFrame:
-    """A row per window: its ``start``, ``template``, that one's ``hash`` and the real ``values``."""
+    """A row per window: its ``start``, ``template``, that one's ``hash`` and its ``values``."""
     tokens = F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)
     texts = (
         rows.select(*key, tokens.alias("tokens"))

@@ -174,7 +174,8 @@ class Lattice:
         cost += total_cost.take(self.target[edges])
         least = cost.take(starts)
         np.minimum.at(least, node, cost)
-        total_cost[nodes[:-1]] = total = least - np.log(np.bincount(node, np.exp(least[node] - cost)))
+        total = least - np.log(np.bincount(node, np.exp(least[node] - cost)))
+        total_cost[nodes[:-1]] = total
         cost -= total.take(node)
         # Each node's chances add up to 1, so the running sum passes a whole number at every node.
         self._threshold[edges] = np.clip(np.exp(-cost).cumsum() - node, 0, 1) * (_LAST_EDGE - 1)

@@ -59,8 +59,10 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the benchmark items that it contains, verbatim or with other values."""
-    marked = find_contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
-    return marked.select("doc_id", "contaminated", "item_ids", "n_matched_tokens", "reparameterized")
+    docs, benchmark = tables.documents(spark, data_dir), tables.benchmark(spark, data_dir)
+    return find_contamination(docs, benchmark).select(
+        "doc_id", "contaminated", "item_ids", "n_matched_tokens", "reparameterized"
+    )
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,9 @@ def _shared_vocabulary(spark: SparkSession, model_path: str):
     return spark.sparkContext.broadcast(vars(Vocabulary.parse(read_model_file(spark, model_path))))
 
 
-def _sample_chunk(matcher: PieceMatcher, samples: int, alpha: float, chunk: pa.RecordBatch) -> tuple:
+def _sample_chunk(
+    matcher: PieceMatcher, samples: int, alpha: float, chunk: pa.RecordBatch
+) -> tuple:
     originals = Texts.of(chunk["text"])
     texts = matcher.vocabulary.prefixed(originals)
     lattice = Lattice(matcher, texts, alpha)

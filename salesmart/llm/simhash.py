@@ -70,8 +70,10 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
         distinct = steps.store(hashed.select("fingerprint").distinct())
         links = link_fingerprints(distinct, max_distance)
         components = connected_components(links, "one", "other").toDF("fingerprint", "component")
-        members = hashed.join(components, "fingerprint", "left").withColumns(
-            {"component": F.coalesce("component", "fingerprint"), "document": F.struct(DOCUMENT_KEY)}
+        members = (
+            hashed.join(components, "fingerprint", "left")
+            .withColumn("component", F.coalesce("component", "fingerprint"))
+            .withColumn("document", F.struct(DOCUMENT_KEY))
         )
         return materialize(with_group_minimum(members, "component", "document", "first"))
 

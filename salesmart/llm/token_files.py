@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmart.llm.corpus import read_model_file, text_bytes, valid_text_bytes
-from salesmart.llm.texts import Texts, as_bytes, bounds_of, chunks, lists, parts
+from salesmart.llm.texts import Texts, as_bytes, chunks, lists, parts
 from salesmart.operators.ordered import with_running_totals
 from salesmart.sources import files
 from salesmart.sources.scratch import temporary_table

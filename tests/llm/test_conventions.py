@@ -51,7 +51,8 @@ def crowded(spark):
     """Two copies and a row of nulls, with extra columns. The copies end in made-up bad bytes."""
     docs = documents(spark, [(1, prose(1, 60)), (2, prose(1, 60))], partitions=1)
     docs = docs.withColumn("text", F.concat("text", F.unhex(F.lit("FFC3")).cast("string")))
-    return with_clashing_columns(docs.unionByName(spark.range(1).select(), allowMissingColumns=True))
+    docs = docs.unionByName(spark.range(1).select(), allowMissingColumns=True)
+    return with_clashing_columns(docs)
 
 
 @pytest.mark.parametrize("name", OPERATORS)

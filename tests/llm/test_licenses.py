@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from salesmart.llm.license_templates import TEMPLATES
 from salesmart.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, odd_texts, prose
@@ -26,7 +24,7 @@ def test_variants_and_mere_mentions(spark):
         "RELEASED UNDER THE MIT LICENCE": ["MIT"],
         "Some words. (c) 2020 Nobody. All rights reserved. More words.": ["All-Rights-Reserved"],
         "This file is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
-        "All rights reserved.\nLicensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0", "All-Rights-Reserved"],
+        "All rights reserved.\nLicensed under CC BY 4.0.": ["CC-BY-4.0", "All-Rights-Reserved"],
         "She studied at MIT and has a driving license.": [],
         "Licensed under the Imaginary License.": [],
         "Not all rights reserved for members were used that year.": [],

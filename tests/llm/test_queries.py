@@ -95,7 +95,8 @@ def test_copies_share_a_fingerprint_and_a_component(spark, sample_dir, texts):
 
 
 def test_every_document_decodes_from_its_samples(spark, sample_dir, texts):
-    assert queries.sentencepiece_sampling(spark, sample_dir).where("round_trip").count() == len(texts)
+    sampled = queries.sentencepiece_sampling(spark, sample_dir)
+    assert sampled.where("round_trip").count() == len(texts)
 
 
 def test_every_licence_line_is_recognized(spark, sample_dir, texts):
@@ -106,6 +107,6 @@ def test_every_licence_line_is_recognized(spark, sample_dir, texts):
         "CC-BY-NC-4.0": "CC BY-NC",
         "All-Rights-Reserved": "All rights reserved",
     }
-    expected = {i: {name for name, mark in marks.items() if mark in text} for i, text in texts.items()}
+    expected = {i: {name for name in marks if marks[name] in text} for i, text in texts.items()}
     rows = queries.license_scan(spark, sample_dir).collect()
     assert {row.doc_id: set(row.licenses) for row in rows} == expected

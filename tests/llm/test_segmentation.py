@@ -31,11 +31,16 @@ def all_segmentations(model, text):
     ids = {vocabulary.surfaces[i].as_py().decode(): i for i in vocabulary.ordinary_ids}
 
     def spellings(rest):
+        if not rest:
+            return [()]
         heads = (rest[:n] for n in range(1, len(rest) + 1) if rest[:n] in ids)
-        return [(ids[h], *tail) for h in heads for tail in spellings(rest[len(h) :])] if rest else [()]
+        return [(ids[head], *tail) for head in heads for tail in spellings(rest[len(head) :])]
 
-    weight = {s: math.exp(ALPHA * sum(vocabulary.log_weights[list(s)])) for s in spellings(f" {text}")}
-    return {spelling: own / sum(weight.values()) for spelling, own in weight.items()}
+    def weight(spelling):
+        return math.exp(ALPHA * vocabulary.log_weights[list(spelling)].sum())
+
+    total = sum(map(weight, spellings(f" {text}")))
+    return {spelling: weight(spelling) / total for spelling in spellings(f" {text}")}
 
 
 def test_odd_rows_decode_to_their_texts(spark, model, processor):
@@ -67,7 +72,8 @@ def test_draws_are_without_replacement_and_inclusion_weights_are_unbiased(spark,
     for row in sample_segmentations(docs, model, 4, ALPHA).collect():
         first[tuple(row.segmentations[0])] += 1 / n
         second[tuple(row.segmentations[1])] += 1 / n
-        for ids, own, included in zip(row.segmentations, row.log_probabilities, row.inclusion_scores):
+        scores = zip(row.log_probabilities, row.inclusion_scores)
+        for ids, (own, included) in zip(row.segmentations, scores):
             weighted[tuple(ids)] += math.exp(own - included) / n
     for ids, p in chance.items():
         after_another = sum(q * p / (1 - q) for other, q in chance.items() if other != ids)

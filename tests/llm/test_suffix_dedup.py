@@ -39,7 +39,8 @@ def test_odd_rows(spark, as_if_large):
 
 
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
-    just_enough, too_short, halved = (prose(i, 99).encode("ascii", "ignore").decode() for i in "abc")
+    plain = (prose(seed, 99).encode("ascii", "ignore").decode() for seed in "abc")
+    just_enough, too_short, halved = plain
     texts = [f"<{just_enough[:200]}>", f"[{just_enough[:200]}]"]
     texts += [f"<{too_short[:199]}>", f"[{too_short[:199]}]"]
     texts += [halved[:150], halved[150:300], halved[:300]]
