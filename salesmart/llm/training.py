@@ -36,8 +36,8 @@ def training_sample(
     known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id")
     known = known.agg(F.avg(F.col("label").cast("double")).alias("label"))
     texts = docs.select(*document_key(), valid_text_bytes(), *extras)
-    sizes = texts.groupBy(*DOCUMENT_KEY).agg(F.max(F.length("text")).alias("size"))
-    drawn = sizes.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *DOCUMENT_KEY)
+    sizes = texts.select(*DOCUMENT_KEY, F.length("text").alias("size"))
+    drawn = sizes.join(known, "doc_id").distinct().orderBy(F.xxhash64("doc_id"), *DOCUMENT_KEY)
     drawn = drawn.limit(limit.documents).toArrow()
 
     fitting, room = [], limit.text_bytes
