@@ -8,31 +8,25 @@ one anchor form a *piece*.
 2. The pieces of an anchor meet in one task, which sorts the suffixes that start at the anchor and
    those of the reversed text before it. A window repeats if it shares enough with one other piece
    in both directions.
-3. An anchor with too many pieces, as in boilerplate, is not sorted as it is. Equal pieces are
-   settled in salted groups, and the rest are cut shorter and keyed by the longer string that all
-   their windows contain, until every group is small.
+3. An anchor with too many pieces, as in boilerplate, is worked on in slices of the suffix order.
+   A slice settles every window whose equals cannot lie beyond its ends. One of each other window
+   goes on to slices of the reversed order, and the few that are open even there are counted.
 
 Hashes only route and order the work. Whatever is removed has been compared byte by byte.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.corpus import (
-    DOCUMENT_KEY,
-    document_key,
-    text_bytes,
-    with_findings,
-)
+from salesmart.llm.corpus import DOCUMENT_KEY, document_key, text_bytes, with_findings
 from salesmart.llm.spans import SPAN_LIST, SPAN_SCHEMA, merge_spans, spans_per_document
 from salesmart.llm.suffix_sort import sort_suffixes
 from salesmart.llm.texts import (
@@ -46,16 +40,18 @@ from salesmart.llm.texts import (
     window_hashes,
 )
 from salesmart.operators.frames import union_all
+from salesmart.operators.spread import with_group_size
 from salesmart.sources.scratch import Steps, materialize
 
 # ``anchor`` is a position in the document. A piece without a ``body`` is known to repeat whole.
 _ANCHORED = f"{SPAN_SCHEMA}, anchor int, key long"
-_PIECES = f"{_ANCHORED}, crowd long, body binary"
+_PIECES = f"{_ANCHORED}, body binary"
+_COUNTED_PIECES = f"{_ANCHORED}, crowd long, body binary"
 _SPAN = [*DOCUMENT_KEY, "start", "end"]
 
 _SCAN_BYTES = 1 << 17
 _SORT_BYTES = 1 << 21
-_CUTS_PER_ROUND = 13
+_FORWARD, _BACKWARD = "forward", "backward"
 
 
 def remove_repeated_bytes(
@@ -94,24 +90,20 @@ def strip_repeated_text(docs: DataFrame, min_bytes: int = 200, max_group: int =
 
 def repeated_spans(docs: DataFrame, min_bytes: int, max_group: int) -> DataFrame:
     """For each document with repeats, byte ranges (``spans``) that together cover just those."""
-    if min_bytes < 1 or max_group < 8:
-        raise ValueError("min_bytes must be at least 1 and max_group at least 8")
+    if min(min_bytes, max_group) < 1:
+        raise ValueError("min_bytes and max_group must be at least 1")
     texts = docs.select(*document_key(), text_bytes())
+    is_settled, is_crowded = F.isnull("body"), F.col("crowd") > max_group
     with Steps() as steps:
         pieces = _pieces_with_recurring_anchors(texts, min_bytes, steps)
-        spans, offsets = [], _anchor_offsets(min_bytes)
-        for attempt in itertools.count():
-            unsettled = pieces.where(F.col("body").isNotNull())
-            spans.append(pieces.where(F.col("body").isNull()).select(*_SPAN))
-            spans.append(_sort_groups(unsettled.where(F.col("crowd") <= max_group), min_bytes))
-            crowded = unsettled.where(F.col("crowd") > max_group)
-            if crowded.isEmpty():
-                return materialize(spans_per_document(union_all(spans)))
-            counted = steps.store(_count_copies(crowded, max_group))
-            spans.append(counted.where(F.col("copies") > 1).select(*_SPAN))
-            offsets = -(-offsets // _CUTS_PER_ROUND)
-            shorter = _shorten(counted.dropna(subset="body"), min_bytes, offsets, attempt)
-            pieces = steps.store(_recurring(shorter))
+        rounds = [pieces, _sort_groups(pieces.where(~is_settled & ~is_crowded), min_bytes)]
+        still_open = pieces.where(~is_settled & is_crowded)
+        for direction in (_FORWARD, _BACKWARD):
+            rounds.append(steps.store(_sort_slices(still_open, min_bytes, max_group, direction)))
+            still_open = rounds[-1].where(~is_settled)
+        spans = [found.where(is_settled).select(*_SPAN) for found in rounds]
+        spans.append(_equal_windows(still_open, min_bytes))
+        return materialize(spans_per_document(union_all(spans)))
 
 
 def _anchor_offsets(min_bytes: int) -> int:
@@ -119,19 +111,16 @@ def _anchor_offsets(min_bytes: int) -> int:
     return min_bytes - max(1, min_bytes // 6) + 1
 
 
-def _recurring(pieces: DataFrame) -> DataFrame:
-    """The pieces whose key occurs again, with the number of its occurrences as ``crowd``."""
-    crowds = pieces.groupBy("key").agg(F.count("*").alias("crowd"))
-    # Rebalancing gives the counts an exchange of their own, without which no hot key is split.
-    return pieces.join(crowds.where(F.col("crowd") > 1).hint("rebalance"), "key")
-
-
 def _pieces_with_recurring_anchors(texts: DataFrame, min_bytes: int, steps: Steps) -> DataFrame:
+    """The pieces whose key occurs again, with the number of its occurrences as ``crowd``."""
     anchored = steps.store(texts.mapInArrow(partial(_find_anchors, min_bytes), _ANCHORED))
+    crowds = anchored.groupBy("key").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    # Once stored, the counts reach the join through a plain shuffle, where Spark splits hot keys.
+    crowds = steps.store(crowds)
     piece = F.struct("start", "end", "anchor", "key", "crowd")
-    wanted = _recurring(anchored).groupBy(*DOCUMENT_KEY).agg(F.collect_set(piece).alias("pieces"))
-    wanted = steps.store(wanted, replacing=[anchored])
-    pieces = texts.join(wanted, DOCUMENT_KEY).mapInArrow(_cut_pieces, _PIECES)
+    wanted = anchored.join(crowds, "key").groupBy(*DOCUMENT_KEY)
+    wanted = steps.store(wanted.agg(F.collect_set(piece).alias("pieces")), [anchored, crowds])
+    pieces = texts.join(wanted, DOCUMENT_KEY).mapInArrow(_cut_pieces, _COUNTED_PIECES)
     return steps.store(pieces, replacing=[wanted])
 
 
@@ -181,50 +170,43 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settled.append_column("body", pa.nulls(len(settled), pa.binary()))
 
 
-def _count_copies(pieces: DataFrame, max_group: int) -> DataFrame:
-    """Count equal pieces in salted groups of about ``max_group``; one of each keeps its body."""
-    salt = F.pmod(F.xxhash64(*_SPAN), F.ceil(F.col("crowd") / max_group))
-    equal = Window.partitionBy("body", salt)
-    is_first = F.row_number().over(equal.orderBy(*_SPAN)) == 1
-    return pieces.withColumns(
-        {"copies": F.count("*").over(equal), "body": F.when(is_first, F.col("body"))}
-    )
+def _sort_groups(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """Compare all pieces of a key in one task, which settles all their windows."""
 
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches, max(1, _SORT_BYTES // min_bytes)):
+            yield from _compare_windows(groups, min_bytes, sliced=None)
 
-def _shorten(pieces: DataFrame, min_bytes: int, offsets: int, seed: int) -> DataFrame:
-    """Cut pieces into bands of ``offsets`` windows, keyed by the bytes that a band's windows share.
+    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(compare, _PIECES)
 
-    Bands are counted from the anchor, so equal windows fall into the same band and get one key.
-    """
-    start, end, anchor, band = map(F.col, ("start", "end", "anchor", "band"))
-
-    def band_of(window_start: Column) -> Column:
-        return F.floor((anchor - window_start) / offsets).cast("int")
-
-    def between(first: Column, last: Column) -> Column:
-        return F.substring("body", first - start + 1, last - first)
-
-    last_window = anchor - band * offsets
-    first_window = last_window - offsets + 1
-    new_start, new_end = F.greatest(start, first_window), F.least(end, last_window + min_bytes)
-    bands = F.sequence(band_of(end - min_bytes), band_of(start))
-    return pieces.withColumn("band", F.explode(bands)).select(
-        *DOCUMENT_KEY,
-        new_start.alias("start"),
-        new_end.alias("end"),
-        "anchor",
-        F.xxhash64(F.lit(seed), band, between(last_window, first_window + min_bytes)).alias("key"),
-        between(new_start, new_end).alias("body"),
-    )
 
+def _sort_slices(pieces: DataFrame, min_bytes: int, rows: int, direction: str) -> DataFrame:
+    """Compare the pieces in slices of ``rows``, ordered by the text on one side of the anchor."""
 
-def _sort_groups(pieces: DataFrame, min_bytes: int) -> DataFrame:
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in _whole_groups(batches, max(1, _SORT_BYTES // min_bytes)):
-            yield _repeated_windows(groups, min_bytes)
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), rows):
+                yield from _compare_windows(batch[first : first + rows], min_bytes, direction)
 
-    by_key = pieces.drop("crowd").repartition("key").sortWithinPartitions("key")
-    return by_key.mapInArrow(find, SPAN_SCHEMA)
+    before = F.col("anchor") - F.col("start")
+    sides = {
+        _FORWARD: F.substr("body", before + 1),
+        _BACKWARD: F.reverse(F.hex(F.substring("body", 1, before))),
+    }
+    order = ["key", sides[direction], *_SPAN]
+    in_ranges = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_ranges.mapInArrow(compare, _PIECES)
+
+
+def _equal_windows(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """The single windows of the pieces that have the same bytes as another."""
+    at = F.col("at")
+    starts = F.explode(F.sequence("start", F.col("end") - min_bytes))
+    windows = pieces.withColumn("at", starts).select(
+        F.struct(*DOCUMENT_KEY, at.alias("start"), (at + min_bytes).alias("end")).alias("span"),
+        F.substring("body", at - F.col("start") + 1, min_bytes).alias("window"),
+    )
+    return with_group_size(windows, "window", "span", "copies").where("copies > 1").select("span.*")
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -241,8 +223,14 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.R
     yield from held
 
 
-def _repeated_windows(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    """The runs of windows that occur in two pieces with the same key."""
+def _compare_windows(
+    pieces: pa.RecordBatch, min_bytes: int, sliced: str | None
+) -> Iterator[pa.RecordBatch]:
+    """The windows that occur in two of the pieces, as settled; and one of each that stays open.
+
+    If the pieces are ``sliced`` from the order in some direction, a window stays open when its part
+    in that direction is also the first or the last piece's: the next slice may then have it too.
+    """
     start, end, anchor, key = (pieces[c].to_numpy() for c in ("start", "end", "anchor", "key"))
     groups = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
     bodies = Texts.of(pieces["body"])
@@ -253,21 +241,39 @@ def _repeated_windows(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     backward = sort_suffixes(strings[before_anchor, ::-1], groups)
 
     offsets = _anchor_offsets(min_bytes)
-    repeats = np.zeros((len(pieces), offsets + 1), bool)
+    repeats, stays_open = np.zeros((2, len(pieces), offsets + 1), bool)
     for offset in range(offsets):
         present = np.flatnonzero((anchor - offset >= start) & (anchor - offset + min_bytes <= end))
-        names = _prefix_classes(*backward, offset) * (len(pieces) + 1)
-        names += _prefix_classes(*forward, min_bytes - offset)
-        _, name, count = np.unique(names[present], return_inverse=True, return_counts=True)
-        repeats[present, offset] = count[name] > 1
-
-    nearest, beyond = true_runs(repeats.ravel())
-    piece, offset = np.divmod(nearest, offsets + 1)
-    last_window = anchor[piece] - offset
-    edges = {"start": last_window - (beyond - nearest) + 1, "end": last_window + min_bytes}
+        left = _prefix_classes(*backward, offset)
+        right = _prefix_classes(*forward, min_bytes - offset)
+        names = (left * (len(pieces) + 1) + right)[present]
+        order = np.argsort(names)
+        present, is_new = present[order], np.diff(names[order], prepend=-1, append=-1) != 0
+        repeats[present, offset] = ~(is_new[:-1] & is_new[1:])
+        if sliced:
+            side, leaders = right if sliced == _FORWARD else left, present[is_new[:-1]]
+            stays_open[leaders, offset] = (side[leaders] == side[0]) | (side[leaders] == side[-1])
+
+    yield _runs_of_windows(pieces, repeats, min_bytes, with_bodies=False)
+    yield _runs_of_windows(pieces, stays_open, min_bytes, with_bodies=True)
+
+
+def _runs_of_windows(
+    pieces: pa.RecordBatch, chosen: np.ndarray, min_bytes: int, with_bodies: bool
+) -> pa.RecordBatch:
+    """Shorter pieces: the runs in ``chosen``, which has a row per piece and a column per offset."""
+    nearest, beyond = true_runs(chosen.ravel())
+    piece, offset = np.divmod(nearest, chosen.shape[1])
+    last_window = pieces["anchor"].to_numpy()[piece] - offset
+    start, end = last_window - (beyond - nearest) + 1, last_window + min_bytes
+    bodies = Texts.of(pieces["body"])
+    origin = bodies.bounds[piece] - pieces["start"].to_numpy()[piece]
+    body = bodies.slices(origin + start, origin + end) if with_bodies else [None] * len(piece)
     return pa.record_batch(
         {name: pieces[name].take(piece) for name in DOCUMENT_KEY}
-        | {name: edge.astype(np.int32) for name, edge in edges.items()}
+        | {"start": start.astype(np.int32), "end": end.astype(np.int32)}
+        | {name: pieces[name].take(piece) for name in ("anchor", "key")}
+        | {"body": pa.array(body, pa.binary())}
     )
 
 
