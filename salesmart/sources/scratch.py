@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.sources.files import TemporaryFolder
 
+_LISTENER_PATIENCE_MS = 3000
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir``, kept until the application ends."""
@@ -45,14 +48,17 @@ class Steps:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._release(list(self._folders))
+        while self._folders:
+            self._folders.popitem()[1].remove()
 
     def store(self, rows: DataFrame, replacing: Iterable[DataFrame] = ()) -> DataFrame:
-        """Like ``materialize``; then free the earlier steps that this one makes unnecessary."""
+        """Like ``materialize``; then free its shuffle files and the steps that it replaces."""
         folder = _new_folder(rows.sparkSession, "step")
         stored = _write_and_scan(rows, folder.path)
         self._folders[stored] = folder
-        self._release(list(replacing))
+        for step in replacing:
+            self._folders.pop(step).remove()
+        _release_shuffle_files(rows.sparkSession)
         return stored
 
     def keep(self, step: DataFrame) -> DataFrame:
@@ -60,19 +66,16 @@ class Steps:
         del self._folders[step]
         return step
 
-    def _release(self, steps: list[DataFrame]) -> None:
-        for step in steps:
-            self._folders.pop(step).remove()
-        if steps:
-            _release_shuffle_files(steps[0].sparkSession)
-
 
 def _release_shuffle_files(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of finished queries now instead of within half an hour.
 
-    It does so once their plans are garbage. The latest plan never is, hence the empty query.
+    It does so once their plans are garbage. Its listeners hold on to the latest plan, so they are
+    first given an empty query. If they are too busy for that, the files go with the next step.
     """
     spark.range(0).collect()
+    with suppress(Py4JJavaError):
+        spark._jsc.sc().listenerBus().waitUntilEmpty(_LISTENER_PATIENCE_MS)
     spark._jvm.System.gc()
 
 
