@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from salesmart.llm.corpus import DOCUMENT_KEY, document_key, text_bytes, with_findings
 from salesmart.llm.spans import SPAN_LIST, SPAN_SCHEMA, merge_spans, spans_per_document
@@ -40,11 +41,15 @@ from salesmart.sources.scratch import Steps, materialize
 # ``index`` is the place of the passage's first word among the words of its block.
 _PASSAGES = f"{SPAN_SCHEMA}, block long, index int, text binary"
 # Packed arrays with an entry per window. A cell without keys lists windows known to repeat.
-_CELLS = "bucket long, block long, indices binary, keys binary, doc_ids binary"
+_CELLS = pa.schema(
+    dict.fromkeys(["bucket", "block"], pa.int64())
+    | dict.fromkeys(["indices", "keys", "doc_ids"], pa.binary())
+)
 _MARKS = "block long, indices binary"
 
 _BLOCK_BYTES = 1 << 21
 _WINDOWS_PER_BUCKET = 1 << 19
+_MIN_SETTLED_CELL = 2048
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 13, first_window: int = 4) -> DataFrame:
@@ -101,12 +106,12 @@ class _Level:
 
     def repeated_windows(self, passages: DataFrame, buckets: int) -> DataFrame:
         def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in chunks(batches, 8 * _BLOCK_BYTES):
                 cuts = [*np.flatnonzero(np.diff(batch["block"].to_numpy(), prepend=-1)), len(batch)]
                 for first, last in zip(cuts, cuts[1:]):
                     yield self._cells(batch[first:last], buckets)
 
-        by_bucket = passages.mapInArrow(scatter, _CELLS).groupBy("bucket")
+        by_bucket = passages.mapInArrow(scatter, from_arrow_schema(_CELLS)).groupBy("bucket")
         return by_bucket.applyInArrow(lambda cells: self._marks(cells), _MARKS)
 
     def survivors(self, passages: DataFrame, marks: DataFrame) -> DataFrame:
@@ -150,14 +155,19 @@ class _Level:
         cells = bounds_of(sizes)
         block = passages["block"][0].as_py()
         ids = _packed(doc_ids[sent], cells) if self.decides else [b""] * len(targets)
+        # Any bucket can pass settled windows on, so they are shared out among the same ones.
+        known = indices[repeats]
+        shares = min(len(targets), len(known) // _MIN_SETTLED_CELL + 1)
+        settled = _packed(known, np.linspace(0, len(known), shares + 1).astype(np.int64))
         return pa.record_batch(
             {
-                "bucket": [*targets.tolist(), hash((block,)) % buckets],
-                "block": [block] * (len(targets) + 1),
-                "indices": [*_packed(indices[sent], cells), indices[repeats].tobytes()],
-                "keys": [*_packed(keys[sent], cells), b""],
-                "doc_ids": [*ids, b""],
-            }
+                "bucket": [*targets.tolist(), *np.roll(targets, hash((block,)))[:shares].tolist()],
+                "block": [block] * (len(targets) + shares),
+                "indices": _packed(indices[sent], cells) + settled,
+                "keys": _packed(keys[sent], cells) + [b""] * shares,
+                "doc_ids": ids + [b""] * shares,
+            },
+            _CELLS,
         )
 
     def _marks(self, cells: pa.Table) -> pa.Table:
