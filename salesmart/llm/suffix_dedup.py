@@ -34,6 +34,7 @@ from salesmart.llm.texts import (
     bounds_of,
     chunks,
     owner_of,
+    parts,
     per_text,
     slide,
     true_runs,
@@ -117,9 +118,9 @@ def _pieces_with_recurring_anchors(texts: DataFrame, min_bytes: int, steps: Step
     crowds = anchored.groupBy("key").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     # Once stored, the counts reach the join through a plain shuffle, where Spark splits hot keys.
     crowds = steps.store(crowds)
-    piece = F.struct("start", "end", "anchor", "key", "crowd")
-    wanted = anchored.join(crowds, "key").groupBy(*DOCUMENT_KEY)
-    wanted = steps.store(wanted.agg(F.collect_set(piece).alias("pieces")), [anchored, crowds])
+    listed = F.sort_array(F.collect_set(F.struct("start", "end", "anchor", "key", "crowd")))
+    wanted = anchored.join(crowds, "key").groupBy(*DOCUMENT_KEY).agg(listed.alias("pieces"))
+    wanted = steps.store(wanted, replacing=[anchored, crowds])
     pieces = texts.join(wanted, DOCUMENT_KEY).mapInArrow(_cut_pieces, _COUNTED_PIECES)
     return steps.store(pieces, replacing=[wanted])
 
@@ -152,22 +153,25 @@ def _find_anchors(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give pieces their bytes. Of those that are equal within a chunk, only one travels on."""
+    """Give pieces their bytes, a part at a time: a periodic text has a piece for every period."""
     for chunk in chunks(batches):
-        texts = Texts.of(chunk["text"])
-        pieces = pa.RecordBatch.from_struct_array(chunk["pieces"].flatten())
-        base = np.repeat(texts.bounds[:-1], chunk["pieces"].value_lengths().to_numpy())
-        bodies = texts.slices(base + pieces["start"].to_numpy(), base + pieces["end"].to_numpy())
-        coded = pa.array(bodies, pa.binary()).dictionary_encode()
-        body = coded.indices.to_numpy()
-        _, first, copies = np.unique(body, return_index=True, return_counts=True)
-
-        documents = chunk.select(DOCUMENT_KEY).take(owner_of(texts.bounds, base))
-        names = [*DOCUMENT_KEY, *pieces.schema.names]
-        pieces = pa.record_batch([*documents.columns, *pieces.columns], names)
-        settled = pieces.filter(copies[body] > 1)
-        yield pieces.take(first).append_column("body", coded.dictionary)
-        yield settled.append_column("body", pa.nulls(len(settled), pa.binary()))
+        texts, listed = Texts.of(chunk["text"]), chunk["pieces"].flatten()
+        text = np.repeat(np.arange(len(chunk)), chunk["pieces"].value_lengths().to_numpy())
+        columns = [*chunk.select(DOCUMENT_KEY).take(text).columns, *listed.flatten()]
+        pieces = pa.record_batch(columns, [*DOCUMENT_KEY, *listed.type.names])
+        starts, ends = (texts.bounds[text] + pieces[edge].to_numpy() for edge in ("start", "end"))
+        for part in parts(ends - starts, _SORT_BYTES):
+            yield from _settle_copies(pieces[part], texts.slices(starts[part], ends[part]))
+
+
+def _settle_copies(pieces: pa.RecordBatch, bodies: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Pieces with equal bodies repeat whole, and only one of them needs to travel on."""
+    coded = pa.array(bodies, pa.binary()).dictionary_encode()
+    body = coded.indices.to_numpy()
+    _, first, copies = np.unique(body, return_index=True, return_counts=True)
+    settled = pieces.filter(copies[body] > 1)
+    yield pieces.take(first).append_column("body", coded.dictionary)
+    yield settled.append_column("body", pa.nulls(len(settled), pa.binary()))
 
 
 def _sort_groups(pieces: DataFrame, min_bytes: int) -> DataFrame:

@@ -61,8 +61,9 @@ class Texts:
         return words, np.searchsorted(ends, self.bounds + np.arange(len(self.bounds)))
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        data = self.data.tobytes()
-        return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        origin = starts.min(initial=len(self.data))
+        data = self.data[origin : ends.max(initial=0)].tobytes()
+        return [data[a:b] for a, b in zip((starts - origin).tolist(), (ends - origin).tolist())]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each string; equal strings are hashed once."""
