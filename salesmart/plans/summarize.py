@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.model import DIMENSIONS, TIME, Dimension
+from salesmart.model import DIMENSIONS, SNOWFLAKE, TIME, Dimension
 from salesmart.operators.joins import broadcast_if_small, within_key_range
 from salesmart.plans.measures import MEASURES, Distinct, Measure
 from salesmart.warehouse import Warehouse
@@ -27,6 +27,12 @@ class _Attribute:
             return self.column
         return f"_{self.dimension.name}_{self.column}"
 
+    @property
+    def grows(self) -> bool:
+        """Whether its values grow with the sales, unlike those of the calendar or a hierarchy."""
+        member, *ancestors = SNOWFLAKE.hierarchy(self.dimension)
+        return bool(ancestors) and self.column in set(member.columns) - {ancestors[0].key}
+
 
 def summarize(
     warehouse: Warehouse,
@@ -59,6 +65,9 @@ def summarize(
     report = _aggregate(warehouse, groups, filters, _resolve_measures(measures))
     for measure, floor in (above or {}).items():
         report = report.where(F.col(measure) > Decimal(str(floor)))
+    if order_by and limit is None and not any(group.grows for group in groups.values()):
+        # One task can sort so few groups, which saves the job that samples range bounds.
+        return report.repartition(1).sortWithinPartitions(*order_by)
     if order_by:
         report = report.orderBy(*order_by)
     return report if limit is None else report.limit(limit)
