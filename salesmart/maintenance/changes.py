@@ -81,7 +81,7 @@ def _merge(updates: DataFrame, folder: str, table: Table) -> DataFrame:
     )
     offered = latest(updates.select(*table.columns, "op", *_ORDER), [key], _ORDER)
     with temporary_table(offered) as candidates:
-        # They are noted first and applied for as long as they win, so a stop in between is harmless.
+        # They are noted first and applied whenever they win, so a stop in between is harmless.
         winners.add(candidates)
         winning = candidates.join(winners.read(), [key, *_ORDER], "left_semi")
         stored = read_table(spark, folder, table)

@@ -28,7 +28,10 @@ def erase_details(customer_ids: DataFrame, tables: Iterable[tuple[str, Table]])
     spark = customer_ids.sparkSession
     is_listed = has_parent("customer_id")
     is_blank = F.least(*(F.col(name).eqNullSafe(blank) for name, blank in ERASED_DETAILS.items()))
-    blanked = {n: F.when(is_listed, blank).otherwise(F.col(n)) for n, blank in ERASED_DETAILS.items()}
+    blanked = {
+        name: F.when(is_listed, blank).otherwise(F.col(name))
+        for name, blank in ERASED_DETAILS.items()
+    }
     with temporary_table(customer_ids.select("customer_id").distinct()) as ids:
         for folder, table in tables:
             finish_replacements(spark, folder)

@@ -117,7 +117,7 @@ def erase_customer_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_dimensions(spark: SparkSession, data_dir: str, *wanted: Dimension) -> str:
-    """A scratch folder with both layouts, in which only the tables of some dimensions are filled."""
+    """A scratch folder with both layouts, in which only some dimensions have rows."""
     sources = {table.name: empty_frame(spark, table.schema) for table in SOURCES}
     for level in (level for dimension in wanted for level in SNOWFLAKE.hierarchy(dimension)):
         sources[level.source.name] = read_table(spark, data_dir, level.source)

@@ -72,7 +72,7 @@ def compare_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """For each key whose row differs: its ``change_type``, and the ``old`` and ``new`` row or null."""
+    """For each key whose row differs: ``change_type``, and the ``old`` and ``new`` row or null."""
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (

@@ -79,7 +79,7 @@ class VersionedTable:
         if batch_id and self.has_batch(batch_id):
             return
         with temporary_table(self.table.conform(changes)) as batch:
-            touched = {value for (value,) in batch.selectExpr(self.partition_by).distinct().collect()}
+            touched = {row[0] for row in batch.selectExpr(self.partition_by).distinct().collect()}
             stored = self.scan(f for value, f in self.partitions().items() if value in touched)
             self.write(combine(stored, batch), F.expr(self.partition_by), touched, batch_id)
 

@@ -64,7 +64,8 @@ def test_the_grand_total_is_there_without_any_sale(shop, sales):
 
 
 def test_medians_of_odd_and_even_counts(shop):
-    expected = [(1, 5, 4500.0, 4500.0, 2), (2, 1, 9.05, 9.05, 1), (None, 6, 22509.05 / 6, 3250.0, 3)]
+    overall = (None, 6, 22509.05 / 6, 3250.0, 3)
+    expected = [(1, 5, 4500.0, 4500.0, 2), (2, 1, 9.05, 9.05, 1), overall]
     assert_rows(rollups.sale_amount_statistics(shop()), expected)
 
 

@@ -118,7 +118,7 @@ def test_a_bad_value_fails_both_loads_even_in_a_row_that_the_star_drops(
     spark, tmp_path, table, record, complaint
 ):
     write_csv_sources(spark, frames(spark, six_sales()), str(tmp_path))
-    (tmp_path / f"{table.name}.csv" / "bad.csv").write_text(f"{','.join(table.columns)}\n{record}\n")
+    (tmp_path / f"{table.name}.csv/bad.csv").write_text(f"{','.join(table.columns)}\n{record}\n")
     for name, layout in LAYOUTS.items():
         with pytest.raises(Exception, match=complaint):
             load_from_csv(spark, layout, str(tmp_path), f"{tmp_path}/{name}")

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from salesmart.generation.tables import DatasetSpec, generate_sources
 from salesmart.model import SALES
 from salesmart.plans.reports import sales_by_region
 from salesmart.sources.parquet import read_table, star_over
@@ -114,6 +115,33 @@ def test_a_late_update_neither_overwrites_nor_revives(snowflake, replay):
     assert rows_of(result) == [(1, "C1", None, None, None, "Birch", "South", "Aland")]
 
 
+@pytest.mark.parametrize(
+    ("job_class", "table", "record"),
+    [
+        (CustomerDimensionStream, "dim_customer", lambda n: move(n, "2023-01-01", n, city=1)),
+        (reports.TopProductsStream, "product_totals", lambda n: sale(n, product=n)),
+    ],
+)
+def test_twenty_small_batches_write_little_and_leave_few_folders(
+    spark, tmp_path, job_class, table, record
+):
+    def file_sizes():
+        return {file: file.stat().st_size for file in (tmp_path / table).rglob("*.parquet")}
+
+    sources = generate_sources(spark, DatasetSpec(customers=50_000, products=50_000))
+    job = job_class(build_snowflake(spark, sources), str(tmp_path))
+    write_file(tmp_path / "inbox" / "all.parquet", job.feed, list(map(record, range(50_000))))
+    job.catch_up(f"{tmp_path}/inbox")
+    before = file_sizes()
+
+    for n in range(20):
+        write_file(tmp_path / "inbox" / f"{n}.parquet", job.feed, [record(n + 1)])
+    job.catch_up(f"{tmp_path}/inbox", files_per_batch=1)
+    assert before.items() < file_sizes().items()
+    assert sum(file_sizes().values()) < 1.1 * sum(before.values())
+    assert len(list(tmp_path.glob("*/0000*"))) <= 12
+
+
 def test_weeks_start_on_monday_and_take_records_of_any_age(spark, replay):
     sunday_night, monday = datetime(2023, 1, 1, 23, 59, 59), datetime(2023, 1, 2)
     deliveries = [

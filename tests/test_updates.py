@@ -30,8 +30,8 @@ def data_files(folder):
 
 
 def tables_with_other_files(folder, before):
-    changed = data_files(folder) ^ before
-    return {str(f.parent.relative_to(folder).with_suffix("")) for f in changed if "/_" not in str(f)}
+    changed = {str(file.parent.relative_to(folder)) for file in data_files(folder) ^ before}
+    return {table.removesuffix(".parquet") for table in changed if "/_" not in table}
 
 
 @pytest.fixture
@@ -93,7 +93,8 @@ def test_a_stopped_delivery_is_completed_by_running_it_again(spark, layouts, tmp
     given["customers"][1] = (4, "C4", None, None, 9, None)
     given["cities"].append((9, "Ivy", 2))
     for layout, folder in zip((SNOWFLAKE, STAR), layouts):
-        stored, rebuilt = open_warehouse(spark, folder), build_layout(spark, layout, frames(spark, given))
+        stored = open_warehouse(spark, folder)
+        rebuilt = build_layout(spark, layout, frames(spark, given))
         for name in ("dim_customer", "dim_salesperson", "sales_facts"):
             assert_rows(stored[name], rows_of(rebuilt[name]))
 
@@ -132,7 +133,7 @@ def test_compaction_changes_no_row_wherever_it_stops(spark, tmp_path, step, when
 
     assert_rows(read_table(spark, str(tmp_path), SALES), sales)
     compacted = data_files(tmp_path / "sales_facts.parquet")
-    days = [d for f in sorted(compacted) for d in pq.read_table(f)["time_id"].drop_null().to_pylist()]
+    days = pq.read_table(sorted(compacted))["time_id"].drop_null().to_pylist()
     assert len(compacted) <= 3 and days == sorted(days)
 
     again = compact_sales(spark, str(tmp_path), third).first()
