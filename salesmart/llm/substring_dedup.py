@@ -139,16 +139,13 @@ class _Level:
         indices = (starts + (passages["index"].to_numpy() - bounds[:-1])[passage]).astype(np.int32)
         doc_ids = passages["doc_id"].to_numpy()[passage]
 
-        word_hashes = words.hashes()
-        hashes = window_hashes(word_hashes, self.length)[starts]
-        if self.decides:
-            second = window_hashes(word_hashes, self.length, MULTIPLIERS[1])[starts]
-            keys = np.column_stack([hashes, second])
-        else:
-            keys = hashes.astype(np.uint32)[:, None]
-        repeats, leads = self._judge(keys, doc_ids)
-
-        bucket = (hashes >> np.uint64(32)).astype(np.uint32) % buckets
+        word_hashes, lanes = words.hashes(), MULTIPLIERS if self.decides else MULTIPLIERS[:1]
+        hashes = np.stack([window_hashes(word_hashes, self.length, m)[starts] for m in lanes], 1)
+        # Whole hashes count here: a window may only stand in for others that go to its own bucket.
+        repeats, leads = self._judge(hashes, doc_ids)
+
+        keys = hashes if self.decides else hashes.astype(np.uint32)
+        bucket = (hashes[:, 0] >> np.uint64(32)).astype(np.uint32) % buckets
         sent = np.flatnonzero(leads)
         sent = sent[np.argsort(bucket[sent])]
         targets, sizes = np.unique(bucket[sent], return_counts=True)

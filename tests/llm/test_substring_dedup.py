@@ -55,6 +55,13 @@ def test_the_smallest_id_keeps_a_passage_however_it_is_spaced(spark):
     assert rows[1].kept_text == "before after"
 
 
+def test_no_repeat_is_lost_among_so_many_windows_that_short_keys_collide(spark):
+    words = [f"{n:x}" for n in range(13 * 30_000)]
+    excerpts = [(n + 1, " ".join(words[n : n + 13])) for n in range(0, len(words), 13)]
+    result = remove_repeated_words(documents(spark, [(0, " ".join(words)), *excerpts], 8))
+    assert [row.doc_id for row in result.where("n_removed != 13").select("doc_id").collect()] == [0]
+
+
 def test_doubling_stops_when_no_candidate_survives(spark, monkeypatch):
     searched = []
     levels = list(substring_dedup._levels(4, 500))
