@@ -38,8 +38,8 @@ def build_session(
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which jobs on ``spark`` itself never see."""
-    own = spark.newSession()
-    for key, value in (spark.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
         own.conf.set(key, value)
     return own
 

@@ -48,6 +48,7 @@ class StreamJob(ABC):
         With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without
         one it ends once it has worked through the files that are there. The first start fixes
         ``state_partitions`` for good, by default at the session's number of shuffle partitions.
+        The stream has a copy of the session to itself, so ``spark.streams`` does not list it.
         """
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if state_partitions:
