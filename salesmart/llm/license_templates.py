@@ -32,6 +32,21 @@ _COMMONS_NAMES = {
     for code, name in _COMMONS.items()
 }
 
+# The headings with which the full texts of the long licences begin.
+_HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+
 _LEAD_INS = ("Licensed under", "Licensed under the terms of", "This work is licensed under")
 
 _GNU_HEADER = """
@@ -90,14 +105,17 @@ TEMPLATES = (
         for name in names
         for lead_in in _LEAD_INS
     ),
+    *_HEADINGS.items(),
     ("MIT", _MIT_GRANT),
     ("ISC", _ISC_GRANT),
     ("BSD-2-Clause", _BSD_GRANT),
     ("BSD-3-Clause", _BSD_GRANT + _BSD_THIRD_CLAUSE),
     ("Apache-2.0", _APACHE_HEADER),
     ("MPL-2.0", _MOZILLA_HEADER),
+    ("GPL-1.0", _GNU_HEADER.format(name="General Public License", version="1")),
     ("GPL-2.0", _GNU_HEADER.format(name="General Public License", version="2")),
     ("GPL-3.0", _GNU_HEADER.format(name="General Public License", version="3")),
+    ("LGPL-2.0", _GNU_HEADER.format(name="Library General Public License", version="2")),
     ("LGPL-2.1", _GNU_HEADER.format(name="Lesser General Public License", version="2.1")),
     ("LGPL-3.0", _GNU_HEADER.format(name="Lesser General Public License", version="3")),
     ("AGPL-3.0", _GNU_HEADER.format(name="Affero General Public License", version="3")),

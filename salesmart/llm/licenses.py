@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,9 @@ _NOT_WORD = r"[^\p{L}\p{N}]+"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_END = r"[.!?:]\s+"
 
-_TEMPLATE_LIST = "array<struct<license: string, sentences: int, bigrams: array<string>>>"
+_TEMPLATE_LIST = (
+    "array<struct<license: string, sentences: int, bigrams: array<string>, part_of: array<string>>>"
+)
 _ROUNDING = 1e-9
 
 
@@ -43,7 +46,8 @@ def scan_licenses(
 
     A passage counts for the template most like it, if their coefficient is at least ``min_dice``.
     ``licenses`` lists each licence found once, best match first, and ``license`` and ``dice`` are
-    the best. Ties go to the longer template and then to the identifier that sorts first. Without a
+    the best. Ties go to the longer template and then to the identifier that sorts first. A wording
+    that is part of another licence's, as two BSD clauses are of three, gives way to it. Without a
     match, as for a null or empty text, the list is empty and the other two are null. See ``corpus``
     for the other odd rows.
     """
@@ -70,7 +74,7 @@ def scan_licenses(
             size = F.size(template["bigrams"])
             dice = 2 * _overlap(template["bigrams"], bigrams) / (size + F.size(bigrams))
             rank = {"minus_dice": -dice, "minus_size": -size, "license": template["license"]}
-            return F.struct(*named(rank))
+            return F.struct(*named(rank), template["part_of"].alias("part_of"))
 
         return F.array_min(F.transform(F.filter(candidates, similar_size), match))
 
@@ -82,6 +86,12 @@ def scan_licenses(
         )
         return F.sort_array(F.filter(best, lambda match: -match["minus_dice"] >= min_dice))
 
+    def most_complete(found: Column) -> Column:
+        return let(
+            F.array_distinct(found["license"]),
+            lambda names: F.filter(found, lambda match: ~F.arrays_overlap(match["part_of"], names)),
+        )
+
     def summary(found: Column) -> Column:
         fields = {
             "license": F.get(found, 0)["license"],
@@ -91,7 +101,7 @@ def scan_licenses(
         return F.struct(*named(fields))
 
     known = F.array_distinct(F.filter(_bigrams(whole_text()), lambda pair: pair.isin(vocabulary)))
-    return with_fields(docs, let(let(let(known, within_reach), matches), summary))
+    return with_fields(docs, reduce(let, [within_reach, matches, most_complete, summary], known))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
@@ -103,7 +113,12 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
         F.size(_sentences(whole_text())).alias("sentences"),
         F.array_distinct(_bigrams(whole_text())).alias("bigrams"),
     )
-    return [row.asDict() for row in prepared.collect() if row.bigrams]
+    usable = [(row, set(row.bigrams)) for row in prepared.collect() if row.bigrams]
+
+    def part_of(name: str, own: set[str]) -> list[str]:
+        return sorted({other.license for other, bigrams in usable if own < bigrams} - {name})
+
+    return [row.asDict() | {"part_of": part_of(row.license, own)} for row, own in usable]
 
 
 def _bigrams(text: Column) -> Column:

@@ -32,6 +32,12 @@ def test_variants_and_mere_mentions(spark):
     assert scan(spark, expected, "licenses") == [(names,) for names in expected.values()]
 
 
+def test_a_reworded_third_clause_still_makes_it_the_three_clause_licence(spark):
+    wording = max((text for name, text in TEMPLATES if name == "BSD-3-Clause"), key=len)
+    texts = [wording.replace("copyright holder", "University")]
+    assert scan(spark, texts, "licenses") == [(["BSD-3-Clause"],)]
+
+
 def test_pruning_loses_no_match(spark):
     rng = random.Random(0)
     wordings = [rng.choices("abcdefgh", k=rng.randint(2, 40)) for _ in range(25)]
