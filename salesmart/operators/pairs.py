@@ -51,15 +51,17 @@ def _count_pairs(entries: DataFrame, min_baskets: int, block_size: int) -> DataF
     """Exact counts of the frequent pairs and of a few more."""
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large_sizes = materialize(sizes.where(F.col("size") > block_size))
+    ordinary = entries.join(large_sizes, "basket", "left_anti").groupBy("basket")
+    ordinary = ordinary.agg(F.collect_list("item").alias("items"))
+    sightings = _pairs(ordinary.withColumn("others", F.col("items")))
+    if large_sizes.isEmpty():
+        return materialize(_count(sightings).where(F.col("basket_count") >= min_baskets))
+
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     is_withheld = (F.row_number().over(largest_first) < min_baskets).alias("withheld")
     large = materialize(entries.join(large_sizes, "basket").select("basket", "item", is_withheld))
     withheld, offered = large.where("withheld"), large.where("NOT withheld")
-
-    ordinary = entries.join(large_sizes, "basket", "left_anti").groupBy("basket")
-    ordinary = ordinary.agg(F.collect_list("item").alias("items"))
-    blocks = [ordinary.withColumn("others", F.col("items")), _block_pairs(offered, block_size)]
-    seen = _count(union_all(map(_pairs, blocks)))
+    seen = _count(sightings.union(_pairs(_block_pairs(offered, block_size))))
     candidates = materialize(_within_reach(seen, withheld, min_baskets))
 
     def missed(withholder: str, partner: str, partner_entries: DataFrame) -> DataFrame:

@@ -61,6 +61,16 @@ def test_check_fails_on_dirty_data_until_it_is_loaded_with_validation(spark, run
     run("check", tmp_path / "warehouse", status=0)
 
 
+def test_a_cycle_is_kept_current_by_deliveries_and_compacted(run, tmp_path):
+    assert {row[3:] for row in run("cycle", tmp_path, "--sales", 100)} == {(0, 0)}
+    write_file(tmp_path / "monday" / "sales_facts.parquet", SALES, [sale(101)])
+    layouts = tmp_path / "snowflake", tmp_path / "star"
+    comparison = run("deliver", tmp_path / "monday", *layouts, tmp_path / "reports")
+    assert {row[3:5] for row in comparison} == {(0, 0)}
+    assert [row[1] for row in run("compact", tmp_path / "star")] == [True]
+    assert ("sales_facts", 101, 0, 0, False) in run("refresh-star", *layouts)
+
+
 def test_a_ready_made_query_runs_by_name(run, sample_dir):
     assert len(run("query", "monthly_trend_star", sample_dir)) == 12
 
