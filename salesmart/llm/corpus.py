@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENT_KEY = ["doc_id", "digest"]
-DOCUMENT_KEY_SCHEMA = "doc_id long, digest int"
+DOCUMENT_KEY_SCHEMA = "doc_id long, digest long"
 
 _LAST_ID = 2**63 - 1
 
@@ -41,7 +41,7 @@ def valid_text_bytes() -> Column:
 def document_key() -> list[Column]:
     """The ``DOCUMENT_KEY`` of a corpus row: never null, and usable even if ids are not unique."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return [doc_id.alias("doc_id"), F.hash(whole_text()).alias("digest")]
+    return [doc_id.alias("doc_id"), F.xxhash64(whole_text()).alias("digest")]
 
 
 def given_id(key_id: Column) -> Column:
