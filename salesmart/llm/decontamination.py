@@ -29,8 +29,8 @@ _NUMBER, _NAME, _UNIT, _PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 
 # A window with fewer words outside slots, as in any table of figures, only matches verbatim.
 _MIN_FIXED_WORDS = 3
-# The corpus is searched for at most so many window hashes at a time, which bounds the broadcast.
-_HASHES_PER_PASS = 8_000_000
+# The corpus is searched for about so many window hashes at a time, which bounds the broadcasts.
+_HASHES_PER_PASS = 4_000_000
 
 
 def find_contamination(
@@ -73,8 +73,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_match: int) -
     item_key = [F.col("item_id"), F.xxhash64("text").alias("spelling")]
     with Steps() as steps:
         item_windows = steps.store(_template_windows(items, item_key, window))
-        doc_windows = _template_windows(docs, document_key(), window).select(
-            *DOCUMENT_KEY, "hash", F.col("start").alias("doc_start"), F.col("values").alias("found")
+        doc_windows = _template_windows(docs, document_key(), window).selectExpr(
+            *DOCUMENT_KEY, "shape", "hash", "start AS doc_start", "values AS found"
         )
         hits = _with_known_hash(doc_windows, item_windows, steps)
         return materialize(_judge(_alignments(hits, item_windows), min_match))
@@ -96,7 +96,11 @@ def _placeholder(token: Column, lowered: Column) -> Column:
 
 
 def _template_windows(rows: DataFrame, key: list[Column], window: int) -> DataFrame:
-    """A row per window: its ``start``, ``template``, that one's ``hash`` and its ``values``."""
+    """A row per window: its ``start``, ``template`` and ``values``, and two hashes.
+
+    ``shape`` stands for the template. ``hash`` takes in the values too where they must be equal, so
+    that all tables of figures or lists of names do not meet at one join key.
+    """
     tokens = F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)
     texts = (
         rows.select(*key, tokens.alias("tokens"))
@@ -107,17 +111,24 @@ def _template_windows(rows: DataFrame, key: list[Column], window: int) -> DataFr
     windows = texts.withColumn("start", F.explode(window_starts(F.col("values"), window)))
     cut = {name: F.slice(name, "start", window) for name in ("values", "template")}
     windows = windows.withColumns({"n_tokens": F.size("values"), **cut})
-    return windows.withColumn("hash", F.xxhash64("template"))
+    fixed_words = window - F.regexp_count(F.concat_ws("", "template"), F.lit("<"))
+    required_values = F.when(fixed_words < _MIN_FIXED_WORDS, F.col("values"))
+    return windows.withColumns(
+        {"shape": F.xxhash64("template"), "hash": F.xxhash64("template", required_values)}
+    )
 
 
 def _with_known_hash(doc_windows: DataFrame, item_windows: DataFrame, steps: Steps) -> DataFrame:
     """Filter the corpus's windows during its scan, so that only the hits are ever shuffled."""
-    hashes = item_windows.select("hash").distinct()
-    passes = hashes.count() // _HASHES_PER_PASS + 1
-    shares = (hashes.where(F.pmod("hash", passes) == share) for share in range(passes))
-    return union_all(
-        steps.store(doc_windows.join(F.broadcast(share), "hash", "left_semi")) for share in shares
-    )
+
+    def among(wanted: DataFrame) -> DataFrame:
+        # The shape is cheaper to compute, and rules out nearly all windows.
+        alike = doc_windows.join(F.broadcast(wanted), "shape", "left_semi").drop("shape")
+        return steps.store(alike.join(F.broadcast(wanted), "hash", "left_semi"))
+
+    known = item_windows.select("shape", "hash").distinct()
+    passes = known.count() // _HASHES_PER_PASS + 1
+    return union_all(among(known.where(F.pmod("hash", passes) == i)) for i in range(passes))
 
 
 def _alignments(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -132,13 +143,10 @@ def _alignments(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
         }
         return F.struct(*named(fields))
 
-    fixed_words = F.size(F.filter("template", lambda kind: ~kind.startswith("<")))
-    matches = hits.join(item_windows.withColumn("fixed_words", fixed_words), "hash").where(
-        (F.col("fixed_words") >= _MIN_FIXED_WORDS) | (F.col("values") == F.col("found"))
-    )
     shift = (F.col("doc_start") - F.col("start")).alias("shift")
     return (
-        matches.withColumn("token", F.explode(F.transform("template", aligned)))
+        hits.join(item_windows, "hash")
+        .withColumn("token", F.explode(F.transform("template", aligned)))
         .groupBy(*DOCUMENT_KEY, "item_id", "spelling", "n_tokens", shift)
         .agg(F.collect_set("token").alias("tokens"))
     )

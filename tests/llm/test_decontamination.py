@@ -74,6 +74,23 @@ def test_dropping_agrees_when_the_benchmark_takes_several_passes(
     assert sorted(rows_of(kept.select("doc_id")), key=repr) == sorted(clean, key=repr)
 
 
+def test_tables_of_other_figures_never_reach_the_join(spark, monkeypatch):
+    def figures(first, count):
+        return " ".join(map(str, range(first, first + count)))
+
+    def counting(hits, item_windows):
+        joined.append(hits.count())
+        return align(hits, item_windows)
+
+    joined, align = [], decontamination._alignments
+    monkeypatch.setattr(decontamination, "_alignments", counting)
+    items = frame(spark, "item_id long, text string", [(i, figures(i * 99, 20)) for i in range(30)])
+    docs = documents(spark, [(1, figures(10**6, 100_000)), (2, figures(99, 20))])
+    leaks = find_contamination(docs, items).where("contaminated")
+    assert rows_of(leaks.select("doc_id", "item_ids")) == [(2, [1])]
+    assert joined == [13]
+
+
 def test_an_item_without_an_id_counts_and_an_empty_benchmark_marks_nothing(spark, benchmark):
     docs = documents(spark, [(1, ITEM)])
     nameless = frame(spark, "item_id long, text string", [(None, ITEM)])
