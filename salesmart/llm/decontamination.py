@@ -4,7 +4,8 @@ Texts become *templates*: case and punctuation go, and each number, name, unit a
 typed placeholder, or *slot*. Template windows of documents and of benchmark items are joined by
 hash, and the windows that meet at one shift form an alignment. It is a leak if it is long enough
 and its slots are consistent: what was one value in the item is still one value, and different names
-are still different. Only built-in functions are used.
+are still different. A value may take several words on either side, as where "Tom" became "Mary Ann"
+or "25" became "twenty-five". Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from salesmart.llm import slot_words
 from salesmart.llm.corpus import (
     DOCUMENT_KEY,
     document_key,
+    let,
     whole_text,
     window_starts,
     with_findings,
@@ -73,9 +75,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_match: int) -
     item_key = [F.col("item_id"), F.xxhash64("text").alias("spelling")]
     with Steps() as steps:
         item_windows = steps.store(_template_windows(items, item_key, window))
-        doc_windows = _template_windows(docs, document_key(), window).selectExpr(
-            *DOCUMENT_KEY, "shape", "hash", "start AS doc_start", "values AS found"
-        )
+        own_names = ["reading AS doc_reading", "start AS doc_start", "values AS found"]
+        doc_windows = _template_windows(docs, document_key(), window)
+        doc_windows = doc_windows.selectExpr(*DOCUMENT_KEY, "shape", "hash", *own_names)
         hits = _with_known_hash(doc_windows, item_windows, steps)
         return materialize(_judge(_alignments(hits, item_windows), min_match))
 
@@ -95,8 +97,35 @@ def _placeholder(token: Column, lowered: Column) -> Column:
     )
 
 
+def _readings(template: Column, values: Column) -> Column:
+    """A text word by word and, where that differs, with each run of like slots as one token."""
+
+    def opens_token(i: Column) -> Column:
+        kind = F.get(template, i)
+        return (i == F.size(template)) | ~(
+            kind.eqNullSafe(F.get(template, i - 1)) & kind.startswith("<")
+        )
+
+    def value(first: Column, beyond: Column) -> Column:
+        words = F.concat_ws(" ", F.slice(values, first + 1, beyond - first))
+        return F.when(beyond - first > 1, words).otherwise(values[first])
+
+    def readings(bounds: Column) -> Column:
+        n_tokens = F.size(bounds) - 1
+        firsts, beyonds = (F.slice(bounds, start, n_tokens) for start in (1, 2))
+        by_word = F.struct(template.alias("template"), values.alias("values"))
+        by_run = F.struct(
+            F.transform(firsts, lambda first: template[first]).alias("template"),
+            F.zip_with(firsts, beyonds, value).alias("values"),
+        )
+        has_runs = n_tokens < F.size(template)
+        return F.when(has_runs, F.array(by_word, by_run)).otherwise(F.array(by_word))
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(template)), opens_token), readings)
+
+
 def _template_windows(rows: DataFrame, key: list[Column], window: int) -> DataFrame:
-    """A row per window: its ``start``, ``template`` and ``values``, and two hashes.
+    """Per ``reading`` and window: its ``start``, ``template`` and ``values``, and two hashes.
 
     ``shape`` stands for the template. ``hash`` takes in the values too where they must be equal, so
     that all tables of figures or lists of names do not meet at one join key.
@@ -108,7 +137,10 @@ def _template_windows(rows: DataFrame, key: list[Column], window: int) -> DataFr
         .withColumn("template", F.zip_with("tokens", "values", _placeholder))
         .drop("tokens")
     )
-    windows = texts.withColumn("start", F.explode(window_starts(F.col("values"), window)))
+    readings = F.posexplode(_readings(F.col("template"), F.col("values"))).alias("reading", "read")
+    texts = texts.select("*", readings).drop("template", "values").select("*", "read.*")
+    starts = F.explode(window_starts(F.col("values"), window))
+    windows = texts.drop("read").withColumn("start", starts)
     cut = {name: F.slice(name, "start", window) for name in ("values", "template")}
     windows = windows.withColumns({"n_tokens": F.size("values"), **cut})
     fixed_words = window - F.regexp_count(F.concat_ws("", "template"), F.lit("<"))
@@ -147,7 +179,7 @@ def _alignments(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
     return (
         hits.join(item_windows, "hash")
         .withColumn("token", F.explode(F.transform("template", aligned)))
-        .groupBy(*DOCUMENT_KEY, "item_id", "spelling", "n_tokens", shift)
+        .groupBy(*DOCUMENT_KEY, "doc_reading", "item_id", "spelling", "reading", "n_tokens", shift)
         .agg(F.collect_set("token").alias("tokens"))
     )
 
@@ -157,7 +189,7 @@ def _judge(alignments: DataFrame, min_match: int) -> DataFrame:
 
     def determines(side: str, *kinds: str) -> Column:
         slots = F.filter("tokens", lambda token: token["kind"].isin(*kinds))
-        pairs = F.transform(slots, lambda slot: F.concat_ws(" ", slot["expected"], slot["found"]))
+        pairs = F.transform(slots, lambda slot: F.concat_ws("=", slot["expected"], slot["found"]))
         return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(slots[side]))
 
     consistent = determines("expected", _NUMBER, _NAME, _UNIT) & determines("found", _NAME)

@@ -13,6 +13,8 @@ WALK = (
 )
 ITEM = WALK.format("Alice", 12, "miles", "Bob", 7, "miles", "Alice", "Bob")
 SHORT_ITEM = "Which gas do green plants give off in daylight?"
+SHOP = "{0} sells {1} lamps to {2} and keeps {3} for the shop. How many lamps did {0} have?"
+LONG_VALUES = SHOP.format("Ana Maria Costa", "two hundred", "Dr. Okafor", "forty-one")
 FIGURES = "1 1 2 3 5 8 13 21 34 55 89 144 233 377"
 
 # Each passage, the items that it leaks and whether their values were changed.
@@ -22,6 +24,15 @@ CASES = {
     "lower case": (ITEM.lower(), [1], False),
     "first thirteen words": (" ".join(ITEM.split()[:13]), [1], False),
     "new values": (WALK.format("Zoë", "1,200.5", "km", "Li", "six", "km", "Zoë", "Li"), [1], True),
+    "longer values": (
+        WALK.format("Mary Ann", "sixty-two", "km", "Mary Jo", "3 1/2", "km", "Mary Ann", "Mary Jo"),
+        [1],
+        True,
+    ),
+    "long values verbatim": (LONG_VALUES, [7], False),
+    "shorter values": (SHOP.format("Tom", 9, "Li", 4), [7], True),
+    "other long values": (SHOP.format("Li Wei", 9, "Jan Van Dijk", "one thousand"), [7], True),
+    "long names mixed up": (SHOP.format("Li Wei", 9, "Li Wei", 4), [], False),
     "whole short item": (SHORT_ITEM, [2], False),
     "two items": (f"{SHORT_ITEM} {ITEM}", [1, 2], False),
     "same figures": (FIGURES, [3], False),
@@ -37,7 +48,7 @@ CASES = {
 @pytest.fixture(scope="module")
 def benchmark(spark):
     items = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, FIGURES), (4, None), (5, ""), (6, "one")]
-    return frame(spark, "item_id long, text string", items)
+    return frame(spark, "item_id long, text string", [*items, (7, LONG_VALUES)])
 
 
 @pytest.fixture(scope="module")
