@@ -27,6 +27,7 @@ from salesmart.operators.frames import named, union_all
 from salesmart.sources.scratch import Steps, materialize
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9](?:[0-9]|[.,](?=[0-9]))*+"
+_LONG_NAME = rf"\p{{Lu}}[\p{{Ll}}\p{{M}}]++(?:(?<={'|'.join(slot_words.TITLES)})\.)?[\s-]\p{{Lu}}"
 _NUMBER, _NAME, _UNIT, _PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 
 # A window with fewer words outside slots, as in any table of figures, only matches verbatim.
@@ -74,9 +75,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_match: int) -
     items = benchmark.select("item_id", spelling).distinct()
     item_key = [F.col("item_id"), F.xxhash64("text").alias("spelling")]
     with Steps() as steps:
-        item_windows = steps.store(_template_windows(items, item_key, window))
+        item_windows = steps.store(_template_windows(items, item_key, window, F.lit(True)))
         own_names = ["reading AS doc_reading", "start AS doc_start", "values AS found"]
-        doc_windows = _template_windows(docs, document_key(), window)
+        doc_windows = _template_windows(docs, document_key(), window, _has_long_value())
         doc_windows = doc_windows.selectExpr(*DOCUMENT_KEY, "shape", "hash", *own_names)
         hits = _with_known_hash(doc_windows, item_windows, steps)
         return materialize(_judge(_alignments(hits, item_windows), min_match))
@@ -97,14 +98,20 @@ def _placeholder(token: Column, lowered: Column) -> Column:
     )
 
 
-def _readings(template: Column, values: Column) -> Column:
-    """A text word by word and, where that differs, with each run of like slots as one token."""
+def _has_long_value() -> Column:
+    """Whether a text has a name or a number of several words."""
+    return whole_text().rlike(_LONG_NAME) | F.concat_ws("", "template").contains(2 * _NUMBER)
+
+
+def _readings(reread: Column) -> Column:
+    """A text word by word and, if ``reread``, also with each run of like slots as one token."""
+    template, values = F.col("template"), F.col("values")
+    by_word = F.struct(template, values)
 
     def opens_token(i: Column) -> Column:
         kind = F.get(template, i)
-        return (i == F.size(template)) | ~(
-            kind.eqNullSafe(F.get(template, i - 1)) & kind.startswith("<")
-        )
+        continues = kind.startswith("<") & kind.eqNullSafe(F.get(template, i - 1))
+        return (i == F.size(template)) | ~continues
 
     def value(first: Column, beyond: Column) -> Column:
         words = F.concat_ws(" ", F.slice(values, first + 1, beyond - first))
@@ -113,7 +120,6 @@ def _readings(template: Column, values: Column) -> Column:
     def readings(bounds: Column) -> Column:
         n_tokens = F.size(bounds) - 1
         firsts, beyonds = (F.slice(bounds, start, n_tokens) for start in (1, 2))
-        by_word = F.struct(template.alias("template"), values.alias("values"))
         by_run = F.struct(
             F.transform(firsts, lambda first: template[first]).alias("template"),
             F.zip_with(firsts, beyonds, value).alias("values"),
@@ -121,10 +127,11 @@ def _readings(template: Column, values: Column) -> Column:
         has_runs = n_tokens < F.size(template)
         return F.when(has_runs, F.array(by_word, by_run)).otherwise(F.array(by_word))
 
-    return let(F.filter(F.sequence(F.lit(0), F.size(template)), opens_token), readings)
+    both = let(F.filter(F.sequence(F.lit(0), F.size(template)), opens_token), readings)
+    return F.when(reread, both).otherwise(F.array(by_word))
 
 
-def _template_windows(rows: DataFrame, key: list[Column], window: int) -> DataFrame:
+def _template_windows(rows: DataFrame, key: list[Column], window: int, reread: Column) -> DataFrame:
     """Per ``reading`` and window: its ``start``, ``template`` and ``values``, and two hashes.
 
     ``shape`` stands for the template. ``hash`` takes in the values too where they must be equal, so
@@ -132,15 +139,15 @@ def _template_windows(rows: DataFrame, key: list[Column], window: int) -> DataFr
     """
     tokens = F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)
     texts = (
-        rows.select(*key, tokens.alias("tokens"))
+        rows.select(*key, "text", tokens.alias("tokens"))
         .withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("template", F.zip_with("tokens", "values", _placeholder))
-        .drop("tokens")
+        .select("*", F.posexplode(_readings(reread)).alias("reading", "read"))
+        .drop("text", "tokens", "template", "values")
+        .select("*", "read.*")
+        .drop("read")
     )
-    readings = F.posexplode(_readings(F.col("template"), F.col("values"))).alias("reading", "read")
-    texts = texts.select("*", readings).drop("template", "values").select("*", "read.*")
-    starts = F.explode(window_starts(F.col("values"), window))
-    windows = texts.drop("read").withColumn("start", starts)
+    windows = texts.withColumn("start", F.explode(window_starts(F.col("values"), window)))
     cut = {name: F.slice(name, "start", window) for name in ("values", "template")}
     windows = windows.withColumns({"n_tokens": F.size("values"), **cut})
     fixed_words = window - F.regexp_count(F.concat_ws("", "template"), F.lit("<"))

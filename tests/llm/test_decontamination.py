@@ -29,6 +29,9 @@ CASES = {
         [1],
         True,
     ),
+    "one long name": (WALK.format("Bo", 3, "km", "Li Na", 4, "km", "Bo", "Li Na"), [1], True),
+    "one title": (WALK.format("Ann", 3, "km", "Mr. Li", 4, "km", "Ann", "Mr. Li"), [1], True),
+    "one long number": (WALK.format("Bo", 3, "km", "Li", "forty one", "km", "Bo", "Li"), [1], True),
     "long values verbatim": (LONG_VALUES, [7], False),
     "shorter values": (SHOP.format("Tom", 9, "Li", 4), [7], True),
     "other long values": (SHOP.format("Li Wei", 9, "Jan Van Dijk", "one thousand"), [7], True),
@@ -70,6 +73,12 @@ def test_passage(marked, doc_id, name):
     assert row.contaminated == bool(row.item_ids)
 
 
+@pytest.mark.parametrize("name", ["one long name", "one title", "one long number"])
+def test_a_match_runs_on_through_a_value_of_several_words(marked, name):
+    (row,) = (row for row in marked if row.doc_id == 100 + list(CASES).index(name))
+    assert row.n_matched_tokens == len(ITEM.split())
+
+
 def test_odd_rows_are_all_returned_as_clean(marked):
     odd = [row for row in marked if row.doc_id not in range(100, 200)]
     assert [(r.contaminated, r.n_matched_tokens) for r in odd] == [(False, 0)] * len(odd_texts())
