@@ -75,10 +75,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_match: int) -
     items = benchmark.select("item_id", spelling).distinct()
     item_key = [F.col("item_id"), F.xxhash64("text").alias("spelling")]
     with Steps() as steps:
-        item_windows = steps.store(_template_windows(items, item_key, window, F.lit(True)))
+        item_windows = _template_windows(items, item_key, window, reread=F.lit(True))
+        item_windows = steps.store(item_windows.withColumn("hash", _join_hash("values")))
         own_names = ["reading AS doc_reading", "start AS doc_start", "values AS found"]
         doc_windows = _template_windows(docs, document_key(), window, _has_long_value())
-        doc_windows = doc_windows.selectExpr(*DOCUMENT_KEY, "shape", "hash", *own_names)
+        doc_windows = doc_windows.selectExpr(*DOCUMENT_KEY, "shape", "template", *own_names)
         hits = _with_known_hash(doc_windows, item_windows, steps)
         return materialize(_judge(_alignments(hits, item_windows), min_match))
 
@@ -132,11 +133,7 @@ def _readings(reread: Column) -> Column:
 
 
 def _template_windows(rows: DataFrame, key: list[Column], window: int, reread: Column) -> DataFrame:
-    """Per ``reading`` and window: its ``start``, ``template`` and ``values``, and two hashes.
-
-    ``shape`` stands for the template. ``hash`` takes in the values too where they must be equal, so
-    that all tables of figures or lists of names do not meet at one join key.
-    """
+    """Per ``reading`` and window: ``start``, ``values``, ``template`` and its hash, ``shape``."""
     tokens = F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)
     texts = (
         rows.select(*key, "text", tokens.alias("tokens"))
@@ -150,11 +147,16 @@ def _template_windows(rows: DataFrame, key: list[Column], window: int, reread: C
     windows = texts.withColumn("start", F.explode(window_starts(F.col("values"), window)))
     cut = {name: F.slice(name, "start", window) for name in ("values", "template")}
     windows = windows.withColumns({"n_tokens": F.size("values"), **cut})
-    fixed_words = window - F.regexp_count(F.concat_ws("", "template"), F.lit("<"))
-    required_values = F.when(fixed_words < _MIN_FIXED_WORDS, F.col("values"))
-    return windows.withColumns(
-        {"shape": F.xxhash64("template"), "hash": F.xxhash64("template", required_values)}
-    )
+    return windows.withColumn("shape", F.xxhash64("template"))
+
+
+def _join_hash(values: str) -> Column:
+    """A window's shape, with its values where those must be equal too.
+
+    Without them, all tables of figures and all lists of names would meet at one join key.
+    """
+    fixed_words = F.size("template") - F.regexp_count(F.concat_ws("", "template"), F.lit("<"))
+    return F.xxhash64("shape", F.when(fixed_words < _MIN_FIXED_WORDS, F.col(values)))
 
 
 def _with_known_hash(doc_windows: DataFrame, item_windows: DataFrame, steps: Steps) -> DataFrame:
@@ -162,7 +164,8 @@ def _with_known_hash(doc_windows: DataFrame, item_windows: DataFrame, steps: Ste
 
     def among(wanted: DataFrame) -> DataFrame:
         # The shape is cheaper to compute, and rules out nearly all windows.
-        alike = doc_windows.join(F.broadcast(wanted), "shape", "left_semi").drop("shape")
+        alike = doc_windows.join(F.broadcast(wanted), "shape", "left_semi")
+        alike = alike.withColumn("hash", _join_hash("found")).drop("shape", "template")
         return steps.store(alike.join(F.broadcast(wanted), "hash", "left_semi"))
 
     known = item_windows.select("shape", "hash").distinct()
