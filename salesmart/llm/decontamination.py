@@ -27,7 +27,6 @@ from salesmart.operators.frames import named, union_all
 from salesmart.sources.scratch import Steps, materialize
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9](?:[0-9]|[.,](?=[0-9]))*+"
-_LONG_NAME = rf"\p{{Lu}}[\p{{Ll}}\p{{M}}]++(?:(?<={'|'.join(slot_words.TITLES)})\.)?[\s-]\p{{Lu}}"
 _NUMBER, _NAME, _UNIT, _PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 
 # A window with fewer words outside slots, as in any table of figures, only matches verbatim.
@@ -100,8 +99,9 @@ def _placeholder(token: Column, lowered: Column) -> Column:
 
 
 def _has_long_value() -> Column:
-    """Whether a text has a name or a number of several words."""
-    return whole_text().rlike(_LONG_NAME) | F.concat_ws("", "template").contains(2 * _NUMBER)
+    """Whether a template has two like slots in a row. If not, its two readings are equal."""
+    pairs = "|".join(2 * kind for kind in (_NUMBER, _NAME, _UNIT, _PRONOUN))
+    return let(F.concat_ws("", "template"), lambda text: text.contains("><") & text.rlike(pairs))
 
 
 def _readings(reread: Column) -> Column:

@@ -21,9 +21,6 @@ _OTHER_UNITS = """
 """.split()
 UNITS = [*_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES), *_OTHER_UNITS]
 
-# Abbreviations whose full stop does not end the name that they stand before.
-TITLES = "Mr Mrs Ms Dr Prof St".split()
-
 # These change along with a name.
 PRONOUNS = "he she him her his hers himself herself".split()
 

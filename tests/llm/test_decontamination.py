@@ -1,6 +1,7 @@
 """Benchmark leaks. The questions are made up for these tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.llm import decontamination
 from salesmart.llm.decontamination import drop_contaminated, find_contamination
@@ -16,6 +17,7 @@ SHORT_ITEM = "Which gas do green plants give off in daylight?"
 SHOP = "{0} sells {1} lamps to {2} and keeps {3} for the shop. How many lamps did {0} have?"
 LONG_VALUES = SHOP.format("Ana Maria Costa", "two hundred", "Dr. Okafor", "forty-one")
 FIGURES = "1 1 2 3 5 8 13 21 34 55 89 144 233 377"
+TRAIN = "A train travels at {0} for {1} hours. How far does it go in that time?"
 
 # Each passage, the items that it leaks and whether their values were changed.
 CASES = {
@@ -117,3 +119,24 @@ def test_an_item_without_an_id_counts_and_an_empty_benchmark_marks_nothing(spark
     for items, expected in ((nameless, True), (benchmark.limit(0), False)):
         result = find_contamination(docs, items).select("contaminated", "item_ids")
         assert rows_of(result) == [(expected, [])]
+
+
+def matches(spark, items, texts):
+    """For each text, the numbers of the items found, the tokens matched and if values changed."""
+    items = frame(spark, "item_id long, text string", list(enumerate(items)))
+    found = find_contamination(documents(spark, enumerate(texts)), items).orderBy("doc_id")
+    return rows_of(found.select("item_ids", "n_matched_tokens", "reparameterized"))
+
+
+def test_runs_of_every_kind_of_slot_match_as_if_all_texts_were_reread(spark, monkeypatch):
+    gift = "The old baker hands a loaf to {0} then cuts it into thin slices for lunch."
+    items = [TRAIN.format("60 mph", 3), gift.format("Bob"), gift.format("him")]
+    texts = [
+        TRAIN.format("90 km/hr", 2),
+        *map(gift.format, ["Mary\r\nAnn", "Mary\n    Ann", "Li. Li", "her; she"]),
+        prose(1, 200),
+    ]
+    found = matches(spark, items, texts)
+    assert found == [([0], 17, True), *[([1], 16, True)] * 3, ([2], 16, True), ([], 0, False)]
+    monkeypatch.setattr(decontamination, "_has_long_value", lambda: F.lit(True))
+    assert matches(spark, items, texts) == found
