@@ -2,7 +2,8 @@
 
 Texts become *templates*: case and punctuation go, and each number, name, unit and pronoun becomes a
 typed placeholder, or *slot*. Template windows of documents and of benchmark items are joined by
-hash, and the windows that meet at one shift form an alignment. It is a leak if it is long enough
+hash, and the windows that meet at one shift form an alignment. Where stretches of the item are
+mostly slots, its whole template is then compared at that shift. It is a leak if it is long enough
 and its slots are consistent: what was one value in the item is still one value, and different names
 are still different. A value may take several words on either side, as where "Tom" became "Mary Ann"
 or "25" became "twenty-five". Only built-in functions are used.
@@ -28,8 +29,9 @@ from salesmart.sources.scratch import Steps, materialize
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9](?:[0-9]|[.,](?=[0-9]))*+"
 _NUMBER, _NAME, _UNIT, _PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
+_ITEM_READING = ["spelling", "reading"]
 
-# A window with fewer words outside slots, as in any table of figures, only matches verbatim.
+# A window with fewer words outside slots, as in any table of figures, is only joined verbatim.
 _MIN_FIXED_WORDS = 3
 # The corpus is searched for about so many window hashes at a time, which bounds the broadcasts.
 _HASHES_PER_PASS = 4_000_000
@@ -74,13 +76,26 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_match: int) -
     items = benchmark.select("item_id", spelling).distinct()
     item_key = [F.col("item_id"), F.xxhash64("text").alias("spelling")]
     with Steps() as steps:
-        item_windows = _template_windows(items, item_key, window, reread=F.lit(True))
+        items = steps.store(_templates(items, item_key, reread=F.lit(True)))
+        item_windows = _windows(items, F.concat(_spans(window), _long_spans(window)))
         item_windows = steps.store(item_windows.withColumn("hash", _join_hash("values")))
+        widths = {row.width for row in item_windows.select("width").distinct().collect()}
+        spans = _spans(window)
+        if any(width > window for width in widths):
+            spans = F.concat(spans, _long_spans(window))
         own_names = ["reading AS doc_reading", "start AS doc_start", "values AS found"]
-        doc_windows = _template_windows(docs, document_key(), window, _has_long_value())
+        doc_windows = _windows(_templates(docs, document_key(), _has_long_value()), spans)
         doc_windows = doc_windows.selectExpr(*DOCUMENT_KEY, "shape", "template", *own_names)
         hits = _with_known_hash(doc_windows, item_windows, steps)
-        return materialize(_judge(_alignments(hits, item_windows), min_match))
+        alignments = _alignments(hits, item_windows)
+        # For any other item, the join has already found every window with an equal template.
+        dense = item_windows.where((F.col("width") == window) & _is_mostly_slots())
+        if not dense.isEmpty():
+            items = items.join(dense, _ITEM_READING, "left_semi")
+            alignments = steps.store(alignments)
+            passages = _passages(docs, alignments.join(dense, _ITEM_READING, "left_semi"), steps)
+            alignments = _extended(alignments, passages, items, window, min_match)
+        return materialize(_judge(alignments, min_match))
 
 
 def _placeholder(token: Column, lowered: Column) -> Column:
@@ -132,31 +147,65 @@ def _readings(reread: Column) -> Column:
     return F.when(reread, both).otherwise(F.array(by_word))
 
 
-def _template_windows(rows: DataFrame, key: list[Column], window: int, reread: Column) -> DataFrame:
-    """Per ``reading`` and window: ``start``, ``values``, ``template`` and its hash, ``shape``."""
+def _templates(rows: DataFrame, key: list[Column], reread: Column) -> DataFrame:
+    """Per ``reading`` of each text: its ``template`` and ``values``."""
     tokens = F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)
-    texts = (
-        rows.select(*key, "text", tokens.alias("tokens"))
+    return (
+        rows.select(*key, tokens.alias("tokens"))
         .withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("template", F.zip_with("tokens", "values", _placeholder))
         .select("*", F.posexplode(_readings(reread)).alias("reading", "read"))
-        .drop("text", "tokens", "template", "values")
+        .drop("tokens", "template", "values")
         .select("*", "read.*")
         .drop("read")
     )
-    windows = texts.withColumn("start", F.explode(window_starts(F.col("values"), window)))
-    cut = {name: F.slice(name, "start", window) for name in ("values", "template")}
+
+
+def _spans(width: int) -> Column:
+    """Where windows lie: a list of each ``width`` with its ``starts``."""
+    starts = window_starts(F.col("values"), width)
+    return F.array(F.struct(F.lit(width).alias("width"), starts.alias("starts")))
+
+
+def _long_spans(window: int) -> Column:
+    """Like ``_spans``, for the stretches that need more than a window for enough fixed words."""
+    template = F.col("template")
+
+    def spans(fixed: Column) -> Column:
+        def span(first: Column, last: Column) -> Column:
+            return F.struct((last - first + 1).alias("width"), F.array(first).alias("starts"))
+
+        lasts = F.slice(fixed, _MIN_FIXED_WORDS, F.size(fixed))
+        return F.filter(F.zip_with(fixed, lasts, span), lambda found: found["width"] > window)
+
+    fixed = F.filter(window_starts(template, 1), lambda i: ~template[i - 1].startswith("<"))
+    # The slots of such a stretch lie in the few gaps between its words, so some must be in a row.
+    run = -(-(window + 1 - _MIN_FIXED_WORDS) // (_MIN_FIXED_WORDS - 1))
+    has_run = F.concat_ws("", template).rlike("<[a-z]++>" * run)
+    return F.when(has_run, let(fixed, spans)).otherwise(F.array())
+
+
+def _windows(texts: DataFrame, spans: Column) -> DataFrame:
+    """Per window: ``start``, ``width``, ``values``, ``template`` and its hash, ``shape``."""
+    # As a column of their own, the spans are unpacked without copying the text for each of them.
+    windows = texts.withColumn("spans", spans).select("*", F.inline_outer("spans"))
+    windows = windows.withColumn("start", F.explode("starts")).drop("spans", "starts")
+    cut = {name: F.slice(name, "start", "width") for name in ("values", "template")}
     windows = windows.withColumns({"n_tokens": F.size("values"), **cut})
     return windows.withColumn("shape", F.xxhash64("template"))
 
 
+def _is_mostly_slots() -> Column:
+    fixed_words = F.size("template") - F.regexp_count(F.concat_ws("", "template"), F.lit("<"))
+    return fixed_words < _MIN_FIXED_WORDS
+
+
 def _join_hash(values: str) -> Column:
     """A window's shape, with its values where those must be equal too.
 
     Without them, all tables of figures and all lists of names would meet at one join key.
     """
-    fixed_words = F.size("template") - F.regexp_count(F.concat_ws("", "template"), F.lit("<"))
-    return F.xxhash64("shape", F.when(fixed_words < _MIN_FIXED_WORDS, F.col(values)))
+    return F.xxhash64("shape", F.when(_is_mostly_slots(), F.col(values)))
 
 
 def _with_known_hash(doc_windows: DataFrame, item_windows: DataFrame, steps: Steps) -> DataFrame:
@@ -194,19 +243,69 @@ def _alignments(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
     )
 
 
-def _judge(alignments: DataFrame, min_match: int) -> DataFrame:
-    """One row for each document with an alignment that is long enough and consistent."""
+def _extended(
+    alignments: DataFrame, passages: DataFrame, items: DataFrame, window: int, min_match: int
+) -> DataFrame:
+    """Extend the alignments with ``items`` over all windows whose templates are equal.
 
-    def determines(side: str, *kinds: str) -> Column:
-        slots = F.filter("tokens", lambda token: token["kind"].isin(*kinds))
-        pairs = F.transform(slots, lambda slot: F.concat_ws("=", slot["expected"], slot["found"]))
-        return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(slots[side]))
+    An alignment stays as it is unless that makes a leak, so no leak is lost to a further slot.
+    """
+    template, values = F.col("template"), F.col("values")
 
-    consistent = determines("expected", _NUMBER, _NAME, _UNIT) & determines("found", _NAME)
+    def is_equal(start: Column) -> Column:
+        return F.slice(template, start, window) == F.slice("doc_template", start, window)
+
+    def aligned(position: Column) -> Column:
+        fields = {
+            "position": position,
+            "kind": template[position - 1],
+            "expected": values[position - 1],
+            "found": F.col("doc_values")[position - 1],
+        }
+        return F.struct(*named(fields))
+
+    def if_leak(tokens: Column) -> Column:
+        return F.when(_is_leak(tokens, min_match), tokens).otherwise(F.col("tokens"))
+
+    starts = F.filter(window_starts(template, window), is_equal)
+    covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + window - 1)))
+    items = items.select(*_ITEM_READING, "template", "values").distinct()
+    extended = (
+        alignments.join(passages, [*DOCUMENT_KEY, "doc_reading", "shift", "n_tokens"])
+        .join(items, _ITEM_READING)
+        .withColumn("tokens", let(F.transform(F.array_distinct(covered), aligned), if_leak))
+    )
+    others = alignments.join(items, _ITEM_READING, "left_anti")
+    return extended.select(*alignments.columns).unionByName(others)
+
+
+def _passages(docs: DataFrame, alignments: DataFrame, steps: Steps) -> DataFrame:
+    """``doc_template`` and ``doc_values`` opposite each aligned item, from its first token on."""
+
+    def opposite(name: str) -> Column:
+        shift = F.col("shift")
+        overhang = F.greatest(-shift, F.lit(0))
+        inside = F.slice(name, shift + overhang + 1, F.col("n_tokens") - overhang)
+        return F.concat(F.array_repeat(F.lit(""), overhang), inside).alias(f"doc_{name}")
+
+    place = ["doc_reading", "shift", "n_tokens"]
+    places = alignments.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct(*place)).alias("places"))
+    texts = docs.select(*document_key(), "text").join(steps.store(places), DOCUMENT_KEY)
+    key = [F.col(name) for name in places.columns]
+    return (
+        _templates(texts, key, _has_long_value())
+        .select("*", F.inline("places"))
+        .where(F.col("reading") == F.col("doc_reading"))
+        .select(*DOCUMENT_KEY, *place, opposite("template"), opposite("values"))
+        .distinct()
+    )
+
+
+def _judge(alignments: DataFrame, min_match: int) -> DataFrame:
+    """One row for each document with an alignment that is a leak."""
     matched = F.size("tokens")
     unchanged = F.size(F.filter("tokens", lambda token: token["expected"] == token["found"]))
-    needed = F.least("n_tokens", F.lit(min_match))
-    leaks = alignments.where((matched >= needed) & (consistent | _has_verbatim_run(needed)))
+    leaks = alignments.where(_is_leak(F.col("tokens"), min_match))
     return leaks.groupBy(*DOCUMENT_KEY).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max(matched).cast("long").alias("n_matched_tokens"),
@@ -214,9 +313,22 @@ def _judge(alignments: DataFrame, min_match: int) -> DataFrame:
     )
 
 
-def _has_verbatim_run(length: Column) -> Column:
+def _is_leak(tokens: Column, min_match: int) -> Column:
+    """Whether the aligned tokens are enough, and consistent."""
+
+    def determines(side: str, *kinds: str) -> Column:
+        slots = F.filter(tokens, lambda token: token["kind"].isin(*kinds))
+        pairs = F.transform(slots, lambda slot: F.concat_ws("=", slot["expected"], slot["found"]))
+        return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(slots[side]))
+
+    consistent = determines("expected", _NUMBER, _NAME, _UNIT) & determines("found", _NAME)
+    needed = F.least("n_tokens", F.lit(min_match))
+    return (F.size(tokens) >= needed) & (consistent | _has_verbatim_run(tokens, needed))
+
+
+def _has_verbatim_run(tokens: Column, length: Column) -> Column:
     """Whether so many consecutive tokens are unchanged: a leak whatever the other slots hold."""
-    unchanged = F.filter("tokens", lambda token: token["expected"] == token["found"])
+    unchanged = F.filter(tokens, lambda token: token["expected"] == token["found"])
 
     def has_run(positions: Column) -> Column:
         spans = F.transform(positions, lambda first, i: F.get(positions, i + length - 1) - first)

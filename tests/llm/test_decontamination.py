@@ -18,6 +18,7 @@ SHOP = "{0} sells {1} lamps to {2} and keeps {3} for the shop. How many lamps di
 LONG_VALUES = SHOP.format("Ana Maria Costa", "two hundred", "Dr. Okafor", "forty-one")
 FIGURES = "1 1 2 3 5 8 13 21 34 55 89 144 233 377"
 TRAIN = "A train travels at {0} for {1} hours. How far does it go in that time?"
+CHANGE = "{0} has {1} {2} {3} cents. {4} spends {5} {6} {7} cents. How much is left?"
 
 # Each passage, the items that it leaks and whether their values were changed.
 CASES = {
@@ -140,3 +141,30 @@ def test_runs_of_every_kind_of_slot_match_as_if_all_texts_were_reread(spark, mon
     assert found == [([0], 17, True), *[([1], 16, True)] * 3, ([2], 16, True), ([], 0, False)]
     monkeypatch.setattr(decontamination, "_has_long_value", lambda: F.lit(True))
     assert matches(spark, items, texts) == found
+
+
+def test_stretches_that_are_mostly_slots_count_towards_a_match(spark):
+    ledger = "{0} has {1} euros {2} cents. He spends {3} euros {4} cents. He finds {5} euros."
+    totals = "Add up all of the numbers in row {0} below and then write down the total: {1}"
+    items = [
+        CHANGE.format("Tom", 5, "dollars", 20, "He", 2, "dollars", 15),
+        ledger.format("Tom", 1, 2, 3, 4, 5),
+        totals.format(10, "1 2 3 4 5 6 7 1"),
+    ]
+    copy = CHANGE.format("Mia", 8, "euros", 40, "She", 3, "euros", 10)
+    clean = ([], 0, False)
+    expected = {
+        copy: ([0], 16, True),
+        f"{prose(1, 50)} {copy} {prose(2, 50)}": ([0], 16, True),
+        copy.replace("Mia", "Mary Ann").replace("40", "forty-one"): ([0], 16, True),
+        copy.removeprefix("Mia has "): ([0], 14, True),
+        copy.removesuffix(" left?"): ([0], 15, True),
+        copy.replace("3 euros", "3 pesos"): clean,
+        copy.replace("40 cents", "in cash"): clean,
+        # No window of this item has three words outside slots.
+        ledger.format("Li", 9, 8, 7, 6, 5): ([1], 16, True),
+        totals.format(11, "9 8 7 6 5 4 3 9"): ([2], 24, True),
+        # A last figure that does not fit leaves the match before it standing.
+        totals.format(11, "9 8 7 6 5 4 3 2"): ([2], 21, True),
+    }
+    assert matches(spark, items, expected) == list(expected.values())
