@@ -27,7 +27,18 @@ from salesmart.llm.corpus import (
 from salesmart.operators.frames import named, union_all
 from salesmart.sources.scratch import Steps, materialize
 
-_TOKEN = r"[\p{L}\p{M}]+|[0-9](?:[0-9]|[.,](?=[0-9]))*+"
+# Scripts without spaces between words, as ranges, which are cheaper to test than script names.
+_UNSPACED = (
+    r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}"  # Thai, Lao, Tibetan, Myanmar and Khmer
+    r"\x{1950}-\x{1AAF}\x{1B00}-\x{1B7F}"  # Tai and Balinese
+    r"\x{A980}-\x{A9FF}\x{AA60}-\x{AADF}"  # Javanese, and more of Myanmar and Tai
+    r"\x{2E80}-\x{312F}\x{3190}-\x{A4CF}"  # Han, kana and Yi
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"  # Rarer forms of Han and kana
+)
+# ASCII letters come first only to spare them the other tests.
+_WORD = rf"(?:[a-zA-Z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++"
+# A word, a number, or else a single character with its marks.
+_TOKEN = _WORD + r"|[0-9](?:[0-9]|[.,](?=[0-9]))*+|\p{L}\p{M}*+"
 _NUMBER, _NAME, _UNIT, _PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 _ITEM_READING = ["spelling", "reading"]
 
@@ -46,9 +57,10 @@ def find_contamination(
     shorter one. Adds ``contaminated``, the sorted ``item_ids``, ``n_matched_tokens`` of the longest
     match, and ``reparameterized``, true if every match has a changed slot.
 
-    Null texts and those shorter than a window match nothing, on either side. An item without an id
-    contaminates but is not listed, and a repeated one is listed once. See ``corpus`` for the other
-    odd rows.
+    An item shorter than a window matches only whole and with its own values, so an item of one word
+    marks every document with that word. In scripts without spaces each character is a token. Texts
+    without a token match nothing, on either side. An item without an id contaminates but is not
+    listed, and a repeated one is listed once. See ``corpus`` for the other odd rows.
     """
 
     def result(found: Column) -> Column:
@@ -77,14 +89,17 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_match: int) -
     item_key = [F.col("item_id"), F.xxhash64("text").alias("spelling")]
     with Steps() as steps:
         items = steps.store(_templates(items, item_key, reread=F.lit(True)))
-        item_windows = _windows(items, F.concat(_spans(window), _long_spans(window)))
+        # An item that is shorter than a window, word by word, is one window of its own width.
+        is_short = (F.col("reading") == 0) & F.size("values").between(1, window)
+        spans = _spans(F.when(is_short, F.size("values")).otherwise(window))
+        item_windows = _windows(items, F.concat(spans, _long_spans(window)), window)
         item_windows = steps.store(item_windows.withColumn("hash", _join_hash("values")))
         widths = {row.width for row in item_windows.select("width").distinct().collect()}
-        spans = _spans(window)
+        spans = F.concat(_spans(window), *(_spans(width) for width in widths if width < window))
         if any(width > window for width in widths):
             spans = F.concat(spans, _long_spans(window))
         own_names = ["reading AS doc_reading", "start AS doc_start", "values AS found"]
-        doc_windows = _windows(_templates(docs, document_key(), _has_long_value()), spans)
+        doc_windows = _windows(_templates(docs, document_key(), _has_long_value()), spans, window)
         doc_windows = doc_windows.selectExpr(*DOCUMENT_KEY, "shape", "template", *own_names)
         hits = _with_known_hash(doc_windows, item_windows, steps)
         alignments = _alignments(hits, item_windows)
@@ -161,7 +176,7 @@ def _templates(rows: DataFrame, key: list[Column], reread: Column) -> DataFrame:
     )
 
 
-def _spans(width: int) -> Column:
+def _spans(width: Column | int) -> Column:
     """Where windows lie: a list of each ``width`` with its ``starts``."""
     starts = window_starts(F.col("values"), width)
     return F.array(F.struct(F.lit(width).alias("width"), starts.alias("starts")))
@@ -185,12 +200,17 @@ def _long_spans(window: int) -> Column:
     return F.when(has_run, let(fixed, spans)).otherwise(F.array())
 
 
-def _windows(texts: DataFrame, spans: Column) -> DataFrame:
-    """Per window: ``start``, ``width``, ``values``, ``template`` and its hash, ``shape``."""
+def _windows(texts: DataFrame, spans: Column, window: int) -> DataFrame:
+    """Per window: ``start``, ``width``, ``values``, ``template`` and its hash, ``shape``.
+
+    One that is narrower than ``window`` has no slots: its values are its template.
+    """
     # As a column of their own, the spans are unpacked without copying the text for each of them.
     windows = texts.withColumn("spans", spans).select("*", F.inline_outer("spans"))
     windows = windows.withColumn("start", F.explode("starts")).drop("spans", "starts")
-    cut = {name: F.slice(name, "start", "width") for name in ("values", "template")}
+    template = F.when(F.col("width") < window, F.col("values")).otherwise(F.col("template"))
+    whole = {"values": F.col("values"), "template": template}
+    cut = {name: F.slice(tokens, "start", "width") for name, tokens in whole.items()}
     windows = windows.withColumns({"n_tokens": F.size("values"), **cut})
     return windows.withColumn("shape", F.xxhash64("template"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import decontamination
 from salesmart.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.corpora import documents, odd_texts, prose
+from tests.llm.corpora import documents, odd_texts, prose, unordered
 from tests.support import frame, rows_of
 
 WALK = (
@@ -34,10 +34,20 @@ CASES = {
     ),
     "one long name": (WALK.format("Bo", 3, "km", "Li Na", 4, "km", "Bo", "Li Na"), [1], True),
     "one title": (WALK.format("Ann", 3, "km", "Mr. Li", 4, "km", "Ann", "Mr. Li"), [1], True),
-    "one long number": (WALK.format("Bo", 3, "km", "Li", "forty one", "km", "Bo", "Li"), [1], True),
-    "long values verbatim": (LONG_VALUES, [7], False),
+    "one long number": (WALK.format("Bo", 3, "km", "Li", "forty two", "km", "Bo", "Li"), [1], True),
+    "one long number that holds the one-word item": (
+        WALK.format("Bo", 3, "km", "Li", "forty one", "km", "Bo", "Li"),
+        [1, 6],
+        False,
+    ),
+    "long values verbatim": (LONG_VALUES, [6, 7], False),
     "shorter values": (SHOP.format("Tom", 9, "Li", 4), [7], True),
-    "other long values": (SHOP.format("Li Wei", 9, "Jan Van Dijk", "one thousand"), [7], True),
+    "other long values": (SHOP.format("Li Wei", 9, "Jan Van Dijk", "ten thousand"), [7], True),
+    "other long values that hold the one-word item": (
+        SHOP.format("Li Wei", 9, "Jan Van Dijk", "one thousand"),
+        [6, 7],
+        False,
+    ),
     "long names mixed up": (SHOP.format("Li Wei", 9, "Li Wei", 4), [], False),
     "whole short item": (SHORT_ITEM, [2], False),
     "two items": (f"{SHORT_ITEM} {ITEM}", [1, 2], False),
@@ -82,9 +92,11 @@ def test_a_match_runs_on_through_a_value_of_several_words(marked, name):
     assert row.n_matched_tokens == len(ITEM.split())
 
 
-def test_odd_rows_are_all_returned_as_clean(marked):
+def test_odd_rows_are_all_returned_and_clean_unless_they_equal_an_item(marked):
     odd = [row for row in marked if row.doc_id not in range(100, 200)]
-    assert [(r.contaminated, r.n_matched_tokens) for r in odd] == [(False, 0)] * len(odd_texts())
+    expected = [(i, True, 1) if text == "one" else (i, False, 0) for i, text in odd_texts()]
+    found = [(row.doc_id, row.contaminated, row.n_matched_tokens) for row in odd]
+    assert unordered(found) == unordered(expected)
 
 
 def test_dropping_agrees_when_the_benchmark_takes_several_passes(
@@ -168,3 +180,32 @@ def test_stretches_that_are_mostly_slots_count_towards_a_match(spark):
         totals.format(11, "9 8 7 6 5 4 3 2"): ([2], 21, True),
     }
     assert matches(spark, items, expected) == list(expected.values())
+
+
+def test_an_item_shorter_than_a_window_matches_whole_and_by_its_values(spark):
+    items = ["Who wrote the novel Middlemarch?", "What is 17 times 23?", "?!"]
+    clean = ([], 0, False)
+    expected = {
+        f"{prose(1, 50)} {items[0]} {prose(2, 50)}": ([0], 5, False),
+        items[0].title(): ([0], 5, False),
+        "WHAT IS 17 TIMES 23": ([1], 5, False),
+        "Who wrote the novel Emma?": clean,
+        "Who wrote the novel?": clean,
+        "What is 17 times 24?!": clean,
+    }
+    assert matches(spark, items, expected) == list(expected.values())
+
+
+def test_each_character_is_a_token_in_scripts_without_spaces(spark):
+    chinese = "小明有{0}个苹果，他给了妹妹{1}个，请问他还剩下几个苹果？"
+    japanese = "日本でいちばん高い山の名前は何ですか"
+    thai = "เมืองหลวงของประเทศไทยคืออะไร"
+    expected = {
+        f"今天的题目是{chinese.format(5, 2)}答案如下": ([0], 24, False),
+        chinese.format(12, 7): ([0], 24, True),
+        f"Quizつぎの問題{japanese}答えは下にあります": ([1], 18, False),
+        f"คำถาม{thai}ตอบ": ([2], 26, False),
+        "小明今天没有去学校，他在家里看了一整天的书。": ([], 0, False),
+    }
+    items = [chinese.format(5, 2), japanese, thai]
+    assert matches(spark, items, expected) == list(expected.values())
