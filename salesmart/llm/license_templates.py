@@ -1,5 +1,7 @@
 """Wordings by which common licences are stated, each with its SPDX identifier where it has one."""
 
+from importlib.resources import files
+
 # What a one-sentence notice calls each licence.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -98,6 +100,21 @@ or promote products derived from this software without specific prior written pe
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+# The long licences in full, from one file each.
+FULL_TEXTS = {
+    path.name.removesuffix(".txt"): path.read_text(encoding="utf-8")
+    for path in sorted((files(__package__) / "license_texts").iterdir(), key=str)
+}
+
+# The clause that chiefly sets the Affero licence apart from the GPL, whose terms it repeats.
+_AFFERO_CLAUSE = """
+Notwithstanding any other provision of this License, if you modify the Program, your modified
+version must prominently offer all users interacting with it remotely through a computer network (if
+your version supports such interaction) an opportunity to receive the Corresponding Source of your
+version by providing access to the Corresponding Source from a network server at no charge, through
+some standard or customary means of facilitating copying of software.
+"""
+
 TEMPLATES = (
     *(
         (license_id, f"{lead_in} {name}.")
@@ -106,6 +123,8 @@ TEMPLATES = (
         for lead_in in _LEAD_INS
     ),
     *_HEADINGS.items(),
+    *FULL_TEXTS.items(),
+    ("AGPL-3.0", FULL_TEXTS["GPL-3.0"] + _AFFERO_CLAUSE),
     ("MIT", _MIT_GRANT),
     ("ISC", _ISC_GRANT),
     ("BSD-2-Clause", _BSD_GRANT),

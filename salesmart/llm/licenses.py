@@ -11,7 +11,7 @@ Only built-in functions are used, in a single scan without a shuffle.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -37,6 +37,8 @@ _TEMPLATE_LIST = (
     "array<struct<license: string, sentences: int, bigrams: array<string>, part_of: array<string>>>"
 )
 _ROUNDING = 1e-9
+# A full text has the bigrams of many a notice by chance, so a part must be this share of the whole.
+_MIN_PART = 0.1
 
 
 def scan_licenses(
@@ -58,12 +60,12 @@ def scan_licenses(
     vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"]})
     min_share = min_dice / (2 - min_dice) - _ROUNDING
 
-    def within_reach(known: Column) -> Column:
+    def within_reach(known: Column, among: Column = catalogue) -> Column:
         def has_enough_of(template: Column) -> Column:
             needed = min_share * F.size(template["bigrams"])
             return (F.size(known) >= needed) & (_overlap(template["bigrams"], known) >= needed)
 
-        return F.filter(catalogue, has_enough_of)
+        return F.filter(among, has_enough_of)
 
     def best_of(candidates: Column, bigrams: Column) -> Column:
         def similar_size(template: Column) -> Column:
@@ -79,11 +81,15 @@ def scan_licenses(
         return F.array_min(F.transform(F.filter(candidates, similar_size), match))
 
     def matches(candidates: Column) -> Column:
-        passages = _passages(whole_text(), F.array_distinct(candidates["sentences"]))
-        best = F.transform(
-            F.when(F.size(candidates) > 0, passages).otherwise(F.array()),
-            lambda text: let(F.array_distinct(_bigrams(text)), lambda b: best_of(candidates, b)),
-        )
+        def compare(text: Column) -> Column:
+            return let(F.array_distinct(_bigrams(text)), lambda b: best_of(candidates, b))
+
+        def may_match(text: Column) -> Column:
+            return F.size(let(_bigrams(text), lambda b: within_reach(b, candidates))) > 0
+
+        run_lengths = F.array_distinct(candidates["sentences"])
+        best = _per_passage(whole_text(), run_lengths, compare, may_match)
+        best = F.when(F.size(candidates) > 0, best).otherwise(F.array())
         return F.sort_array(F.filter(best, lambda match: -match["minus_dice"] >= min_dice))
 
     def most_complete(found: Column) -> Column:
@@ -108,15 +114,19 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
     """Normalize the templates with the very expressions that the documents go through."""
     schema = pa.schema({"license": pa.string(), "text": pa.string()})
     rows = pa.Table.from_pylist([dict(zip(schema.names, pair)) for pair in templates], schema)
+    # A run of sentences leaves out section numbers, so each wording is also taken without them.
+    forms = whole_text(), F.concat_ws(". ", _sentences(whole_text()))
+    bigram_sets = F.array_distinct(F.array(*(F.array_distinct(_bigrams(form)) for form in forms)))
     prepared = spark.createDataFrame(rows).select(
         "license",
         F.size(_sentences(whole_text())).alias("sentences"),
-        F.array_distinct(_bigrams(whole_text())).alias("bigrams"),
+        F.explode(bigram_sets).alias("bigrams"),
     )
     usable = [(row, set(row.bigrams)) for row in prepared.collect() if row.bigrams]
 
     def part_of(name: str, own: set[str]) -> list[str]:
-        return sorted({other.license for other, bigrams in usable if own < bigrams} - {name})
+        others = (row for row, more in usable if own < more and len(own) >= _MIN_PART * len(more))
+        return sorted({row.license for row in others} - {name})
 
     return [row.asDict() | {"part_of": part_of(row.license, own)} for row, own in usable]
 
@@ -144,13 +154,36 @@ def _sentences(text: Column) -> Column:
     return F.filter(stretches, lambda stretch: stretch.rlike(r"\p{L}"))
 
 
-def _passages(text: Column, run_lengths: Column) -> Column:
-    def runs(sentences: Column) -> Column:
+def _per_passage(
+    text: Column,
+    run_lengths: Column,
+    compare: Callable[[Column], Column],
+    may_match: Callable[[Column], Column],
+) -> Column:
+    """``compare`` of each passage, but for the runs within a stretch that fails ``may_match``.
+
+    A run can be as long as a whole licence, so each is only put together when it is compared.
+    """
+
+    def of_sentences(sentences: Column) -> Column:
+        def run(start: Column, length: Column) -> Column:
+            return F.concat_ws(". ", F.slice(sentences, start, length))
+
         def of_length(length: Column) -> Column:
-            starts = window_starts(sentences, length)
-            return F.transform(starts, lambda i: F.concat_ws(". ", F.slice(sentences, i, length)))
+            last = F.size(sentences) - length + 1
+
+            def of_stretch(first: Column) -> Column:
+                starts = F.sequence(first, F.least(first + length - 1, last))
+                return F.transform(starts, lambda start: compare(run(start, length)))
+
+            firsts = F.sequence(F.lit(1), last, length)
+            firsts = F.filter(firsts, lambda first: may_match(run(first, 2 * length - 1)))
+            return F.flatten(F.transform(firsts, of_stretch))
 
-        return F.flatten(F.transform(run_lengths, of_length))
+        parts = (F.split(text, gap) for gap in (_PARAGRAPH_BREAK, "\n", f"{_SENTENCE_END}|\n"))
+        single = F.when(F.array_contains(run_lengths, 1), sentences).otherwise(F.array())
+        passages = F.array_distinct(F.concat(F.array(text), *parts, single))
+        lengths = F.filter(run_lengths, lambda length: length.between(2, F.size(sentences)))
+        return F.concat(F.transform(passages, compare), F.flatten(F.transform(lengths, of_length)))
 
-    parts = (F.split(text, gap) for gap in (_PARAGRAPH_BREAK, "\n", f"{_SENTENCE_END}|\n"))
-    return F.array_distinct(F.concat(F.array(text), *parts, let(_sentences(text), runs)))
+    return let(_sentences(text), of_sentences)

@@ -2,7 +2,7 @@
 
 import random
 
-from salesmart.llm.license_templates import TEMPLATES
+from salesmart.llm.license_templates import FULL_TEXTS, TEMPLATES
 from salesmart.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, odd_texts, prose
 from tests.support import rows_of
@@ -38,6 +38,21 @@ def test_a_reworded_third_clause_still_makes_it_the_three_clause_licence(spark):
     assert scan(spark, texts, "licenses") == [(["BSD-3-Clause"],)]
 
 
+def test_a_long_licence_is_found_by_its_body(spark):
+    collapsed = [" ".join(text.split()) for text in FULL_TEXTS.values()]
+    headless = f"{prose(1, 3000)}\n\n{FULL_TEXTS['LGPL-3.0'][300:]}\n{prose(2, 3000)}"
+    found = scan(spark, [*collapsed, headless], "licenses", "dice")
+    # An exhibit of MPL 1.1 has the sentence "All Rights Reserved."
+    stated = {name: [name] for name in FULL_TEXTS} | {"MPL-1.1": ["MPL-1.1", "All-Rights-Reserved"]}
+    assert [names for names, _ in found] == [*stated.values(), ["LGPL-3.0"]]
+    assert all(dice > 0.95 for _, dice in found)
+
+
+def test_a_notice_does_not_give_way_to_a_full_text_that_has_its_words(spark):
+    texts = ["Mozilla Public License Version 1.1\nAll rights reserved."]
+    assert scan(spark, texts, "licenses") == [(["MPL-1.1", "All-Rights-Reserved"],)]
+
+
 def test_pruning_loses_no_match(spark):
     rng = random.Random(0)
     wordings = [rng.choices("abcdefgh", k=rng.randint(2, 40)) for _ in range(25)]
