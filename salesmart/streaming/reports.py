@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.comparison.timings import complete_runs, mean_times, star_wins
@@ -25,6 +25,7 @@ from salesmart.model import (
 from salesmart.operators.frames import first_rows
 from salesmart.plans.measures import Count, Sum
 from salesmart.plans.summarize import summarize
+from salesmart.sources import files
 from salesmart.sources.layered import LayeredTable
 from salesmart.sources.scratch import temporary_table
 from salesmart.sources.versioned import VersionedTable
@@ -55,6 +56,7 @@ _DAILY_SALES = Table(
         "unique_customers": COUNT,
     },
 )
+_DAILY_SHARDS = Table("daily_shards", {**_DAILY_SALES.types, "shard": INT})
 _WEEKLY_TIMINGS = Table(
     "weekly_timings",
     {
@@ -140,48 +142,58 @@ class TopProductsStream(_ReportStream):
 class DailySalesStream(_ReportStream):
     """Sales, revenue and exact buyers per day, each sale counted once and for its own day.
 
-    The state remembers each sale and each buyer of a day as an entry of its own, spread evenly
-    over the partitions. It grows with the sales, which is the price of never missing a late copy;
-    in exchange a batch costs only its own rows.
+    The state remembers every sale and buyer, which is the price of never missing a late copy. Those
+    of a day are dealt by their ids to ``shards`` sets, so the state store is visited once per set
+    and not per sale. A batch rewrites the sets that it touches: choose ``shards`` for some thousand
+    sales in each. The first start fixes it for good.
     """
 
     feed = SALES
     output_mode = "update"
 
-    def __init__(self, warehouse: Warehouse, target: str):
-        super().__init__(warehouse.spark, target, _DAILY_SALES, partition_by="year(sale_date)")
+    def __init__(self, warehouse: Warehouse, target: str, shards: int = 64):
+        by_year = "year(sale_date)"
+        super().__init__(warehouse.spark, target, _DAILY_SALES, partition_by=by_year)
         self._warehouse = warehouse
+        self._shards = shards
+        path = f"{target}/{_DAILY_SHARDS.name}"
+        self._shard_totals = VersionedTable(self.spark, path, _DAILY_SHARDS, by_year)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        """Emit the sales and buyers that no earlier batch has had.
-
-        ``dropDuplicates`` would send all copies of a row to one task; an aggregation reduces them
-        first. In a stream, ``current_timestamp`` is the logged time of the batch, so an entry is
-        new if it was first and last seen at the same time.
-        """
-        sale_and_buyer = "stack(2, true, sale_id, total_amount, false, customer_id, NULL)"
+        """Emit all ``sales`` and ``buyers`` so far of each shard that a batch has touched."""
+        sale = "if(sale_id IS NULL, NULL, struct(sale_id, total_amount))"
+        sale_and_buyer = f"stack(2, {sale}, NULL, NULL, customer_id) AS (sale, buyer)"
+        shard = F.pmod(F.hash(F.coalesce("sale.sale_id", "buyer")), self._fixed_shards())
         return (
             self._warehouse.attach(arriving, TIME, "date")
-            .selectExpr("date AS sale_date", f"{sale_and_buyer} AS (is_sale, id, total_amount)")
-            .where(F.isnotnull("id"))
-            .withColumn("seen_at", F.current_timestamp())
-            .groupBy("sale_date", "is_sale", "id")
-            .agg(
-                F.max("total_amount").alias("total_amount"),
-                (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
-            )
-            .where("is_new")
+            .selectExpr("date AS sale_date", sale_and_buyer)
+            .where("sale IS NOT NULL OR buyer IS NOT NULL")
+            .groupBy("sale_date", shard.alias("shard"))
+            .agg(F.collect_set("sale").alias("sales"), F.collect_set("buyer").alias("buyers"))
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        additions = batch.groupBy("sale_date").agg(
-            F.count_if("is_sale").alias("transaction_count"),
-            revenue().alias("total_sales"),
-            F.count_if(~F.col("is_sale")).alias("unique_customers"),
+        keys, amounts = ["sale_date", "shard"], _amount_per_sale(F.col("sales"))
+        totals = (
+            batch.select(*keys, F.size("buyers").alias("unique_customers"), amounts.alias("each"))
+            .select("*", F.posexplode_outer("each").alias("position", "total_amount"))
+            .groupBy(*keys, "unique_customers")
+            .agg(F.count("position").alias("transaction_count"), revenue().alias("total_sales"))
         )
-        # A batch that is offered again adds nothing, but must still be read to save the state.
-        with temporary_table(additions) as computed:
-            add_totals(self.stored, computed, ["sale_date"], f"batch-{batch_id}")
+        sums = (F.sum(name).alias(name) for name in _DAILY_SALES.columns[1:])
+        with temporary_table(totals) as changed:
+            _upsert(self._shard_totals, changed, keys)
+            days = changed.select("sale_date").distinct()
+            shards = self._shard_totals.read().join(days, "sale_date", "left_semi")
+            _upsert(self.stored, shards.groupBy("sale_date").agg(*sums), ["sale_date"])
+
+    def _fixed_shards(self) -> int:
+        """The number of the first start. With another, a late copy would miss its original."""
+        path = f"{self.target}/_shards"
+        if noted := files.read_note(self.spark, path):
+            return int(noted)
+        files.write_note(self.spark, path, str(self._shards))
+        return self._shards
 
 
 class WeeklyTimingsStream(_ReportStream):
@@ -201,5 +213,22 @@ class WeeklyTimingsStream(_ReportStream):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        keys = ["week_start", "query_name"]
-        self.stored.merge(batch, lambda old, new: old.join(new, keys, "left_anti").unionByName(new))
+        _upsert(self.stored, batch, ["week_start", "query_name"])
+
+
+def _upsert(stored: VersionedTable, rows: DataFrame, keys: list[str]) -> None:
+    stored.merge(rows, lambda old, new: old.join(new, keys, "left_anti").unionByName(new))
+
+
+def _amount_per_sale(sales: Column) -> Column:
+    """One amount for each id in a set of sales: the greatest, should its copies disagree."""
+
+    def last_of_each_id(ordered: Column) -> Column:
+        def is_last(sale: Column, i: Column) -> Column:
+            return ~sale["sale_id"].eqNullSafe(F.get(ordered, i + 1)["sale_id"])
+
+        return F.filter(ordered, is_last)["total_amount"]
+
+    agree = F.size(F.array_distinct(sales["sale_id"])) == F.size(sales)
+    settled = F.transform(F.array(F.sort_array(sales)), last_of_each_id)[0]
+    return F.when(agree, sales["total_amount"]).otherwise(settled)

@@ -192,3 +192,14 @@ def test_a_file_that_was_written_long_before_it_arrived_is_read(snowflake, tmp_p
             os.utime(tmp_path / "inbox" / "2.parquet", (1e9, 1e9))
         job.catch_up(f"{tmp_path}/inbox")
     assert job.read().count() == 2
+
+
+def test_daily_state_has_an_entry_per_shard_and_keeps_its_first_shards(snowflake, tmp_path):
+    sales = [sale(n, customer=n % 70) for n in range(600)]
+    for shards, rows in ((4, sales[:400]), (7, [*sales[200:], (*sales[0][:-1], None)])):
+        write_file(tmp_path / "inbox" / f"{shards}.parquet", SALES, rows)
+        job = reports.DailySalesStream(snowflake, f"{tmp_path}/target", shards)
+        query = job.start(f"{tmp_path}/inbox", state_partitions=2)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    assert rows_of(job.read()) == [(date(2022, 1, 1), 600, Decimal(6000), 70)]
