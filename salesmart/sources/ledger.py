@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.model import SALES, Table
 from salesmart.operators.frames import union_all
+from salesmart.operators.sizing import hot_keys
 from salesmart.sources import files
 from salesmart.sources.catalog import create_database, database_name
 from salesmart.sources.parquet import read_table_or_empty, table_path
 from salesmart.sources.scratch import temporary_table
 
-_TABLE_BYTES_PER_BUCKET = 2**32
+# One task sorts a bucket. It starts with so many ids and may grow by that factor.
+_IDS_PER_BUCKET = 2**19
+_BUCKET_GROWTH = 4
+_MIN_BUCKETS = 4
 _ID_BLOCKS = 4096
 _ID_RANGES = 32
 
@@ -27,8 +32,8 @@ class SaleLedger:
 
     A batch is shuffled to the buckets, so the stored ids never are, and only the pages near its own
     ids are read. The tables remain the truth. The ledger notes which of their files it covers, and
-    is rebuilt from them after a stop or another writer, and with more buckets when they have
-    doubled in size.
+    is rebuilt from them after a stop or another writer, and with more buckets when they and
+    a batch together have outgrown it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table] = (SALES,)):
@@ -37,30 +42,50 @@ class SaleLedger:
         self._path = f"{self._folder}/_ledger"
         database = create_database(spark, self._path, database_name("ledger", self._path))
         self._name = f"{database}.sale_ids"
-        self._open()
+        self._buckets = _MIN_BUCKETS
 
     @contextmanager
-    def admit(self, batch: DataFrame) -> Iterator[DataFrame]:
-        """The batch's unseen sales, once each. The block must append them all to the tables."""
-        with temporary_table(self.unseen(batch)) as new:
+    def admit(
+        self, batch: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda sales: sales
+    ) -> Iterator[DataFrame]:
+        """The batch's unseen sales, once each. The block must append them all to the tables.
+
+        ``prepare`` may add columns to them, which are then computed only once.
+        """
+        with temporary_table(prepare(self.unseen(batch))) as new:
             yield new
             self._write(new, "append")
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The sales of a batch, once each, that were not admitted before."""
-        stored = self._spark.table(self._name).where(_near_ids_of(batch))
-        ids = batch.select("sale_id").distinct().repartition(self._buckets, "sale_id")
-        seen = stored.join(ids, "sale_id", "left_semi")
-        return batch.dropDuplicates(["sale_id"]).join(seen, "sale_id", "left_anti")
-
-    def _open(self) -> None:
-        """Make the catalog list a ledger that covers the tables, in enough buckets for them."""
-        stored = self._table_files()
-        self._buckets = 4 << (sum(stored.values()) // (4 * _TABLE_BYTES_PER_BUCKET)).bit_length()
-        if files.read_note(self._spark, f"{self._path}/covers") != self._coverage(stored):
-            tables = (read_table_or_empty(self._spark, self._folder, t) for t in self._tables)
-            ids = union_all(rows.select("sale_id") for rows in tables).distinct()
-            self._write(ids, "overwrite")
+        offered, lowest, highest = _extent(batch)
+        known, _, highest_known = _extent(self._table_ids())
+        self._open(known + offered)
+        thinned = _without_floods(batch) if offered > _IDS_PER_BUCKET else batch
+        # One sort serves to drop the copies and to join, and leaves the sales in order of id.
+        copy = F.row_number().over(Window.partitionBy("sale_id").orderBy("sale_id"))
+        numbered = thinned.repartition(self._buckets, "sale_id").withColumn("_copy", copy)
+        once = numbered.where(F.col("_copy") == 1).drop("_copy")
+        if highest is None or highest_known is None:
+            return once
+        stored = self._spark.table(self._name).where(_near_ids_of(batch, lowest, highest))
+        ids = thinned.select("sale_id").repartition(self._buckets, "sale_id")
+        seen = stored.join(ids.hint("merge"), "sale_id", "left_semi").hint("merge")
+        # A batch that is only offered again shows by its ids, before whole rows are shuffled.
+        if highest <= highest_known and not ids.join(seen, "sale_id", "left_anti").count():
+            return batch.limit(0)
+        return once.join(seen, "sale_id", "left_anti")
+
+    def _open(self, n_ids: int) -> None:
+        """Make the catalog list a ledger that covers the tables and has room for ``n_ids``."""
+        note = files.read_note(self._spark, f"{self._path}/covers") or ""
+        noted = re.search(r"(\d+) buckets", note)
+        self._buckets = int(noted[1]) if noted else 0
+        allowed = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        wanted = min(max(_MIN_BUCKETS, n_ids // _IDS_PER_BUCKET + 1), allowed)
+        if wanted > _BUCKET_GROWTH * self._buckets or note != self._coverage(self._table_files()):
+            self._buckets, ids = wanted, self._table_ids()
+            self._write(_without_floods(ids) if n_ids > _IDS_PER_BUCKET else ids, "overwrite")
         # The entry is made anew, as another application may have rebuilt the files since.
         self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
         self._spark.sql(
@@ -80,16 +105,29 @@ class SaleLedger:
     def _coverage(self, stored: dict[str, int]) -> str:
         return f"{files.fingerprint(stored)} in {self._buckets} buckets"
 
+    def _table_ids(self) -> DataFrame:
+        tables = (read_table_or_empty(self._spark, self._folder, t) for t in self._tables)
+        return union_all(rows.select("sale_id") for rows in tables)
+
     def _table_files(self) -> dict[str, int]:
         paths = (table_path(self._folder, table) for table in self._tables)
         return reduce(or_, (files.data_files(self._spark, path) for path in paths))
 
 
-def _near_ids_of(batch: DataFrame) -> Column:
+def _extent(sales: DataFrame) -> Row:
+    return sales.agg(F.count("*"), F.min("sale_id"), F.max("sale_id")).first()
+
+
+def _without_floods(sales: DataFrame) -> DataFrame:
+    """Reduce a sale with very many copies in every task, before they could meet in one bucket."""
+    if not (flooding := hot_keys(sales, "sale_id")):
+        return sales
+    floods = F.col("sale_id").isin(flooding).eqNullSafe(True)
+    return sales.where(~floods).unionByName(sales.where(floods).dropDuplicates(["sale_id"]))
+
+
+def _near_ids_of(batch: DataFrame, lowest: int, highest: int) -> Column:
     """A few ranges that hold all ids of a batch and leave out the widest gaps between them."""
-    lowest, highest = batch.agg(F.min("sale_id"), F.max("sale_id")).first()
-    if lowest is None:
-        return F.lit(False)
     block = F.shiftright("sale_id", ((highest - lowest) // _ID_BLOCKS).bit_length())
     blocks = batch.groupBy(block).agg(F.min("sale_id"), F.max("sale_id")).collect()
     _, firsts, lasts = zip(*sorted(blocks))
