@@ -25,7 +25,6 @@ from salesmart.model import (
 )
 from salesmart.operators.frames import union_all
 from salesmart.plans.reports import REPORTS
-from salesmart.session import run_concurrently
 from salesmart.sources.catalog import open_for_update, open_warehouse
 from salesmart.sources.parquet import read_table_or_empty, store
 
@@ -70,7 +69,7 @@ def apply_delivery(
         people = [STAR.table(dimension.table) for dimension in (CUSTOMER, SALESPERSON)]
         refresh_star(spark, snowflake_dir, star_dir, people)
     with stage("add sales"):
-        run_concurrently(spark, lambda to: load_new_sales(delivery.sales, to), folders.values())
+        load_new_sales(delivery.sales, snowflake_dir, star_dir)
     with stage("compare layouts"):
         rows = union_all(_compare(spark, name, folders, report_dir) for name in REPORTS)
         return store(rows, report_dir, "comparison")

@@ -2,25 +2,44 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import net_amount, revenue
 from salesmart.model import AMOUNT, SALES
+from salesmart.session import run_concurrently
 from salesmart.sources.catalog import refresh_catalog
 from salesmart.sources.clustered import SalesByYear
 from salesmart.sources.ledger import SaleLedger
 from salesmart.sources.parquet import append_rows
 
 
-def load_new_sales(batch: DataFrame, folder: str) -> None:
-    """Append the sales that ``<folder>/sales_facts.parquet`` lacks, creating it if need be.
+def load_new_sales(batch: DataFrame, folder: str, *more_folders: str) -> None:
+    """Append the sales that each ``<folder>/sales_facts.parquet`` lacks, creating it if need be.
 
-    A batch can be offered again at any time, also after a load that stopped halfway.
+    A batch can be offered again at any time, also after a load that stopped halfway. For folders
+    that hold the same sales, as two layouts normally do, the new ones are worked out only once.
     """
-    with SaleLedger(batch.sparkSession, folder).admit(SALES.conform(batch)) as new:
-        append_rows(new, folder, SALES)
-    refresh_catalog(batch.sparkSession, folder, SALES)
+    alike = defaultdict(list)
+    for each in dict.fromkeys([folder, *more_folders]):
+        alike[more_folders and SaleLedger(batch.sparkSession, each).checksum()].append(each)
+    for folders in alike.values():
+        _load_alike(SALES.conform(batch), folders)
+
+
+def _load_alike(batch: DataFrame, folders: list[str]) -> None:
+    spark, first = batch.sparkSession, folders[0]
+
+    def append(folder: str) -> None:
+        with nullcontext() if folder == first else SaleLedger(spark, folder).record(new):
+            append_rows(new, folder, SALES)
+        refresh_catalog(spark, folder, SALES)
+
+    with SaleLedger(spark, first).admit(batch) as new:
+        run_concurrently(spark, append, folders)
 
 
 def restate_year(sales: SalesByYear, year: int) -> None:

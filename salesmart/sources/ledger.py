@@ -56,6 +56,18 @@ class SaleLedger:
             yield new
             self._write(new, "append")
 
+    @contextmanager
+    def record(self, new: DataFrame) -> Iterator[None]:
+        """Like ``admit``, for stored rows that are known to be unseen and without copies."""
+        self._open(self._table_ids().count() + new.count())
+        yield
+        self._write(new, "append")
+
+    def checksum(self) -> Row:
+        """The number of stored sales and the sum of their ids' 64-bit hashes."""
+        total = F.sum(F.xxhash64("sale_id").cast("decimal(28, 0)"))
+        return self._table_ids().agg(F.count("*"), total).first()
+
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The sales of a batch, once each, that were not admitted before."""
         offered, lowest, highest = _extent(batch)
