@@ -9,7 +9,7 @@ from salesmart.model import DIMENSIONS, FACTS, SNOWFLAKE, Layout
 from salesmart.operators.frames import named, row_counts
 from salesmart.operators.joins import broadcast_if_small, has_parent, match_parent
 from salesmart.quality.profile import table_statistics
-from salesmart.sources.catalog import open_warehouse, save_warehouse
+from salesmart.sources.catalog import arrange_derived, open_warehouse, save_warehouse
 from salesmart.sources.csv import read_csv_sources
 from salesmart.warehouse import Tables, Warehouse, build_layout, flatten
 
@@ -27,7 +27,7 @@ def load_star_from_snowflake(
 ) -> Warehouse:
     """Store a star for fast reports from a stored snowflake, which stays the store of record."""
     snowflake = open_warehouse(spark, snowflake_dir, SNOWFLAKE)
-    return save_warehouse(flatten(snowflake), target, database)
+    return save_warehouse(flatten(snowflake), target, database, arrange_derived)
 
 
 def load_report(warehouse: Warehouse, sources: Tables) -> DataFrame:

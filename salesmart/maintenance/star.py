@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.model import SNOWFLAKE, STAR, Table
 from salesmart.operators.frames import compare_rows
+from salesmart.operators.sizing import hot_keys, task_count
 from salesmart.session import run_concurrently
-from salesmart.sources.catalog import arrange, open_for_update, replace_table
+from salesmart.sources.catalog import arrange_derived, open_for_update, replace_table
 from salesmart.sources.parquet import read_table
 from salesmart.warehouse import flatten
 
 _REPORT = "table_name string, row_count long, added_rows long, removed_rows long, rewritten boolean"
+# Stored bytes of a table whose digests one task keeps in memory.
+_COMPARED_BYTES_PER_TASK = 8 * 2**20
 
 
 def refresh_star(
@@ -34,8 +37,8 @@ def refresh_star(
         new, old = table.conform(wanted[table.name]), stored[table.name]
         if (checksum := _checksum(old)) == _checksum(new):
             return table.name, checksum.rows, 0, 0, False
-        difference = compare_rows(new, old).first()
-        replace_table(arrange(table, new), star_dir, table)
+        difference = _difference(new, old, table.key)
+        replace_table(arrange_derived(table, new), star_dir, table)
         row_count = read_table(spark, star_dir, table).count()
         return table.name, row_count, difference.only_left, difference.only_right, True
 
@@ -44,6 +47,19 @@ def refresh_star(
 
 def _checksum(rows: DataFrame) -> Row:
     """The number of rows and the sum of their 64-bit hashes, which no order of rows affects."""
+    total = F.sum(_digest(rows).cast("decimal(28, 0)"))
+    return rows.agg(F.count("*").alias("rows"), total).first()
+
+
+def _difference(new: DataFrame, old: DataFrame, key: str) -> Row:
+    """``compare_rows``, for which a row travels as no more than its key and its 64-bit hash."""
+    sides = [rows.select(key, _digest(rows).alias("digest")) for rows in (new, old)]
+    # Reducing rows before the shuffle is worth its memory only where they have very many copies.
+    flooded = hot_keys(new.unionByName(old), key)
+    tasks = None if flooded else max(task_count(rows, _COMPARED_BYTES_PER_TASK) for rows in sides)
+    return compare_rows(*sides, tasks).first()
+
+
+def _digest(rows: DataFrame) -> Column:
     # The hash skips nulls, so their places are hashed too.
-    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return rows.agg(F.count("*").alias("rows"), F.sum(content.cast("decimal(28, 0)"))).first()
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))

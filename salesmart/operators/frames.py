@@ -49,17 +49,19 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def compare_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+def compare_rows(left: DataFrame, right: DataFrame, tasks: int | None = None) -> DataFrame:
     """Compare two results as multisets, in one shuffle. Null equals null.
 
     Returns one row: ``left_rows``, ``right_rows``, and ``only_left`` and ``only_right``, the rows
-    that remain on each side after equal rows are paired one to one.
+    that remain on each side after equal rows are paired one to one. With ``tasks``, the rows are
+    dealt to so many tasks before any are grouped.
     """
-    on_left = F.col("_side") == "left"
-    copies = (
-        union_all([labelled(left, _side="left"), labelled(right, _side="right")])
-        .groupBy(*left.columns)
-        .agg(F.count_if(on_left).alias("_left"), F.count_if(~on_left).alias("_right"))
+    on_left = F.col("_on_left")
+    both = union_all([labelled(left, _on_left=True), labelled(right, _on_left=False)])
+    if tasks:
+        both = both.repartition(tasks, *left.columns)
+    copies = both.groupBy(*left.columns).agg(
+        F.count_if(on_left).alias("_left"), F.count_if(~on_left).alias("_right")
     )
     paired = F.least("_left", "_right")
     totals = {

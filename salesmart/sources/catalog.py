@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.model import FACTS, LAYOUTS, Layout, Table
 from salesmart.operators.frames import empty_frame
-from salesmart.session import run_concurrently
+from salesmart.operators.sizing import task_count
+from salesmart.session import run_concurrently, shuffle_partitions
 from salesmart.sources import files, staging
-from salesmart.sources.parquet import read_table, table_path
+from salesmart.sources.parquet import COMPRESSION, read_table, table_path
 from salesmart.warehouse import LazyTables, Warehouse
 
 _STATE_FILE = "_STATE"
 _DATABASE_FILE = "_DATABASE"
+# Stored bytes of sales that one task can sort without spilling.
+_SORTED_BYTES_PER_TASK = 24 * 2**20
+
+Arrangement = Callable[[Table, DataFrame], DataFrame]
 
 
 class IncompleteWarehouseError(RuntimeError):
@@ -44,12 +49,34 @@ def arrange(table: Table, rows: DataFrame, n_files: int | None = None) -> DataFr
     """
     rows = table.conform(rows)
     if table is FACTS:
+        tasks = task_count(rows, _SORTED_BYTES_PER_TASK)
+        # Up to the session's number of partitions, adaptive execution finds the right one.
+        n_files = n_files or (tasks if tasks > shuffle_partitions(rows.sparkSession) else None)
         ranges = [*([n_files] if n_files else []), *table.sort_by, "_task"]
         rows = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*ranges)
-    return rows.drop("_task").sortWithinPartitions(*table.sort_by) if table.sort_by else rows
+    return sort_each_file(table, rows)
+
+
+def sort_each_file(table: Table, rows: DataFrame) -> DataFrame:
+    """Like ``arrange`` without its shuffle: a period is one run of pages in each file.
 
+    Every task sorts what it reads, which suits inputs with few rows per split, such as CSV.
+    """
+    rows = table.conform(rows)
+    return rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
 
-def save_warehouse(warehouse: Warehouse, location: str, database: str | None = None) -> Warehouse:
+
+def arrange_derived(table: Table, rows: DataFrame) -> DataFrame:
+    """Like ``arrange``, for rows from a stored layout, whose sales keep the order they have."""
+    return table.conform(rows) if table is FACTS else arrange(table, rows)
+
+
+def save_warehouse(
+    warehouse: Warehouse,
+    location: str,
+    database: str | None = None,
+    arrangement: Arrangement = arrange,
+) -> Warehouse:
     """Drop, recreate and fill all tables of a layout under ``location``; return the stored tables.
 
     The folder is marked as complete only after the last table, so a load that stops midway cannot
@@ -62,14 +89,15 @@ def save_warehouse(warehouse: Warehouse, location: str, database: str | None = N
     database = create_database(spark, location, database or database_name(layout.name, location))
 
     def open_input(table: Table) -> DataFrame:
-        return arrange(table, warehouse[table.name])
+        return arrangement(table, warehouse[table.name])
 
     # Opening every input first means that a missing table or column leaves the old load intact.
     arranged = dict(zip(layout, run_concurrently(spark, open_input, layout)))
 
     def write(table: Table) -> None:
         writer = arranged[table].write.format("parquet").mode("overwrite")
-        writer.option("path", table_path(location, table)).saveAsTable(f"{database}.{table.name}")
+        writer.options(path=table_path(location, table), compression=COMPRESSION)
+        writer.saveAsTable(f"{database}.{table.name}")
 
     files.write_note(spark, f"{location}/{_STATE_FILE}", f"{layout.name} loading")
     files.write_note(spark, f"{location}/{_DATABASE_FILE}", database)

@@ -12,6 +12,8 @@ from salesmart.session import run_concurrently
 from salesmart.sources import files
 from salesmart.warehouse import LazyTables, Tables, Warehouse, build_snowflake, flatten
 
+COMPRESSION = "zstd"
+
 
 def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.sources import files
+from salesmart.sources.parquet import COMPRESSION
 
 _STAGED = "_staged"
 _TARGET_NOTE = "_TARGET"
@@ -23,7 +24,7 @@ def replace_rows(rows: DataFrame, folder: str, name: str) -> None:
     stage = f"{folder}/{_STAGED}/{name.replace('/', '-')}"
     if _waiting_table(spark, stage):
         raise RuntimeError(f"an earlier replacement of {folder}/{name} has to be finished first")
-    rows.write.mode("overwrite").parquet(stage)
+    rows.write.mode("overwrite").parquet(stage, compression=COMPRESSION)
     files.write_note(spark, f"{stage}/{_TARGET_NOTE}", f"{name}\n")
     _swap(spark, folder, stage)
 
