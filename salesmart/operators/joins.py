@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import shuffle_partitions
+
+# So many stored bytes of a lookup table make a hash table of a few hundred MB at most.
+_HASHED_BYTES_PER_TASK = 32 * 2**20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the tables that ``rows`` is computed from, without running a job."""
@@ -13,12 +18,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the inputs of ``rows``, narrowed to its width, are within the broadcast threshold."""
-    width = rows._jdf.schema().defaultSize()
-    narrowed = sum(
-        int(table.computeStats().sizeInBytes()) * width / max(width, table.schema().defaultSize())
-        for table in _inputs(rows)
-    )
-    return narrowed <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    return _narrowed_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -32,6 +32,18 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
+def hashed_if_possible(lookup: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_small``, but a larger lookup is hashed one shuffle partition at a time.
+
+    The other side then streams past it unsorted, so a task's memory does not depend on how many
+    rows a key has. A hash table cannot spill, so partitions too large for one are still merged.
+    """
+    if fits_broadcast(lookup):
+        return F.broadcast(lookup)
+    room = _HASHED_BYTES_PER_TASK * shuffle_partitions(lookup.sparkSession)
+    return lookup.hint("shuffle_hash") if _narrowed_bytes(lookup) <= room else lookup
+
+
 def within_key_range(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     """Let the scan of ``rows`` skip row groups that cannot join ``partners`` on ``key``.
 
@@ -51,6 +63,14 @@ def has_parent(key: str) -> Column:
     return F.col(f"_matched_{key}").isNotNull()
 
 
+def _narrowed_bytes(rows: DataFrame) -> float:
+    width = rows._jdf.schema().defaultSize()
+    return sum(
+        int(table.computeStats().sizeInBytes()) * width / max(width, table.schema().defaultSize())
+        for table in _inputs(rows)
+    )
+
+
 def _inputs(rows: DataFrame) -> list:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return [leaves.apply(i) for i in range(leaves.size())]

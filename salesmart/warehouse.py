@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.model import DIMENSIONS, FACTS, SNOWFLAKE, STAR, Dimension, Layout, Table
 from salesmart.operators.frames import labelled, union_all
-from salesmart.operators.joins import broadcast_if_small
+from salesmart.operators.joins import hashed_if_possible
 
 Tables = Mapping[str, DataFrame]
 
@@ -80,7 +80,7 @@ class Warehouse:
         self, rows: DataFrame, dimension: Dimension, *columns: str, how: str = "inner"
     ) -> DataFrame:
         """Join attributes of a dimension to ``rows``, which hold its key."""
-        members = broadcast_if_small(self.members(dimension, *columns))
+        members = hashed_if_possible(self.members(dimension, *columns))
         return rows.join(members, dimension.key, how)
 
     def sql(self, query: str) -> DataFrame:

@@ -30,3 +30,10 @@ def test_a_derived_star_is_loaded_and_refreshed_without_shuffling_whole_sales(sp
     plans += plans_run_by(spark, refresh)
     assert DAY_SHUFFLE not in plans and not re.search(r"keys=\[[^]]*total_amount", plans)
     assert_rows(read_table(spark, star, FACTS), edited)
+
+
+def test_sales_are_not_sorted_to_meet_dimensions_too_large_to_broadcast(spark, sample_dir):
+    without_help = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"}
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **without_help}):
+        plans = plans_run_by(spark, lambda: QUERIES["approx_unique_customers"](spark, sample_dir))
+    assert re.findall(r"(\w+Join) \[(?:customer|product)_id", plans) == ["ShuffledHashJoin"] * 2
