@@ -17,9 +17,11 @@ from salesmart.model import (
     SALESPERSON,
     SOURCES,
     TIME,
+    Dimension,
     Table,
 )
 from salesmart.operators.frames import union_all
+from salesmart.operators.joins import fits_broadcast, hashed_if_possible
 from salesmart.operators.ordered import with_row_number
 from salesmart.operators.spread import with_group_minimum
 from salesmart.session import run_concurrently
@@ -27,14 +29,25 @@ from salesmart.sources.parquet import store
 from salesmart.sources.scratch import materialize
 from salesmart.warehouse import Tables, Warehouse
 
+# Per dimension, the member's own name and those of its ancestors in the flat table.
+_WIDE_NAMES = {
+    PRODUCT: ("product_name", ["subcategory_name", "category_name"]),
+    SALESPERSON: ("salesperson_name", ["region_name"]),
+    CUSTOMER: ("customer_name", ["city_name", "region_name"]),
+}
+
 
 def wide_sales(warehouse: Warehouse) -> DataFrame:
-    """Every sale with its date and the names of its members, for tools that cannot join."""
-    sales = warehouse.attach(warehouse.facts, TIME, "date")
-    sales = warehouse.attach(sales, SALESPERSON, "salesperson_name", "region_name")
-    sales = sales.withColumnRenamed("region_name", "salesperson_region")
-    sales = warehouse.attach(sales, PRODUCT, "product_name", "subcategory_name", "category_name")
-    sales = warehouse.attach(sales, CUSTOMER, "customer_name", "city_name", "region_name")
+    """Every sale with its date and the names of its members, for tools that cannot join.
+
+    The joins that need a shuffle come first, so the sales travel with as little text as possible.
+    """
+    chains = [_name_lookups(warehouse, dimension) for dimension in _WIDE_NAMES]
+    members = sorted((chain[0] for chain in chains), key=fits_broadcast)
+    sales = warehouse.facts
+    for lookup in [*members, *(ancestors for chain in chains for ancestors in chain[1:])]:
+        sales = sales.join(hashed_if_possible(lookup), lookup.columns[0])
+    sales = warehouse.attach(sales, TIME, "date")
     return sales.selectExpr(
         "sale_id",
         "date AS sale_date",
@@ -43,7 +56,7 @@ def wide_sales(warehouse: Warehouse) -> DataFrame:
         "category_name",
         "customer_name",
         "city_name",
-        "region_name AS customer_region",
+        "customer_region",
         "salesperson_name",
         "salesperson_region",
         "quantity",
@@ -53,6 +66,22 @@ def wide_sales(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _name_lookups(warehouse: Warehouse, dimension: Dimension) -> list[DataFrame]:
+    """A dimension's names, key first: its members' and, in a snowflake, their ancestors' apart."""
+    own, inherited = _WIDE_NAMES[dimension]
+    depth = max(warehouse.attributes(dimension)[name] for name in inherited)
+    parents = warehouse.layout.hierarchy(dimension)[1 : depth + 1]
+    if parents:
+        link, ancestors = parents[0].key, warehouse[parents[0].name]
+        for parent in parents[1:]:
+            ancestors = ancestors.join(warehouse[parent.name], parent.key)
+        members = warehouse[dimension.table].select(dimension.key, own, link)
+        lookups = [members, ancestors.select(link, *inherited)]
+    else:
+        lookups = [warehouse.members(dimension, own, *inherited)]
+    return [rows.withColumnRenamed("region_name", f"{dimension.name}_region") for rows in lookups]
+
+
 def normalize_customers(flat_customers: DataFrame) -> Tables:
     """Split the star's customer dimension back into countries, regions, cities and customers.
 

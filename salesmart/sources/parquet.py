@@ -54,7 +54,7 @@ def layouts_over(spark: SparkSession, folder: str) -> tuple[Warehouse, Warehouse
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``<folder>/<name>.parquet``, replacing an earlier one, and return a scan of it."""
     path = f"{folder}/{name}.parquet"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

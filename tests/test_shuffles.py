@@ -37,3 +37,11 @@ def test_sales_are_not_sorted_to_meet_dimensions_too_large_to_broadcast(spark, s
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **without_help}):
         plans = plans_run_by(spark, lambda: QUERIES["approx_unique_customers"](spark, sample_dir))
     assert re.findall(r"(\w+Join) \[(?:customer|product)_id", plans) == ["ShuffledHashJoin"] * 2
+
+
+def test_the_wide_table_gets_names_of_ancestors_after_the_large_joins(spark, sample_dir):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k"}):
+        plans = plans_run_by(spark, lambda: QUERIES["sales_wide_table"](spark, sample_dir))
+    before_customers = re.split(r"Join \[customer_id", plans, maxsplit=1)[1]
+    carried = re.search(r"Project \[[^\n]*sale_id[^\n]*", before_customers)[0]
+    assert not re.search("category_name|region|date", carried)
