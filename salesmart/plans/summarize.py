@@ -10,10 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import DIMENSIONS, SNOWFLAKE, TIME, Dimension
-from salesmart.operators.joins import broadcast_if_small, within_key_range
+from salesmart.operators.joins import fits_broadcast, hashed_if_possible, within_key_range
+from salesmart.operators.sizing import hot_keys, task_count
 from salesmart.plans.measures import MEASURES, Distinct, Measure
 from salesmart.warehouse import Warehouse
 
+# Stored bytes of sales whose groups one task keeps in memory.
+_GROUPED_BYTES_PER_TASK = 8 * 2**20
+_MAX_SALTS = 10_000
+
 
 @dataclass(frozen=True)
 class _Attribute:
@@ -97,22 +102,49 @@ def _aggregate(
 
     rows = warehouse.facts
     for dimension in used:
-        members = _lookup(warehouse, dimension, attributes, filters)
+        members, on = _lookup(warehouse, dimension, attributes, filters), [dimension.key]
         if dimension == TIME and any(attribute.dimension == TIME for attribute, _ in filters):
             rows = within_key_range(rows, members, TIME.key)
         if sums_early and dimension == used[-1]:
             known = [group.alias for group in groups.values() if group.dimension != dimension]
-            rows = _sum_terms(rows, [dimension.key, *known], terms)
-        rows = rows.join(broadcast_if_small(members), dimension.key)
-
-    if sums_early:
-        results |= dict.fromkeys(distinct, "count(*)")
-    else:
+            member_count = "count(*)"
+            if distinct and known and not fits_broadcast(members):
+                hot = hot_keys(warehouse.facts, dimension.key)
+                tasks = task_count(rows, _GROUPED_BYTES_PER_TASK)
+                if hot:
+                    rows, members, member_count = _salted(rows, members, dimension.key, hot, tasks)
+                    on.append("_salt")
+                # Such sums are almost as many as the sales, so they share the join's shuffle.
+                rows = rows.repartition(tasks, *on)
+            rows = _sum_terms(rows, [*on, *known], terms)
+            results |= dict.fromkeys(distinct, member_count)
+        rows = rows.join(hashed_if_possible(members), on)
+
+    if not sums_early:
         rows = rows.selectExpr("*", *_aliased(terms))
     keys = _aliased({name: group.alias for name, group in groups.items()})
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, _aliased(results)))
 
 
+def _salted(
+    rows: DataFrame, members: DataFrame, key: str, hot: list[int], tasks: int
+) -> tuple[DataFrame, DataFrame, str]:
+    """Add a ``_salt`` that spreads the ``hot`` members over many tasks and is 0 for all others.
+
+    Returns the sales, the members once per salt, and the SQL that counts the different members
+    among a group's sums per member and salt.
+    """
+    salts = min(4 * tasks, _MAX_SALTS)
+    is_hot = F.col(key).isin(hot)
+    salt = F.when(is_hot, F.pmod(F.hash("sale_id"), salts) + 1).otherwise(0)
+    all_salts = F.when(is_hot, F.sequence(F.lit(1), F.lit(salts))).otherwise(F.array(F.lit(0)))
+    return (
+        rows.withColumn("_salt", salt),
+        members.withColumn("_salt", F.explode(all_salts)),
+        f"count_if(_salt = 0) + count(DISTINCT if(_salt > 0, {key}, NULL))",
+    )
+
+
 def _sum_terms(rows: DataFrame, keys: Sequence[str], terms: Mapping[str, str]) -> DataFrame:
     keys = list(dict.fromkeys(keys))
     if not terms:

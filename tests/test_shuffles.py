@@ -45,3 +45,15 @@ def test_the_wide_table_gets_names_of_ancestors_after_the_large_joins(spark, sam
     before_customers = re.split(r"Join \[customer_id", plans, maxsplit=1)[1]
     carried = re.search(r"Project \[[^\n]*sale_id[^\n]*", before_customers)[0]
     assert not re.search("category_name|region|date", carried)
+
+
+def test_distinct_buyers_take_one_shuffle_and_count_hot_ones_once(spark, sample_dir, monkeypatch):
+    query = QUERIES["category_region_quarter_star"]
+    expected = rows_of(query(spark, sample_dir))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(query(spark, sample_dir))
+        # One for the sales and one for the customers.
+        assert plan.count("Exchange hashpartitioning(customer_id") == 2
+        monkeypatch.setattr("salesmart.operators.sizing._HOT_ROWS", 200)
+        assert "_salt" in plans_run_by(spark, lambda: query(spark, sample_dir))
+        assert_rows(query(spark, sample_dir), expected, ordered=True)
