@@ -16,7 +16,7 @@ from salesmart.model import LAYOUTS, Layout
 from salesmart.operators.frames import labelled, union_all
 from salesmart.plans.reports import REPORTS
 from salesmart.session import run_concurrently
-from salesmart.sources.catalog import save_warehouse
+from salesmart.sources.catalog import Arrangement, arrange, save_warehouse, sort_each_file
 from salesmart.sources.csv import write_csv_sources
 from salesmart.sources.parquet import store
 from salesmart.warehouse import Tables, Warehouse, build_layout
@@ -65,7 +65,7 @@ def run_cycle(spark: SparkSession, sources: Tables | DatasetSpec, output_dir: st
             sources = generate_sources(spark, sources)
     with stage("write sources"):
         written = write_csv_sources(spark, sources, f"{output_dir}/sources")
-    warehouses = load_layouts(spark, written, output_dir)
+    warehouses = load_layouts(spark, written, output_dir, sort_each_file)
     reports = {}
     for name, warehouse in warehouses.items():
         with stage(f"report on {name}"):
@@ -76,15 +76,27 @@ def run_cycle(spark: SparkSession, sources: Tables | DatasetSpec, output_dir: st
     return Cycle(written, warehouses, reports, comparison)
 
 
-def load_layout(spark: SparkSession, layout: Layout, sources: Tables, output_dir: str) -> Warehouse:
+def load_layout(
+    spark: SparkSession,
+    layout: Layout,
+    sources: Tables,
+    output_dir: str,
+    arrangement: Arrangement = arrange,
+) -> Warehouse:
     """The stage that stores one layout, in the folder of its name under ``output_dir``."""
     with stage(f"load {layout.name}"):
-        return save_warehouse(build_layout(spark, layout, sources), f"{output_dir}/{layout.name}")
+        warehouse = build_layout(spark, layout, sources)
+        return save_warehouse(warehouse, f"{output_dir}/{layout.name}", arrangement=arrangement)
 
 
-def load_layouts(spark: SparkSession, sources: Tables, output_dir: str) -> dict[str, Warehouse]:
+def load_layouts(
+    spark: SparkSession, sources: Tables, output_dir: str, arrangement: Arrangement = arrange
+) -> dict[str, Warehouse]:
     """Store the star and then the snowflake."""
-    return {name: load_layout(spark, LAYOUTS[name], sources, output_dir) for name in LAYOUTS}
+    return {
+        name: load_layout(spark, layout, sources, output_dir, arrangement)
+        for name, layout in LAYOUTS.items()
+    }
 
 
 def store_reports(warehouse: Warehouse, folder: str) -> Tables:

@@ -57,3 +57,15 @@ def test_distinct_buyers_take_one_shuffle_and_count_hot_ones_once(spark, sample_
         monkeypatch.setattr("salesmart.operators.sizing._HOT_ROWS", 200)
         assert "_salt" in plans_run_by(spark, lambda: query(spark, sample_dir))
         assert_rows(query(spark, sample_dir), expected, ordered=True)
+
+
+def test_a_cycle_sorts_the_sales_of_each_source_file_without_a_shuffle(spark, tmp_path):
+    sales = [sale(n, time_id=n * 37 % 100 + 1) for n in range(100)]
+    sources = frames(spark, six_sales() | {"sales_facts": sales})
+    plans = plans_run_by(spark, lambda: cycle.run_cycle(spark, sources, str(tmp_path)).comparison)
+    assert DAY_SHUFFLE not in plans
+    for layout in ("star", "snowflake"):
+        stored = read_table(spark, f"{tmp_path}/{layout}", FACTS)
+        assert_rows(stored, sales)
+        days = rows_of(spark.read.parquet(stored.inputFiles()[0]).select("time_id"))
+        assert days == sorted(days)
