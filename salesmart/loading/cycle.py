@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,11 +13,17 @@ from pyspark.sql import functions as F
 
 from salesmart.comparison.equivalence import compare_results
 from salesmart.generation.tables import DatasetSpec, generate_sources
-from salesmart.model import LAYOUTS, Layout
+from salesmart.model import SALES, SNOWFLAKE, STAR, Layout
 from salesmart.operators.frames import labelled, union_all
 from salesmart.plans.reports import REPORTS
 from salesmart.session import run_concurrently
-from salesmart.sources.catalog import Arrangement, arrange, save_warehouse, sort_each_file
+from salesmart.sources.catalog import (
+    Arrangement,
+    arrange,
+    arrange_derived,
+    save_warehouse,
+    sort_each_file,
+)
 from salesmart.sources.csv import write_csv_sources
 from salesmart.sources.parquet import store
 from salesmart.warehouse import Tables, Warehouse, build_layout
@@ -90,13 +97,18 @@ def load_layout(
 
 
 def load_layouts(
-    spark: SparkSession, sources: Tables, output_dir: str, arrangement: Arrangement = arrange
+    spark: SparkSession, sources: Tables, output_dir: str, arrangement: Arrangement | None = None
 ) -> dict[str, Warehouse]:
-    """Store the star and then the snowflake."""
-    return {
-        name: load_layout(spark, layout, sources, output_dir, arrangement)
-        for name, layout in LAYOUTS.items()
-    }
+    """Store the star and then the snowflake.
+
+    Both hold the same sales, so these are shuffled into day order once and written twice. With an
+    ``arrangement``, each layout reads the sources' sales and arranges them that way instead.
+    """
+    star = load_layout(spark, STAR, sources, output_dir, arrangement or arrange)
+    if arrangement is None:
+        sources, arrangement = ChainMap({SALES.name: star.facts}, sources), arrange_derived
+    snowflake = load_layout(spark, SNOWFLAKE, sources, output_dir, arrangement)
+    return {STAR.name: star, SNOWFLAKE.name: snowflake}
 
 
 def store_reports(warehouse: Warehouse, folder: str) -> Tables:

@@ -69,3 +69,11 @@ def test_a_cycle_sorts_the_sales_of_each_source_file_without_a_shuffle(spark, tm
         assert_rows(stored, sales)
         days = rows_of(spark.read.parquet(stored.inputFiles()[0]).select("time_id"))
         assert days == sorted(days)
+
+
+def test_both_layouts_share_one_shuffle_of_the_sales(spark, tmp_path):
+    sources, folder = frames(spark, six_sales()), str(tmp_path)
+    plans = plans_run_by(spark, lambda: cycle.load_layouts(spark, sources, folder)["star"].facts)
+    assert plans.count(DAY_SHUFFLE) == 1
+    for layout in ("star", "snowflake"):
+        assert_rows(read_table(spark, f"{folder}/{layout}", FACTS), six_sales()["sales_facts"])
