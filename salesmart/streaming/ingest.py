@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.loading.validated import LOADED
 from salesmart.model import FACTS, SALES, TEXT, TIME, Table
 from salesmart.operators.frames import labelled
-from salesmart.operators.joins import has_parent, match_parent
+from salesmart.operators.joins import hashed_if_possible
 from salesmart.sources.ledger import SaleLedger
 from salesmart.sources.parquet import append_rows, read_table_or_empty
 from salesmart.sources.scratch import temporary_table
@@ -34,7 +37,12 @@ class FactIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         ledger = SaleLedger(batch.sparkSession, self.target, [SALES, QUARANTINE])
-        with ledger.admit(batch) as new, temporary_table(self._judge(new)) as judged:
+        with ExitStack() as stack:
+            unknown = {
+                key: stack.enter_context(temporary_table(self._unknown_ids(batch, parent)))
+                for key, parent in self._warehouse.layout.foreign_keys(FACTS).items()
+            }
+            judged = stack.enter_context(ledger.admit(batch, lambda new: self._judge(new, unknown)))
             append_rows(judged.where(F.col("outcome") == LOADED), self.target, SALES)
             append_rows(judged.where(F.col("outcome") != LOADED), self.target, QUARANTINE)
 
@@ -48,12 +56,18 @@ class FactIngest(StreamJob):
         rejected = read_table_or_empty(self.spark, self.target, QUARANTINE)
         return rejected.unionByName(labelled(loaded, outcome=LOADED), allowMissingColumns=True)
 
-    def _judge(self, sales: DataFrame) -> DataFrame:
-        parents = self._warehouse.layout.foreign_keys(FACTS)
-        for key, parent in parents.items():
-            sales = match_parent(sales, self._warehouse[parent.name].select(key), key)
+    def _unknown_ids(self, sales: DataFrame, parent: Table) -> DataFrame:
+        """The ids that ``parent`` lacks. They are mostly few, so no sale is shuffled to them."""
+        members = hashed_if_possible(self._warehouse[parent.name].select(parent.key))
+        return sales.select(parent.key).dropna().distinct().join(members, parent.key, "left_anti")
+
+    @staticmethod
+    def _judge(sales: DataFrame, unknown: Mapping[str, DataFrame]) -> DataFrame:
+        for key, ids in unknown.items():
+            marked = hashed_if_possible(ids.withColumn(f"_unknown_{key}", F.lit(key)))
+            sales = sales.join(marked, key, "left")
         first_null = F.coalesce(*(F.when(F.isnull(column), column) for column in SALES.columns))
-        first_orphan = F.coalesce(*(F.when(~has_parent(key), key) for key in parents))
+        first_orphan = F.coalesce(*(f"_unknown_{key}" for key in unknown))
         outcome = (
             F.when(first_null.isNotNull(), "null_value")
             .when(first_orphan.isNotNull(), "orphan")

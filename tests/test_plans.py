@@ -16,7 +16,13 @@ from salesmart.sources.parquet import read_sources, snowflake_over, write_source
 from salesmart.sources.scratch import scratch_folder
 from salesmart.streaming.ingest import FactIngest
 from salesmart.warehouse import build_star
-from tests.support import assert_hot_keys_are_split, final_plan, overridden, rows_scanned
+from tests.support import (
+    assert_hot_keys_are_split,
+    final_plan,
+    overridden,
+    plans_run_by,
+    rows_scanned,
+)
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +133,9 @@ def test_no_cross_join_python_step_or_window_over_everything(spark, sample_dir,
     # Only a partial aggregate without keys, one row per task, may be gathered in one place.
     gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
     assert all("HashAggregate(keys=[], functions=[partial_" in child for child in gathered)
+
+
+def test_ingest_does_not_shuffle_sales_to_dimensions_too_large_to_broadcast(spark, sample_dir):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}):
+        plans = plans_run_by(spark, lambda: ingest_as_one_batch(spark, sample_dir))
+    assert re.findall(r"(\w+Join) \[customer_id.*LeftOuter", plans) == ["BroadcastHashJoin"]
