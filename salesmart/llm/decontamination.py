@@ -239,7 +239,9 @@ def _with_known_hash(doc_windows: DataFrame, item_windows: DataFrame, steps: Ste
 
     known = item_windows.select("shape", "hash").distinct()
     passes = known.count() // _HASHES_PER_PASS + 1
-    return union_all(among(known.where(F.pmod("hash", passes) == i)) for i in range(passes))
+    # Unless a share is stored, Spark copies its filter to the corpus and hashes every window there.
+    shares = (steps.store(known.where(F.pmod("hash", passes) == i)) for i in range(passes))
+    return union_all(map(among, shares))
 
 
 def _alignments(hits: DataFrame, item_windows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import decontamination
 from salesmart.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import documents, odd_texts, prose, unordered
-from tests.support import frame, rows_of
+from tests.support import frame, plans_run_by, rows_of
 
 WALK = (
     "{0} walks {1} {2} to the market and {3} walks {4} {5} to the harbour. "
@@ -209,3 +209,10 @@ def test_each_character_is_a_token_in_scripts_without_spaces(spark):
     }
     items = [chinese.format(5, 2), japanese, thai]
     assert matches(spark, items, expected) == list(expected.values())
+
+
+def test_values_are_hashed_only_after_the_shape_has_matched(spark, benchmark):
+    docs = documents(spark, [(1, ITEM), (2, prose(1, 50))])
+    steps = plans_run_by(spark, lambda: find_contamination(docs, benchmark)).splitlines()
+    filters = [step for step in steps if step.startswith("Filter")]
+    assert filters and not any("xxhash64" in step and "pmod" in step for step in filters)
