@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import net_amount, revenue
@@ -25,20 +25,22 @@ def load_new_sales(batch: DataFrame, folder: str, *more_folders: str) -> None:
     """
     alike = defaultdict(list)
     for each in dict.fromkeys([folder, *more_folders]):
-        alike[more_folders and SaleLedger(batch.sparkSession, each).checksum()].append(each)
-    for folders in alike.values():
-        _load_alike(SALES.conform(batch), folders)
+        checksum = SaleLedger(batch.sparkSession, each).checksum() if more_folders else None
+        alike[checksum].append(each)
+    for checksum, folders in alike.items():
+        _load_alike(SALES.conform(batch), folders, checksum)
 
 
-def _load_alike(batch: DataFrame, folders: list[str]) -> None:
+def _load_alike(batch: DataFrame, folders: list[str], checksum: Row | None) -> None:
     spark, first = batch.sparkSession, folders[0]
+    ledger = SaleLedger(spark, first)
 
     def append(folder: str) -> None:
-        with nullcontext() if folder == first else SaleLedger(spark, folder).record(new):
+        with nullcontext() if folder == first else SaleLedger(spark, folder).record(new, ledger):
             append_rows(new, folder, SALES)
         refresh_catalog(spark, folder, SALES)
 
-    with SaleLedger(spark, first).admit(batch) as new:
+    with ledger.admit(batch, checksum=checksum) as new:
         run_concurrently(spark, append, folders)
 
 

@@ -23,6 +23,11 @@ def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     return min(max(spark.sparkContext.defaultParallelism, size // bytes_per_task + 1), _MAX_TASKS)
 
 
+def may_hold_hot_key(n_rows: int) -> bool:
+    """Whether so many rows would overload a task if they all had the same key."""
+    return n_rows >= _HOT_ROWS
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
     """The values of ``key`` that would overload a task. It is a guess: no result may rest on it."""
     sampled = rows.select(key).dropna().sample(_SAMPLED_ROWS_PER_HOT_KEY / _HOT_ROWS, seed=0)

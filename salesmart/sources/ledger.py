@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.model import SALES, Table
-from salesmart.operators.frames import union_all
-from salesmart.operators.sizing import hot_keys
+from salesmart.operators.frames import named, union_all
+from salesmart.operators.sizing import hot_keys, may_hold_hot_key
 from salesmart.sources import files
 from salesmart.sources.catalog import create_database, database_name
 from salesmart.sources.parquet import read_table_or_empty, table_path
@@ -42,57 +42,66 @@ class SaleLedger:
         self._path = f"{self._folder}/_ledger"
         database = create_database(spark, self._path, database_name("ledger", self._path))
         self._name = f"{database}.sale_ids"
-        self._buckets = _MIN_BUCKETS
+        self._buckets, self._n_ids = _MIN_BUCKETS, 0
 
     @contextmanager
     def admit(
-        self, batch: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda sales: sales
+        self,
+        batch: DataFrame,
+        prepare: Callable[[DataFrame], DataFrame] = lambda sales: sales,
+        checksum: Row | None = None,
     ) -> Iterator[DataFrame]:
         """The batch's unseen sales, once each. The block must append them all to the tables.
 
-        ``prepare`` may add columns to them, which are then computed only once.
+        ``prepare`` may add columns to them, which are then computed only once. ``checksum`` is as
+        for ``unseen``.
         """
-        with temporary_table(prepare(self.unseen(batch))) as new:
+        with temporary_table(prepare(self.unseen(batch, checksum))) as new:
             yield new
             self._write(new, "append")
 
     @contextmanager
-    def record(self, new: DataFrame) -> Iterator[None]:
-        """Like ``admit``, for stored rows that are known to be unseen and without copies."""
-        self._open(self._table_ids().count() + new.count())
+    def record(self, new: DataFrame, admitted_by: SaleLedger) -> Iterator[None]:
+        """Like ``admit``, for the rows that a ledger with the same checksum is admitting."""
+        self._open(admitted_by._n_ids)
         yield
         self._write(new, "append")
 
     def checksum(self) -> Row:
-        """The number of stored sales and the sum of their ids' 64-bit hashes."""
+        """The number of stored sales, their lowest and highest id, and a sum of 64-bit hashes."""
         total = F.sum(F.xxhash64("sale_id").cast("decimal(28, 0)"))
-        return self._table_ids().agg(F.count("*"), total).first()
-
-    def unseen(self, batch: DataFrame) -> DataFrame:
-        """The sales of a batch, once each, that were not admitted before."""
-        offered, lowest, highest = _extent(batch)
-        known, _, highest_known = _extent(self._table_ids())
-        self._open(known + offered)
-        thinned = _without_floods(batch) if offered > _IDS_PER_BUCKET else batch
+        return _extent(self._table_ids(), total)
+
+    def unseen(self, batch: DataFrame, checksum: Row | None = None) -> DataFrame:
+        """The sales of a batch, once each, that were not admitted before.
+
+        A caller that has just taken the ``checksum`` passes it on, to save a scan of the tables.
+        """
+        known = checksum or _extent(self._table_ids())
+        blocks = _id_blocks(batch, known)
+        offered, near = sum(block.rows for block in blocks), [b for b in blocks if b.is_near]
+        self._open(known.rows + offered)
+        crowded = offered > _IDS_PER_BUCKET and may_hold_hot_key(max(b.rows for b in blocks))
+        thinned = _without_floods(batch) if crowded else batch
         # One sort serves to drop the copies and to join, and leaves the sales in order of id.
         copy = F.row_number().over(Window.partitionBy("sale_id").orderBy("sale_id"))
         numbered = thinned.repartition(self._buckets, "sale_id").withColumn("_copy", copy)
         once = numbered.where(F.col("_copy") == 1).drop("_copy")
-        if highest is None or highest_known is None:
+        if not near:
             return once
-        stored = self._spark.table(self._name).where(_near_ids_of(batch, lowest, highest))
+        stored = self._spark.table(self._name).where(_near_ids_of(near))
         ids = thinned.select("sale_id").repartition(self._buckets, "sale_id")
-        seen = stored.join(ids.hint("merge"), "sale_id", "left_semi").hint("merge")
         # A batch that is only offered again shows by its ids, before whole rows are shuffled.
-        if highest <= highest_known and not ids.join(seen, "sale_id", "left_anti").count():
+        if near == blocks and not ids.join(stored.hint("merge"), "sale_id", "left_anti").count():
             return batch.limit(0)
+        seen = stored.join(ids.hint("merge"), "sale_id", "left_semi").hint("merge")
         return once.join(seen, "sale_id", "left_anti")
 
     def _open(self, n_ids: int) -> None:
         """Make the catalog list a ledger that covers the tables and has room for ``n_ids``."""
         note = files.read_note(self._spark, f"{self._path}/covers") or ""
         noted = re.search(r"(\d+) buckets", note)
-        self._buckets = int(noted[1]) if noted else 0
+        self._buckets, self._n_ids = int(noted[1]) if noted else 0, n_ids
         allowed = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         wanted = min(max(_MIN_BUCKETS, n_ids // _IDS_PER_BUCKET + 1), allowed)
         if wanted > _BUCKET_GROWTH * self._buckets or note != self._coverage(self._table_files()):
@@ -126,8 +135,25 @@ class SaleLedger:
         return reduce(or_, (files.data_files(self._spark, path) for path in paths))
 
 
-def _extent(sales: DataFrame) -> Row:
-    return sales.agg(F.count("*"), F.min("sale_id"), F.max("sale_id")).first()
+def _extent_columns() -> list[Column]:
+    return named({"rows": F.count("*"), "lowest": F.min("sale_id"), "highest": F.max("sale_id")})
+
+
+def _extent(sales: DataFrame, *more: Column) -> Row:
+    return sales.agg(*_extent_columns(), *more).first()
+
+
+def _id_blocks(batch: DataFrame, known: Row) -> list[Row]:
+    """The extents of a few thousand blocks of a batch. All copies of a sale are in one block.
+
+    Ids within the ``known`` extent may be repeats: their blocks are ranges, marked ``is_near``. The
+    other ids are dealt to blocks by their hash.
+    """
+    is_near = F.col("sale_id").between(known.lowest, known.highest).eqNullSafe(True)
+    span = 0 if known.highest is None else known.highest - known.lowest
+    by_range = F.shiftright("sale_id", (span // _ID_BLOCKS).bit_length())
+    block = F.when(is_near, by_range).otherwise(F.pmod(F.hash("sale_id"), _ID_BLOCKS))
+    return batch.groupBy(is_near.alias("is_near"), block).agg(*_extent_columns()).collect()
 
 
 def _without_floods(sales: DataFrame) -> DataFrame:
@@ -138,11 +164,9 @@ def _without_floods(sales: DataFrame) -> DataFrame:
     return sales.where(~floods).unionByName(sales.where(floods).dropDuplicates(["sale_id"]))
 
 
-def _near_ids_of(batch: DataFrame, lowest: int, highest: int) -> Column:
-    """A few ranges that hold all ids of a batch and leave out the widest gaps between them."""
-    block = F.shiftright("sale_id", ((highest - lowest) // _ID_BLOCKS).bit_length())
-    blocks = batch.groupBy(block).agg(F.min("sale_id"), F.max("sale_id")).collect()
-    _, firsts, lasts = zip(*sorted(blocks))
+def _near_ids_of(blocks: list[Row]) -> Column:
+    """A few ranges that hold all ids of some blocks and leave out the widest gaps between them."""
+    firsts, lasts = zip(*sorted((block.lowest, block.highest) for block in blocks))
     gaps = sorted(zip(lasts, firsts[1:]), key=lambda gap: gap[0] - gap[1])[: _ID_RANGES - 1]
-    edges = [lowest, *sorted(edge for gap in gaps for edge in gap), highest]
+    edges = [firsts[0], *sorted(edge for gap in gaps for edge in gap), lasts[-1]]
     return reduce(or_, map(F.col("sale_id").between, edges[::2], edges[1::2]))

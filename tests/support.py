@@ -166,13 +166,19 @@ def plans_run_by(spark, job):
     spark.range(1).collect()
     events.waitUntilEmpty()
     before = store.executionsList().last().executionId()
-    job().write.format("noop").mode("append").save()
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        job().write.format("noop").mode("append").save()
     events.waitUntilEmpty()
     numbers = range(before + 1, store.executionsList().last().executionId() + 1)
     graphs = (store.planGraph(n).allNodes() for n in numbers if store.execution(n).isDefined())
     return "\n".join(nodes.apply(i).desc() for nodes in graphs for i in range(nodes.size()))
 
 
+def scans_of(plans, path):
+    """How many of the scans in ``plans_run_by`` read a file or folder whose path ends like this."""
+    return len(re.findall(rf"FileScan [^\n]*{re.escape(path)}\]", plans))
+
+
 def assert_hot_keys_are_split(spark, job, keys):
     with overridden(spark, AS_IF_LARGE | _SPLIT_TINY_PARTITIONS):
         plans = plans_run_by(spark, job)

@@ -2,12 +2,16 @@
 
 from unittest import mock
 
+import pytest
+
 from salesmart.maintenance.facts import load_new_sales
 from salesmart.model import SALES
+from salesmart.operators import sizing
+from salesmart.sources import ledger
 from salesmart.sources.ledger import SaleLedger
 from salesmart.sources.parquet import read_table
 from tests.datasets import sale
-from tests.support import assert_rows, frame, write_tables
+from tests.support import assert_rows, frame, plans_run_by, scans_of, write_tables
 
 
 def test_new_sales_are_found_once_only_for_tables_with_the_same_ids(spark, tmp_path):
@@ -21,3 +25,43 @@ def test_new_sales_are_found_once_only_for_tables_with_the_same_ids(spark, tmp_p
         assert unseen.call_count == searches
         for folder in folders:
             assert_rows(read_table(spark, folder, SALES), sales)
+
+
+def test_a_load_sizes_up_the_batch_and_each_table_in_one_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "_IDS_PER_BUCKET", 10)
+    folders, sales = [f"{tmp_path}/first", f"{tmp_path}/second"], [sale(n) for n in range(40)]
+    load_new_sales(frame(spark, SALES, sales[:30]), *folders)
+    batch = read_table(spark, write_tables(tmp_path / "batch", {"sales_facts": sales[20:]}), SALES)
+
+    def load():
+        load_new_sales(batch, *folders)
+        return spark.range(1)
+
+    # After that come the ids for the ledger and, unless all are repeats, the whole rows.
+    for batch_scans in (3, 2):
+        plans = plans_run_by(spark, load)
+        assert scans_of(plans, "batch/sales_facts.parquet") == batch_scans
+        for folder in folders:
+            assert scans_of(plans, f"{folder}/sales_facts.parquet") == 1
+            assert_rows(read_table(spark, folder, SALES), sales)
+
+
+def test_null_extreme_and_repeated_ids_reach_both_tables_alike(spark, tmp_path):
+    folders = [f"{tmp_path}/first", f"{tmp_path}/second"]
+    blank, lowest, highest = ((n, *sale(1)[1:]) for n in (None, -(2**63), 2**63 - 1))
+    for batch in ([blank, blank], [], [highest, sale(5)], [lowest, highest], [sale(5), blank]):
+        load_new_sales(frame(spark, SALES, batch), *folders)
+    for folder in folders:
+        # A sale without an id is no repeat of an earlier batch's.
+        assert_rows(read_table(spark, folder, SALES), [blank, blank, lowest, highest, sale(5)])
+
+
+@pytest.mark.parametrize("flooding", [1, 99])
+def test_a_flood_of_copies_is_thinned_whether_stored_or_new(spark, tmp_path, monkeypatch, flooding):
+    load_new_sales(frame(spark, SALES, [sale(1), sale(2)]), str(tmp_path))
+    monkeypatch.setattr(ledger, "_IDS_PER_BUCKET", 50)
+    monkeypatch.setattr(sizing, "_HOT_ROWS", 100)
+    batch = frame(spark, SALES, [sale(3), *[sale(flooding)] * 150])
+    unseen = SaleLedger(spark, str(tmp_path)).unseen(batch)
+    assert "Deduplicate" in unseen._jdf.queryExecution().analyzed().toString()
+    assert_rows(unseen, [sale(n) for n in {3, flooding} - {1}])
