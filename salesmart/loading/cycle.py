generated_warehouse_end_to_end: parse the sales' CSV files once

Symptom: The star and the snowflake each parsed, validated and sorted the same CSV files of sales.
Evidence: On 5 million sales those two stages took 71 CPU seconds each, half of the job's 288.
Fix: The sales are parsed and sorted for the star, and the snowflake writes its own copy of those rows. Its dimensions are still read from their CSV files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2158 -> 1824 s, shuffle 3.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 9.54 -> 7.59 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 461 -> 461 MB; at 6 GB of input CPU 14659 -> 7976 s, shuffle 33.34 -> 33.34 GB, spill 0.00 -> 0.00 GB, read 60.12 -> 47.22 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2780 -> 1485 s, shuffle 3.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 9.54 -> 7.59 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 461 -> 461 MB.

@@ -97,17 +97,16 @@ def load_layout(
 
 
 def load_layouts(
-    spark: SparkSession, sources: Tables, output_dir: str, arrangement: Arrangement | None = None
+    spark: SparkSession, sources: Tables, output_dir: str, arrangement: Arrangement = arrange
 ) -> dict[str, Warehouse]:
     """Store the star and then the snowflake.
 
-    Both hold the same sales, so these are shuffled into day order once and written twice. With an
-    ``arrangement``, each layout reads the sources' sales and arranges them that way instead.
+    Both hold the same sales, so these are read from the sources and put in the order of
+    ``arrangement`` once, and written twice.
     """
-    star = load_layout(spark, STAR, sources, output_dir, arrangement or arrange)
-    if arrangement is None:
-        sources, arrangement = ChainMap({SALES.name: star.facts}, sources), arrange_derived
-    snowflake = load_layout(spark, SNOWFLAKE, sources, output_dir, arrangement)
+    star = load_layout(spark, STAR, sources, output_dir, arrangement)
+    sources = ChainMap({SALES.name: star.facts}, sources)
+    snowflake = load_layout(spark, SNOWFLAKE, sources, output_dir, arrange_derived)
     return {STAR.name: star, SNOWFLAKE.name: snowflake}
 
 
