generated_warehouse_end_to_end: seek hot buyers only in a report's period

Symptom: A report that counts distinct buyers scanned the sales of all years for hot customers, though it covers only some years.
Evidence: On 5 million sales that search read 5.03 million rows per layout, while the report itself read 3.47 million.
Fix: The search uses the same range of days as the report, so its scan skips the same pages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2158 -> 1824 s, shuffle 3.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 9.54 -> 7.59 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 461 -> 461 MB; at 6 GB of input CPU 14659 -> 7976 s, shuffle 33.34 -> 33.34 GB, spill 0.00 -> 0.00 GB, read 60.12 -> 47.22 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2780 -> 1485 s, shuffle 3.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 9.54 -> 7.59 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 461 -> 461 MB.

@@ -100,16 +100,16 @@ def _aggregate(
     used.sort(key=lambda dimension: dimension != TIME and dimension.key in kept_keys)
     sums_early = used and used[-1] != TIME and set(distinct.values()) <= {used[-1].key}
 
-    rows = warehouse.facts
+    rows = sales = warehouse.facts
     for dimension in used:
         members, on = _lookup(warehouse, dimension, attributes, filters), [dimension.key]
         if dimension == TIME and any(attribute.dimension == TIME for attribute, _ in filters):
-            rows = within_key_range(rows, members, TIME.key)
+            rows = sales = within_key_range(sales, members, TIME.key)
         if sums_early and dimension == used[-1]:
             known = [group.alias for group in groups.values() if group.dimension != dimension]
             member_count = "count(*)"
             if distinct and known and not fits_broadcast(members):
-                hot = hot_keys(warehouse.facts, dimension.key)
+                hot = hot_keys(sales, dimension.key)
                 tasks = task_count(rows, _GROUPED_BYTES_PER_TASK)
                 if hot:
                     rows, members, member_count = _salted(rows, members, dimension.key, hot, tasks)

@@ -6,9 +6,11 @@ from salesmart.loading import cycle
 from salesmart.loading.layouts import load_star_from_snowflake
 from salesmart.maintenance.star import refresh_star
 from salesmart.model import FACTS, SNOWFLAKE
+from salesmart.plans.summarize import summarize
 from salesmart.queries import QUERIES
 from salesmart.sources.catalog import replace_table
 from salesmart.sources.parquet import read_table
+from salesmart.warehouse import build_star
 from tests.datasets import sale, six_sales
 from tests.support import assert_rows, final_plan, frame, frames, overridden, plans_run_by, rows_of
 
@@ -59,6 +61,19 @@ def test_distinct_buyers_take_one_shuffle_and_count_hot_ones_once(spark, sample_
         assert_rows(query(spark, sample_dir), expected, ordered=True)
 
 
+def test_hot_buyers_are_sought_only_in_the_period_asked_for(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("salesmart.operators.sizing._HOT_ROWS", 100)
+    first, second = (day[0] for day in six_sales()["time_dimension"][:2])
+    sales = [sale(n, time_id=first) for n in range(150)] + [sale(150, time_id=None)]
+    sales += [sale(151, time_id=second)] * 2 + [sale(152, time_id=second, customer=None)]
+    star = build_star(spark, frames(spark, six_sales() | {"sales_facts": sales}))
+    by, measures = ["time_id", "customer.region_name"], ["transaction_count", "unique_customers"]
+    for day, count, is_salted in ((first, 150, True), (second, 2, False)):
+        report = summarize(star, by, measures, where={"time_id": day})
+        assert ("_salt" in final_plan(report)) == is_salted
+        assert rows_of(report.select(measures)) == [(count, 1)]
+
+
 def test_a_cycle_sorts_the_sales_of_each_source_file_without_a_shuffle(spark, tmp_path):
     sales = [sale(n, time_id=n * 37 % 100 + 1) for n in range(100)]
     sources = frames(spark, six_sales() | {"sales_facts": sales})
