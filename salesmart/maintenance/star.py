@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.model import SNOWFLAKE, STAR, Table
-from salesmart.operators.frames import compare_rows
-from salesmart.operators.sizing import hot_keys, task_count
+from salesmart.operators.frames import compare_rows, labelled, union_all
+from salesmart.operators.sizing import hot_keys, may_hold_hot_key, task_count
 from salesmart.session import run_concurrently
 from salesmart.sources.catalog import arrange_derived, open_for_update, replace_table
 from salesmart.sources.parquet import read_table
@@ -18,6 +18,9 @@ from salesmart.warehouse import flatten
 _REPORT = "table_name string, row_count long, added_rows long, removed_rows long, rewritten boolean"
 # Stored bytes of a table whose digests one task keeps in memory.
 _COMPARED_BYTES_PER_TASK = 8 * 2**20
+_BUCKETS = 4096
+# A hash is summed in parts of so many bits, whose sums fit a long for 2**41 rows in a bucket.
+_PART_BITS = 22
 
 
 def refresh_star(
@@ -25,7 +28,7 @@ def refresh_star(
 ) -> DataFrame:
     """Make the star's ``tables`` equal to a full rebuild, without being told what has changed.
 
-    A table whose checksum matches costs one scan of each side, no shuffle, and keeps its files.
+    A table whose checksums match costs one scan of each side, shuffles no rows and keeps its files.
     Returns per table its ``row_count`` afterwards, whether it was ``rewritten``, and ``added_rows``
     and ``removed_rows``, in both of which a changed row counts. A stopped refresh is completed by
     the next.
@@ -35,9 +38,10 @@ def refresh_star(
 
     def refresh(table: Table) -> tuple:
         new, old = table.conform(wanted[table.name]), stored[table.name]
-        if (checksum := _checksum(old)) == _checksum(new):
-            return table.name, checksum.rows, 0, 0, False
-        difference = _difference(new, old, table.key)
+        buckets = _checksum(new, old, table.key)
+        if not any(bucket.differs for bucket in buckets):
+            return table.name, sum(bucket.old_rows for bucket in buckets), 0, 0, False
+        difference = _difference(new, old, table.key, buckets)
         replace_table(arrange_derived(table, new), star_dir, table)
         row_count = read_table(spark, star_dir, table).count()
         return table.name, row_count, difference.only_left, difference.only_right, True
@@ -45,21 +49,54 @@ def refresh_star(
     return spark.createDataFrame(run_concurrently(spark, refresh, tables), _REPORT)
 
 
-def _checksum(rows: DataFrame) -> Row:
-    """The number of rows and the sum of their 64-bit hashes, which no order of rows affects."""
-    total = F.sum(_digest(rows).cast("decimal(28, 0)"))
-    return rows.agg(F.count("*").alias("rows"), total).first()
+def _checksum(new: DataFrame, old: DataFrame, key: str) -> list[Row]:
+    """Per ``bucket`` of keys: its ``old_rows``, its ``rows`` on both sides, and if it ``differs``.
 
-
-def _difference(new: DataFrame, old: DataFrame, key: str) -> Row:
-    """``compare_rows``, for which a row travels as no more than its key and its 64-bit hash."""
-    sides = [rows.select(key, _digest(rows).alias("digest")) for rows in (new, old)]
+    The sides are held equal where their numbers of rows and the sums of their rows' 64-bit hashes
+    are, which no order of rows affects.
+    """
+    both = union_all(
+        labelled(rows.select(_bucket(key).alias("bucket"), _digest(rows)), sign=sign)
+        for sign, rows in ((1, new), (-1, old))
+    )
+    parts = [
+        F.shiftright("digest", shift).bitwiseAND(2**_PART_BITS - 1)
+        for shift in range(0, 64, _PART_BITS)
+    ]
+    balances = [F.sum("sign"), *(F.sum(F.col("sign") * part) for part in parts)]
+    checksums = both.groupBy("bucket").agg(
+        F.count_if(F.col("sign") < 0).alias("old_rows"),
+        F.count("*").alias("rows"),
+        F.greatest(*(balance != 0 for balance in balances)).alias("differs"),
+    )
+    return checksums.collect()
+
+
+def _difference(new: DataFrame, old: DataFrame, key: str, buckets: list[Row]) -> Row:
+    """``compare_rows`` within the buckets that differ. A row travels as its key and its hash."""
+    changed = [bucket for bucket in buckets if bucket.differs]
+    sides = [_within(rows, key, changed).select(key, _digest(rows)) for rows in (new, old)]
+    # Keys are dealt evenly, so only a bucket far above the mean can hide a flood of copies.
+    mean = sum(bucket.rows for bucket in buckets) // _BUCKETS
+    crowded = [bucket for bucket in changed if may_hold_hot_key(bucket.rows - mean)]
     # Reducing rows before the shuffle is worth its memory only where they have very many copies.
-    flooded = hot_keys(new.unionByName(old), key)
+    flooded = hot_keys(_within(new.unionByName(old), key, crowded), key)
     tasks = None if flooded else max(task_count(rows, _COMPARED_BYTES_PER_TASK) for rows in sides)
     return compare_rows(*sides, tasks).first()
 
 
+def _within(rows: DataFrame, key: str, buckets: list[Row]) -> DataFrame:
+    """The rows of some buckets. For no bucket, nothing is read."""
+    # As one text, thousands of numbers take a single call to the JVM.
+    numbers = ", ".join(str(bucket.bucket) for bucket in buckets)
+    is_wanted = f"_bucket IN ({numbers})" if buckets else "false"
+    return rows.withColumn("_bucket", _bucket(key)).where(is_wanted).drop("_bucket")
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), _BUCKETS)
+
+
 def _digest(rows: DataFrame) -> Column:
     # The hash skips nulls, so their places are hashed too.
-    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("digest")
